@@ -10,7 +10,7 @@ from forumlake.sources.dump import Dump
 from forumlake.sources.lookups import post_types, with_post_type
 
 
-def read_scored_questions(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
+def _scored_questions(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
     """The scored questions of a dump."""
     return velocity.score_questions(Dump(spark, source).read("posts"), as_of)
 
@@ -22,7 +22,7 @@ def velocity_with_comments(spark: SparkSession, source: str, as_of: datetime = A
 
 def velocity_minmax_scale(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each question's velocity as an index from 10 to 100."""
-    return velocity.velocity_index(read_scored_questions(spark, source, as_of))
+    return velocity.velocity_index(_scored_questions(spark, source, as_of))
 
 
 def top_post_types(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -33,22 +33,22 @@ def top_post_types(spark: SparkSession, source: str, as_of: datetime = AS_OF) ->
 
 def tag_engagement(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every tag's profile and its rank by mean velocity."""
-    return tags.tag_engagement(read_scored_questions(spark, source, as_of))
+    return tags.tag_engagement(_scored_questions(spark, source, as_of))
 
 
 def tag_lift(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many times the overall mean velocity each tag reaches."""
-    return tags.tag_lift(read_scored_questions(spark, source, as_of))
+    return tags.tag_lift(_scored_questions(spark, source, as_of))
 
 
 def velocity_by_tag_count(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mean velocity by the number of tags on a question."""
-    return tags.velocity_by_tag_count(read_scored_questions(spark, source, as_of))
+    return tags.velocity_by_tag_count(_scored_questions(spark, source, as_of))
 
 
 def approx_velocity_quantiles(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each tag's estimated median and upper percentiles of velocity."""
-    return tags.approx_velocity_quantiles(read_scored_questions(spark, source, as_of))
+    return tags.approx_velocity_quantiles(_scored_questions(spark, source, as_of))
 
 
 def tag_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +58,7 @@ def tag_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def tag_combination_engagement(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """The pairs and triples of tags that are used together, and how well their questions do."""
-    return topics.tag_combinations(read_scored_questions(spark, source, as_of))
+    return topics.tag_combinations(_scored_questions(spark, source, as_of))
 
 
 def tag_communities(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.defaults import AS_OF, POSTS_TEST_FROM, USERS_RECENT_FROM, USERS_TEST_FROM
 from forumlake.models import first_post, question_engagement, retention, segments
 from forumlake.sources.dump import Dump
-from forumlake.users.queries import read_community
+from forumlake.users.activity import read_community
 
 
 def retention_model(

@@ -11,7 +11,7 @@ from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump
 from forumlake.sources.warehouse import YEAR, Warehouse
 from forumlake.tables import bronze, gold, silver
-from forumlake.tables.queries import derive
+from forumlake.tables.standalone import derive
 from forumlake.tables.versioned import VersionedTable
 
 

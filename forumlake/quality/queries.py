@@ -12,24 +12,24 @@ from forumlake.sources.dump import Dump
 from forumlake.sources.schemas import DUMP_TABLES
 
 
-def read_raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+def _raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The seven dump tables exactly as their files hold them."""
     return dict(zip(DUMP_TABLES, map_concurrently(spark, Dump(spark, source).raw, DUMP_TABLES), strict=True))
 
 
 def dq_schema(spark: SparkSession, source: str) -> DataFrame:
     """How the columns of each source's files differ from the expected ones."""
-    return schema.schema_findings(spark, {name: rows.schema for name, rows in read_raw_tables(spark, source).items()})
+    return schema.schema_findings(spark, {name: rows.schema for name, rows in _raw_tables(spark, source).items()})
 
 
 def dq_null_keys(spark: SparkSession, source: str) -> DataFrame:
     """Null, repeated and conflicting primary keys in every source."""
-    return keys.primary_key_findings(read_raw_tables(spark, source))
+    return keys.primary_key_findings(_raw_tables(spark, source))
 
 
 def dq_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Rows that point to a missing user or post."""
-    return keys.orphan_findings(read_raw_tables(spark, source))
+    return keys.orphan_findings(_raw_tables(spark, source))
 
 
 def dq_velocity_outliers(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:

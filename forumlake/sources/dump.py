@@ -55,7 +55,7 @@ class Dump:
 
     def read_many(self, *names: str) -> list[DataFrame]:
         """Several tables, whose files are listed at the same time."""
-        return map_concurrently(self.spark, self.read, names)
+        return map_concurrently(self.spark, self.read, names, at_once=len(names))
 
     def read_named(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name."""

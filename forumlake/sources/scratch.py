@@ -49,7 +49,7 @@ class Scratch:
         """Compute `rows` now and return a frame that reads the result."""
         self._saves += 1
         path = f"{self._prefix}_{self._saves}"
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         self._saved[path] = self._spark.read.schema(rows.schema).parquet(path)
         return self._saved[path]
 

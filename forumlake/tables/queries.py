@@ -17,31 +17,10 @@ from forumlake.sources.literals import literal_table
 from forumlake.sources.schemas import DUMP_TABLES
 from forumlake.sources.warehouse import Warehouse
 from forumlake.tables import bronze, charts, gold, silver, tags
-from forumlake.tables.job import TableJob
+from forumlake.tables.standalone import build, derive
 from forumlake.users.activity import ACTIVATION_DAYS
 
 
-def derive(dump: Dump, name: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The rows of a bronze, silver or gold table straight from the dump, without storing the tables before it."""
-    upstream = [
-        *bronze.jobs(dump),
-        silver.fact_posts_job(),
-        silver.dim_users_job(),
-        gold.activation_rate_job(),
-        gold.engagement_velocity_job(as_of=as_of),
-    ]
-    job = next(job for job in upstream if job.name == name)
-    inputs = map_concurrently(dump.spark, lambda table: derive(dump, table, as_of), job.inputs)
-    return job.transform(**dict(zip(job.inputs, inputs, strict=True)))
-
-
-def build(spark: SparkSession, source: str, job: TableJob, as_of: datetime = AS_OF) -> DataFrame:
-    """Store the tables that `job` reads, run it, and return its rows as read back."""
-    dump, warehouse = Dump(spark, source), Warehouse.temporary(spark)
-    map_concurrently(spark, lambda name: warehouse.replace(name, derive(dump, name, as_of)), job.inputs)
-    return job.run(warehouse)
-
-
 def bronze_load_all_years(spark: SparkSession, source: str) -> DataFrame:
     """Load all sources whole; report each table's rows and ids, and the columns that were turned into text."""
     dump, warehouse = Dump(spark, source), Warehouse.temporary(spark)

@@ -4,18 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.sources.dump import Dump
 from forumlake.users import activation, active_users, funnel, profiles, retention
-from forumlake.users.activity import FIRST_WEEK_DAYS, activities, first_activity
-
-
-def read_activity(spark: SparkSession, source: str) -> DataFrame:
-    """The activities of a dump."""
-    return activities(*Dump(spark, source).read_many("posts", "comments", "votes"))
-
-
-def read_community(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The users, posts and activities of a dump."""
-    users, posts, comments, votes = Dump(spark, source).read_many("users", "posts", "comments", "votes")
-    return users, posts, activities(posts, comments, votes)
+from forumlake.users.activity import FIRST_WEEK_DAYS, activities, first_activity, read_activity, read_community
 
 
 def user_first_activity(spark: SparkSession, source: str) -> DataFrame:
