@@ -1,7 +1,7 @@
 """Time arithmetic on zone-less UTC timestamps.
 
-Spark's `unix_timestamp`, `from_unixtime`, `date_trunc` and `timestampdiff` go through the session time zone and
-shift around daylight saving. Nothing here does, so results are the same in any session.
+Spark's `from_unixtime`, `date_trunc` and `timestampdiff` go through the session time zone and shift around daylight
+saving. Nothing here does, so results are the same in any session.
 """
 
 from datetime import UTC, datetime, timedelta

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.defaults import AS_OF, POSTS_TEST_FROM, USERS_RECENT_FROM, USERS_TEST_FROM
-from forumlake.models import first_post, question_engagement, retention, segments
+from forumlake.models import first_post, retention, segments
+from forumlake.models.question_engagement import EngagementModel
 from forumlake.sources.dump import Dump
 from forumlake.users.activity import read_community
 
@@ -22,7 +23,14 @@ def question_engagement_model(
     spark: SparkSession, source: str, as_of: datetime = AS_OF, test_from: datetime = POSTS_TEST_FROM
 ) -> DataFrame:
     """Each question's log points, and what its tags, timing and wording predict."""
-    return question_engagement.predict_engagement(Dump(spark, source).read("posts"), as_of, test_from)
+    return EngagementModel.fit(Dump(spark, source).read("posts"), as_of, test_from).predictions()
+
+
+def question_engagement_factors(
+    spark: SparkSession, source: str, as_of: datetime = AS_OF, test_from: datetime = POSTS_TEST_FROM
+) -> DataFrame:
+    """By how much each posting choice, such as the hour or the number of tags, multiplies a question's points."""
+    return EngagementModel.fit(Dump(spark, source).read("posts"), as_of, test_from).effects()
 
 
 def user_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Predict a question's points from what its asker chose: tags, timing and wording."""
 
+import math
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.engagement.velocity import points
 from forumlake.functions.posts import is_question, tag_list
 from forumlake.functions.times import moment
+from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import Scratch
 
 TAG_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 12
@@ -35,17 +39,27 @@ MEASURES = {
 }
 
 
-def predict_engagement(posts: DataFrame, as_of: datetime, test_from: datetime) -> DataFrame:
-    """Actual and predicted log points of each question with positive points that was asked before `as_of`.
+@dataclass(frozen=True)
+class EngagementModel:
+    """A ridge regression of log points, and the `questions` that it describes. `fitted` is None without examples.
 
-    A ridge regression is fitted on the 'train' questions, asked before `test_from`. Tags and title words are hashed,
-    so no vocabulary is gathered and unseen ones are harmless. Bodies are read once and kept only as measures.
+    Tags and title words are hashed, so no vocabulary is gathered and unseen ones are harmless.
     """
-    described, counted = Scratch(posts.sparkSession, "question_features").save_and_measure(
-        _describe(posts, as_of, test_from), train=F.expr("count_if(data_split = 'train')")
-    )
-    if counted["train"]:
-        featured = _with_features(described)
+
+    questions: DataFrame
+    fitted: LinearRegressionModel | None
+
+    @classmethod
+    def fit(cls, posts: DataFrame, as_of: datetime, test_from: datetime) -> Self:
+        """Describe the questions with positive points from before `as_of`, and learn from those before `test_from`.
+
+        Bodies are read once and kept only as measures.
+        """
+        described, counted = Scratch(posts.sparkSession, "question_features").save_and_measure(
+            _describe(posts, as_of, test_from), train=F.expr("count_if(data_split = 'train')")
+        )
+        if not counted["train"]:
+            return cls(described, None)
         regression = LinearRegression(
             labelCol="log_points",
             regParam=PENALTY_QUESTIONS / counted["train"],
@@ -53,23 +67,42 @@ def predict_engagement(posts: DataFrame, as_of: datetime, test_from: datetime) -
             solver="l-bfgs",
             maxIter=ITERATIONS,
         )
-        predicted = regression.fit(featured.where("data_split = 'train'")).transform(featured)
-    else:
-        predicted = described.withColumn("prediction", F.lit(0.0))
-    return predicted.selectExpr("question_id", "data_split", "log_points", "prediction AS predicted_log_points")
+        return cls(described, regression.fit(_with_features(described.where("data_split = 'train'"))))
+
+    def predictions(self) -> DataFrame:
+        """Each question's `data_split`, 'train' or 'test', with its actual and its predicted log points."""
+        if self.fitted is None:
+            predicted = self.questions.withColumn("prediction", F.lit(0.0))
+        else:
+            predicted = self.fitted.transform(_with_features(self.questions))
+        return predicted.selectExpr("question_id", "data_split", "log_points", "prediction AS predicted_log_points")
+
+    def effects(self) -> DataFrame:
+        """Per measure, its mean among the examples and the factor by which one unit more of it multiplies points.
+
+        Factors hold with tags, title words and all other measures equal.
+        """
+        weights = [] if self.fitted is None else self.fitted.coefficients.toArray()[: len(MEASURES)].tolist()
+        factors = [(name, math.exp(weight)) for name, weight in zip(MEASURES, weights, strict=False)]
+        means = self.questions.where("data_split = 'train'").agg(*(F.avg(name).alias(name) for name in MEASURES))
+        return means.unpivot([], list(MEASURES), "measure", "mean").join(
+            literal_table(means.sparkSession, factors, "measure string, points_factor double"), "measure"
+        )
 
 
 def _describe(posts: DataFrame, as_of: datetime, test_from: datetime) -> DataFrame:
     asked_at = F.col("creation_date")
+    title_words = F.regexp_extract_all(F.lower("title"), F.lit(r"[^\s?,.!]+"), 0)
     return (
         posts.where(is_question() & (points() > 0) & (asked_at < moment(as_of)))
-        .withColumns({"tag_names": F.coalesce(tag_list(), F.array()), "age_seconds": (moment(as_of) - asked_at).cast("long")})
+        .withColumn("tag_names", F.coalesce(tag_list(), F.array()))
+        .withColumn("age_seconds", (moment(as_of) - asked_at).cast("bigint"))
         .select(
             F.col("id").alias("question_id"),
             F.when(asked_at < moment(test_from), "train").otherwise("test").alias("data_split"),
             F.log(points()).alias("log_points"),
             "tag_names",
-            F.array_remove(F.split(F.lower(F.ifnull("title", F.lit(""))), r"[\s?,.!]+"), "").alias("title_words"),
+            F.coalesce(title_words, F.array()).alias("title_words"),
             *(F.expr(f"coalesce(double({measure}), 0) AS {name}") for name, measure in MEASURES.items()),
         )
     )

@@ -1,84 +1,30 @@
-"""Behavioural segments: k-means on how much users ask, answer, comment and vote.
-
-Most users share their four counts with many others, so the clustering runs on the different points, weighted by their
-users. MLlib's KMeans ignores weights when it seeds and may return fewer clusters than asked for, so the two steps are
-written here as aggregations, which also makes the result the same on every run.
-"""
+"""Behavioural segments: k-means on how much users ask, answer, comment and vote."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.sources.scratch import Scratch
+from forumlake.operators.kmeans import fit_centres, nearest
+from forumlake.sources.scratch import Scratch, materialize
 from forumlake.users.profiles import contribution_counts
 
 SEGMENTS = 5
 COUNTS = ["questions", "answers", "comment_count", "vote_count"]
-# Iteration stops when under this share of users would change segment.
-SETTLED_SHARE = 0.002
-
-_COORDINATES = [f"log1p({count})" for count in COUNTS]
-
-Point = list[float]
+# On the log scale, this gives each of the common counts 0 to 3 a grid cell of its own.
+_CELL_WIDTH = 0.25
 
 
 def segment_users(
     users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame, segments: int = SEGMENTS
 ) -> DataFrame:
-    """Each user who did anything, with their four counts and their segment; segments are numbered by falling size."""
-    scratch = Scratch(users.sparkSession, "segments")
-    counts = contribution_counts(users, posts, comment_count=comments, vote_count=votes)
-    active = scratch.save(counts.where(F.greatest(*COUNTS) > 0).select("user_id", *COUNTS))
-    points = scratch.save(active.groupBy(COUNTS).agg(F.count("*").alias("users")))
-    centres = _fit_centres(points, segments)
-    scratch.keep_only(active)
-    return active.withColumn("segment", F.expr(_nearest(centres)))
-
-
-def _fit_centres(points: DataFrame, wanted: int) -> list[Point]:
-    """Lloyd's algorithm. Returns centres that each have users, the one with the most first."""
-    centres = _seeded([], points, wanted)
-    previous, previous_sizes = [], {}
-    while centres:
-        clusters = (
-            points.withColumn("cluster", F.expr(_nearest(centres)))
-            .groupBy("cluster")
-            .agg(
-                F.expr(f"array({', '.join(f'sum({axis} * users) / sum(users)' for axis in _COORDINATES)}) AS mean"),
-                F.expr("sum(users) AS size"),
-                F.expr(f"sum(if(cluster <=> {_nearest(previous)}, 0, users)) AS moved"),
-            )
-            .collect()
-        )
-        sizes = {cluster.cluster: cluster.size for cluster in clusters}
-        is_settled = sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(sizes.values())
-        if is_settled and len(previous_sizes) == len(previous):
-            return [previous[number - 1] for number in sorted(previous_sizes, key=lambda n: (-previous_sizes[n], n))]
-        previous, previous_sizes = centres, sizes
-        centres = _seeded([cluster.mean for cluster in sorted(clusters)], points, len(centres))
-    return []
-
+    """Each user who did anything, with their four counts and their segment; segments are numbered by falling size.
 
-def _seeded(centres: list[Point], points: DataFrame, wanted: int) -> list[Point]:
-    """Fill up `centres`, each time with the point whose users are worst served; fewer if points run out."""
-    while len(centres) < wanted:
-        distance = f"array_min({_distances(centres)})" if centres else "1"
-        unserved = points.where(f"{distance} > 0").orderBy(F.expr(f"users * {distance}").desc(), *COUNTS)
-        worst = unserved.selectExpr(*_COORDINATES).first()
-        if worst is None:
-            break
-        centres = [*centres, list(worst)]
-    return centres
-
-
-def _distances(centres: list[Point]) -> str:
-    def squared_distance(centre: Point) -> str:
-        return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_COORDINATES, centre, strict=True))
-
-    return f"array({', '.join(map(squared_distance, centres))})"
-
-
-def _nearest(centres: list[Point]) -> str:
-    """SQL for the number, from 1, of the nearest centre."""
-    if not centres:
-        return "CAST(NULL AS int)"
-    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})))"
+    Counts are compared as ln(1 + count), so that a few prolific users don't claim all segments. Most users share
+    their counts with many others, so the clustering runs on the different points, weighted by their users.
+    """
+    counts = contribution_counts(users, posts, comment_count=comments, vote_count=votes)
+    active = materialize(counts.where(F.greatest(*COUNTS) > 0).select("user_id", *COUNTS), "contributors")
+    point = F.array(*map(F.log1p, COUNTS))
+    with Scratch(users.sparkSession, "points") as scratch:
+        points = scratch.save(active.groupBy(COUNTS).count().select(point, "count").toDF("point", "weight"))
+        centres = fit_centres(points, segments, _CELL_WIDTH)
+    return active.withColumn("point", point).withColumn("segment", nearest(centres)).drop("point")

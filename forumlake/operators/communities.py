@@ -1,4 +1,7 @@
-"""Community detection by modularity, with the moves and merges of the Louvain method done as joins."""
+"""Community detection by modularity, with the moves and merges of the Louvain method done as joins.
+
+A node's `degree` is the weight of its edges, and the `volume` of a community or graph is the sum of its degrees.
+"""
 
 from dataclasses import dataclass
 
@@ -6,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.graphs import both_ways, connected_components
-from forumlake.operators.skew import hot_keys, salted_join
-from forumlake.sources.scratch import Scratch
+from forumlake.operators.skew import hot_keys, salted_join, skew_join
+from forumlake.sources.scratch import Loop
 
 TOLERANCE = 0.0009
 _MOST_PASSES = 1000
@@ -23,28 +26,34 @@ def modularity_communities(edges: DataFrame, tolerance: float = TOLERANCE) -> Da
     A pass makes many changes at once. They can work against each other, so a pass that gains too little is undone
     and replaced by the single best change, which is sure to gain.
     """
-    graph = _Graph(edges)
-    if not graph.volume:
-        return graph.singletons
-    current = graph.assess(graph.singletons)
-    for number in range(_MOST_PASSES):
-        if current.best_gain > tolerance or current.open_gain > 100 * tolerance:
-            attempt = graph.assess(current.many_changes(number))
-            if attempt.modularity > current.modularity + tolerance:
-                current = graph.settle_on(attempt)
+    with Loop(both_ways(edges), "communities") as loop:
+        graph = _Graph(loop)
+        if not graph.volume:
+            return loop.finish(graph.singletons)
+        current = graph.assess(graph.singletons)
+        for number in range(_MOST_PASSES):
+            loop.keep_only(loop.input, current.nodes)
+            if current.best_gain > tolerance or current.open_gain > 100 * tolerance:
+                attempt = graph.assess(current.many_changes(number))
+                if attempt.modularity > current.modularity + tolerance:
+                    current = attempt
+                    continue
+            if current.best_gain > tolerance:
+                current = graph.assess(current.best_change())
                 continue
-        if current.best_gain > tolerance:
-            current = graph.settle_on(graph.assess(current.best_change()))
-            continue
-        current = graph.settle_on(graph.assess(graph.connected_parts(current)))
-        if current.best_gain <= tolerance:
-            return current.nodes.select("node", "degree", "community")
+            current = graph.assess(graph.connected_parts(current))
+            if current.best_gain <= tolerance:
+                return loop.finish(current.nodes.select("node", "degree", "community"))
     raise RuntimeError(f"Communities did not settle in {_MOST_PASSES} passes")
 
 
 @dataclass(frozen=True)
 class _Grouping:
-    """A grouping, with each node's best move and its community's best merger, and their gains in modularity."""
+    """A grouping and how it could be improved.
+
+    `nodes` has each node's `community`, its weight `inside` it, its best `move` and its community's best `merger`.
+    Both name the `other` community, whether that is `heavier`, and the `gain` in modularity.
+    """
 
     nodes: DataFrame
     modularity: float
@@ -68,14 +77,13 @@ class _Grouping:
             return _regrouped(self.nodes, f"move.gain > 0 AND pmod(xxhash64({number}, node), 5) > 0", "move")
         wants_merger = "merger.gain > 0 AND merger.heavier"
         leaving = self.nodes.where(wants_merger).selectExpr("community AS partner", "true AS leaves").distinct()
-        nodes = self.nodes.withColumn("partner", F.col("merger.other"))
-        nodes = salted_join(nodes, leaving, "partner", hot_keys(nodes, "partner"), "left")
+        nodes = skew_join(self.nodes.withColumn("partner", F.col("merger.other")), leaving, "partner", "left")
         return _regrouped(nodes, f"{wants_merger} AND leaves IS NULL", "merger")
 
     def best_change(self) -> DataFrame:
         """Make only the move or the merger that gains most."""
-        best = self.nodes.agg(F.expr("max(struct(greatest(move.gain, merger.gain), node, community, move))")).first()[0]
-        is_move = best.move is not None and best.move.gain >= best[0]
+        best = self.nodes.orderBy(F.greatest("move.gain", "merger.gain").desc(), "node").first()
+        is_move = best.move is not None and best.move.gain >= self.best_gain
         chosen = F.col("node") == best.node if is_move else F.col("community") == best.community
         return _regrouped(self.nodes.withColumn("chosen", chosen), "chosen", "move" if is_move else "merger")
 
@@ -87,68 +95,71 @@ def _regrouped(nodes: DataFrame, condition: str, change: str) -> DataFrame:
 class _Graph:
     """The saved edges, in both directions, against which groupings are judged."""
 
-    def __init__(self, edges: DataFrame):
-        self._scratch = Scratch(edges.sparkSession, "communities")
-        self._edges, measured = self._scratch.save_and_measure(both_ways(edges), volume=F.sum("weight"))
-        self._hot = hot_keys(self._edges, "source")
-        self.volume = measured["volume"]
-        self.singletons = (
-            self._edges.groupBy(F.expr("source AS node"))
-            .agg(F.sum("weight").alias("degree"))
-            .withColumn("community", F.col("node"))
+    def __init__(self, loop: Loop):
+        self._loop = loop
+        self._edges = loop.input
+        self._hubs = hot_keys(self._edges, "source")
+        degrees = self._edges.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree"))
+        self.singletons, measured = loop.save_and_measure(
+            degrees.withColumn("community", F.col("node")), volume=F.sum("degree")
         )
-
-    def settle_on(self, grouping: _Grouping) -> _Grouping:
-        """Give up all other groupings."""
-        self._scratch.keep_only(self._edges, grouping.nodes)
-        return grouping
+        self.volume = measured["volume"]
 
     def assess(self, members: DataFrame) -> _Grouping:
         """Judge the grouping given by `members` (node, degree, community)."""
-        total = f"{self.volume}D"
         large = hot_keys(members, "community")
         volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-        members = salted_join(members, volumes, "community", large)
+        ties = self._ties(salted_join(members, volumes, "community", large))
+        nodes, measured = self._loop.save_and_measure(
+            salted_join(self._best_moves(ties), self._best_mergers(ties), "community", large, "left"),
+            modularity=F.expr(f"sum({self._surplus('inside', 'degree', 'volume')})"),
+            best_gain=F.expr("max(greatest(move.gain, merger.gain, 0))"),
+            move_gains=F.expr("sum(greatest(move.gain, 0))"),
+            merge_gains=F.expr("sum(greatest(merger.gain, 0) * degree / volume) / 2"),
+        )
+        return _Grouping(nodes, **measured)
+
+    def connected_parts(self, grouping: _Grouping) -> DataFrame:
+        """Split communities that have fallen apart; a node without a tie inside its own makes its best move."""
+        wanted = grouping.nodes.selectExpr("node AS source", "if(inside > 0, community, move.other) AS wanted")
+        found = grouping.nodes.selectExpr("node AS target", "community AS found")
+        labelled = salted_join(salted_join(self._edges, wanted, "source", self._hubs), found, "target", self._hubs)
+        parts = connected_components(labelled.where("wanted = found")).toDF("node", "community")
+        return self._loop.save(grouping.nodes.select("node", "degree").join(parts, "node"))
 
+    def _surplus(self, weight: str, one_side: str, other_side: str) -> str:
+        """SQL for the `weight` between two sides of given volumes beyond what chance would give, as a share of all."""
+        return f"(({weight}) - ({one_side}) / {self.volume}D * ({other_side})) / {self.volume}D"
+
+    def _ties(self, members: DataFrame) -> DataFrame:
+        """Each member's `weight` toward every `other` community that it touches, its own included."""
         neighbours = members.selectExpr("node AS target", "community AS other", "volume AS other_volume")
         ties = (
-            salted_join(self._edges, neighbours, "target", self._hot)
+            salted_join(self._edges, neighbours, "target", self._hubs)
             .groupBy(F.expr("source AS node"), "other", "other_volume")
             .agg(F.sum("weight").alias("weight"))
         )
-        ties = salted_join(ties, members, "node", self._hot).selectExpr(
-            "*", "(other_volume, other) > (volume, community) AS heavier"
+        heavier = "(other_volume, other) > (volume, community) AS heavier"
+        return salted_join(ties, members, "node", self._hubs).selectExpr("*", heavier)
+
+    def _best_moves(self, ties: DataFrame) -> DataFrame:
+        pull = self._surplus("weight", "degree", "other_volume")
+        gain = f"2 * (best.pull - {self._surplus('inside', 'degree', 'volume - degree')})"
+        return (
+            ties.groupBy("node", "degree", "community", "volume")
+            .agg(
+                F.expr("sum(if(other = community, weight, 0)) AS inside"),
+                F.expr(f"max(struct({pull} AS pull, other, heavier)) FILTER (WHERE other <> community) AS best"),
+            )
+            .withColumn("move", F.expr(f"if(best IS NULL, NULL, struct({gain} AS gain, best.other, best.heavier))"))
+            .drop("best")
         )
 
-        # The pull of a community is the weight of the ties to it, less what chance would give.
-        node_pull = f"weight - degree / {total} * other_volume AS pull"
-        moves = ties.groupBy("node", "degree", "community", "volume").agg(
-            F.expr("sum(if(other = community, weight, 0)) AS inside"),
-            F.expr(f"max(struct({node_pull}, other, heavier)) FILTER (WHERE other <> community) AS best"),
-        )
-        merger_gain = f"2 * (weight - volume / {total} * other_volume) / {total} AS gain"
-        mergers = (
-            ties.where("other <> community")
-            .groupBy("community", "volume", "other", "other_volume", "heavier")
+    def _best_mergers(self, ties: DataFrame) -> DataFrame:
+        gain = f"2 * {self._surplus('weight', 'volume', 'other_volume')}"
+        return (
+            ties.groupBy("community", "volume", "other", "other_volume", "heavier")
             .agg(F.sum("weight").alias("weight"))
             .groupBy("community")
-            .agg(F.expr(f"max(struct({merger_gain}, other, heavier)) AS merger"))
-        )
-        move_gain = f"2 * (best.pull - inside + degree / {total} * (volume - degree)) / {total} AS gain"
-        move = F.expr(f"if(best IS NULL, NULL, struct({move_gain}, best.other, best.heavier))")
-        nodes, measured = self._scratch.save_and_measure(
-            salted_join(moves.withColumn("move", move).drop("best"), mergers, "community", large, "left"),
-            modularity=F.expr(f"sum(inside - degree / {total} * volume) / {total}"),
-            best_gain=F.expr("max(greatest(move.gain, merger.gain, 0))"),
-            move_gains=F.expr("sum(greatest(move.gain, 0))"),
-            merge_gains=F.expr("sum(greatest(merger.gain, 0) * degree / volume) / 2"),
+            .agg(F.expr(f"max(struct({gain} AS gain, other, heavier)) FILTER (WHERE other <> community) AS merger"))
         )
-        return _Grouping(nodes, **measured)
-
-    def connected_parts(self, grouping: _Grouping) -> DataFrame:
-        """Split communities that have fallen apart; a node without a tie inside its own makes its best move."""
-        wanted = grouping.nodes.selectExpr("node AS source", "if(inside > 0, community, move.other) AS wanted")
-        found = grouping.nodes.selectExpr("node AS target", "community AS found")
-        labelled = salted_join(salted_join(self._edges, wanted, "source", self._hot), found, "target", self._hot)
-        parts = connected_components(labelled.where("wanted = found"))
-        return self._scratch.save(grouping.nodes.join(parts, "node").selectExpr("node", "degree", "component AS community"))

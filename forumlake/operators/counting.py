@@ -1,8 +1,11 @@
 """Count detail rows of which exact copies may have been delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.bitsets import bit_of, block_of
 from forumlake.operators.unions import union_all
 
 
@@ -17,3 +20,18 @@ def count_distinct_ids(key: str, details: dict[str, DataFrame]) -> DataFrame:
     )
     counts = (F.expr(f"count_if(kind = {kind})").alias(name) for kind, name in enumerate(details))
     return labelled.where(F.isnotnull(key)).distinct().groupBy(key).agg(*counts)
+
+
+def profile_ids(rows: DataFrame, keys: Sequence[str], ids: str = "id", ranges: Sequence[str] = ()) -> DataFrame:
+    """Per large group: `row_count`, the exact `distinct_ids`, and `min_` and `max_` of each column in `ranges`."""
+    ends = [(f"{end.__name__}_{column}", end, column) for column in ranges for end in (F.min, F.max)]
+    blocks = rows.groupBy(*keys, block_of(ids)).agg(
+        F.count("*").alias("row_count"),
+        F.bit_or(bit_of(ids)).alias("present"),
+        *(end(column).alias(name) for name, end, column in ends),
+    )
+    return blocks.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"),
+        F.zeroifnull(F.sum(F.bit_count("present"))).alias("distinct_ids"),
+        *(end(name).alias(name) for name, end, _ in ends),
+    )

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.skew import hot_keys, salted_join, skew_join
+from forumlake.operators.skew import hot_keys, salted_join
 from forumlake.operators.unions import union_all
-from forumlake.sources.scratch import Scratch
+from forumlake.sources.scratch import Loop
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, from a single pass. Other columns are kept."""
-    directions = F.expr("inline(array(struct(source AS a, target AS b), struct(target AS a, source AS b)))")
-    return edges.select(directions, "*").drop("source", "target").withColumnsRenamed({"a": "source", "b": "target"})
+    directions = "stack(2, source, target, target, source) AS (source, target)"
+    return edges.selectExpr(directions, *edges.drop("source", "target").columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,31 +21,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood with the lowest hash and drops the edges that became loops. The graph shrinks by a constant
     factor each time, whether it is a chain or a star, so all passes together cost a few times the first.
     """
-    scratch = Scratch(edges.sparkSession, "components")
-    remaining = both_ways(edges.select("source", "target"))
-    renamings = []
-    while True:
-        unique = remaining.where("source <> target").distinct()
-        remaining, measured = scratch.save_and_measure(unique, edges=F.count("*"))
-        if not measured["edges"]:
-            break
-        hot = hot_keys(remaining, "source")
-        leaders = _leaders(remaining, seed=len(renamings))
-        renamings.append((leaders, hot))
-        # Rename one end, turn the edge around, and rename the other.
-        for _ in range(2):
-            renamed = salted_join(remaining, leaders, "source", hot)
-            remaining = renamed.selectExpr("target AS source", "leader AS target")
+    with Loop(_proper(both_ways(edges.select("source", "target"))), "components") as loop:
+        remaining, is_contracted, renamings = loop.input, False, []
+        while not is_contracted:
+            hot = hot_keys(remaining, "source")
+            leaders = _leaders(remaining, seed=len(renamings))
+            renamings.append((leaders, hot))
+            # Rename one end, turn the edge around, and rename the other.
+            for _ in range(2):
+                renamed = salted_join(remaining, leaders, "source", hot)
+                remaining = renamed.selectExpr("target AS source", "leader AS target")
+            remaining, measured = loop.save_and_measure(_proper(remaining), edges=F.count("*"))
+            is_contracted = measured["edges"] == 0
 
-    # Follow the renamings from the last to the first. A leader of many nodes has many edges, so it is known as hot.
-    roots = remaining.toDF("leader", "root")
-    for leaders, hot in reversed(renamings):
-        followed = salted_join(leaders, roots, "leader", hot, "left")
-        roots = followed.select("source", F.coalesce("root", "leader")).toDF("leader", "root")
-    members = scratch.save(roots.toDF("node", "root"))
-    scratch.keep_only(members)
-    names = members.groupBy("root").agg(F.min("node").alias("component"))
-    return skew_join(members, names, "root").select("node", "component")
+        # Follow the renamings from the last to the first. A leader of many nodes has many edges, so it is known as hot.
+        roots = remaining.toDF("leader", "root")
+        for leaders, hot in reversed(renamings):
+            followed = salted_join(leaders, roots, "leader", hot, "left")
+            roots = followed.select("source", F.coalesce("root", "leader")).toDF("leader", "root")
+        members = loop.save(roots.toDF("node", "root"))
+        names = members.groupBy("root").agg(F.min("node").alias("component"))
+        return loop.finish(salted_join(members, names, "root", hot_keys(members, "root")).select("node", "component"))
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
@@ -54,26 +50,29 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     Each pass doubles the distance that an unfinished chain has covered. Every finite chain has a tail that the next
     pass finishes, so when a pass finishes nothing, the rest run into cycles; their `chain_end` and `hops` are null.
     """
-    scratch = Scratch(pointers.sparkSession, "chains")
-    moving = scratch.save(pointers.selectExpr("source", "target", "target AS reached", "1L AS hops", "false AS done"))
-    passes = []
-    while True:
-        known = union_all([moving, *(chains.where("done") for chains in passes)])
-        onward = known.select("source", F.struct("reached", "hops", "done")).toDF("reached", "onward")
-        advanced = skew_join(moving, onward, "reached", "left").selectExpr(
-            "source",
-            "target",
-            "coalesce(onward.reached, reached) AS reached",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.done, true) AS done",
-        )
-        chains, measured = scratch.save_and_measure(advanced, some=F.bool_or("done"), every=F.bool_and("done"))
-        passes.append(chains)
-        moving = chains.where("NOT done")
-        if measured["every"] or not measured["some"]:
-            break
-    finished = [chains.where("done").selectExpr("source", "target", "reached AS chain_end", "hops") for chains in passes]
-    return union_all([*finished, moving.select("source", "target")])
+    first_hops = pointers.selectExpr("source", "target", "target AS reached", "1L AS hops", "false AS done")
+    with Loop(first_hops, "chains") as loop:
+        moving, finished = loop.input, []
+        while True:
+            known = union_all([moving, *finished])
+            onward = known.select("source", F.struct("reached", "hops", "done")).toDF("reached", "onward")
+            advanced = salted_join(moving, onward, "reached", hot_keys(moving, "reached"), "left").selectExpr(
+                "source",
+                "target",
+                "coalesce(onward.reached, reached) AS reached",
+                "hops + coalesce(onward.hops, 0) AS hops",
+                "coalesce(onward.done, true) AS done",
+            )
+            chains, measured = loop.save_and_measure(advanced, some=F.bool_or("done"), every=F.bool_and("done"))
+            finished.append(chains.where("done"))
+            moving = chains.where("NOT done")
+            if measured["every"] or not measured["some"]:
+                ended = union_all(finished).selectExpr("source", "target", "reached AS chain_end", "hops")
+                return loop.finish(union_all([ended, moving.select("source", "target")]))
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where("source <> target").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

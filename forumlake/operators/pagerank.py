@@ -1,92 +1,108 @@
 """Weighted PageRank with a guaranteed relative error for every node.
 
-With A the damped transition matrix, the ranks are proportional to the solution of x = 1 + Ax. Rank held by nodes
-without outgoing edges is spread evenly, so it only changes the scale and needs no step of its own. If no entry of the
-residual r = 1 + Ax - x exceeds t, every entry of x is within a factor 1 ± t of the solution.
+Give each node a score of 1 plus its inflow, the damped shares of the scores of the nodes that point to it. Ranks are
+these scores, scaled to sum to 1: what nodes without outgoing edges spread evenly only changes the scale.
 
-Plain iteration adds r, Ar, A²r... to x and needs over a hundred steps as soon as two nodes point only at each other.
-Adding the best-weighted sum of the same terms instead (restarted GMRES) needs about a third as many.
+Only relays, the nodes with edges both in and out, pass inflow on, so only they take part in the iteration. If some
+steps change no inflow by more than t, every score is within a factor 1 ± t of the true one.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.skew import hot_keys, salted_join
-from forumlake.sources.scratch import Scratch
+from forumlake.operators.skew import hot_keys, salted_join, skew_join
+from forumlake.sources.scratch import Loop, Scratch, materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
-_STEPS_PER_SAVE = 14
-_TERMS = [f"term_{power}" for power in range(_STEPS_PER_SAVE + 1)]
+_STEPS_PER_PASS = 6
+_REMEMBERED_PASSES = 6
+_MOST_PASSES = 500
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Rank the nodes of `edges` (source, target, weight): node, in_weight, out_weight, rank. Ranks sum to 1."""
-    scratch = Scratch(edges.sparkSession, "pagerank")
-    edges = scratch.save(edges)
-    nodes = scratch.save(
-        edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
-        .groupBy("node")
-        .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
-    )
-    hot = hot_keys(edges, "source")
-    shares = salted_join(edges.withColumnRenamed("source", "node"), nodes, "node", hot).select(
-        "node", "target", (F.expr("weight / out_weight") * damping).alias("share"), F.lit(False).alias("carries")
-    )
-    # An extra loop at every node carries its columns through a step, so that the state is joined only once per step.
-    links = scratch.save(shares.union(nodes.selectExpr("node", "node", "0D", "true")))
-
-    state = nodes.selectExpr("node", "0D AS rank", "1D AS term_0")
-    error_before, extrapolate = float("inf"), True
-    while True:
-        for power in range(_STEPS_PER_SAVE):
-            state = _with_next_term(state, links, hot, power)
-        state, measured = scratch.save_and_measure(
-            state, worst=F.max(F.abs(_TERMS[-1])), error=F.sum(F.abs(_TERMS[-1])), products=_term_products()
+    with Scratch(edges.sparkSession, "pagerank") as scratch:
+        edges = scratch.save(edges)
+        nodes = scratch.save(
+            edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)")
+            .groupBy("node")
+            .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
         )
-        scratch.keep_only(nodes, links, state)
-        if (measured["worst"] or 0.0) <= tolerance:
-            break
-        # Plain iteration always converges, so it takes over for good if extrapolation ever does worse than it would.
-        extrapolate = extrapolate and measured["error"] <= error_before * damping**_STEPS_PER_SAVE
-        error_before = measured["error"]
-        weights = _best_weights(measured["products"]) if extrapolate else np.ones(_STEPS_PER_SAVE)
-        state = _add_terms(state, weights)
-
-    ranks = _add_terms(state, np.ones(_STEPS_PER_SAVE)).select("node", "rank")
-    return nodes.join(ranks, "node").withColumn("rank", F.col("rank") / ranks.agg(F.sum("rank")).scalar())
-
-
-def _with_next_term(state: DataFrame, links: DataFrame, hot: list, power: int) -> DataFrame:
-    carried = [F.expr(f"sum(if(carries, {name}, 0D)) AS {name}") for name in ["rank", *_TERMS[: power + 1]]]
-    passed_on = F.expr(f"sum(share * {_TERMS[power]}) AS {_TERMS[power + 1]}")
-    return salted_join(links, state, "node", hot).groupBy(F.expr("target AS node")).agg(*carried, passed_on)
-
-
-def _term_products() -> Column:
-    """Aggregate: the upper triangle of the terms' inner products, with each node scaled by its estimated rank."""
-    scale = f"greatest(rank + {' + '.join(_TERMS[:3])}, 1)"
-    pairs = zip(*np.triu_indices(len(_TERMS)), strict=True)
-    return F.expr("array(" + ", ".join(f"sum({_TERMS[i]} * {_TERMS[j]} / {scale})" for i, j in pairs) + ")")
-
-
-def _best_weights(products: list[float]) -> np.ndarray:
-    """The weights for `_add_terms` that leave the least squared residual, as a correction to all ones."""
-    gram = np.zeros((len(_TERMS), len(_TERMS)))
-    gram[np.triu_indices(len(_TERMS))] = products
-    gram += np.triu(gram, 1).T
-    differences = -np.diff(gram, axis=0)
-    normal = -np.diff(differences, axis=1)
-    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1.0))
-    return 1 + np.linalg.lstsq(normal / np.outer(scale, scale), differences[:, -1] / scale, rcond=1e-14)[0] / scale
+        links = scratch.save(
+            skew_join(edges, nodes.withColumnRenamed("node", "source"), "source").select(
+                "source",
+                "target",
+                (F.col("weight") / F.col("out_weight") * damping).alias("share"),
+                (F.col("in_weight") > 0).alias("from_relay"),
+            )
+        )
+        relayed = _relay_inflows(_relay_links(links, nodes), tolerance)
+        inflows = (
+            skew_join(links, relayed, "source", "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("share") * (1 + F.zeroifnull("inflow"))).alias("inflow"))
+        )
+        scores = materialize(nodes.join(inflows, "node", "left"), "pagerank")
+    score = 1 + F.zeroifnull("inflow")
+    return scores.withColumn("rank", score / scores.agg(F.sum(score)).scalar()).drop("inflow")
+
+
+def _relay_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links such that a relay's inflow is the sum, over those into it, of `fixed` + `share` × the source's inflow."""
+    relays = nodes.where("in_weight > 0 AND out_weight > 0").selectExpr("node AS target")
+    fixed = links.groupBy("target").agg(F.sum("share").alias("fixed")).join(relays, "target", "left_semi")
+    between_relays = skew_join(links.where("from_relay"), relays, "target", "left_semi")
+    return between_relays.selectExpr("source", "target", "share", "0D AS fixed").unionByName(
+        fixed.selectExpr("target AS source", "target", "0D AS share", "fixed")
+    )
 
 
-def _add_terms(state: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add the weighted terms to the ranks. Adding a term takes it from the residual and puts the next one in."""
+def _relay_inflows(relay_links: DataFrame, tolerance: float) -> DataFrame:
+    """Iterate to each relay's inflow: source, inflow.
+
+    Plain iteration needs some 140 steps as soon as two nodes point only at each other. Starting each pass from the
+    best mix of the last passes' results (Anderson acceleration) needs under half as many.
+    """
+    with Loop(relay_links, "pagerank") as loop:
+        links, hot = loop.input, hot_keys(loop.input, "source")
+        state = links.where("fixed > 0").selectExpr("source", "fixed AS start", "array() AS past")
+        for number in range(1, _MOST_PASSES):
+            inflows = state.selectExpr("source", "start AS inflow")
+            for _ in range(_STEPS_PER_PASS):
+                inflows = (
+                    salted_join(links, inflows.hint("shuffle_hash"), "source", hot)
+                    .groupBy(F.expr("target AS source"))
+                    .agg(F.expr("sum(fixed + share * inflow) AS inflow"))
+                )
+            remembered = min(number, _REMEMBERED_PASSES)
+            past = f"slice(array(struct(inflow, inflow - start AS change)) || past, 1, {_REMEMBERED_PASSES}) AS past"
+            state, measured = loop.save_and_measure(
+                state.join(inflows.hint("shuffle_hash"), "source").selectExpr("source", past),
+                largest_change=F.expr("coalesce(max(abs(past[0].change)), 0)"),
+                products=_change_products(remembered),
+            )
+            loop.keep_only(links, state)
+            if measured["largest_change"] <= tolerance:
+                return loop.finish(state.selectExpr("source", "past[0].inflow AS inflow"))
+            state = state.withColumn("start", _best_mix(np.reshape(measured["products"], (remembered, remembered))))
+    raise RuntimeError(f"PageRank did not settle in {_MOST_PASSES} passes")
+
+
+def _change_products(passes: int) -> Column:
+    """Aggregate: the inner products of the last passes' changes, row by row, with nodes weighted by 1 / score."""
+    products = (
+        f"sum(past[{row}].change * past[{column}].change / (1 + abs(past[0].inflow)))"
+        for row in range(passes)
+        for column in range(passes)
+    )
+    return F.expr(f"array({', '.join(products)})")
 
-    def combination(factors: np.ndarray) -> str:
-        return " + ".join(f"{float(factor)!r}D * {term}" for factor, term in zip(factors, _TERMS, strict=False))
 
-    residual = -np.diff(weights, prepend=1.0, append=0.0)
-    return state.selectExpr("node", f"rank + {combination(weights)} AS rank", f"{combination(residual)} AS term_0")
+def _best_mix(products: np.ndarray) -> Column:
+    """The mean of the last passes' inflows, with the weights under which their changes come nearest to cancelling."""
+    norms = np.sqrt(np.diag(products))
+    weights = np.linalg.solve(products / np.outer(norms, norms) + 1e-12 * np.eye(len(norms)), 1 / norms) / norms
+    weights /= weights.sum()
+    return F.expr(" + ".join(f"{weight!r}D * past[{index}].inflow" for index, weight in enumerate(weights.tolist())))

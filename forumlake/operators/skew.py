@@ -7,22 +7,14 @@ partitioning. Joins whose key can be a viral post, a bot or null therefore go th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings and their defaults: the rows that make a key hot, and the size below which no search is made.
-HOT_KEY_ROWS = "spark.forumlake.hotKeyRows"
-SMALL_INPUT_BYTES = "spark.forumlake.smallInputBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, SMALL_INPUT_BYTES: 4 << 20}
+from forumlake.sizing import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, is_small
 
 _SIGHTINGS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 1000
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate says that one task could take all of `rows` with ease."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _setting(rows, SMALL_INPUT_BYTES)
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that have too many rows for one task.
 
@@ -32,7 +24,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     keys = rows.select(key)
     if is_small(keys):
         return []
-    threshold = _setting(rows, HOT_KEY_ROWS)
+    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
     sightings = keys.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") >= threshold * fraction)
     return [row[key] for row in sightings.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
@@ -63,13 +55,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list, how: s
     if not hot:
         return facts.join(lookup, key, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     copied = lookup.where(F.isnotnull(key)).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.operators.counting import profile_ids
+from forumlake.operators.unions import union_all
 from forumlake.sources.dump import Dump
 from forumlake.sources.warehouse import YEAR, Warehouse
 from forumlake.tables.bronze import conform
@@ -26,8 +28,7 @@ def backfill_year(dump: Dump, warehouse: Warehouse, name: str, year: int, load_r
 
 def loads_by_year(votes: DataFrame) -> DataFrame:
     """Which load the stored votes of each year came from, with their rows, different ids and different posts."""
-    return votes.groupBy(YEAR, "load_run").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.count_distinct("post_id").alias("distinct_posts"),
-    )
+    loads = [YEAR, "load_run"]
+    by_post = profile_ids(votes, loads, "post_id").selectExpr(*loads, "distinct_ids AS distinct_posts")
+    counts = (F.sum(name).alias(name) for name in ("row_count", "distinct_ids", "distinct_posts"))
+    return union_all([profile_ids(votes, loads), by_post]).groupBy(loads).agg(*counts)

@@ -19,14 +19,15 @@ PREVIOUS_ACTIVATION = "activation_rate_previous"
 
 
 def apply_each_batch(table: VersionedTable, changes: DataFrame) -> list[date]:
-    """Merge and record the pending deliveries one day at a time, so that a stopped run resumes at its first open day."""
-    pending = table.pending_batches(changes)
-    if pending:
-        table.quarantine(_delivered_on(changes, pending))
-    for batch in pending:
-        table.merge(_delivered_on(changes, [batch]))
+    """Merge and record the pending deliveries a day at a time, so that a stopped run resumes at its first open day."""
+
+    def record(batch: date) -> None:
         table.record_batches([batch])
         logger.info("Merged the delivery of %s into %s", batch, table.name)
+
+    if pending := table.pending_batches(changes):
+        table.quarantine(_delivered_on(changes, pending))
+        table.merge_by_batch(changes, pending, record)
     return pending
 
 

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.bitsets import bit_of, block_of
 from forumlake.operators.unions import union_all
+from forumlake.sizing import is_small
 from forumlake.sources.literals import literal_table
+from forumlake.sources.scratch import materialize
 
 # Child table, child column and the parent table whose id it holds.
 FOREIGN_KEYS = [
@@ -19,32 +22,31 @@ FOREIGN_KEYS = [
     ("postlinks", "post_id", "posts"),
     ("postlinks", "related_post_id", "posts"),
 ]
+_KEY_COUNTS = ("row_count", "null_ids", "duplicate_ids")
 
 
 def primary_key_findings(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, null ids, surplus rows of repeated ids, and ids whose rows are not all identical.
 
-    Rows are compared by a 64-bit fingerprint of all their values, so no text is shuffled; two different rows pass
-    for equal once in 2^64.
+    A first pass over the ids alone counts them and finds those that may be repeated. Only their rows are compared.
     """
     spark = next(iter(tables.values())).sparkSession
     names = literal_table(spark, enumerate(f"raw_{name}" for name in tables), "number int, table_name string")
-    fingerprints = union_all(
-        rows.select(F.lit(number).alias("number"), "id", _fingerprint(rows).alias("fingerprint"))
-        for number, rows in enumerate(tables.values())
+    rows = union_all(
+        table.selectExpr(f"{number} AS number", "bigint(id) AS id", f"struct(*) AS {name}")
+        for number, (name, table) in enumerate(tables.items())
     )
-    totals = (
-        fingerprints.groupBy("number", "id")
-        .agg(F.count("*").alias("copies"), F.expr("min(fingerprint) <> max(fingerprint) AS differ"))
+    blocks = materialize(_id_blocks(rows), "id_blocks")
+    totals = blocks.groupBy("number").agg(*(F.sum(name).alias(name) for name in _KEY_COUNTS))
+    conflicts = (
+        _versions_to_compare(tables, rows, blocks)
+        .distinct()
+        .groupBy("number", "id")
+        .count()
         .groupBy("number")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies) FILTER (WHERE id IS NULL) AS null_ids"),
-            F.expr("sum(copies - 1) FILTER (WHERE id IS NOT NULL) AS duplicate_ids"),
-            F.expr("count(id) FILTER (WHERE differ) AS conflicting_ids"),
-        )
+        .agg(F.expr("count(id) FILTER (WHERE count > 1) AS conflicting_ids"))
     )
-    findings = names.join(totals, "number", "left").drop("number").fillna(0)
+    findings = names.join(totals, "number", "left").join(conflicts, "number", "left").drop("number").fillna(0)
     return findings.withColumn("passed", F.expr("null_ids = 0 AND duplicate_ids = 0"))
 
 
@@ -81,6 +83,41 @@ def _values_pointing_to(parent: str, tables: dict[str, DataFrame]) -> DataFrame:
     return values.groupBy("number", "id").count().join(tables[parent].selectExpr("id", "true AS found"), "id", "left")
 
 
+def _id_blocks(rows: DataFrame) -> DataFrame:
+    """The key counts of each `block` that has repeats, with a mask of `suspects`; the other blocks share one row.
+
+    Ids that occur an even number of times are repeated. If they don't explain all surplus rows, every id is suspect.
+    """
+    return (
+        rows.groupBy("number", block_of("id").alias("block"))
+        .agg(F.count("*").alias("row_count"), F.bit_or(bit_of("id")).alias("any"), F.bit_xor(bit_of("id")).alias("odd"))
+        .selectExpr(
+            "*",
+            "if(block IS NULL, row_count, 0) AS null_ids",
+            "coalesce(row_count - bit_count(any), 0) AS duplicate_ids",
+            "if(bit_count(any & ~odd) = duplicate_ids, any & ~odd, any) AS suspects",
+        )
+        .groupBy("number", F.expr("if(duplicate_ids > 0, block, NULL) AS block"), "suspects")
+        .agg(*(F.sum(name).alias(name) for name in _KEY_COUNTS))
+    )
+
+
+def _versions_to_compare(tables: dict[str, DataFrame], rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The whole rows of the suspect ids or, if those are too many to broadcast, a fingerprint of every row.
+
+    The fingerprints keep all texts out of the shuffle. They have 128 bits, too many for different rows to share one.
+    """
+    if not is_small(blocks):
+        return union_all(
+            table.select(F.lit(number).alias("number"), "id", _fingerprint(table).alias("fingerprint"))
+            for number, table in enumerate(tables.values())
+        )
+    suspects = F.broadcast(blocks.selectExpr("number AS of_table", "block", "suspects"))
+    in_block = F.expr("number = of_table") & (block_of("id") == F.col("block"))
+    return rows.join(suspects, in_block & (bit_of("id").bitwiseAND(F.col("suspects")) != 0), "left_semi")
+
+
 def _fingerprint(rows: DataFrame) -> Column:
     # Spark's hash skips nulls, so without the flags (1, null) would equal (null, 1).
-    return F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
+    values = [*rows.columns, *(F.isnull(column) for column in rows.columns)]
+    return F.array(*(F.xxhash64(F.lit(seed), *values) for seed in range(2)))

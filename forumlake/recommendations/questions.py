@@ -17,13 +17,14 @@ from forumlake.operators.itemsets import add_item, start_combinations
 from forumlake.operators.ranking import top_per_group
 from forumlake.operators.skew import skew_join
 from forumlake.operators.unions import union_all
-from forumlake.sources.scratch import Scratch
+from forumlake.sources.scratch import Scratch, materialize
 from forumlake.threads.structure import questions, thread_posts
 from forumlake.users.activity import newcomers
 
 LIST_SIZE = 5
-# A question with n tags is on up to 2^n shortlists. The rare ones with more than this are matched tag by tag instead.
+# Subsets multiply with every tag. The rare questions and users with more tags than this are matched tag by tag instead.
 MOST_INDEXED_TAGS = 6
+MOST_INDEXED_INTERESTS = 100
 
 
 def recommend_questions(users: DataFrame, posts: DataFrame, as_of: datetime, size: int = LIST_SIZE) -> DataFrame:
@@ -31,36 +32,46 @@ def recommend_questions(users: DataFrame, posts: DataFrame, as_of: datetime, siz
 
     A user's interests are the tags of the questions that they did. Without any, they get the liveliest questions.
     """
-    scratch = Scratch(posts.sparkSession, "question_lists")
-    new_users = newcomers(users, as_of).selectExpr("id AS user_id")
     authored = thread_posts(posts).withColumnRenamed("owner_user_id", "user_id")
-    touched = scratch.save(skew_join(authored, new_users, "user_id", "left_semi").drop("post_id").distinct())
-    interests = scratch.save(_interests(new_users, touched, posts))
-    candidates = score_questions(posts.where("closed_date IS NULL"), as_of).select(
-        "question_id", "velocity", F.sort_array(F.coalesce(tag_list(), F.array())).alias("tags")
-    )
-
-    proposals = union_all(
-        [*_from_shortlists(scratch, candidates, interests, touched, size), _from_many_tags(candidates, interests)]
-    )
-    eligible = (
-        proposals.groupBy("user_id", "question_id")
-        .agg(F.max("shared_tags").cast("int").alias("shared_tags"), F.max("velocity").alias("velocity"))
-        .join(touched, ["user_id", "question_id"], "left_anti")
-    )
-    best = top_per_group(eligible, ["user_id"], [F.desc("shared_tags"), F.desc("velocity"), "question_id"], size)
-    return best.select("user_id", "list_position", "question_id", "shared_tags", "velocity")
-
-
-def _interests(new_users: DataFrame, touched: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every new user with the array of their tags, null if none. It is no longer than the tag vocabulary."""
-    liked = (
-        skew_join(touched, questions(posts).select("question_id", "tags"), "question_id")
-        .select("user_id", F.explode(tag_list()).alias("tag"))
-        .groupBy("user_id")
-        .agg(F.collect_set("tag").alias("interests"))
-    )
-    return new_users.join(liked, "user_id", "left")
+    tags = F.sort_array(F.coalesce(tag_list(), F.array())).alias("tags")
+    with Scratch(posts.sparkSession, "question_lists") as scratch:
+        new_users = scratch.save(newcomers(users, as_of).selectExpr("id AS user_id"))
+        touched = scratch.save(skew_join(authored, new_users, "user_id", "left_semi").drop("post_id").distinct())
+        likes, of_users = scratch.save_and_measure(_liked_tags(touched, posts), any_broad=F.bool_or("is_broad"))
+        candidates, of_questions = scratch.save_and_measure(
+            score_questions(posts.where("closed_date IS NULL"), as_of).select("question_id", "velocity", tags),
+            any_broad=F.bool_or(F.size("tags") > MOST_INDEXED_TAGS),
+        )
+
+        proposals = _from_shortlists(scratch, candidates, _interests(new_users, likes), touched, size)
+        by_tag = candidates.select("question_id", "velocity", F.size("tags").alias("n"), F.explode("tags").alias("tag"))
+        if of_questions["any_broad"]:
+            broad = scratch.save(by_tag.where(F.col("n") > MOST_INDEXED_TAGS))
+            proposals.append(_count_shared(skew_join(likes, broad, "tag")))
+        if of_users["any_broad"]:
+            proposals.append(_count_shared(skew_join(by_tag, scratch.save(likes.where("is_broad")), "tag")))
+
+        eligible = (
+            union_all(proposals)
+            .groupBy("user_id", "question_id")
+            .agg(F.max("shared_tags").cast("int").alias("shared_tags"), F.max("velocity").alias("velocity"))
+            .join(touched, ["user_id", "question_id"], "left_anti")
+        )
+        best = top_per_group(eligible, ["user_id"], [F.desc("shared_tags"), F.desc("velocity"), "question_id"], size)
+        return materialize(best.select("user_id", "list_position", "question_id", "shared_tags", "velocity"), "lists")
+
+
+def _liked_tags(touched: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each user's different tags, and whether the user `is_broad`: has too many of them for the shortlists."""
+    tagged = skew_join(touched, questions(posts).select("question_id", "tags"), "question_id")
+    likes = tagged.select("user_id", F.explode(tag_list()).alias("tag")).distinct()
+    return likes.selectExpr("*", f"count(*) OVER (PARTITION BY user_id) > {MOST_INDEXED_INTERESTS} AS is_broad")
+
+
+def _interests(new_users: DataFrame, likes: DataFrame) -> DataFrame:
+    """Every new user with the array of their tags; null if they have none or too many."""
+    narrow = likes.where("NOT is_broad").groupBy("user_id").agg(F.collect_list("tag").alias("interests"))
+    return new_users.join(narrow, "user_id", "left")
 
 
 def _from_shortlists(
@@ -73,10 +84,11 @@ def _from_shortlists(
     entries = _with_tag_subsets(candidates)
     order, depth = [F.desc("velocity"), "question_id"], 3 * size
     shortlists = scratch.save(top_per_group(entries, ["tag_set"], order, depth))
-    wanted = _tag_sets_within(interests, shortlists.where("list_position = 1").select("tag_set"))
+    known_sets = shortlists.where("list_position = 1").select("tag_set")
+    wanted = scratch.save(_tag_sets_within(scratch.save(interests), known_sets))
     found = []
     while True:
-        offers = scratch.save(wanted.join(shortlists, "tag_set"))
+        offers = scratch.save(skew_join(wanted, shortlists, "tag_set"))
         found.append(offers)
         exhausted = (
             offers.join(touched, ["user_id", "question_id"], "left_semi")
@@ -88,7 +100,8 @@ def _from_shortlists(
         if not measured["rows"]:
             return found
         depth *= 8
-        shortlists = top_per_group(skew_join(entries, wanted, "tag_set", "left_semi"), ["tag_set"], order, depth)
+        needed = skew_join(entries, wanted.select("tag_set").distinct(), "tag_set", "left_semi")
+        shortlists = top_per_group(needed, ["tag_set"], order, depth)
 
 
 def _with_tag_subsets(candidates: DataFrame) -> DataFrame:
@@ -107,13 +120,11 @@ def _tag_sets_within(interests: DataFrame, known_sets: DataFrame) -> DataFrame:
     for shared in range(1, MOST_INDEXED_TAGS + 1):
         members.append(f"tag_{shared}")
         longer = add_item(growing, members[-1]).withColumn("tag_set", F.concat_ws(TAG_SEPARATOR, *members))
-        growing = longer.join(known_sets, "tag_set", "left_semi")
+        # Single tags nearly always occur, and a popular one would be a hot key, so they are not checked.
+        growing = longer if shared == 1 else longer.join(known_sets, "tag_set", "left_semi")
         levels.append(growing.selectExpr("user_id", "tag_set", f"{shared} AS shared_tags"))
     return union_all(levels)
 
 
-def _from_many_tags(candidates: DataFrame, interests: DataFrame) -> DataFrame:
-    """Every match of a user with a candidate that has too many tags for the shortlists."""
-    unlisted = candidates.where(F.size("tags") > MOST_INDEXED_TAGS).withColumn("tag", F.explode("tags"))
-    matches = unlisted.join(interests.select("user_id", F.explode("interests").alias("tag")), "tag")
+def _count_shared(matches: DataFrame) -> DataFrame:
     return matches.groupBy("user_id", "question_id", "velocity").agg(F.count("*").alias("shared_tags"))

@@ -16,6 +16,7 @@ from forumlake.operators.graphs import both_ways
 from forumlake.operators.ranking import rank_descending, top_per_group
 from forumlake.operators.skew import skew_join
 from forumlake.operators.unions import union_all
+from forumlake.sizing import SHUFFLE_PARTITIONS
 from forumlake.sources.scratch import materialize
 from forumlake.threads.structure import questions, thread_posts
 
@@ -37,6 +38,7 @@ def tag_uses(posts: DataFrame, written: DataFrame) -> DataFrame:
 def association_rules(posts: DataFrame) -> DataFrame:
     """The `confidence` that a question with `tag` also carries `suggestion`."""
     sizes = per_tag(questions(posts)).groupBy("tag").agg(F.count("*").alias("questions"))
+    # A tag has one row for each other tag at most, however many questions carry it.
     together = both_ways(tag_links(posts)).toDF("tag", "suggestion", "weight")
     return (
         together.join(sizes, "tag")
@@ -53,19 +55,23 @@ def recommend_tags(posts: DataFrame, learn_before: datetime, size: int = LIST_SI
     """
     past = posts.where((F.col("creation_date") < moment(learn_before)) & F.isnotnull("owner_user_id"))
     uses = materialize(tag_uses(posts, past), "tag_uses")
-    rules = materialize(association_rules(past), "tag_rules")
     popularity = materialize(_popularity(uses), "tag_popularity")
+    # From here on a tag goes by its rank, which is cheaper to group by than its name.
+    ranks = popularity.select("tag", "rank")
+    rules = association_rules(past).join(ranks, "tag").join(ranks.toDF("suggestion", "suggested"), "suggestion")
+    rules = materialize(rules.select("rank", "suggested", "confidence"), "tag_rules")
 
-    led_to = skew_join(uses, rules, "tag").selectExpr("user_id", "suggestion AS tag", "uses * confidence AS evidence")
-    ranks = uses.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, int(count) + {size})) AS rank")
-    popular = skew_join(ranks, popularity, "rank").select("user_id", "tag")
+    # A user has one row per tag at most. With those in one task, the far more candidates need no shuffle.
+    own = skew_join(uses, ranks, "tag").drop("tag").repartition(SHUFFLE_PARTITIONS.of(posts.sparkSession), "user_id")
+    led_to = skew_join(own, rules, "rank").selectExpr("user_id", "suggested AS rank", "uses * confidence AS evidence")
+    popular = own.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, int(count) + {size})) AS rank")
     unused = (
-        union_all([led_to, popular, uses])
-        .groupBy("user_id", "tag")
+        union_all([own, led_to, popular])
+        .groupBy("user_id", "rank")
         .agg(F.zeroifnull(F.sum("evidence")).alias("evidence"), F.count("uses").alias("used"))
         .where("used = 0")
     )
-    scored = skew_join(unused, popularity, "tag", keys_from=uses).withColumn("affinity", F.expr("evidence + prior"))
+    scored = skew_join(unused, popularity, "rank", keys_from=own).withColumn("affinity", F.expr("evidence + prior"))
     best = top_per_group(scored, ["user_id"], [F.desc("affinity"), "rank"], size)
     return best.select("user_id", "list_position", "tag", "affinity")
 

@@ -1,11 +1,13 @@
-"""Look at paths on any file system that Spark can reach: local, HDFS or an object store."""
+"""Paths and small files on any file system that Spark can reach: local, HDFS or an object store."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM file system that serves `path`, and the path as that file system wants it."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -25,3 +27,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, resolved = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(resolved) or []]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.create(resolved)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()

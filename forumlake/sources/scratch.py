@@ -11,8 +11,11 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forumlake.sizing import SHUFFLE_PARTITIONS, estimated_bytes, is_small
 from forumlake.sources.files import hadoop_path
 
+_LOOP_PARTITION_BYTES = 256 << 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may fall back to a temporary one."""
@@ -31,12 +34,11 @@ def unique_name(purpose: str) -> str:
 
 
 class Scratch:
-    """The intermediate results of one computation. As a context manager, it removes them all at the end."""
+    """The intermediate results of one computation, each in a new folder. A `with` block removes them at its end."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._prefix = f"{shared_folder(spark)}/{unique_name(purpose)}"
-        self._saves = 0
+        self._purpose = purpose
         self._saved: dict[str, DataFrame] = {}
 
     def __enter__(self) -> Self:
@@ -47,9 +49,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a frame that reads the result."""
-        self._saves += 1
-        path = f"{self._prefix}_{self._saves}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+        path = self._write(rows)
         self._saved[path] = self._spark.read.schema(rows.schema).parquet(path)
         return self._saved[path]
 
@@ -67,7 +67,42 @@ class Scratch:
                 file_system.delete(resolved, True)
                 del self._saved[path]
 
+    def _write(self, rows: DataFrame) -> str:
+        path = f"{shared_folder(self._spark)}/{unique_name(self._purpose)}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+        return path
+
+
+class Loop(Scratch):
+    """The scratch of an algorithm that makes many passes over `input`, none of which has far more rows than it.
+
+    Over a small input, adaptive execution takes longer to re-plan a pass than the pass takes to run. Such a loop gets
+    a session of its own, with fixed plans and as many partitions as the input can fill. The caller's is not changed.
+    """
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        super().__init__(rows.sparkSession, purpose)
+        self._caller = rows.sparkSession
+        path = self._write(rows)
+        self.input = self._caller.read.schema(rows.schema).parquet(path)
+        if is_small(self.input):
+            self._spark = _fixed_plan_session(self._caller, estimated_bytes(self.input) // _LOOP_PARTITION_BYTES + 1)
+            self.input = self._spark.read.schema(rows.schema).parquet(path)
+        self._saved[path] = self.input
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Save the loop's result for the caller's session. It outlasts the `with` block."""
+        return self._caller.read.schema(result.schema).parquet(self._write(result))
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute once a result that a returned frame goes on to read several times."""
     return Scratch(rows.sparkSession, purpose).save(rows)
+
+
+def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS.name, min(partitions, SHUFFLE_PARTITIONS.of(spark)))
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.codegen.wholeStage", partitions > 1)
+    return session

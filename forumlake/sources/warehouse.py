@@ -1,20 +1,24 @@
 """One catalog schema of Parquet tables."""
 
+import json
 import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forumlake.sizing import bucket_count
 from forumlake.sources import files
 from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import shared_folder, unique_name
 
 YEAR = "creation_year"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAYOUT_FILE = "_layout.json"
 
 Years = Collection[int | None]
 
@@ -30,6 +34,22 @@ def in_years(years: Years) -> Column:
     return dated | F.isnull(YEAR) if None in years else dated
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What the catalog must know about a table's files. A copy lies beside them, in case the catalog forgets."""
+
+    columns: str
+    partitioned: bool
+    bucket_by: str | None
+    buckets: int | None
+
+    def to_sql(self) -> str:
+        """The part of `CREATE TABLE` that follows the name."""
+        partitions = f" PARTITIONED BY ({YEAR})" if self.partitioned else ""
+        buckets = f" CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        return f"({self.columns}) USING parquet{partitions}{buckets}"
+
+
 class Warehouse:
     """Reads and writes the tables of a schema, which is created if it is missing.
 
@@ -65,22 +85,45 @@ class Warehouse:
             self.spark.catalog.setCurrentDatabase(before)
 
     def qualified(self, table: str) -> str:
+        """A table's name in the catalog."""
         return f"{self.schema}.{_identifier(table)}"
 
     def folder(self, table: str) -> str:
+        """Where a table's files lie."""
         return f"{self.location}/{_identifier(table)}"
 
     def exists(self, table: str) -> bool:
+        """Whether the catalog knows a table."""
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
+        """The stored rows of a table."""
         return self.spark.table(self.qualified(table))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Drop the table if it exists, store `rows` in its place and return them as read back."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer = writer.options(path=self.folder(table), partitionOverwriteMode="static")
-        writer.saveAsTable(self.qualified(table), partitionBy=YEAR if YEAR in rows.columns else None)
+    def layout(self, table: str) -> Layout:
+        """The columns, partitioning and buckets with which a table was last replaced."""
+        return Layout(**json.loads(files.read_text(self.spark, f"{self.folder(table)}/{_LAYOUT_FILE}")))
+
+    def sql(self, statement: str, **frames: DataFrame) -> DataFrame:
+        """Run SQL that names this schema's tables without a prefix, and each of `frames` as `{name}`."""
+        with self.selected():
+            return self.spark.sql(statement, **frames)
+
+    def replace(self, table: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Drop the table if it exists, store `rows` in its place and return them as read back.
+
+        A large table is bucketed by the unique column `bucket_by`: one shuffle now spares one in every join on it.
+        """
+        layout = Layout(rows.schema.toDDL(), YEAR in rows.columns, bucket_by, bucket_by and bucket_count(rows))
+        if layout.buckets:
+            writer = rows.repartition(layout.buckets, bucket_by).write.bucketBy(layout.buckets, bucket_by)
+        else:
+            writer = rows.write
+        writer = writer.mode("overwrite").options(path=self.folder(table), partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(table), "parquet", partitionBy=YEAR if layout.partitioned else None)
+        files.write_text(self.spark, f"{self.folder(table)}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
+        if layout.partitioned:
+            self._measure(table)
         return self.read(table)
 
     def create(self, table: str, schema: StructType | str) -> None:
@@ -99,6 +142,8 @@ class Warehouse:
         rows.select(self.read(table).columns).write.insertInto(self.qualified(table))
         # A stream writes through a session of its own, which leaves this one's file listing stale.
         self.spark.catalog.refreshTable(self.qualified(table))
+        if YEAR in rows.columns:
+            self._measure(table)
 
     def append_new(self, table: str, rows: DataFrame, key: str, search: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
@@ -115,31 +160,35 @@ class Warehouse:
 
         `rows` may read the table itself: Spark swaps the partitions in only after every task has succeeded.
         """
-        schema = self.read(table).schema
+        name, schema = self.qualified(table), self.read(table).schema
+        # Set on the table, because `insertInto` takes no options and the session's setting would reach other writes.
+        self.spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        rows.sparkSession.catalog.refreshTable(name)
         written = Observation()
         observed = rows.to(schema).observe(written, F.collect_set(F.struct(YEAR)).alias("years"))
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder(table), partitionBy=YEAR)
+        observed.write.insertInto(name, overwrite=True)
 
-        filled = {year for (year,) in written.get["years"]}
-        if filled:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(map(_partition, filled))}")
         # A dynamic overwrite leaves a partition alone when no row is written to it.
-        for year in set(years) - filled:
+        for year in set(years) - {year for (year,) in written.get["years"]}:
             folder = f"{self.folder(table)}/{YEAR}={_NULL_PARTITION if year is None else int(year)}"
             literal_table(self.spark, [], schema).drop(YEAR).write.parquet(folder, mode="overwrite")
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition(year)}")
-        self.spark.catalog.refreshTable(self.qualified(table))
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(year)}")
+        self.spark.catalog.refreshTable(name)
+        self._measure(table)
+
+    def _measure(self, table: str) -> None:
+        """Record a partitioned table's size from its file listing. Without that, Spark takes it to be endless."""
+        self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS NOSCAN")
 
     def _register_stored_tables(self) -> None:
         """Let a session without a lasting metastore find the tables that earlier sessions finished writing."""
-        for marker in files.matching(self.spark, f"{self.location}/*/_SUCCESS"):
-            table = marker.split("/")[-2]
-            partitioned = bool(files.matching(self.spark, f"{self.folder(table)}/{YEAR}=*"))
-            if partitioned or files.matching(self.spark, f"{self.folder(table)}/part-00000-*"):
-                self.spark.catalog.createTable(self.qualified(table), path=self.folder(table), source="parquet")
-            if partitioned:
-                self.spark.catalog.recoverPartitions(self.qualified(table))
+        for path in files.matching(self.spark, f"{self.location}/*/{_LAYOUT_FILE}"):
+            table = path.split("/")[-2]
+            name, layout = self.qualified(table), self.layout(table)
+            self.spark.sql(f"CREATE TABLE {name} {layout.to_sql()} LOCATION {_quoted(self.folder(table))}")
+            if layout.partitioned:
+                self.spark.catalog.recoverPartitions(name)
+                self._measure(table)
 
 
 def _identifier(name: str) -> str:

@@ -7,7 +7,7 @@ from forumlake.functions.numbers import as_integer
 from forumlake.functions.posts import is_answer, is_question, tag_list
 from forumlake.operators.skew import skew_join
 from forumlake.sources.schemas import DOWN_VOTE, UP_VOTE
-from forumlake.sources.warehouse import YEAR, Warehouse, in_years, with_year
+from forumlake.sources.warehouse import YEAR, Warehouse, with_year
 from forumlake.streaming.micro_batches import drain, remember, replace_days
 from forumlake.threads.structure import is_own_answer, questions, thread_posts
 
@@ -101,7 +101,8 @@ def track_fast_answers(posts: DataFrame, warehouse: Warehouse, table: str = "fas
                 .where("answered_at BETWEEN asked_at AND asked_at + INTERVAL 24 HOURS")
                 .select("answer_id", "question_id", "asked_at", "answered_at", is_own_answer().alias("self_answer"))
             )
-            warehouse.append_new(table, with_year(pairs, "answered_at"), "answer_id", search=in_years(nearby.years))
+            search = nearby.holds("CAST(answered_at AS date)")
+            warehouse.append_new(table, with_year(pairs, "answered_at"), "answer_id", search)
 
     columns = "answer_id bigint, question_id bigint, asked_at timestamp_ntz, answered_at timestamp_ntz"
     warehouse.create_if_missing(table, f"{columns}, self_answer boolean, {YEAR} int")

@@ -1,6 +1,6 @@
 """The steps from which the streaming jobs are built."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.times import month_of
 from forumlake.sources.warehouse import Warehouse, in_years, with_year
 
 
@@ -26,41 +27,56 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, process: Callable[
 
 
 @dataclass(frozen=True)
-class DateRange:
-    """Calendar days from `first` to `last`, both included."""
+class Days:
+    """Some calendar days, as ascending `runs` of a first and a last day that neither overlap nor touch."""
 
-    first: date
-    last: date
+    runs: tuple[tuple[date, date], ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> Self | None:
-        """The days that the date `column` spans; None if it has no values."""
-        first, last = rows.agg(F.min(column), F.max(column)).first()
-        return first and cls(first, last)
+    def of(cls, rows: DataFrame, column: str) -> Self:
+        """The days that the date `column` spans in each month, so that one late row adds one day, not all since."""
+        spans = rows.groupBy(month_of(column)).agg(F.min(column).alias("first"), F.max(column).alias("last"))
+        return cls.covering(spans.select("first", "last").collect())
+
+    @classmethod
+    def covering(cls, spans: Iterable[tuple[date, date]]) -> Self:
+        """The days that lie in any of `spans`."""
+        runs = []
+        for first, last in sorted(spans):
+            if runs and (first - runs[-1][1]).days <= 1:
+                runs[-1] = (runs[-1][0], max(last, runs[-1][1]))
+            else:
+                runs.append((first, last))
+        return cls(tuple(runs))
+
+    def __bool__(self) -> bool:
+        return bool(self.runs)
 
     @property
-    def years(self) -> range:
-        return range(self.first.year, self.last.year + 1)
+    def years(self) -> set[int]:
+        return {year for first, last in self.runs for year in range(first.year, last.year + 1)}
 
-    def widened(self, before: int = 0, after: int = 0) -> "DateRange":
-        return DateRange(self.first - timedelta(before), self.last + timedelta(after))
+    def widened(self, before: int = 0, after: int = 0) -> Self:
+        """These days, and those up to so many before and after any of them."""
+        return self.covering((first - timedelta(before), last + timedelta(after)) for first, last in self.runs)
 
     def holds(self, column: str) -> Column:
         """A filter on a table that is partitioned by the year of the date `column`; it prunes years and row groups."""
-        return in_years(self.years) & F.col(column).between(self.first, self.last)
+        in_runs = " OR ".join(f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'" for first, last in self.runs)
+        return in_years(self.years) & F.expr(in_runs)
 
 
-def remember(warehouse: Warehouse, table: str, events: DataFrame) -> DateRange | None:
-    """Add to a state table the `events` whose `id` it lacks, and return the range of their never-null `day`.
+def remember(warehouse: Warehouse, table: str, events: DataFrame) -> Days:
+    """Add to a state table the `events` whose `id` it lacks, and return the days in their never-null column `day`.
 
-    Copies of an event have the same day, so only that range is searched for them.
+    Copies of an event have the same day, so only those days are searched for them.
     """
-    if days := DateRange.of(events, "day"):
+    if days := Days.of(events, "day"):
         warehouse.append_new(table, with_year(events.distinct(), "day"), "id", search=days.holds("day"))
     return days
 
 
-def replace_days(warehouse: Warehouse, table: str, rows: DataFrame, column: str, days: DateRange) -> None:
+def replace_days(warehouse: Warehouse, table: str, rows: DataFrame, column: str, days: Days) -> None:
     """Replace what a result table holds for `days` with those of `rows` that lie in them, by the date `column`."""
     others = warehouse.read(table).where(in_years(days.years) & ~days.holds(column))
     warehouse.replace_years(table, others.unionByName(with_year(rows, column).where(days.holds(column))), days.years)

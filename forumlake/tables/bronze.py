@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumlake.functions.times import nanos_to_whole_second
+from forumlake.operators.counting import profile_ids
 from forumlake.operators.unions import union_all
 from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump, binary_to_text
@@ -75,24 +76,15 @@ def load_all(dump: Dump, warehouse: Warehouse, year: int | None = None, declared
 
 def table_profiles(warehouse: Warehouse) -> DataFrame:
     """Per stored source table, even an empty one: its rows, different ids, and range of ids and of dates."""
-    profiles = (
-        _stored_keys(warehouse)
-        .groupBy("number")
-        .agg(
-            *_counts(),
-            F.min("id").alias("min_id"),
-            F.max("id").alias("max_id"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
-    )
+    profiles = profile_ids(_stored_keys(warehouse), ["number"], ranges=["id", "day"])
+    profiles = profiles.withColumnsRenamed({"min_day": "first_day", "max_day": "last_day"})
     named = _table_names(warehouse.spark).join(profiles, "number", "left").drop("number")
     return named.fillna(0, ["row_count", "distinct_ids"])
 
 
 def partition_profiles(warehouse: Warehouse) -> DataFrame:
     """Per stored source table and year partition that has rows: its rows and different ids."""
-    profiles = _stored_keys(warehouse).groupBy("number", F.col(YEAR).alias("partition_year")).agg(*_counts())
+    profiles = profile_ids(_stored_keys(warehouse), ["number", YEAR]).withColumnRenamed(YEAR, "partition_year")
     return _table_names(warehouse.spark).join(profiles, "number").drop("number")
 
 
@@ -102,10 +94,6 @@ def lookup_usage(lookup: DataFrame, rows: DataFrame, code: Column, name: str) ->
     return lookup.join(usage, "id", "left").fillna(0, name)
 
 
-def _counts() -> list[Column]:
-    return [F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")]
-
-
 def _table_names(spark: SparkSession) -> DataFrame:
     return literal_table(spark, enumerate(DUMP_TABLES), "number int, table_name string")
 

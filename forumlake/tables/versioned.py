@@ -1,15 +1,15 @@
 """A year-partitioned table with one row per id, into which delivered changes are merged."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.operators.ranking import first_per_group
 from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import Scratch
-from forumlake.sources.warehouse import YEAR, Warehouse, in_years, with_year
+from forumlake.sources.warehouse import YEAR, Warehouse, Years, in_years, with_year
 
 # Stored beside the table's own columns: the change that a row came from, whether that change 'inserted' or 'updated'
 # it or the starting row was 'kept', and the row's partition.
@@ -23,6 +23,9 @@ class VersionedTable:
     Of two changes to an id, the newer has the later `changed_at`, then the higher `change_id`, and any change is newer
     than a starting row. A row is only ever replaced by a newer one, so changes may come late, twice or in any order,
     and a merge that was cut short can simply be run again.
+
+    A merge rewrites only the years that gain or lose a row. Their rows need no shuffle: the changed ids are broadcast
+    while they are few, and a large table is bucketed by id, so that only the changes have to move.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -32,6 +35,7 @@ class VersionedTable:
         self._batches_name = f"{name}_batches"
 
     def read(self) -> DataFrame:
+        """The stored rows, with their bookkeeping columns."""
         return self.warehouse.read(self.name)
 
     def start(self, rows: DataFrame) -> DataFrame:
@@ -41,24 +45,25 @@ class VersionedTable:
         unchanged = rows.drop(YEAR).selectExpr(
             "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS change_id", "'kept' AS row_state"
         )
-        return self.warehouse.replace(self.name, with_year(unchanged))
+        return self.warehouse.replace(self.name, with_year(unchanged), bucket_by="id")
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the changes that have an id, rewriting only the years that gain or lose a row.
+        """Apply all changes that have an id, with one rewrite."""
+        self.merge_by_batch(changes.withColumn("batch_date", F.lit(date.max)), [date.max], lambda _: None)
+
+    def merge_by_batch(self, changes: DataFrame, batches: Sequence[date], merged: Callable[[date], None]) -> None:
+        """Apply the deliveries of `batches` in ascending order, one rewrite each, calling `merged` after each.
 
-        The winners are found from the table's ids and versions alone and saved, so Spark knows their size and
-        broadcasts their ids to the rewrite while they are few, or shuffles by id when they are not.
+        What every delivery replaces is worked out beforehand, in one pass over the table's ids and versions.
         """
-        stored = self.read()
+        batch_date = F.col("batch_date")
+        winners = _winning_changes(self.read(), changes.where(F.isnotnull("id") & batch_date.isin(list(batches))))
         with Scratch(self.warehouse.spark, "merge") as scratch:
-            winners, years = scratch.save_and_measure(
-                _winning_changes(stored, changes),
-                entered=F.expr(f"collect_set(struct({YEAR}))"),
-                left=F.expr("collect_set(if(replaces, struct(old_year), NULL))"),
-            )
-            if touched := {year for (year,) in years["entered"] + years["left"]}:
-                others = stored.where(in_years(touched)).join(winners.select("id"), "id", "left_anti")
-                self.warehouse.replace_years(self.name, others.unionByName(winners.select(stored.columns)), touched)
+            winners, measured = scratch.save_and_measure(winners, moves=F.collect_set(F.struct(batch_date, "touched")))
+            for batch in sorted(batches):
+                if years := {year for day, touched in measured["moves"] if day == batch for (year,) in touched}:
+                    self._rewrite(years, winners.where(batch_date == batch))
+                merged(batch)
 
     def quarantine(self, changes: DataFrame) -> None:
         """Set aside the changes that have no id, each only once."""
@@ -79,6 +84,13 @@ class VersionedTable:
         entries = literal_table(self.warehouse.spark, [(batch,) for batch in batches], _BATCH_SCHEMA)
         self.warehouse.append(self._batches_name, entries)
 
+    def _rewrite(self, years: Years, winners: DataFrame) -> None:
+        stored = self.read()
+        if buckets := self.warehouse.layout(self.name).buckets:
+            winners = winners.repartition(buckets, "id")
+        others = stored.where(in_years(years)).join(winners.select("id"), "id", "left_anti")
+        self.warehouse.replace_years(self.name, others.unionByName(winners.select(stored.columns)), years)
+
 
 def _batch_dates(rows: DataFrame) -> set[date]:
     """At most one value per calendar day is collected."""
@@ -86,18 +98,31 @@ def _batch_dates(rows: DataFrame) -> set[date]:
 
 
 def _winning_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest change of each id, if it is newer than the stored row, with the year in which that row lies."""
-    changes = changes.where("id IS NOT NULL")
-    newest = first_per_group(changes, ["id"], [F.desc("changed_at"), F.desc("change_id")])
-    versions = stored.select("id", F.struct(*BOOKKEEPING).alias("old")).join(changes.select("id"), "id", "left_semi")
+    """Each id's newest change in each delivery, if it beats all before it, with the years `touched` by applying it.
+
+    A merge that stopped between two years leaves a moved row in both. The older copy then sets the version to beat,
+    so that the change wins again and replaces the two.
+    """
+    version, year = F.struct("changed_at", "change_id"), F.struct(YEAR)
+    newest = first_per_group(changes, ["id", "batch_date"], [F.desc("changed_at"), F.desc("change_id")])
+    replaced = (
+        stored.join(changes.select("id").distinct(), "id", "left_semi")
+        .groupBy("id")
+        .agg(
+            F.min(version).alias("stored_version"),
+            F.collect_set(year).alias("stored_years"),
+            F.bool_or(F.col("row_state") != "inserted").alias("had_starting_row"),
+        )
+    )
+    # At most one row a day is left of an id, however often it changes.
+    by_day = Window.partitionBy("id").orderBy("batch_date")
+    to_beat = F.greatest("stored_version", F.max(version).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    years_before = F.coalesce(F.lag(F.array(year)).over(by_day), "stored_years", F.array())
     return (
         with_year(newest)
-        .join(versions, "id", "left")
-        .where("old.change_id IS NULL OR (changed_at, change_id) > (old.changed_at, old.change_id)")
-        .selectExpr(
-            "* EXCEPT (old)",
-            "if(old.row_state IN ('kept', 'updated'), 'updated', 'inserted') AS row_state",
-            "old IS NOT NULL AS replaces",
-            f"old.{YEAR} AS old_year",
-        )
+        .join(replaced, "id", "left")
+        .withColumn("to_beat", to_beat)
+        .where(F.isnull("to_beat") | (version > F.col("to_beat")))
+        .withColumn("row_state", F.when(F.col("had_starting_row"), "updated").otherwise("inserted"))
+        .select(*stored.columns, "batch_date", F.array_union(years_before, F.array(year)).alias("touched"))
     )

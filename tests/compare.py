@@ -33,6 +33,11 @@ def assert_same_rows(actual: list, expected: list) -> None:
         assert all(_same(a, b) for a, b in zip(found, wanted, strict=True)), f"{found} instead of {wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

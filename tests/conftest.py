@@ -5,25 +5,41 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from forumlake.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from forumlake.session import build_session
+from forumlake.sizing import BUCKET_BYTES, HOT_KEY_ROWS, MOST_BUCKETS, SMALL_INPUT_BYTES
 from forumlake.sources.warehouse import Warehouse
 from tests.dumps import odd_tables, write_dump
 
+pytest.register_assert_rewrite("tests.compare")
+
+# These make a few rows take the paths meant for huge ones: nothing is small, five rows make a key hot, and tables
+# are bucketed.
+HUGE_SETTINGS = {
+    HOT_KEY_ROWS.name: "5",
+    SMALL_INPUT_BYTES.name: "-1",
+    BUCKET_BYTES.name: "100",
+    MOST_BUCKETS.name: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone has daylight saving, so that any dependence on the zone shows."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         # Tests are too short to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("forumlake-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -60,15 +76,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths meant for huge ones: nothing is small, and five rows make a key hot."""
-    settings = {
-        HOT_KEY_ROWS: "5",
-        SMALL_INPUT_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    for name, value in HUGE_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in HUGE_SETTINGS:
         spark.conf.unset(name)

@@ -1,38 +1,46 @@
-"""Every query that has an SQL statement must return what DuckDB computes from it."""
+"""Every query that has an SQL statement must return what DuckDB computes from it.
+
+Each runs on a sample dump, on odd rows by the paths meant for huge data, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from forumlake.directory import all_queries
 from forumlake.specification import sql_for
-from tests.compare import assert_matches_sql
-
-STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
-UNSTATED = {name: query for name, query in all_queries().items() if name not in STATED}
-
-each_stated_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-
+from tests.compare import assert_matches_sql, plan_of
+from tests.conftest import HUGE_SETTINGS
 
-@each_stated_query
-def test_on_the_sample_dump(spark, sample_dumps, query):
-    source = str(sample_dumps / "sf0.01")
-    assert_matches_sql(query(spark, source), source, sql_for(query))
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_for(query)]
+CASES = [(dump, name) for dump in ("sample", "odd") for name in STATED] + [("empty", name) for name in QUERIES]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-@each_stated_query
-def test_on_odd_rows_by_the_paths_for_huge_data(spark, odd_dump, as_if_huge, query, capsys):
-    result = query(spark, odd_dump)
-    assert_matches_sql(result, odd_dump, sql_for(query))
+def check(spark, source, query):
+    result = query(spark, source)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    if sql := sql_for(query):
+        assert_matches_sql(result, source, sql)
+    else:
+        assert result.collect() == []
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dumps, odd_dump, empty_dump):
+    """All selected cases, started side by side, because none is large enough to keep more than one core busy."""
+    huge = spark.newSession()
+    for name, value in HUGE_SETTINGS.items():
+        huge.conf.set(name, value)
+    inputs = {"sample": (spark, str(sample_dumps / "sf0.01")), "odd": (huge, odd_dump), "empty": (spark, empty_dump)}
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
 
-@each_stated_query
-def test_on_empty_tables(spark, empty_dump, query):
-    assert_matches_sql(query(spark, empty_dump), empty_dump, sql_for(query))
+    pool = ThreadPoolExecutor(5)
+    yield {(dump, name): pool.submit(check, *inputs[dump], QUERIES[name]) for dump, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", UNSTATED.values(), ids=UNSTATED)
-def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dump, query):
-    assert query(spark, empty_dump).collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_returns_what_its_statement_says(checks, case):
+    checks[case].result()
