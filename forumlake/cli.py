@@ -12,7 +12,7 @@ from forumlake.defaults import FIRST_YEAR
 from forumlake.directory import all_queries
 from forumlake.plans import backfill, daily, refresh
 from forumlake.session import build_session
-from forumlake.sources.dump import Dump
+from forumlake.sources.dump import BATCH_BYTES, Dump
 from forumlake.sources.lookups import post_types, with_post_type
 from forumlake.sources.schemas import DUMP_TABLES
 from forumlake.sources.warehouse import Warehouse
@@ -62,6 +62,19 @@ def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.resume(_warehouse(spark, args))
 
 
+def _status(spark: SparkSession, args: Arguments) -> None:
+    """Show how far the last refresh got, and exit with an error if a table failed, was slow or was late."""
+    status = refresh.run_status(_warehouse(spark, args))
+    status.orderBy("started_at", "table_name").show(SHOWN_ROWS, truncate=60)
+    if alerts := status.where("alert IS NOT NULL").collect():
+        raise SystemExit(", ".join(f"{row.table_name}: {row.alert}" for row in alerts))
+
+
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a Spark SQL statement on the tables of the warehouse."""
+    return _warehouse(spark, args).sql(args.statement)
+
+
 def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the bronze tables with all years of a dump, or with one."""
     warehouse = _warehouse(spark, args)
@@ -91,7 +104,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     dump, warehouse = Dump(spark, args.source), _warehouse(spark, args)
 
     def arriving(name: str) -> DataFrame:
-        return dump.stream(name, maxBytesPerTrigger=args.batch_bytes)
+        return dump.stream(name, args.batch_bytes)
 
     match args.table:
         case "votes":
@@ -151,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_refresh, source, target, timed, charted)
     add(_resume, target)
+    add(_status, target)
     add(_daily, source, target)
+    add(_sql, target).add_argument("statement", help="tables need no prefix, and parquet.`PATH` reads files")
 
     load = add(_bronze, source, target)
     load.add_argument("--year", type=int, help="load only this year of posts, comments, votes and history")
@@ -168,11 +183,11 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add(_stream, source, target)
     stream.add_argument("table", choices=STREAMED_TABLES)
-    stream.add_argument("--batch-bytes", type=int, default=100 << 30, help="input per micro-batch (default: 100 GiB)")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per micro-batch")
 
     query = add(_query, source, timed)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its start")
+    query.add_argument("--output", help="write the whole result to this new Parquet folder, and show nothing")
 
     add(_list)
     return parser

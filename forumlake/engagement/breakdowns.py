@@ -21,7 +21,8 @@ def answers_by_hour(posts: DataFrame) -> DataFrame:
         )
         .withColumn("avg_answers", F.try_divide("answers", "counted"))
         .withColumn("overall", F.expr("try_divide(sum(answers) OVER (), sum(counted) OVER ())"))
-        .selectExpr("posted_hour", "questions", "avg_answers", "try_divide(100 * avg_answers, overall) AS pct_of_overall")
+        .withColumn("pct_of_overall", F.expr("try_divide(100 * avg_answers, overall)"))
+        .select("posted_hour", "questions", "avg_answers", "pct_of_overall")
     )
 
 

@@ -32,7 +32,8 @@ def score_posts(posts: DataFrame, as_of: datetime, weights: dict[str, int] = WEI
         .withColumns({"points": points(weights), "micro_hours": half_up_quotient(age_seconds * 10**6, 3600)})
         .where("points > 0")
         .withColumn("velocity_cents", half_up_quotient(F.col("points") * 10**8, micro_hours))
-        .withColumns({"hours_old": half_up_quotient(micro_hours, 10**4) / 100, "velocity": F.expr("velocity_cents / 100")})
+        .withColumn("hours_old", half_up_quotient(micro_hours, 10**4) / 100)
+        .withColumn("velocity", F.col("velocity_cents") / 100)
         .drop("micro_hours")
     )
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import ANSWER, QUESTION, post_type_code
@@ -77,13 +77,13 @@ class FirstPostModel:
     def advice(self, users: DataFrame) -> DataFrame:
         """For each set of circumstances among `users`, every type with its `stay_probability` and `list_position`."""
         options = ", ".join(f"{code}, '{POST_TYPES[code]}', {n}L" for code, n in self.examples.items())
-        position = f"row_number() OVER (PARTITION BY {', '.join(CIRCUMSTANCES)} ORDER BY stay_probability DESC, first_type)"
+        best_first = Window.partitionBy(CIRCUMSTANCES).orderBy(F.desc("stay_probability"), "first_type")
         return (
             users.select(CIRCUMSTANCES)
             .distinct()
             .selectExpr("*", f"stack({len(self.examples)}, {options}) AS (first_type, post_type, examples)")
             .withColumn("stay_probability", self.probability)
-            .withColumn("list_position", F.expr(position))
+            .withColumn("list_position", F.row_number().over(best_first))
         )
 
 
@@ -130,21 +130,20 @@ def standardised_uplift(outcomes: DataFrame, goal: float = RETENTION_GOAL) -> Da
     from the delta method, with shares pulled slightly toward one half so that a tiny group doesn't look certain.
     `take_up_needed` is the share of the other users who would have to follow to reach `goal`; above 1, that can't be.
     """
+    # In each set of circumstances, n1 users followed and s1 of them stayed; n0 and s0 count the others.
     strata = outcomes.groupBy("population", *CIRCUMSTANCES).agg(
         F.expr("count_if(followed) AS n1"),
         F.expr("count_if(followed AND stayed) AS s1"),
         F.expr("count_if(NOT followed) AS n0"),
         F.expr("count_if(NOT followed AND stayed) AS s0"),
     )
+    population = Window.partitionBy("population")
+    verdict = "CASE WHEN uplift_low >= goal THEN 'above' WHEN uplift_high < goal THEN 'below' ELSE 'unclear' END"
     variance = "pow(n0 + n1 - ratio * n1, 2) * p1 * (1 - p1) / n1 + pow(ratio, 2) * n0 * p0 * (1 - p0)"
     return (
         strata.selectExpr("*", "if(n1 > 0, s1 / n1 * (n0 + n1), s0) AS expected")
-        .selectExpr(
-            "*",
-            "try_divide(sum(expected) OVER (PARTITION BY population), sum(s0 + s1) OVER (PARTITION BY population)) ratio",
-            "(s1 + 1) / (n1 + 2) AS p1",
-            "(s0 + 1) / (n0 + 2) AS p0",
-        )
+        .withColumn("ratio", F.try_divide(F.sum("expected").over(population), F.expr("sum(s0 + s1)").over(population)))
+        .selectExpr("*", "(s1 + 1) / (n1 + 2) AS p1", "(s0 + 1) / (n0 + 2) AS p0")
         .groupBy("population")
         .agg(
             F.expr("sum(n0 + n1) AS users"),
@@ -152,14 +151,14 @@ def standardised_uplift(outcomes: DataFrame, goal: float = RETENTION_GOAL) -> Da
             F.expr("sum(s0 + s1) / sum(n0 + n1) AS retention"),
             F.expr("sum(expected) / sum(n0 + n1) AS retention_if_followed"),
             F.expr("max(ratio) - 1 AS uplift"),
-            F.expr(f"{_Z_95}D * sqrt(sum(if(n1 > 0, {variance}, NULL))) AS margin"),
+            F.expr(f"try_divide({_Z_95}D * sqrt(sum(if(n1 > 0, {variance}, NULL))), sum(s0 + s1)) AS margin"),
         )
         .selectExpr(
             "* EXCEPT (margin)",
             "uplift - margin AS uplift_low",
             "uplift + margin AS uplift_high",
             f"{goal}D AS goal",
-            "CASE WHEN uplift_low >= goal THEN 'above' WHEN uplift_high < goal THEN 'below' ELSE 'unclear' END AS verdict",
+            f"{verdict} AS verdict",
             "if(uplift > 0, goal / uplift, NULL) AS take_up_needed",
         )
     )

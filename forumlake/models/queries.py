@@ -19,6 +19,11 @@ def retention_model(
     return retention.predict_retention(users, activity, test_from, recent_from)
 
 
+def retention_model_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the retention model's probabilities come true, for the users it learned from and for later ones."""
+    return retention.calibration(retention_model(spark, source))
+
+
 def question_engagement_model(
     spark: SparkSession, source: str, as_of: datetime = AS_OF, test_from: datetime = POSTS_TEST_FROM
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -16,10 +17,9 @@ from forumlake.functions.times import moment
 from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import Scratch
 
-TAG_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 12
+TAG_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 10
 # The ridge penalty weighs as much as this many questions, so a rare tag's effect is shrunk toward none.
-PENALTY_QUESTIONS = 10.0
-ITERATIONS = 30
+PENALTY_QUESTIONS = 2.0
 
 # Measures of a question, scaled so that all vary by about as much as a flag does.
 MEASURES = {
@@ -65,7 +65,7 @@ class EngagementModel:
             regParam=PENALTY_QUESTIONS / counted["train"],
             standardization=False,
             solver="l-bfgs",
-            maxIter=ITERATIONS,
+            tol=1e-3,
         )
         return cls(described, regression.fit(_with_features(described.where("data_split = 'train'"))))
 
@@ -109,12 +109,12 @@ def _describe(posts: DataFrame, as_of: datetime, test_from: datetime) -> DataFra
 
 
 def _with_features(described: DataFrame) -> DataFrame:
+    """A question gets the mean effect of its tags, and its title words weigh the same together however many."""
     steps = [
-        HashingTF(inputCol="tag_names", outputCol="tag_vector", numFeatures=TAG_BUCKETS, binary=True),
+        HashingTF(inputCol="tag_names", outputCol="tag_flags", numFeatures=TAG_BUCKETS),
+        Normalizer(inputCol="tag_flags", outputCol="tag_vector", p=1.0),
         HashingTF(inputCol="title_words", outputCol="word_counts", numFeatures=WORD_BUCKETS),
-        Normalizer(inputCol="word_counts", outputCol="word_vector", p=1.0),
+        Normalizer(inputCol="word_counts", outputCol="word_vector", p=2.0),
         VectorAssembler(inputCols=[*MEASURES, "tag_vector", "word_vector"], outputCol="features"),
     ]
-    for step in steps:
-        described = step.transform(described)
-    return described
+    return PipelineModel(steps).transform(described)

@@ -19,6 +19,7 @@ FEATURES = [
     "greatest(first_day, 0)",
     "greatest(last_day, 0)",
 ]
+CALIBRATION_BANDS = 10
 
 
 def first_weeks(users: DataFrame, activity: DataFrame) -> DataFrame:
@@ -57,3 +58,16 @@ def predict_retention(users: DataFrame, activity: DataFrame, test_from: datetime
     weeks = materialize(first_weeks(users, activity).withColumn("data_split", split), "first_weeks")
     probability = fit_probability(weeks.where("data_split = 'train'"), FEATURES, "retained")
     return weeks.select("user_id", "data_split", F.col("retained").cast("int"), probability.alias("probability"))
+
+
+def calibration(predictions: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Per split and band of predicted probability, the mean prediction beside the share that was in fact retained.
+
+    If the two drift apart for 'test' users, the model is due to be fitted again.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)) / bands
+    return predictions.groupBy("data_split", band.alias("probability_from")).agg(
+        F.count("*").alias("users"),
+        F.avg("probability").alias("predicted_share"),
+        F.avg("retained").alias("retained_share"),
+    )

@@ -44,7 +44,9 @@ def fit_centres(points: DataFrame, clusters: int, cell_width: float) -> list[lis
         )
         _, means, weights, moves = zip(*sorted(found), strict=True)
         if len(previous_weights) == len(previous) and sum(moves) <= SETTLED_SHARE * sum(weights):
-            return [previous[index] for index in np.argsort(np.negative(previous_weights), kind="stable")]
+            # Only the clusters of the previous centres are now known to be settled. If nothing moved, these are too.
+            settled = previous if sum(moves) else centres
+            return [settled[index] for index in np.argsort(np.negative(previous_weights), kind="stable")]
         previous, previous_weights = centres, weights
         centres = _filled_up(list(means), points, len(centres))
     raise RuntimeError(f"The clusters did not settle in {_MOST_PASSES} passes")

@@ -38,6 +38,7 @@ def skew_join(
     A lookup that is checked to be small is broadcast. Otherwise the hot keys are found and salted. They are sought in
     `keys_from` if it is given: pass the table from which costly `facts` derive.
     """
+    _require_join_of_facts(how)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, hot_keys(facts if keys_from is None else keys_from, key), how)
@@ -50,8 +51,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list, how: s
     are copied. So select just the needed columns of `facts`, and either keep an id among them or aggregate first:
     identical rows get the same salt.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A '{how}' join would repeat the copied lookup rows")
+    _require_join_of_facts(how)
     if not hot:
         return facts.join(lookup, key, how)
 
@@ -60,3 +60,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list, how: s
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     copied = lookup.where(F.isnotnull(key)).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def _require_join_of_facts(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A '{how}' join would repeat the copied lookup rows")

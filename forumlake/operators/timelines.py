@@ -36,9 +36,10 @@ class Timeline:
         if not self.sliced:
             return rows.withColumn(name, F.lag(value).over(self._window()))
         slices = self._slices(rows)
-        last_rows = slices.groupBy(_SLICE).agg(F.max(F.struct(self.key, *self.order, value)).alias("last"))
+        last_row = F.max(F.struct(self.key, *self.order, F.col(value).alias(_CARRIED)))
+        last_rows = slices.groupBy(_SLICE).agg(last_row.alias("last"))
         before = F.lag("last").over(Window.orderBy(_SLICE))
-        edges = last_rows.select(_SLICE, before[self.key].alias(self.key), before[value].alias(_CARRIED))
+        edges = last_rows.select(_SLICE, before[self.key].alias(self.key), before[_CARRIED].alias(_CARRIED))
         previous = F.coalesce(F.lag(value).over(self._window(_SLICE)), _CARRIED)
         return self._carry(slices, edges).withColumn(name, previous).drop(_SLICE, _CARRIED)
 

@@ -6,8 +6,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlake.operators.timelines import Timeline
+from forumlake.operators.unions import union_all
 from forumlake.session import map_concurrently
 from forumlake.sources.lookups import with_post_type
+from forumlake.sources.scratch import materialize
 from forumlake.sources.warehouse import Warehouse
 from forumlake.tables import gold
 from forumlake.tables.versioned import VersionedTable
@@ -109,6 +112,23 @@ def delivery_audit(starting_rows: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def version_history(starting_rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version that a row has had, valid from its change until the next: a slowly changing dimension of type 2.
+
+    A starting row is `version` 0 and has no `valid_from`, and the current version has no `valid_to`. Versions follow
+    the order in which the source changed, so a late delivery takes its place between the others.
+    """
+    identified = changes.where("id IS NOT NULL").drop("batch_date")
+    timeline = Timeline.of(identified, "id", "changed_at", "change_id")
+    changed = materialize(timeline.with_position(identified.distinct(), "version"), "versions")
+    ends = changed.selectExpr("id", "version - 1 AS version", "changed_at AS valid_to")
+    return (
+        union_all([starting_rows.selectExpr("*", "0L AS version"), changed])
+        .join(ends, ["id", "version"], "left")
+        .selectExpr(*starting_rows.columns, "version", "change_id", "changed_at AS valid_from", "valid_to")
+    )
+
+
 def _delivered_on(changes: DataFrame, batches: list[date]) -> DataFrame:
     return changes.where(F.col("batch_date").isin(batches))
 
@@ -126,4 +146,5 @@ def _keep_previous_activation(warehouse: Warehouse, deliveries: int) -> None:
     if warehouse.exists(PREVIOUS_ACTIVATION):
         if not warehouse.read(PREVIOUS_ACTIVATION).where(F.col("deliveries") == deliveries).isEmpty():
             return
-    warehouse.replace(PREVIOUS_ACTIVATION, warehouse.read("activation_rate").withColumn("deliveries", F.lit(deliveries)))
+    current = warehouse.read("activation_rate")
+    warehouse.replace(PREVIOUS_ACTIVATION, current.withColumn("deliveries", F.lit(deliveries)))

@@ -67,6 +67,12 @@ def users_daily_upsert(spark: SparkSession, source: str) -> DataFrame:
     return table.read().drop("changed_at", YEAR)
 
 
+def dim_users_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of every account with the time in which it held, so that reports can use past locations."""
+    history = daily.version_history(*Dump(spark, source).read_many("users", "user_changes"))
+    return Warehouse.temporary(spark).replace("dim_users_history", history)
+
+
 def daily_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """What becomes of every row of each daily posts delivery. Nothing is stored."""
     return daily.delivery_audit(*Dump(spark, source).read_many("posts", "post_changes"))

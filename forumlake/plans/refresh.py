@@ -5,15 +5,16 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.defaults import FIRST_YEAR
-from forumlake.functions.times import utc_now
+from forumlake.functions.times import moment, utc_now
+from forumlake.operators.ranking import first_per_group
 from forumlake.operators.unions import union_all
 from forumlake.quality.keys import orphan_findings, primary_key_findings
 from forumlake.quality.queries import dq_schema
@@ -30,7 +31,11 @@ logger = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold", "chart", "quality")
 LOG_TABLE = "refresh_log"
-_LOG_SCHEMA = "attempt int, table_name string, event string, logged_at timestamp_ntz, parameters string"
+_LOG_SCHEMA = "attempt int, table_name string, event string, logged_at timestamp_ntz, error string, parameters string"
+
+# A table that takes longer than the first, or a refresh that takes longer than the second, calls for an alert.
+SLOW_TABLE = timedelta(minutes=30)
+DEADLINE = timedelta(hours=2)
 
 # The column whose sum lets an operator compare two builds of a table at a glance.
 CONTROL_COLUMNS = {
@@ -137,6 +142,37 @@ def build_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def run_status(warehouse: Warehouse, slow_table: timedelta = SLOW_TABLE, deadline: timedelta = DEADLINE) -> DataFrame:
+    """Per table of the last refresh, its latest attempt: its `state`, its `seconds` so far, and any `error`.
+
+    `alert` is 'failed', 'slow' if the table took longer than `slow_table`, 'late' if it was not finished within
+    `deadline` of the start of the refresh, and otherwise null. The log has a few rows per table.
+    """
+    ended = F.coalesce("ended_at", moment(utc_now()))
+    alert = (
+        F.when(F.col("state") == "failed", "failed")
+        .when(ended - F.col("started_at") > _interval(slow_table), "slow")
+        .when(ended - F.col("refresh_started_at") > _interval(deadline), "late")
+    )
+    log = warehouse.read(LOG_TABLE)
+    attempts = log.groupBy("table_name", "attempt").agg(
+        F.expr("coalesce(max(event) FILTER (WHERE event <> 'started'), 'started') AS state"),
+        F.expr("min(logged_at) AS started_at"),
+        F.expr("max(logged_at) FILTER (WHERE event <> 'started') AS ended_at"),
+        F.expr("max(error) AS error"),
+    )
+    return (
+        first_per_group(attempts, ["table_name"], [F.desc("attempt")])
+        .withColumn("refresh_started_at", log.agg(F.min("logged_at")).scalar())
+        .withColumns({"seconds": (ended - F.col("started_at")).cast("bigint"), "alert": alert})
+        .select("table_name", "attempt", "state", "started_at", "seconds", "alert", "error")
+    )
+
+
+def _interval(duration: timedelta) -> Column:
+    return F.make_dt_interval(secs=F.lit(duration.total_seconds()))
+
+
 @dataclass(frozen=True)
 class _Attempt:
     warehouse: Warehouse
@@ -153,14 +189,15 @@ class _Attempt:
 
     def _run_stage(self, jobs: list[TableJob]) -> None:
         """Record tables as they finish. A failure lets the others of its stage finish first, and is then raised."""
-        self._log("started", [job.name for job in jobs])
+        self._log([(job.name, "started", None) for job in jobs])
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
             in_thread = inheritable_thread_target(self.warehouse.spark)
             builds = {pool.submit(in_thread(self._build), job): job.name for job in jobs}
             running = set(builds)
             while running:
                 ended, running = wait(running, return_when=FIRST_COMPLETED)
-                self._log("finished", [builds[build] for build in ended if build.exception() is None])
+                errors = {builds[build]: build.exception() for build in ended}
+                self._log([(table, "failed" if error else "finished", error) for table, error in errors.items()])
         for build in builds:
             build.result()
 
@@ -169,8 +206,10 @@ class _Attempt:
         if self.after_write:
             self.after_write(job.name)
 
-    def _log(self, event: str, tables: list[str]) -> None:
-        if tables:
-            logger.info("Attempt %d %s %s", self.number, event, ", ".join(tables))
-            entries = [(self.number, table, event, utc_now(), self.plan.to_json()) for table in tables]
-            self.warehouse.append(LOG_TABLE, literal_table(self.warehouse.spark, entries, _LOG_SCHEMA))
+    def _log(self, events: list[tuple[str, str, BaseException | None]]) -> None:
+        entries = []
+        for table, event, error in events:
+            logger.log(logging.WARNING if error else logging.INFO, "Attempt %d: %s %s", self.number, table, event)
+            message = error and f"{type(error).__name__}: {error}"
+            entries.append((self.number, table, event, utc_now(), message, self.plan.to_json()))
+        self.warehouse.append(LOG_TABLE, literal_table(self.warehouse.spark, entries, _LOG_SCHEMA))

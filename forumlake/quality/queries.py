@@ -45,3 +45,13 @@ def dq_rowcount_anomaly(spark: SparkSession, source: str) -> DataFrame:
 def dq_counter_drift(spark: SparkSession, source: str) -> DataFrame:
     """Posts whose stored counters, which feed the velocity, disagree with the detail rows."""
     return values.counter_drift(*Dump(spark, source).read_many("posts", "comments", "votes"))
+
+
+def dq_column_profile(spark: SparkSession, source: str) -> DataFrame:
+    """The null and empty values in every column of every source."""
+    return values.column_profile(_raw_tables(spark, source))
+
+
+def dq_time_order(spark: SparkSession, source: str) -> DataFrame:
+    """Rows that are dated before the user or post to which they point existed."""
+    return values.time_order_findings(*Dump(spark, source).read_many("users", "posts", "comments", "votes"))

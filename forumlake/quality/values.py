@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 from forumlake.functions.posts import is_question
 from forumlake.operators.counting import count_distinct_ids
@@ -89,3 +90,59 @@ def counter_drift(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> Da
         .withColumn("difference", F.expr("coalesce(stored_value, 0) - counted_value"))
         .where("difference <> 0")
     )
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every column's null values and, for text and bytes, empty ones. A jump shows that an export lost a field."""
+
+    def counts(field: StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        can_be_empty = isinstance(field.dataType, StringType | BinaryType)
+        empty = F.count_if(F.octet_length(column) == 0) if can_be_empty else F.lit(None).cast("bigint")
+        name, nulls = F.lit(field.name), F.count_if(column.isNull())
+        return F.struct(name.alias("column_name"), nulls.alias("null_rows"), empty.alias("empty_rows"))
+
+    profiles = union_all(
+        rows.agg(F.lit(f"raw_{name}"), F.count("*"), F.array(*map(counts, rows.schema))).toDF("name", "rows", "columns")
+        for name, rows in tables.items()
+    )
+    return profiles.selectExpr("name AS table_name", "rows AS row_count", "inline(columns)").select(
+        "table_name", "column_name", "row_count", "null_rows", "empty_rows"
+    )
+
+
+def time_order_findings(users: DataFrame, posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per foreign key, the rows that are dated on a day before the user or post to which they point was created.
+
+    Such rows count toward activation and shorten waiting times. Rows are counted per day before the join, so no
+    user or post has more of them than the calendar has days.
+    """
+
+    def days_early(parents: DataFrame, foreign_keys: dict[str, DataFrame]) -> DataFrame:
+        children = union_all(
+            rows.toDF("id", "time").selectExpr(f"'{name}' AS foreign_key", "id", "CAST(time AS date) AS day")
+            for name, rows in foreign_keys.items()
+        )
+        counted = children.groupBy("foreign_key", "id", "day").count().join(parents, "id")
+        return counted.select("foreign_key", "count", F.datediff("creation_date", "day").alias("early"))
+
+    to_users = {
+        "posts.owner_user_id": posts.select("owner_user_id", "creation_date"),
+        "comments.user_id": comments.select("user_id", "creation_date"),
+        "votes.user_id": votes.select("user_id", "creation_date"),
+    }
+    to_posts = {
+        "posts.parent_id": answers(posts).select("question_id", "answered_at"),
+        "comments.post_id": comments.select("post_id", "creation_date"),
+        "votes.post_id": votes.select("post_id", "creation_date"),
+    }
+    return (
+        union_all([days_early(users, to_users), days_early(posts, to_posts)])
+        .where("early IS NOT NULL")
+        .groupBy("foreign_key")
+        .agg(
+            F.expr("sum(count) AS compared_rows"),
+            F.expr("sum(if(early > 0, count, 0)) AS early_rows"),
+            F.expr("greatest(max(early), 0) AS most_days_early"),
+        )
+    )

@@ -1,7 +1,9 @@
 """Read a raw Parquet dump, in batch or as a stream, from a path or an object-store URL."""
 
+from collections.abc import Collection
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZType, TimestampType
@@ -11,6 +13,7 @@ from forumlake.session import map_concurrently
 from forumlake.sources import files
 from forumlake.sources.schemas import SOURCES, Source
 
+BATCH_BYTES = 100 << 30
 _ANY_YEAR = "[0-9][0-9][0-9][0-9]"
 
 
@@ -47,8 +50,7 @@ class Dump:
         """
         source = SOURCES[name]
         rows = self.raw(name) if year is None else self._files_of_year(name, year)
-        if missing := [column for column in source.columns if column not in rows.columns]:
-            raise MissingColumnsError(f"Source '{name}' under {self.root} lacks the columns {', '.join(missing)}")
+        self._require_columns(name, rows.columns)
         if source.time_in_nanos and isinstance(rows.schema[source.time_column].dataType, TimestampNTZType):
             rows = rows.withColumn(source.time_column, timestamp_to_nanos(source.time_column))
         return binary_to_text(rows if year is None else rows.where(_in_year(source, year)))
@@ -61,15 +63,40 @@ class Dump:
         """Several tables by name."""
         return dict(zip(names, self.read_many(*names), strict=True))
 
-    def stream(self, name: str, **options: str | int) -> DataFrame:
-        """A table as a stream of arriving files with the declared schema; `options` go to Spark's file source."""
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A table as a stream of arriving files with the declared schema, in micro-batches of about `batch_bytes`.
+
+        Spark reads a column that a file lacks as null, so the files that are there already are checked for all.
+        """
         source, path = SOURCES[name], self.locate(name)
+        spelling = self._column_spelling(name, path)
+        schema = StructType([StructField(spelling[field.name], field.dataType) for field in source.schema])
         if not files.is_folder(self.spark, path):
             # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
             parent, _, file_name = path.rpartition("/")
             path = f"{parent}/{{{file_name}}}"
-        reader = self.spark.readStream.schema(source.schema).options(recursiveFileLookup=source.yearly, **options)
-        return binary_to_text(reader.parquet(path))
+        reader = self.spark.readStream.options(recursiveFileLookup=source.yearly, maxBytesPerTrigger=batch_bytes)
+        # By default Spark passes over a file that is dated a week before the newest, as a late copy may be.
+        reader = reader.schema(schema).option("maxFileAge", "36500d")
+        declared_names = {found: declared for declared, found in spelling.items()}
+        return binary_to_text(reader.parquet(path).withColumnsRenamed(declared_names))
+
+    def _column_spelling(self, name: str, path: str) -> dict[str, str]:
+        """How the files at `path` spell each declared column; as declared if none has arrived yet."""
+        source = SOURCES[name]
+        try:
+            found = self._reader(source).parquet(path).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = source.columns
+        spelling = {source.declared_name(column): column for column in found}
+        self._require_columns(name, spelling)
+        return spelling
+
+    def _require_columns(self, name: str, found: Collection[str]) -> None:
+        if missing := [column for column in SOURCES[name].columns if column not in found]:
+            raise MissingColumnsError(f"Source '{name}' under {self.root} lacks the columns {', '.join(missing)}")
 
     def _files_of_year(self, name: str, year: int) -> DataFrame:
         path = self.locate(name)
@@ -82,12 +109,12 @@ class Dump:
         return files.matching(self.spark, f"{path}/{{{year},{year}.parquet,*year={year}}}")
 
     def _reader(self, source: Source) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", source.yearly)
-
-    def _scan(self, source: Source, paths: list[str]) -> DataFrame:
         if source.time_in_nanos:
             # Without this Spark refuses nanosecond timestamps. It has no per-read option and changes no other read.
             self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        return self.spark.read.option("recursiveFileLookup", source.yearly)
+
+    def _scan(self, source: Source, paths: list[str]) -> DataFrame:
         rows = self._reader(source).parquet(*paths)
         if any(isinstance(field.dataType, TimestampType) for field in rows.schema):
             rows = self._reader(source).schema(_without_zones(rows.schema)).parquet(*paths)

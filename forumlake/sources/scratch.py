@@ -2,7 +2,7 @@
 
 A result that is used twice, or that feeds the next pass of a loop, is written as Parquet under
 `spark.checkpoint.dir`. That cuts its lineage, survives the loss of any executor, and tells Spark its true size, so
-that a join broadcasts it only while it is small.
+that a join broadcasts it only while it is small. Whatever is left there goes when the application ends.
 """
 
 import tempfile
@@ -15,6 +15,7 @@ from forumlake.sizing import SHUFFLE_PARTITIONS, estimated_bytes, is_small
 from forumlake.sources.files import hadoop_path
 
 _LOOP_PARTITION_BYTES = 256 << 10
+_RUN_ID = uuid.uuid4().hex
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,11 +34,21 @@ def unique_name(purpose: str) -> str:
     return f"forumlake_{purpose}_{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder that this run makes for itself in the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/forumlake_run_{_RUN_ID}"
+    file_system, own_folder = hadoop_path(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return path
+
+
 class Scratch:
     """The intermediate results of one computation, each in a new folder. A `with` block removes them at its end."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
+        self._folder = run_folder(spark)
         self._purpose = purpose
         self._saved: dict[str, DataFrame] = {}
 
@@ -68,7 +79,7 @@ class Scratch:
                 del self._saved[path]
 
     def _write(self, rows: DataFrame) -> str:
-        path = f"{shared_folder(self._spark)}/{unique_name(self._purpose)}"
+        path = f"{self._folder}/{unique_name(self._purpose)}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return path
 

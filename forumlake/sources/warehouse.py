@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from forumlake.sizing import bucket_count
 from forumlake.sources import files
 from forumlake.sources.literals import literal_table
-from forumlake.sources.scratch import shared_folder, unique_name
+from forumlake.sources.scratch import run_folder, unique_name
 
 YEAR = "creation_year"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -70,9 +70,9 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the cluster's shared folder."""
+        """A new, empty warehouse in the cluster's shared folder, whose files last as long as the application."""
         name = unique_name("warehouse")
-        return cls(spark, name, f"{shared_folder(spark)}/{name}")
+        return cls(spark, name, f"{run_folder(spark)}/{name}")
 
     @contextmanager
     def selected(self) -> Iterator[None]:
@@ -170,12 +170,18 @@ class Warehouse:
 
         # A dynamic overwrite leaves a partition alone when no row is written to it.
         for year in set(years) - {year for (year,) in written.get["years"]}:
-            folder = f"{self.folder(table)}/{YEAR}={_NULL_PARTITION if year is None else int(year)}"
-            literal_table(self.spark, [], schema).drop(YEAR).write.parquet(folder, mode="overwrite")
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(year)}")
+            self._clear_year(table, year)
         self.spark.catalog.refreshTable(name)
         self._measure(table)
 
+    def _clear_year(self, table: str, year: int | None) -> None:
+        """Overwrite a partition with no rows and drop it. A partitioned write leaves not even an empty file behind."""
+        folder = f"{self.folder(table)}/{YEAR}={_NULL_PARTITION if year is None else int(year)}"
+        writer = literal_table(self.spark, [], self.read(table).schema).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, partitionBy=YEAR)
+        partition = f"{YEAR} = {'NULL' if year is None else int(year)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({partition})")
+
     def _measure(self, table: str) -> None:
         """Record a partitioned table's size from its file listing. Without that, Spark takes it to be endless."""
         self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS NOSCAN")
@@ -199,7 +205,3 @@ def _identifier(name: str) -> str:
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _partition(year: int | None) -> str:
-    return f"PARTITION ({YEAR} = {'NULL' if year is None else int(year)})"

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.engagement.tags import per_tag
 from forumlake.functions.numbers import as_integer
-from forumlake.functions.posts import is_answer, is_question, tag_list
+from forumlake.functions.posts import is_answer, is_question
 from forumlake.operators.skew import skew_join
 from forumlake.sources.schemas import DOWN_VOTE, UP_VOTE
+from forumlake.sources.scratch import Scratch
 from forumlake.sources.warehouse import YEAR, Warehouse, with_year
 from forumlake.streaming.micro_batches import drain, remember, replace_days
 from forumlake.threads.structure import is_own_answer, questions, thread_posts
@@ -21,25 +23,26 @@ def track_tag_activity(
     """Keep the number and total score of comments per tag and day current from the stream `comments`.
 
     A comment counts under the tags of the question in whose thread it is. The days that a micro-batch touches are
-    recounted from all their remembered comments.
+    recounted from all their remembered comments. The counts are saved before each join with the posts, so that Spark
+    broadcasts them while they are few and the posts at rest are only scanned.
     """
     seen = f"{table}_comments"
-    members = thread_posts(posts).select("post_id", "question_id")
-    post_tags = skew_join(members, questions(posts).select("question_id", "tags"), "question_id")
+    totals = [F.sum(name).alias(name) for name in ("comment_count", "score_sum")]
 
     def update(batch: DataFrame) -> None:
         if days := remember(warehouse, seen, batch):
-            counts = (
+            per_post = (
                 warehouse.read(seen)
                 .where(days.holds("day"))
                 .groupBy("post_id", F.col("day").alias("activity_date"))
-                .agg(F.count("*").alias("comments"), F.sum(F.zeroifnull("score")).alias("score"))
-                .join(post_tags, "post_id")
-                .withColumn("tag", F.explode(tag_list()))
-                .groupBy("tag", "activity_date")
-                .agg(F.sum("comments").alias("comment_count"), F.sum("score").alias("score_sum"))
+                .agg(F.count("*").alias("comment_count"), F.sum(F.zeroifnull("score")).alias("score_sum"))
             )
-            replace_days(warehouse, table, counts, "activity_date", days)
+            with Scratch(warehouse.spark, "comment_counts") as scratch:
+                in_threads = scratch.save(per_post).join(thread_posts(posts), "post_id")
+                per_thread = scratch.save(in_threads.groupBy("question_id", "activity_date").agg(*totals))
+                tagged = per_tag(per_thread.join(questions(posts), "question_id"))
+                counts = tagged.groupBy("tag", "activity_date").agg(*totals)
+                replace_days(warehouse, table, counts, "activity_date", days)
 
     columns = "tag string, activity_date date, comment_count bigint, score_sum bigint"
     warehouse.create_if_missing(table, f"{columns}, {YEAR} int")

@@ -9,8 +9,9 @@ from forumlake.operators.pagerank import pagerank
 from forumlake.operators.quantiles import exact_percentiles
 from forumlake.operators.ranking import top_per_group
 from forumlake.operators.skew import skew_join
+from forumlake.operators.unions import union_all
 from forumlake.sources.scratch import materialize
-from forumlake.threads.structure import answers, questions, thread_participants, with_first_reply
+from forumlake.threads.structure import answers, questions, thread_posts, with_first_reply
 
 ANSWERERS_PER_TAG = 5
 
@@ -56,17 +57,22 @@ def top_answerers_per_tag(posts: DataFrame, users: DataFrame, size: int = ANSWER
 
 def approx_tag_audience(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per tag, its questions and an estimate of the different people who asked, answered or commented in them."""
-    asked = questions(posts)
-    tag = F.explode(tag_list()).alias("tag")
-    participants = materialize(thread_participants(posts, comments), "participants")
-    audiences = (
-        skew_join(participants, asked, "question_id")
-        .select("user_id", tag)
+    members = materialize(
+        skew_join(thread_posts(posts), questions(posts).select("question_id", "tags"), "question_id").selectExpr(
+            "post_id", "tags", "owner_user_id AS user_id", "post_id = question_id AS is_question"
+        ),
+        "tagged_posts",
+    )
+    remarks = comments.where("user_id IS NOT NULL").select("id", "post_id", "user_id")
+    return (
+        union_all([members, skew_join(remarks, members.select("post_id", "tags"), "post_id")])
+        .withColumn("tag", F.explode(tag_list()))
         .groupBy("tag")
-        .agg(F.hll_sketch_estimate(distinct_sketch("user_id")).alias("audience"))
+        .agg(
+            F.count_if("is_question").alias("questions"),
+            F.hll_sketch_estimate(distinct_sketch("user_id")).alias("audience"),
+        )
     )
-    sizes = asked.select(tag).groupBy("tag").agg(F.count("*").alias("questions"))
-    return sizes.join(audiences, "tag", "left").fillna(0, "audience")
 
 
 def expertise_rank(posts: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ def post_score_timeline(spark: SparkSession, source: str) -> DataFrame:
     return votes.score_timeline(*Dump(spark, source).read_many("votes", "posts"))
 
 
+def vote_age_curve(spark: SparkSession, source: str) -> DataFrame:
+    """How soon after posting the votes come in."""
+    return votes.vote_age_curve(*Dump(spark, source).read_many("votes", "posts"))
+
+
 def approx_most_voted_posts(spark: SparkSession, source: str) -> DataFrame:
     """The posts that draw at least 0.2% of a month's votes, with estimated counts."""
     return votes.approx_most_voted_posts(Dump(spark, source).read("votes"))

@@ -7,6 +7,8 @@ from forumlake.functions.times import month_of
 from forumlake.sources.schemas import DOWN_VOTE, UP_VOTE
 
 HEAVY_SHARE = 0.002
+# The ages in days at which the bands of the vote curve begin.
+AGE_BANDS = (0, 1, 2, 7, 30, 90, 365)
 
 
 def vote_tallies(votes: DataFrame, *per: Column) -> DataFrame:
@@ -38,6 +40,23 @@ def score_timeline(votes: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def vote_age_curve(votes: DataFrame, posts: DataFrame) -> DataFrame:
+    """Up and down votes by the age that their post had, and the share of all that is in by the end of each age band.
+
+    It shows how fast engagement fades, and so how much a velocity favours young posts. Votes that are dated before
+    their post count on day 0.
+    """
+    band = F.greatest(F.lit(0), *(F.when(F.col("age_days") >= first_day, first_day) for first_day in AGE_BANDS))
+    cast = "sum(up_votes + down_votes)"
+    return (
+        score_timeline(votes, posts)
+        .where("age_days IS NOT NULL")
+        .groupBy(band.alias("from_day"))
+        .agg(F.sum("up_votes").alias("up_votes"), F.sum("down_votes").alias("down_votes"))
+        .withColumn("cumulative_share", F.expr(f"{cast} OVER (ORDER BY from_day) / {cast} OVER ()"))
+    )
+
+
 def approx_most_voted_posts(votes: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The posts with at least `share` of a month's vote rows, from one frequent-items sketch per month.
 

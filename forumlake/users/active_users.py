@@ -60,3 +60,31 @@ def approx_active_users(activity: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users"),
         )
     )
+
+
+def growth_accounting(activity: DataFrame) -> DataFrame:
+    """Split each month's active users into new, retained from the month before and resurrected, and count the churned.
+
+    The churned were active the month before but not in this one. A `quick_ratio` above 1 means that more users came
+    or came back than left. Both windows hold one row per calendar month.
+    """
+    months_away = F.months_between("month", F.lag("month").over(Window.partitionBy("user_id").orderBy("month")))
+    # Everyone active in a month is taken to churn in the next, and each retained user takes one of those back.
+    flows = """stack(2,
+        month, active, new, retained, -retained,
+        add_months(month, 1), 0L, 0L, 0L, active
+    ) AS (activity_month, active_users, new_users, retained_users, churned_users)"""
+    return (
+        activity.select("user_id", month_of("activity_at").alias("month"))
+        .distinct()
+        .withColumn("away", months_away)
+        .groupBy("month")
+        .agg(F.expr("count(*) active"), F.expr("count_if(away IS NULL) new"), F.expr("count_if(away = 1) retained"))
+        .selectExpr("*", "max(month) OVER () AS last_month")
+        .selectExpr("last_month", flows)
+        .where("activity_month <= last_month")
+        .groupBy("activity_month")
+        .agg(*(F.sum(name).alias(name) for name in ("active_users", "new_users", "retained_users", "churned_users")))
+        .withColumn("resurrected_users", F.expr("active_users - new_users - retained_users"))
+        .withColumn("quick_ratio", F.expr("try_divide(new_users + resurrected_users, churned_users)"))
+    )

@@ -1,7 +1,10 @@
 """User reports, ready to run on the dump at `source`."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlake.defaults import AS_OF
 from forumlake.sources.dump import Dump
 from forumlake.users import activation, active_users, funnel, profiles, retention
 from forumlake.users.activity import FIRST_WEEK_DAYS, activities, first_activity, read_activity, read_community
@@ -58,6 +61,12 @@ def cohort_retention_matrix(spark: SparkSession, source: str) -> DataFrame:
     return retention.cohort_retention_matrix(users, activity)
 
 
+def user_survival_curve(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The share of each year's users who last beyond each week, allowing for those who are still active."""
+    users, _, activity = read_community(spark, source)
+    return retention.survival_curve(users, activity, as_of)
+
+
 def first_answer_retention(spark: SparkSession, source: str) -> DataFrame:
     """Whether users whose first question is answered quickly come back more often."""
     return retention.first_answer_retention(*read_community(spark, source))
@@ -84,6 +93,11 @@ def approx_active_users(spark: SparkSession, source: str) -> DataFrame:
     return active_users.approx_active_users(read_activity(spark, source))
 
 
+def user_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
+    """Why monthly active users rise or fall: the new, retained, resurrected and churned of each month."""
+    return active_users.growth_accounting(read_activity(spark, source))
+
+
 def user_activity_summary(spark: SparkSession, source: str) -> DataFrame:
     """One engagement profile per user from posts, comments, votes, edits and badges."""
     tables = Dump(spark, source).read_many("users", "posts", "comments", "votes", "posthistory", "badges")

@@ -1,15 +1,19 @@
 """Retention: who is still active after a month, and which early experiences go with staying."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.numbers import percentage
-from forumlake.functions.times import month_of
+from forumlake.functions.times import moment, month_of
 from forumlake.operators.skew import skew_join
 from forumlake.sources.scratch import materialize
 from forumlake.threads.structure import answers, opening_questions, questions, with_first_reply
 from forumlake.users.activity import FIRST_WEEK_DAYS, RETENTION_DAYS, lifecycles, signups
 
+LAPSE_DAYS = 90
+
 
 def retention_by_cohort(users: DataFrame, activity: DataFrame) -> DataFrame:
     """Per sign-up month, the share of activated users who were active again after day 30."""
@@ -86,6 +90,28 @@ def badge_retention(users: DataFrame, badges: DataFrame, activity: DataFrame) ->
     )
 
 
+def survival_curve(users: DataFrame, activity: DataFrame, as_of: datetime, lapse_days: int = LAPSE_DAYS) -> DataFrame:
+    """Per sign-up year, the Kaplan-Meier share of active users who last beyond each week after sign-up.
+
+    A user has `lapsed` in the week of their last activity if over `lapse_days` have passed since. The others are
+    `censored` there: they count while they were seen and not after, so young cohorts don't look worse than old ones.
+    """
+    spans = lifecycles(users, activity.where(F.col("activity_at") < moment(as_of)))
+    lapsed = F.datediff(moment(as_of), "last_activity_date") > lapse_days
+    by_week = Window.partitionBy("signup_year").orderBy("week")
+    from_then_on = by_week.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        spans.where("days_to_activity IS NOT NULL")
+        .groupBy(
+            F.year("signup_date").alias("signup_year"),
+            F.expr("int(greatest(datediff(last_activity_date, signup_date), 0) DIV 7) AS week"),
+        )
+        .agg(F.count_if(lapsed).alias("lapsed"), F.count_if(~lapsed).alias("censored"))
+        .withColumn("at_risk", F.expr("sum(lapsed + censored)").over(from_then_on))
+        .withColumn("surviving_share", F.product(F.expr("1 - lapsed / at_risk")).over(by_week))
+    )
+
+
 def _retention(user_lifecycles: DataFrame, group: str) -> DataFrame:
     return (
         user_lifecycles.groupBy(group)

@@ -18,11 +18,15 @@ def open_dump(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def columns_of(cursor: duckdb.DuckDBPyConnection) -> list[tuple[str, str]]:
+    """The names and Spark types of a DuckDB result."""
+    return [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     """Column names, types and the multiset of rows must agree."""
     cursor = open_dump(folder).execute(sql)
-    columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
-    assert result.dtypes == columns
+    assert result.dtypes == columns_of(cursor)
     assert_same_rows(result.collect(), cursor.fetchall())
 
 

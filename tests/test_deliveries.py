@@ -7,7 +7,7 @@ import pytest
 from forumlake.plans import backfill, daily
 from forumlake.sources.dump import Dump
 from forumlake.tables.versioned import VersionedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.dumps import data_files
 
 
@@ -40,11 +40,14 @@ MERGED = [
 ]
 
 
-@pytest.fixture
-def started(spark, make_dump, warehouse):
+@pytest.fixture(params=["plain", "bucketed"])
+def started(request, spark, make_dump, warehouse):
+    if request.param == "bucketed":
+        request.getfixturevalue("as_if_huge")
     posts, changes = Dump(spark, make_dump(posts=START, post_changes=CHANGES)).read_many("posts", "post_changes")
     table = VersionedTable(warehouse, "posts")
     table.start(posts)
+    assert bool(warehouse.layout("posts").buckets) == (request.param == "bucketed")
     return table, changes
 
 
@@ -97,6 +100,24 @@ def test_a_merge_that_swapped_only_some_years_is_healed(started, warehouse):
     assert_merged(table)
 
 
+def test_both_copies_of_a_half_moved_row_go_when_it_moves_again(spark, started, warehouse, make_dump):
+    table, changes = started
+    old_copy = warehouse.replace("old_copy", table.read().where("id = 3"))
+    table.merge(changes)
+    warehouse.append("posts", old_copy)
+    table.merge(Dump(spark, make_dump(post_changes=[change(9, 5, 7, post(3, 2008, "again"))])).read("post_changes"))
+    assert table.read().where("id = 3").select("title", "row_state").collect() == [("again", "updated")]
+
+
+def test_a_merge_does_not_shuffle_the_stored_rows(started, warehouse, monkeypatch):
+    table, changes = started
+    plans = []
+    monkeypatch.setattr(warehouse, "replace_years", lambda _, rows, __: plans.append(plan_of(rows)))
+    table.merge(changes)
+    steps_above_the_stored_rows, scan, _ = plans[0].partition("FileScan parquet spark_catalog")
+    assert scan and "Exchange" not in steps_above_the_stored_rows
+
+
 def test_starting_over_makes_all_batches_pending_again(spark, started, make_dump):
     table, changes = started
     daily.apply_batches_together(table, changes)

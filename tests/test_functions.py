@@ -53,8 +53,8 @@ def test_history_times_show_as_whole_utc_seconds(spark):
 
 
 def test_times_round_down_also_before_1970(spark):
-    just_before = datetime(1969, 12, 31, 23, 59, 59, 999_999)
-    assert evaluate(spark, times.nanos_to_timestamp("value"), [-1, 999], "bigint") == [just_before, datetime(1970, 1, 1)]
+    just_before, epoch = datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1)
+    assert evaluate(spark, times.nanos_to_timestamp("value"), [-1, 999], "bigint") == [just_before, epoch]
     assert evaluate(spark, times.epoch_seconds("value"), [just_before], "timestamp_ntz") == [-1]
 
 
@@ -65,8 +65,8 @@ def test_zoned_parameters_are_converted_to_utc(spark):
 
 
 def test_tags_are_distinct_non_empty_pieces(spark):
-    texts = ["|a|b|a|", "a|b", "|C#| c#|", "", None]
-    assert evaluate(spark, posts.tag_list("value"), texts, "string") == [["a", "b"], ["a", "b"], ["C#", " c#"], [], None]
+    cases = {"|a|b|a|": ["a", "b"], "a|b": ["a", "b"], "|C#| c#|": ["C#", " c#"], "": [], None: None}
+    assert evaluate(spark, posts.tag_list("value"), cases, "string") == list(cases.values())
     assert evaluate(spark, posts.tag_pieces("value"), ["|a|", ""], "string") == [["", "a", ""], [""]]
 
 

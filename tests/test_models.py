@@ -1,15 +1,16 @@
 """Held-out accuracy of the models, their behaviour on odd rows, and effects planted in made-up users."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
-from forumlake.models import queries
+from forumlake.models import queries, retention
+from forumlake.models.question_engagement import MEASURES
 from forumlake.specification import with_shared_terms
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -40,6 +41,12 @@ def test_retention_model_is_calibrated_and_tells_stayers_apart(spark, source):
     assert probability.mean() == pytest.approx(retained.mean(), abs=0.01)
     assert log_loss(retained, probability) <= log_loss(retained, retained.mean())
 
+    bands = defaultdict(list)
+    for row in rows:
+        bands[row.data_split, min(int(row.probability * 10), 9) / 10].append((row.probability, row.retained))
+    expected = [(*band, len(users), *np.mean(users, axis=0).tolist()) for band, users in bands.items()]
+    assert_same_rows(retention.calibration(result).collect(), expected)
+
     retained, probability = columns(rows, "test", "retained", "probability")
     if len(retained) >= 1000:
         wins = np.sign(probability[retained == 1, None] - probability[retained == 0])
@@ -75,6 +82,17 @@ def test_engagement_model_explains_held_out_questions(spark, source):
         assert np.mean((actual - predicted) ** 2) <= 0.75 * actual.var()
 
 
+def test_engagement_factors_recover_a_planted_effect(spark, make_dump):
+    chance, posts = random.Random(0), []
+    for number in range(2000):
+        asked_at, has_code = datetime(2010, 1, 1) + timedelta(hours=chance.randrange(8000)), chance.random() < 0.5
+        question = {"id": number, "post_type_id": "1", "creation_date": asked_at}
+        posts.append(question | {"body": "<code>" if has_code else "<span>", "view_count": 300 if has_code else 100})
+    effects = queries.question_engagement_factors(spark, make_dump(posts=posts)).collect()
+    planted = dict.fromkeys(MEASURES, 1.0) | {"has_code": 3.0}
+    assert {row.measure: row.points_factor for row in effects} == pytest.approx(planted, rel=0.1)
+
+
 @pytest.mark.parametrize("months", [[8], [1, 8], [1, 2, 8]], ids=["nothing to learn", "one example", "equal examples"])
 def test_engagement_model_copes_with_little_to_learn_from(spark, make_dump, months):
     posts = [{"id": n, "post_type_id": "1", "creation_date": datetime(2011, n, 1), "view_count": 7} for n in months]
@@ -145,7 +163,7 @@ def test_no_effect_is_found_where_there_is_none(spark, make_dump):
 
 def test_first_post_models_cope_with_odd_rows(spark, odd_dump):
     advice = queries.post_type_recommender(spark, odd_dump)
-    new_users = "SELECT id AS user_id FROM raw_users WHERE creation_date >= '2011-12-25' AND creation_date < '2012-01-01'"
+    new_users = "SELECT id AS user_id FROM raw_users WHERE creation_date::DATE BETWEEN '2011-12-25' AND '2011-12-31'"
     assert_matches_sql(advice.where("list_position = 1").select("user_id"), odd_dump, new_users)
     assert all(0 <= row.stay_probability <= 1 for row in advice.collect())
     for effect in queries.recommendation_retention_effect(spark, odd_dump).collect():

@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from forumlake.operators.counting import profile_ids
 from forumlake.operators.itemsets import add_item, item_pairs
+from forumlake.operators.kmeans import fit_centres
 from forumlake.operators.quantiles import exact_percentiles
 from forumlake.operators.ranking import rank_descending, top_per_group
 from forumlake.operators.skew import hot_keys, skew_join
@@ -91,6 +93,21 @@ def test_percentiles_are_exact(spark):
 
 def test_combinations_are_those_of_itertools(spark):
     lists = [None, [], ["a"], ["d", "b", "a", "c", "e"]]
-    pairs = item_pairs(literal_table(spark, [(items,) for items in lists], "items array<string>"), F.col("items"), "x", "y")
+    rows = literal_table(spark, [(items,) for items in lists], "items array<string>")
+    pairs = item_pairs(rows, F.col("items"), "x", "y")
     assert_same_rows(pairs.select("x", "y").collect(), list(itertools.combinations("abcde", 2)))
     assert_same_rows(add_item(pairs, "z").select("x", "y", "z").collect(), list(itertools.combinations("abcde", 3)))
+
+
+def test_id_profiles_are_exact_at_the_edges_of_blocks_and_of_64_bits(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 0, 31, 32, 63, 63, 64, 2**32, 2**63 - 1, None]
+    rows = literal_table(spark, [*(("mixed", number) for number in ids), ("none", None)], "key string, id bigint")
+    expected = [("mixed", 14, 11, -(2**63), 2**63 - 1), ("none", 1, 0, None, None)]
+    assert_same_rows(profile_ids(rows, ["key"], ranges=["id"]).collect(), expected)
+
+
+@pytest.mark.parametrize("cell_width", [1.0, 1000.0], ids=["seeded from cells", "all in one cell"])
+def test_kmeans_finds_weighted_means_and_puts_the_heaviest_first(spark, cell_width):
+    weighted = [([0.0, 0.0], 3), ([0.0, 2.0], 1), ([50.0, 0.0], 9), ([0.0, 90.0], 1), ([2.0, 90.0], 1)]
+    points = literal_table(spark, weighted, "point array<double>, weight bigint")
+    assert fit_centres(points, 3, cell_width) == [[50.0, 0.0], [0.0, 0.5], [1.0, 90.0]]

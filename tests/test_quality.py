@@ -39,6 +39,13 @@ def test_rows_conflict_when_only_the_place_of_a_null_differs(spark, make_dump):
     assert findings.where("NOT passed").collect() == [("raw_postlinks", 6, 2, 2, 1, False)]
 
 
+def test_conflicts_are_found_among_any_number_of_copies(spark, make_dump):
+    versions = {1: [7, 7, 8], 2: [7], 3: [7, 7], 200: [7, 7, 7], 201: [7], 300: [7, 7, 7, 8], 301: [7]}
+    links = [{"id": number, "post_id": post} for number, posts in versions.items() for post in posts]
+    findings = queries.dq_null_keys(spark, make_dump(postlinks=links))
+    assert findings.where("NOT passed").collect() == [("raw_postlinks", 15, 0, 8, 2, False)]
+
+
 def test_a_score_exactly_three_deviations_out_is_no_outlier(spark):
     def outliers(scores):
         rows = literal_table(spark, enumerate(scores), "question_id bigint, engagement_velocity_score double")

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from forumlake.recommendations import queries, tags
+from forumlake.recommendations import queries, questions, tags
 from forumlake.specification import sql_for, with_shared_terms
 from tests.compare import assert_matches_sql, open_dump
 
@@ -27,7 +27,19 @@ def test_questions_for_users_who_touched_the_best_or_like_everything(spark, make
 
     lists = queries.recommend_questions(spark, source)
     assert_matches_sql(lists, source, sql_for(queries.recommend_questions))
-    assert [row.shared_tags for row in lists.where("user_id = 2").orderBy("list_position").collect()] == [35, 7, 6, 5, 2]
+    of_second_user = lists.where("user_id = 2").orderBy("list_position").collect()
+    assert [row.shared_tags for row in of_second_user] == [35, 7, 6, 5, 2]
+
+
+def test_questions_for_a_user_with_too_many_interests_for_the_shortlists(spark, make_dump):
+    names = [f"tag{number}" for number in range(questions.MOST_INDEXED_INTERESTS + 1)]
+    posts = [question(number, [name], 1, owner=1) for number, name in enumerate(names)]
+    posts += [question(500 + shared, [*names[:shared], "other"], 50 - shared) for shared in range(4)]
+    source = make_dump(users=[{"id": 1, "creation_date": RECENTLY}], posts=posts)
+
+    lists = queries.recommend_questions(spark, source)
+    assert_matches_sql(lists, source, sql_for(queries.recommend_questions))
+    assert [row.shared_tags for row in lists.orderBy("list_position").collect()] == [3, 2, 1, 0]
 
 
 def tag_uses(source, period):
@@ -49,7 +61,8 @@ def tag_lists(spark, source):
 
 def test_recommended_tags_beat_the_most_popular_on_later_use(spark, sample_dumps):
     source = str(sample_dumps / "sf0.1")
-    earlier, later, lists = tag_uses(source, "< '2011-07-01'"), tag_uses(source, ">= '2011-07-01'"), tag_lists(spark, source)
+    earlier, later = tag_uses(source, "< '2011-07-01'"), tag_uses(source, ">= '2011-07-01'")
+    lists = tag_lists(spark, source)
     users = Counter(tag for used in earlier.values() for tag in used)
     by_popularity = sorted(users, key=lambda tag: (-users[tag], tag))
 

@@ -1,9 +1,10 @@
 """The full and the daily refresh on a lasting warehouse."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from forumlake.cli import main
 from forumlake.defaults import AS_OF
 from forumlake.directory import all_queries
 from forumlake.plans import daily, refresh
@@ -30,6 +31,10 @@ def test_a_stopped_refresh_resumes_from_its_files_alone_and_can_be_repeated(spar
     with pytest.raises(InterruptedError):
         refresh.refresh(odd_dump, warehouse, as_of=AS_OF, after_write=lambda table: table == "dim_users" and stop())
     assert not warehouse.exists("activation_rate")
+    (failure,) = refresh.run_status(warehouse).where("alert IS NOT NULL").collect()
+    assert (failure.table_name, failure.alert) == ("dim_users", "failed") and "InterruptedError" in failure.error
+    with pytest.raises(SystemExit, match="dim_users: failed"):
+        main(["status", "--schema", warehouse.schema])
     files = {table: data_files(warehouse.folder(table)) for table in ("posts", "fact_posts", "dim_users")}
 
     reopened = Warehouse(spark, unique_name("reopened"), warehouse.location)
@@ -38,6 +43,11 @@ def test_a_stopped_refresh_resumes_from_its_files_alone_and_can_be_repeated(spar
     for table in SILVER + DERIVED + CHECKS:
         assert_matches_sql(reopened.read(table).drop(*BOOKKEEPING), odd_dump, SQL[table])
 
+    for limits, alert in [({}, None), ({"slow_table": timedelta()}, "slow"), ({"deadline": timedelta()}, "late")]:
+        assert {(row.state, row.alert) for row in refresh.run_status(reopened, **limits).collect()} == {
+            ("finished", alert)
+        }
+
     assert_same_rows(refresh.refresh(odd_dump, reopened, as_of=AS_OF).collect(), summary)
     assert {tuple(row[1:]) for row in refresh.build_history(reopened).collect()} == {(1, 1)}
 
@@ -51,10 +61,11 @@ def test_a_daily_refresh_can_undo_an_activation_and_survives_a_stop(spark, make_
     signup = datetime(2011, 12, 31, 2)
     question = {"id": 1, "post_type_id": "1", "creation_date": signup, "owner_user_id": 1, "view_count": 22}
     delivered = {"change_id": 1, "changed_at": AS_OF}
+    disowned = question | {"owner_user_id": None, "view_count": 720}
     source = make_dump(
         users=[{"id": 1, "creation_date": signup}],
         posts=[question],
-        post_changes=[delivered | question | {"batch_date": date(2012, 1, 2), "owner_user_id": None, "view_count": 720}],
+        post_changes=[delivered | disowned | {"batch_date": date(2012, 1, 2)}],
         user_changes=[delivered | {"batch_date": date(2012, 1, 3), "id": 2, "creation_date": AS_OF}],
     )
     changes = Dump(spark, source).read_many("post_changes", "user_changes")

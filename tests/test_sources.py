@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from forumlake.sizing import bucket_count, is_small
 from forumlake.sources.dump import Dump, MissingColumnsError
 from forumlake.sources.literals import literal_table
-from forumlake.sources.scratch import Scratch, shared_folder, unique_name
+from forumlake.sources.scratch import Loop, Scratch, shared_folder, unique_name
 from forumlake.sources.warehouse import Warehouse
+from forumlake.streaming.ingest import ingest_once
 from forumlake.tables import bronze
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.dumps import arrow_table, data_files, source_path, write_table
 
 YEARLY = "id int, creation_year int"
@@ -30,7 +32,7 @@ def with_column(table, name, values):
     return table.set_column(table.schema.get_field_index(name), name, values)
 
 
-@pytest.mark.parametrize("layout", ["votes/{}.parquet", "raw_votes/{}/a.parquet", "raw_votes.parquet/year={}/a.parquet"])
+@pytest.mark.parametrize("layout", ["votes/{}.parquet", "raw_votes/{}/a.parquet", "votes.parquet/year={}/a.parquet"])
 def test_of_a_table_filed_by_year_only_that_year_is_opened(spark, tmp_path, layout):
     for year in (2008, 2009):
         write_table(tmp_path / layout.format(year), arrow_table("votes", [vote(year, year)]))
@@ -52,10 +54,13 @@ def test_a_missing_source_is_named(spark, tmp_path):
         Dump(spark, tmp_path).read("votes")
 
 
-def test_camel_case_and_short_column_names_are_understood(spark, tmp_path):
-    table = arrow_table("badges", [{"id": 1, "user_id": 2, "badge_name": "Teacher"}])
-    write_table(tmp_path / "badges.parquet", table.rename_columns(["Id", "UserId", "Name", "Date", "Class", "TagBased"]))
-    assert [row.asDict() for row in Dump(spark, tmp_path).read("badges").collect()] == table.to_pylist()
+def test_camel_case_and_short_column_names_are_understood(spark, tmp_path, warehouse):
+    table = arrow_table("comments", [{"id": 1, "user_id": 2, "comment_text": "Thanks"}])
+    spelling = ["Id", "PostId", "Score", "Text", "CreationDate", "UserId", "UserDisplayName"]
+    write_table(tmp_path / "comments.parquet", table.rename_columns(spelling))
+    dump = Dump(spark, tmp_path)
+    for rows in (dump.read("comments"), ingest_once(dump.stream("comments"), warehouse, "comments")):
+        assert [row.asDict() for row in rows.drop("creation_year").collect()] == table.to_pylist()
 
 
 def test_zoned_timestamps_read_as_utc(spark, tmp_path):
@@ -85,6 +90,8 @@ def test_nothing_is_loaded_if_a_source_lacks_a_column(spark, make_dump, warehous
     with pytest.raises(MissingColumnsError, match="user_id"):
         bronze.load_all(Dump(spark, source), warehouse)
     assert spark.catalog.listTables(warehouse.schema) == []
+    with pytest.raises(MissingColumnsError, match="user_id"):
+        Dump(spark, source).stream("votes")
 
 
 def test_declared_types_outlast_the_load(spark, make_dump, warehouse):
@@ -133,6 +140,30 @@ def test_a_catalog_that_forgot_its_tables_finds_them_again(spark, warehouse):
         assert_same_rows(reopened.read(name).collect(), rows.collect())
 
 
+def test_buckets_are_found_again_and_spare_a_shuffle(spark, warehouse, as_if_huge):
+    warehouse.replace("things", spark.range(500), bucket_by="id")
+    stored = Warehouse(spark, unique_name("reopened"), warehouse.location).read("things")
+    assert "Exchange" not in plan_of(stored.groupBy("id").count())
+    assert ids(stored.distinct()) == list(range(500))
+
+
+def test_only_a_table_that_is_known_to_be_large_is_bucketed(spark, warehouse):
+    partitioned = warehouse.replace("things", literal_table(spark, [(1, 2008)], YEARLY))
+    assert is_small(partitioned) and bucket_count(partitioned) is None
+
+    unmeasured = warehouse.qualified("unmeasured")
+    partitioned.write.saveAsTable(unmeasured, partitionBy="creation_year")
+    assert not is_small(spark.table(unmeasured)) and bucket_count(spark.table(unmeasured)) is None
+
+
+def test_sql_reads_tables_files_and_frames(spark, warehouse, make_dump):
+    warehouse.replace("things", literal_table(spark, [(1, 2008), (2, 2009), (3, 2009)], YEARLY))
+    votes = source_path(make_dump(votes=[vote(2, 2008), vote(3, 2008)]), "votes")
+    statement = f"SELECT id FROM things JOIN parquet.`{votes}` USING (id) JOIN {{wanted}} USING (id)"
+    assert ids(warehouse.sql(statement, wanted=spark.range(3))) == [2]
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_table_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="not a valid"):
         warehouse.create("../elsewhere", "id int")
@@ -149,6 +180,21 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     assert others.exists() and not own.exists()
 
 
+def test_a_small_loop_leaves_the_session_as_it_was_and_keeps_only_its_result(spark):
+    settings = spark.conf.getAll
+    with Loop(spark.range(3), "test") as loop:
+        assert loop.input.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1"
+        between = Path(loop.save(loop.input).inputFiles()[0].removeprefix("file://"))
+        result = loop.finish(loop.input)
+    assert result.sparkSession is spark and spark.conf.getAll == settings
+    assert ids(result) == [0, 1, 2] and not between.exists()
+
+
+def test_a_large_loop_runs_in_the_session_of_its_caller(spark, as_if_huge):
+    with Loop(spark.range(3), "test") as loop:
+        assert loop.input.sparkSession is spark
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

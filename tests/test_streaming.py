@@ -1,15 +1,19 @@
 """Streams must give the batch result whatever the order of arrival, the split into batches and the restarts."""
 
+import os
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forumlake.sources.dump import Dump
+from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import unique_name
 from forumlake.sources.warehouse import Warehouse
 from forumlake.specification import sql_for
 from forumlake.streaming import activation, engagement, ingest, queries
+from forumlake.streaming.micro_batches import Days
 from forumlake.tables.versioned import VersionedTable
 from forumlake.users.activity import activities
 from tests.compare import assert_matches_sql, open_dump
@@ -105,3 +109,27 @@ def test_late_rows_copies_restarts_and_replays_change_nothing(spark, odd_dump, t
 
     columns = [name for name, *_ in open_dump(odd_dump).execute(sql_for(query)).description]
     assert_matches_sql(result.select(columns), odd_dump, sql_for(query))
+
+
+def test_a_stream_starts_before_any_file_and_takes_files_of_any_age_one_by_one(spark, tmp_path, warehouse):
+    folder = source_path(tmp_path, "votes")
+    folder.mkdir()
+
+    def stored_ids():
+        stored = ingest.ingest_once(Dump(spark, tmp_path).stream("votes", batch_bytes=1), warehouse, "votes")
+        return sorted(row.id for row in stored.collect())
+
+    assert stored_ids() == []
+    for number in (1, 2):
+        write_table(folder / f"{number}.parquet", arrow_table("votes", [{"id": number}, {"id": 1}]))
+    assert stored_ids() == [1, 2]
+    write_table(folder / "old.parquet", arrow_table("votes", [{"id": 3}]))
+    os.utime(folder / "old.parquet", (1e9, 1e9))
+    assert stored_ids() == [1, 2, 3]
+
+
+def test_one_late_row_does_not_widen_a_batch_to_all_days_since(spark):
+    days = [date(2008, 1, 1), date(2011, 5, 30), date(2011, 5, 31), date(2011, 6, 1)]
+    touched = Days.of(literal_table(spark, [(day,) for day in days], "day date"), "day")
+    assert touched.runs == ((days[0], days[0]), (days[1], days[3]))
+    assert touched.widened(before=1).years == {2007, 2008, 2011}
