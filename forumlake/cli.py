@@ -17,7 +17,7 @@ from forumlake.sources.lookups import post_types, with_post_type
 from forumlake.sources.schemas import DUMP_TABLES
 from forumlake.sources.warehouse import Warehouse
 from forumlake.streaming import activation, engagement, ingest
-from forumlake.tables import bronze, charts, gold, silver, tags
+from forumlake.tables import bronze, charts, gold, silver, tags, views
 from forumlake.tables.job import TableJob
 from forumlake.tables.versioned import VersionedTable
 from forumlake.users.activity import ACTIVATION_DAYS, activities
@@ -72,7 +72,12 @@ def _status(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a Spark SQL statement on the tables of the warehouse."""
-    return _warehouse(spark, args).sql(args.statement)
+    warehouse = _warehouse(spark, args)
+    if not args.camel_case:
+        return warehouse.sql(args.statement)
+    renamed = Warehouse(spark, f"{warehouse.schema}_camel_case", f"{warehouse.location}/_views")
+    views.publish_camel_case(warehouse, renamed)
+    return renamed.sql(args.statement)
 
 
 def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -166,7 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_resume, target)
     add(_status, target)
     add(_daily, source, target)
-    add(_sql, target).add_argument("statement", help="tables need no prefix, and parquet.`PATH` reads files")
+
+    sql = add(_sql, target)
+    sql.add_argument("statement", help="tables need no prefix, and parquet.`PATH` reads files")
+    sql.add_argument("--camel-case", action="store_true", help="spell the dump's columns like OwnerUserId")
 
     load = add(_bronze, source, target)
     load.add_argument("--year", type=int, help="load only this year of posts, comments, votes and history")

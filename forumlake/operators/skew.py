@@ -4,6 +4,8 @@ Adaptive execution splits a skewed join only in some plan shapes, and not when a
 partitioning. Joins whose key can be a viral post, a bot or null therefore go through `skew_join`.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +49,8 @@ def skew_join(
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
     """`skew_join` for hot keys that are known already.
 
-    Their facts are salted by a hash of all columns, which a retried task repeats exactly, and only their lookup rows
-    are copied. So select just the needed columns of `facts`, and either keep an id among them or aggregate first:
-    identical rows get the same salt.
+    Their facts are salted by a hash of the row, and only their lookup rows are copied. So select just the needed
+    columns of `facts`, and either keep an id among them or aggregate first: identical rows get the same salt.
     """
     _require_join_of_facts(how)
     if not hot:
@@ -57,11 +58,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list, how: s
 
     is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
     salts = F.when(is_hot, _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*_repeatable_columns(facts)), salts))
     copied = lookup.where(F.isnotnull(key)).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def _repeatable_columns(rows: DataFrame) -> list[str]:
+    """A retried task must salt each row as before, but may add floats up, or fill arrays, in another order."""
+    return [name for name, sql_type in rows.dtypes if not re.search("float|double|array|map", sql_type)]
+
+
 def _require_join_of_facts(how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A '{how}' join would repeat the copied lookup rows")

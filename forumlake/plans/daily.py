@@ -142,7 +142,9 @@ def _merge_pending(table: VersionedTable, changes: DataFrame) -> list[date]:
 
 
 def _keep_previous_activation(warehouse: Warehouse, deliveries: int) -> None:
-    """Copy `activation_rate` aside, unless a stopped run toward the same number of deliveries did so already."""
+    """Copy `activation_rate` aside, unless a stopped run did so and may have replaced or dropped it since."""
+    if not warehouse.exists("activation_rate"):
+        return
     if warehouse.exists(PREVIOUS_ACTIVATION):
         if not warehouse.read(PREVIOUS_ACTIVATION).where(F.col("deliveries") == deliveries).isEmpty():
             return

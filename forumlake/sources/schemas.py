@@ -35,6 +35,11 @@ class Source:
                 return name
         return column
 
+    def camel_case_name(self, column: str) -> str:
+        """The other spelling of a declared column: `owner_user_id` is `OwnerUserId`, and `badge_name` is `Name`."""
+        short_names = {declared: short for short, declared in self.aliases.items()}
+        return short_names.get(column, column).title().replace("_", "")
+
 
 POSTS = Source(
     {

@@ -113,7 +113,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
     session = spark.newSession()
-    session.conf.set(SHUFFLE_PARTITIONS.name, min(partitions, SHUFFLE_PARTITIONS.of(spark)))
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.codegen.wholeStage", partitions > 1)
+    set_by_caller = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    fixed_plans = {
+        SHUFFLE_PARTITIONS.name: min(partitions, SHUFFLE_PARTITIONS.of(spark)),
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.codegen.wholeStage": partitions > 1,
+    }
+    for name, value in (set_by_caller | fixed_plans).items():
+        session.conf.set(name, value)
     return session

@@ -2,9 +2,10 @@
 
 import json
 import re
+import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,12 +37,16 @@ def in_years(years: Years) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """What the catalog must know about a table's files. A copy lies beside them, in case the catalog forgets."""
+    """What the catalog must know about a table's files. A copy lies beside them, in case the catalog forgets.
+
+    `generation` is new each time that the table is replaced.
+    """
 
     columns: str
     partitioned: bool
     bucket_by: str | None
     buckets: int | None
+    generation: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def to_sql(self) -> str:
         """The part of `CREATE TABLE` that follows the name."""
@@ -92,6 +97,11 @@ class Warehouse:
         """Where a table's files lie."""
         return f"{self.location}/{_identifier(table)}"
 
+    def tables(self) -> list[str]:
+        """The names of the stored tables, ascending."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.schema}").collect()
+        return sorted(table.tableName for table in listed if not table.isTemporary)
+
     def exists(self, table: str) -> bool:
         """Whether the catalog knows a table."""
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -131,6 +141,7 @@ class Warehouse:
         self.replace(table, literal_table(self.spark, [], schema))
 
     def create_if_missing(self, table: str, schema: StructType | str) -> None:
+        """Create the table empty, unless it exists."""
         if not self.exists(table):
             self.create(table, schema)
 

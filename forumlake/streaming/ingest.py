@@ -28,10 +28,13 @@ def ingest_once(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def merge_changes(changes: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge a stream of changes into a started table, setting aside those without an id; return the table."""
+    """Merge a stream of changes into a started table, setting aside those without an id; return the table.
+
+    A table that was started anew has lost its changes, so it reads the stream from the beginning.
+    """
 
     def merge(batch: DataFrame) -> None:
         map_concurrently(batch.sparkSession, lambda step: step(batch), [table.quarantine, table.merge])
 
-    drain(changes, table.warehouse, table.name, merge)
+    drain(changes, table.warehouse, f"{table.name}_{table.warehouse.layout(table.name).generation}", merge)
     return table.read()

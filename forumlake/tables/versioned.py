@@ -48,7 +48,7 @@ class VersionedTable:
         return self.warehouse.replace(self.name, with_year(unchanged), bucket_by="id")
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply all changes that have an id, with one rewrite."""
+        """Apply all changes that have an id with one rewrite, as if they had all come in one delivery."""
         self.merge_by_batch(changes.withColumn("batch_date", F.lit(date.max)), [date.max], lambda _: None)
 
     def merge_by_batch(self, changes: DataFrame, batches: Sequence[date], merged: Callable[[date], None]) -> None:

@@ -107,15 +107,24 @@ def revision_metrics(bronze_history: DataFrame, posts: DataFrame, users: DataFra
     tagged = posts.where("tags <> ''").selectExpr("id AS post_id", "tags", "score")
     places = users.where("user_location IS NOT NULL").selectExpr("id AS user_id", "user_location")
     of_tagged = skew_join(revisions, tagged, "post_id", keys_from=bronze_history)
+    cell = ["tag", "revision_date", "editor_location"]
+    # For two distinct counts beside a sum, Spark would shuffle three copies of every row.
+    once_for_post_and_once_for_editor = """stack(2,
+        post_id, score, revisions, NULL,
+        NULL, NULL, NULL, user_id
+    ) AS (post_id, score, revisions, user_id)"""
     return (
         skew_join(of_tagged, places, "user_id", "left", keys_from=bronze_history)
         .withColumn("editor_location", F.coalesce("user_location", F.lit("unknown")))
         .withColumn("tag", F.explode(tag_list()))
-        .groupBy("tag", "revision_date", "editor_location")
+        .selectExpr(*cell, once_for_post_and_once_for_editor)
+        .groupBy(*cell, "post_id", "score", "user_id")
+        .agg(F.sum("revisions").alias("revisions"))
+        .groupBy(cell)
         .agg(
             F.sum("revisions").alias("revisions"),
-            F.count_distinct("post_id").alias("distinct_posts"),
-            F.count_distinct("user_id").alias("distinct_editors"),
+            F.count("post_id").alias("distinct_posts"),
+            F.count("user_id").alias("distinct_editors"),
             F.expr("sum(double(score) * revisions) / sum(revisions) FILTER (WHERE score IS NOT NULL) AS avg_score"),
         )
     )

@@ -39,3 +39,13 @@ def test_tables_can_be_built_one_by_one(odd_dump, warehouse):
     assert_matches_sql(warehouse.read("weekly"), odd_dump, sql_for(QUERIES["activation_rate_7d"]))
     merged = f"SELECT id, change_id FROM ({sql_for(QUERIES['posts_daily_upsert'])})"
     assert_matches_sql(warehouse.read("fact_posts").select("id", "change_id"), odd_dump, merged)
+
+
+def test_sql_may_spell_columns_in_camel_case(make_dump, warehouse, capsys):
+    source = make_dump(
+        posts=[{"id": 1, "post_type_id": "2", "owner_user_id": 7}], users=[{"id": 7, "user_location": "Lima"}]
+    )
+    statement = "SELECT concat(postType, ' from ', Location) FROM fact_posts JOIN users u ON OwnerUserId = u.Id"
+    for command in (["bronze", "--source", source], ["build", "fact_posts"], ["sql", "--camel-case", statement]):
+        main([*command, "--schema", warehouse.schema])
+    assert "Answer from Lima" in capsys.readouterr().out

@@ -44,6 +44,14 @@ def test_skew_join_spreads_hot_keys_evenly(spark, skewed, as_if_huge):
     assert len(sizes) > 1 and max(sizes) < 1.4 * sum(sizes) / len(sizes)
 
 
+def test_salts_survive_the_rounding_differences_of_a_retried_task(spark, skewed, as_if_huge):
+    def partitions(total):
+        joined = skew_join(skewed.withColumn("total", F.lit(total)), spark.range(9).toDF("key"), "key")
+        return joined.select("id", F.spark_partition_id()).collect()
+
+    assert_same_rows(partitions(0.1 + 0.2 + 0.3), partitions(0.3 + 0.2 + 0.1))
+
+
 def test_skew_join_refuses_joins_that_keep_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, skewed, "key", "full")

@@ -85,3 +85,11 @@ def test_a_daily_refresh_can_undo_an_activation_and_survives_a_stop(spark, make_
 
     until_now = gold.engagement_velocity_job("velocity_now").run(warehouse).first()
     assert until_now.hours_old > 10 * 365 * 24
+
+
+def test_a_gold_table_that_a_stopped_run_dropped_is_rebuilt_with_the_next_delivery(spark, make_dump, warehouse):
+    joined = {"id": 1, "creation_date": AS_OF, "change_id": 1, "changed_at": AS_OF, "batch_date": date(2012, 1, 2)}
+    source = make_dump(user_changes=[joined])
+    refresh.refresh(source, warehouse, layers=("bronze", "silver"))
+    daily.daily_refresh(warehouse, *Dump(spark, source).read_many("post_changes", "user_changes"))
+    assert warehouse.read("activation_rate").collect() == [(date(2012, 1, 1), 1, 0, 0.0)]

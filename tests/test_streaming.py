@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -133,3 +133,12 @@ def test_one_late_row_does_not_widen_a_batch_to_all_days_since(spark):
     touched = Days.of(literal_table(spark, [(day,) for day in days], "day date"), "day")
     assert touched.runs == ((days[0], days[0]), (days[1], days[3]))
     assert touched.widened(before=1).years == {2007, 2008, 2011}
+
+
+def test_a_table_that_starts_anew_gets_all_changes_again(spark, make_dump, warehouse):
+    change = {"id": 1, "score": 9, "change_id": 1, "batch_date": date(2012, 1, 2), "changed_at": datetime(2012, 1, 1)}
+    dump = Dump(spark, make_dump(posts=[{"id": 1, "score": 0}], post_changes=[change]))
+    table = VersionedTable(warehouse, "posts")
+    for _ in range(2):
+        table.start(dump.read("posts"))
+        assert ingest.merge_changes(dump.stream("post_changes"), table).first().score == 9
