@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.defaults import FIRST_YEAR
 from forumlake.directory import all_queries
 from forumlake.plans import backfill, daily, refresh
+from forumlake.plans.journal import Journal
 from forumlake.session import build_session
 from forumlake.sources.dump import BATCH_BYTES, Dump
 from forumlake.sources.lookups import post_types, with_post_type
@@ -64,7 +65,7 @@ def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _status(spark: SparkSession, args: Arguments) -> None:
     """Show how far the last refresh got, and exit with an error if a table failed, was slow or was late."""
-    status = refresh.run_status(_warehouse(spark, args))
+    status = Journal.latest(_warehouse(spark, args)).status()
     status.orderBy("started_at", "table_name").show(SHOWN_ROWS, truncate=60)
     if alerts := status.where("alert IS NOT NULL").collect():
         raise SystemExit(", ".join(f"{row.table_name}: {row.alert}" for row in alerts))

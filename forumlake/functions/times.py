@@ -28,6 +28,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
+def duration(value: timedelta) -> Column:
+    """An interval literal."""
+    return F.expr(f"INTERVAL '{value.total_seconds():.6f}' SECOND")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(time, "month")

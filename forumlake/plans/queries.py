@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.defaults import AS_OF, BACKFILL_YEAR, FIRST_YEAR
 from forumlake.plans import backfill, daily, refresh
+from forumlake.plans.journal import Journal
 from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump
 from forumlake.sources.warehouse import YEAR, Warehouse
@@ -25,7 +26,7 @@ def full_refresh(spark: SparkSession, source: str, year: int = FIRST_YEAR, as_of
 
 
 def full_refresh_resume(spark: SparkSession, source: str, stop_after: str = "dim_users") -> DataFrame:
-    """A restart drill: stop a refresh between writing `stop_after` and recording it, then resume from the log alone.
+    """A restart drill: stop a refresh between writing `stop_after` and recording it, then resume from what is stored.
 
     Reports which attempt finished each table, how often it was written, and its rows.
     """
@@ -38,7 +39,7 @@ def full_refresh_resume(spark: SparkSession, source: str, stop_after: str = "dim
     with suppress(_PlannedStop):
         refresh.refresh(source, warehouse, as_of=AS_OF, layers=("bronze", "silver", "gold"), after_write=stop)
     stored = refresh.resume(Warehouse(spark, warehouse.schema))
-    return refresh.build_history(warehouse).join(stored.select("table_name", "row_count"), "table_name")
+    return Journal.latest(warehouse).build_history().join(stored.select("table_name", "row_count"), "table_name")
 
 
 def backfill_one_year(spark: SparkSession, source: str, year: int = BACKFILL_YEAR) -> DataFrame:

@@ -3,25 +3,21 @@
 import json
 import logging
 from collections.abc import Callable
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Self
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.defaults import FIRST_YEAR
-from forumlake.functions.times import moment, utc_now
-from forumlake.operators.ranking import first_per_group
+from forumlake.functions.times import utc_now
 from forumlake.operators.unions import union_all
+from forumlake.plans.journal import Journal
 from forumlake.quality.keys import orphan_findings, primary_key_findings
-from forumlake.quality.queries import dq_schema
+from forumlake.quality.schema import schema_findings
 from forumlake.quality.values import velocity_outliers
-from forumlake.session import CONCURRENT_JOBS
+from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump
-from forumlake.sources.literals import literal_table
 from forumlake.sources.schemas import DUMP_TABLES
 from forumlake.sources.warehouse import Warehouse
 from forumlake.tables import bronze, charts, gold, silver
@@ -30,12 +26,6 @@ from forumlake.tables.job import TableJob
 logger = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold", "chart", "quality")
-LOG_TABLE = "refresh_log"
-_LOG_SCHEMA = "attempt int, table_name string, event string, logged_at timestamp_ntz, error string, parameters string"
-
-# A table that takes longer than the first, or a refresh that takes longer than the second, calls for an alert.
-SLOW_TABLE = timedelta(minutes=30)
-DEADLINE = timedelta(hours=2)
 
 # The column whose sum lets an operator compare two builds of a table at a glance.
 CONTROL_COLUMNS = {
@@ -59,19 +49,19 @@ class RefreshPlan:
 
     def stages(self, spark: SparkSession) -> list[list[TableJob]]:
         """The jobs in order. Those of one stage run side by side and read only what earlier stages stored."""
-        sources = tuple(DUMP_TABLES)
+        dump, sources = Dump(spark, self.source), tuple(DUMP_TABLES)
         stages = [
-            [
-                *bronze.jobs(Dump(spark, self.source)),
-                TableJob("dq_schema", "quality", (), lambda: dq_schema(spark, self.source)),
-            ],
+            [*bronze.jobs(dump), TableJob("dq_schema", "quality", (), lambda: schema_findings(dump.raw_tables()))],
             [
                 silver.fact_posts_job(),
                 silver.dim_users_job(),
                 TableJob("dq_null_keys", "quality", sources, lambda **tables: primary_key_findings(tables)),
+            ],
+            [
+                gold.activation_rate_job(),
+                gold.engagement_velocity_job(as_of=self.as_of),
                 TableJob("dq_orphans", "quality", sources, lambda **tables: orphan_findings(tables)),
             ],
-            [gold.activation_rate_job(), gold.engagement_velocity_job(as_of=self.as_of)],
             [
                 charts.cohort_chart_job(self.chart_year),
                 charts.tag_bubble_job(),
@@ -100,21 +90,19 @@ def refresh(
     """Rebuild every table of `layers` from the dump at `source`, and return `stored_summary`.
 
     `as_of` defaults to now. `after_write` is called with each table's name once it is written; if it raises, the run
-    stops with that table unfinished. Progress goes to the table `refresh_log`, from which `resume` continues.
+    stops with that table unfinished. Progress goes to a `Journal`, from which `resume` continues.
     """
     plan = RefreshPlan(str(source), chart_year, as_of or utc_now(), tuple(layers))
-    warehouse.create(LOG_TABLE, _LOG_SCHEMA)
-    return _Attempt(warehouse, plan, 1, after_write).run(finished=set())
+    return _attempt(1, warehouse, Journal.begin(warehouse, plan.to_json()), set(), after_write)
 
 
 def resume(warehouse: Warehouse, after_write: AfterWrite | None = None) -> DataFrame:
     """Continue the last refresh with its own parameters, building only the tables not recorded as finished."""
-    entries = warehouse.read(LOG_TABLE).collect() if warehouse.exists(LOG_TABLE) else []
-    if not entries:
-        raise ValueError(f"Schema {warehouse.schema} has no refresh to resume")
-    plan = RefreshPlan.from_json(entries[0].parameters)
-    attempt = _Attempt(warehouse, plan, max(entry.attempt for entry in entries) + 1, after_write)
-    return attempt.run(finished={entry.table_name for entry in entries if entry.event == "finished"})
+    journal = Journal.latest(warehouse)
+    events = journal.events().collect()
+    number = max((event.attempt for event in events), default=0) + 1
+    finished = {event.table_name for event in events if event.event == "finished"}
+    return _attempt(number, warehouse, journal, finished, after_write)
 
 
 def stored_summary(warehouse: Warehouse, jobs: list[TableJob]) -> DataFrame:
@@ -130,86 +118,24 @@ def stored_summary(warehouse: Warehouse, jobs: list[TableJob]) -> DataFrame:
     )
 
 
-def build_history(warehouse: Warehouse) -> DataFrame:
-    """Per table of the last refresh, the attempt that finished it, null if none has, and how often it was written."""
-    return (
-        warehouse.read(LOG_TABLE)
-        .groupBy("table_name")
-        .agg(
-            F.expr("max(attempt) FILTER (WHERE event = 'finished') AS finished_in_attempt"),
-            F.expr("int(count_if(event = 'started')) AS times_written"),
-        )
-    )
-
-
-def run_status(warehouse: Warehouse, slow_table: timedelta = SLOW_TABLE, deadline: timedelta = DEADLINE) -> DataFrame:
-    """Per table of the last refresh, its latest attempt: its `state`, its `seconds` so far, and any `error`.
-
-    `alert` is 'failed', 'slow' if the table took longer than `slow_table`, 'late' if it was not finished within
-    `deadline` of the start of the refresh, and otherwise null. The log has a few rows per table.
-    """
-    ended = F.coalesce("ended_at", moment(utc_now()))
-    alert = (
-        F.when(F.col("state") == "failed", "failed")
-        .when(ended - F.col("started_at") > _interval(slow_table), "slow")
-        .when(ended - F.col("refresh_started_at") > _interval(deadline), "late")
-    )
-    log = warehouse.read(LOG_TABLE)
-    attempts = log.groupBy("table_name", "attempt").agg(
-        F.expr("coalesce(max(event) FILTER (WHERE event <> 'started'), 'started') AS state"),
-        F.expr("min(logged_at) AS started_at"),
-        F.expr("max(logged_at) FILTER (WHERE event <> 'started') AS ended_at"),
-        F.expr("max(error) AS error"),
-    )
-    return (
-        first_per_group(attempts, ["table_name"], [F.desc("attempt")])
-        .withColumn("refresh_started_at", log.agg(F.min("logged_at")).scalar())
-        .withColumns({"seconds": (ended - F.col("started_at")).cast("bigint"), "alert": alert})
-        .select("table_name", "attempt", "state", "started_at", "seconds", "alert", "error")
-    )
-
-
-def _interval(duration: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(duration.total_seconds()))
-
-
-@dataclass(frozen=True)
-class _Attempt:
-    warehouse: Warehouse
-    plan: RefreshPlan
-    number: int
-    after_write: AfterWrite | None
-
-    def run(self, finished: set[str]) -> DataFrame:
-        stages = self.plan.stages(self.warehouse.spark)
-        for stage in stages:
-            if unfinished := [job for job in stage if job.name not in finished]:
-                self._run_stage(unfinished)
-        return stored_summary(self.warehouse, [job for stage in stages for job in stage])
-
-    def _run_stage(self, jobs: list[TableJob]) -> None:
-        """Record tables as they finish. A failure lets the others of its stage finish first, and is then raised."""
-        self._log([(job.name, "started", None) for job in jobs])
-        with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-            in_thread = inheritable_thread_target(self.warehouse.spark)
-            builds = {pool.submit(in_thread(self._build), job): job.name for job in jobs}
-            running = set(builds)
-            while running:
-                ended, running = wait(running, return_when=FIRST_COMPLETED)
-                errors = {builds[build]: build.exception() for build in ended}
-                self._log([(table, "failed" if error else "finished", error) for table, error in errors.items()])
-        for build in builds:
-            build.result()
-
-    def _build(self, job: TableJob) -> None:
-        job.run(self.warehouse)
-        if self.after_write:
-            self.after_write(job.name)
-
-    def _log(self, events: list[tuple[str, str, BaseException | None]]) -> None:
-        entries = []
-        for table, event, error in events:
-            logger.log(logging.WARNING if error else logging.INFO, "Attempt %d: %s %s", self.number, table, event)
-            message = error and f"{type(error).__name__}: {error}"
-            entries.append((self.number, table, event, utc_now(), message, self.plan.to_json()))
-        self.warehouse.append(LOG_TABLE, literal_table(self.warehouse.spark, entries, _LOG_SCHEMA))
+def _attempt(
+    number: int, warehouse: Warehouse, journal: Journal, finished: set[str], after_write: AfterWrite | None
+) -> DataFrame:
+    """Build what is not `finished`. A failure lets the other tables of its stage finish first, and is then raised."""
+
+    def build(job: TableJob) -> None:
+        journal.record(number, job.name, "started")
+        try:
+            job.run(warehouse)
+            if after_write:
+                after_write(job.name)
+        except Exception as error:
+            journal.record(number, job.name, "failed", f"{type(error).__name__}: {error}")
+            raise
+        journal.record(number, job.name, "finished")
+        logger.info("Attempt %d finished the %s table %s", number, job.layer, job.name)
+
+    stages = RefreshPlan.from_json(journal.parameters()).stages(warehouse.spark)
+    for stage in stages:
+        map_concurrently(warehouse.spark, build, [job for job in stage if job.name not in finished])
+    return stored_summary(warehouse, [job for stage in stages for job in stage])

@@ -7,29 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.defaults import AS_OF
 from forumlake.engagement.velocity import engagement_velocity
 from forumlake.quality import keys, schema, values
-from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump
-from forumlake.sources.schemas import DUMP_TABLES
-
-
-def _raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The seven dump tables exactly as their files hold them."""
-    return dict(zip(DUMP_TABLES, map_concurrently(spark, Dump(spark, source).raw, DUMP_TABLES), strict=True))
 
 
 def dq_schema(spark: SparkSession, source: str) -> DataFrame:
     """How the columns of each source's files differ from the expected ones."""
-    return schema.schema_findings(spark, {name: rows.schema for name, rows in _raw_tables(spark, source).items()})
+    return schema.schema_findings(Dump(spark, source).raw_tables())
 
 
 def dq_null_keys(spark: SparkSession, source: str) -> DataFrame:
     """Null, repeated and conflicting primary keys in every source."""
-    return keys.primary_key_findings(_raw_tables(spark, source))
+    return keys.primary_key_findings(Dump(spark, source).raw_tables())
 
 
 def dq_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Rows that point to a missing user or post."""
-    return keys.orphan_findings(_raw_tables(spark, source))
+    return keys.orphan_findings(Dump(spark, source).raw_tables())
 
 
 def dq_velocity_outliers(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -49,7 +42,7 @@ def dq_counter_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """The null and empty values in every column of every source."""
-    return values.column_profile(_raw_tables(spark, source))
+    return values.column_profile(Dump(spark, source).raw_tables())
 
 
 def dq_time_order(spark: SparkSession, source: str) -> DataFrame:

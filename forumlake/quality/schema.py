@@ -1,7 +1,6 @@
 """Compare the schemas of the source files with the schema that consumers of the dump were promised."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from forumlake.sources.literals import literal_table
 from forumlake.sources.schemas import DUMP_TABLES
@@ -27,12 +26,13 @@ def expected_types(table: str) -> dict[str, str]:
     }
 
 
-def schema_findings(spark: SparkSession, actual_schemas: dict[str, StructType]) -> DataFrame:
+def schema_findings(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per expected or present column: 'ok', 'widened', 'missing', 'unexpected' or 'mismatch'."""
+    spark = next(iter(tables.values())).sparkSession
     findings = []
-    for table, schema in actual_schemas.items():
+    for table, rows in tables.items():
         expected = expected_types(table)
-        actual = {field.name.lower(): _zone_blind(field.dataType.simpleString()) for field in schema}
+        actual = {field.name.lower(): _zone_blind(field.dataType.simpleString()) for field in rows.schema}
         for column in expected | actual:
             types = expected.get(column), actual.get(column)
             findings.append((f"raw_{table}", column, *types, _status(*types)))

@@ -16,8 +16,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-# Enough for one job's tasks to fill the gaps that another's leave. More only compete for the file system.
-CONCURRENT_JOBS = 3
+CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -28,10 +27,8 @@ def build_session(app_name: str = "forumlake", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = CONCURRENT_JOBS
-) -> list[R]:
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply `action` to every item, submitting their Spark jobs together so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

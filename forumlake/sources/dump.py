@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZT
 from forumlake.functions.times import epoch_nanos, moment, timestamp_to_nanos
 from forumlake.session import map_concurrently
 from forumlake.sources import files
-from forumlake.sources.schemas import SOURCES, Source
+from forumlake.sources.schemas import DUMP_TABLES, SOURCES, Source
 
 BATCH_BYTES = 100 << 30
 _ANY_YEAR = "[0-9][0-9][0-9][0-9]"
@@ -25,12 +25,14 @@ class Dump:
     """The source tables under one root.
 
     Table `posts` may be the file or folder `raw_posts.parquet`, `raw_posts`, `posts.parquet` or `posts`. A folder
-    may be filed by year, as `2008.parquet`, `2008/` or `year=2008/`.
+    may be filed by year, as `2008.parquet`, `2008/` or `year=2008/`. Its files are listed on first use, so all
+    batch reads through one `Dump` see the same rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def locate(self, name: str) -> str:
         """The path of a source table."""
@@ -41,7 +43,13 @@ class Dump:
 
     def raw(self, name: str) -> DataFrame:
         """A table with the columns and types of its files, under the declared column names."""
-        return self._scan(SOURCES[name], [self.locate(name)])
+        if name not in self._scans:
+            self._scans[name] = self._scan(SOURCES[name], [self.locate(name)])
+        return self._scans[name]
+
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The seven dump tables by name, as `raw` gives them."""
+        return dict(zip(DUMP_TABLES, map_concurrently(self.spark, self.raw, DUMP_TABLES), strict=True))
 
     def read(self, name: str, year: int | None = None) -> DataFrame:
         """A table that is checked to have all declared columns, with its binary columns as text.
@@ -57,7 +65,7 @@ class Dump:
 
     def read_many(self, *names: str) -> list[DataFrame]:
         """Several tables, whose files are listed at the same time."""
-        return map_concurrently(self.spark, self.read, names, at_once=len(names))
+        return map_concurrently(self.spark, self.read, names)
 
     def read_named(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name."""

@@ -1,11 +1,13 @@
 """Per-user engagement profiles and visits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.numbers import floor_quotient
 from forumlake.functions.posts import is_answer, is_question
-from forumlake.functions.times import epoch_seconds
+from forumlake.functions.times import duration, epoch_seconds
 from forumlake.operators.counting import count_distinct_ids
 from forumlake.sources.schemas import EDITS
 from forumlake.users.activity import activities
@@ -87,7 +89,7 @@ def sessions(posts: DataFrame, comments: DataFrame, idle_minutes: int = IDLE_MIN
     in_order = Window.partitionBy("user_id").orderBy("slot")
     idle = F.col("started_at") - F.lag("ended_at").over(in_order)
     return (
-        slots.withColumn("opens", F.coalesce(idle > F.make_dt_interval(secs=F.lit(idle_seconds)), F.lit(True)))
+        slots.withColumn("opens", F.coalesce(idle > duration(timedelta(seconds=idle_seconds)), F.lit(True)))
         .withColumn("session_number", F.count_if("opens").over(in_order).cast("int"))
         .groupBy("user_id", "session_number")
         .agg(

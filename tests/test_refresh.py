@@ -8,6 +8,8 @@ from forumlake.cli import main
 from forumlake.defaults import AS_OF
 from forumlake.directory import all_queries
 from forumlake.plans import daily, refresh
+from forumlake.plans.journal import Journal
+from forumlake.sources import files
 from forumlake.sources.dump import Dump
 from forumlake.sources.scratch import unique_name
 from forumlake.sources.warehouse import Warehouse
@@ -31,25 +33,32 @@ def test_a_stopped_refresh_resumes_from_its_files_alone_and_can_be_repeated(spar
     with pytest.raises(InterruptedError):
         refresh.refresh(odd_dump, warehouse, as_of=AS_OF, after_write=lambda table: table == "dim_users" and stop())
     assert not warehouse.exists("activation_rate")
-    (failure,) = refresh.run_status(warehouse).where("alert IS NOT NULL").collect()
+    (failure,) = Journal.latest(warehouse).status().where("alert IS NOT NULL").collect()
     assert (failure.table_name, failure.alert) == ("dim_users", "failed") and "InterruptedError" in failure.error
     with pytest.raises(SystemExit, match="dim_users: failed"):
         main(["status", "--schema", warehouse.schema])
-    files = {table: data_files(warehouse.folder(table)) for table in ("posts", "fact_posts", "dim_users")}
+    written = {table: data_files(warehouse.folder(table)) for table in ("posts", "fact_posts", "dim_users")}
 
     reopened = Warehouse(spark, unique_name("reopened"), warehouse.location)
     summary = refresh.resume(reopened).collect()
-    assert [table for table in files if data_files(reopened.folder(table)) != files[table]] == ["dim_users"]
+    assert [table for table in written if data_files(reopened.folder(table)) != written[table]] == ["dim_users"]
     for table in SILVER + DERIVED + CHECKS:
         assert_matches_sql(reopened.read(table).drop(*BOOKKEEPING), odd_dump, SQL[table])
 
     for limits, alert in [({}, None), ({"slow_table": timedelta()}, "slow"), ({"deadline": timedelta()}, "late")]:
-        assert {(row.state, row.alert) for row in refresh.run_status(reopened, **limits).collect()} == {
-            ("finished", alert)
-        }
+        status = Journal.latest(reopened).status(**limits)
+        assert status.select("state", "alert").distinct().collect() == [("finished", alert)]
 
     assert_same_rows(refresh.refresh(odd_dump, reopened, as_of=AS_OF).collect(), summary)
-    assert {tuple(row[1:]) for row in refresh.build_history(reopened).collect()} == {(1, 1)}
+    assert {tuple(row[1:]) for row in Journal.latest(reopened).build_history().collect()} == {(1, 1)}
+
+
+def test_an_event_that_was_cut_short_is_not_recorded(spark, warehouse):
+    journal = Journal.begin(warehouse, "{}")
+    assert journal.events().isEmpty()
+    journal.record(1, "posts", "started")
+    files.write_text(spark, f"{journal.folder}/cut.json", '{"attempt": 1, "table_name": "posts", "event": "finished", ')
+    assert journal.build_history().collect() == [("posts", None, 1)]
 
 
 def test_there_is_nothing_to_resume_in_a_new_warehouse(warehouse):
