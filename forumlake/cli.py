@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.defaults import FIRST_YEAR
@@ -13,7 +14,7 @@ from forumlake.directory import all_queries
 from forumlake.plans import backfill, daily, refresh
 from forumlake.plans.journal import Journal
 from forumlake.session import build_session
-from forumlake.sources.dump import BATCH_BYTES, Dump
+from forumlake.sources.dump import BATCH_BYTES, Dump, MissingColumnsError
 from forumlake.sources.lookups import post_types, with_post_type
 from forumlake.sources.schemas import DUMP_TABLES
 from forumlake.sources.warehouse import Warehouse
@@ -48,7 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forumlake").setLevel(logging.INFO)
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    except (AnalysisException, FileExistsError, FileNotFoundError, MissingColumnsError) as error:
+        raise SystemExit(f"forumlake: {error}") from error
     if result is not None:
         result.show(SHOWN_ROWS)
 

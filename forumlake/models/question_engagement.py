@@ -37,6 +37,7 @@ MEASURES = {
     "has_code": "contains(body, '<code>')",
     "has_link": "contains(body, '<a ')",
 }
+_REPORTED = ("question_id", "data_split", "log_points")
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,10 @@ class EngagementModel:
     def fit(cls, posts: DataFrame, as_of: datetime, test_from: datetime) -> Self:
         """Describe the questions with positive points from before `as_of`, and learn from those before `test_from`.
 
-        Bodies are read once and kept only as measures.
+        Texts are read once and kept only as features.
         """
         described, counted = Scratch(posts.sparkSession, "question_features").save_and_measure(
-            _describe(posts, as_of, test_from), train=F.expr("count_if(data_split = 'train')")
+            _with_features(_describe(posts, as_of, test_from)), train=F.expr("count_if(data_split = 'train')")
         )
         if not counted["train"]:
             return cls(described, None)
@@ -67,15 +68,15 @@ class EngagementModel:
             solver="l-bfgs",
             tol=1e-3,
         )
-        return cls(described, regression.fit(_with_features(described.where("data_split = 'train'"))))
+        return cls(described, regression.fit(described.where("data_split = 'train'")))
 
     def predictions(self) -> DataFrame:
         """Each question's `data_split`, 'train' or 'test', with its actual and its predicted log points."""
         if self.fitted is None:
             predicted = self.questions.withColumn("prediction", F.lit(0.0))
         else:
-            predicted = self.fitted.transform(_with_features(self.questions))
-        return predicted.selectExpr("question_id", "data_split", "log_points", "prediction AS predicted_log_points")
+            predicted = self.fitted.transform(self.questions)
+        return predicted.selectExpr(*_REPORTED, "prediction AS predicted_log_points")
 
     def effects(self) -> DataFrame:
         """Per measure, its mean among the examples and the factor by which one unit more of it multiplies points.
@@ -117,4 +118,4 @@ def _with_features(described: DataFrame) -> DataFrame:
         Normalizer(inputCol="word_counts", outputCol="word_vector", p=2.0),
         VectorAssembler(inputCols=[*MEASURES, "tag_vector", "word_vector"], outputCol="features"),
     ]
-    return PipelineModel(steps).transform(described)
+    return PipelineModel(steps).transform(described).select(*_REPORTED, *MEASURES, "features")

@@ -44,7 +44,7 @@ class Journal:
         """The journal of the refresh that was begun last."""
         begun = files.matching(warehouse.spark, f"{warehouse.location}/_refreshes/*/{_PARAMETERS_FILE}")
         if not begun:
-            raise ValueError(f"Schema {warehouse.schema} has had no refresh")
+            raise FileNotFoundError(f"Schema {warehouse.schema} has had no refresh")
         return cls(warehouse.spark, max(begun).removesuffix(f"/{_PARAMETERS_FILE}"))
 
     def parameters(self) -> str:

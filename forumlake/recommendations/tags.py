@@ -16,7 +16,6 @@ from forumlake.operators.graphs import both_ways
 from forumlake.operators.ranking import rank_descending, top_per_group
 from forumlake.operators.skew import skew_join
 from forumlake.operators.unions import union_all
-from forumlake.sizing import SHUFFLE_PARTITIONS
 from forumlake.sources.scratch import materialize
 from forumlake.threads.structure import questions, thread_posts
 
@@ -62,7 +61,7 @@ def recommend_tags(posts: DataFrame, learn_before: datetime, size: int = LIST_SI
     rules = materialize(rules.select("rank", "suggested", "confidence"), "tag_rules")
 
     # A user has one row per tag at most. With those in one task, the far more candidates need no shuffle.
-    own = skew_join(uses, ranks, "tag").drop("tag").repartition(SHUFFLE_PARTITIONS.of(posts.sparkSession), "user_id")
+    own = skew_join(uses, ranks, "tag").drop("tag").repartition("user_id")
     led_to = skew_join(own, rules, "rank").selectExpr("user_id", "suggested AS rank", "uses * confidence AS evidence")
     popular = own.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, int(count) + {size})) AS rank")
     unused = (

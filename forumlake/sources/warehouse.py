@@ -20,6 +20,8 @@ from forumlake.sources.scratch import run_folder, unique_name
 YEAR = "creation_year"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_FILE = "_layout.json"
+# With several row groups to a file, tasks can share files evenly, which keeps file sizes even through many rewrites.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "parquet.block.size": 32 << 20}
 
 Years = Collection[int | None]
 
@@ -124,12 +126,13 @@ class Warehouse:
 
         A large table is bucketed by the unique column `bucket_by`: one shuffle now spares one in every join on it.
         """
+        self._claim_folder(table)
         layout = Layout(rows.schema.toDDL(), YEAR in rows.columns, bucket_by, bucket_by and bucket_count(rows))
         if layout.buckets:
             writer = rows.repartition(layout.buckets, bucket_by).write.bucketBy(layout.buckets, bucket_by)
         else:
             writer = rows.write
-        writer = writer.mode("overwrite").options(path=self.folder(table), partitionOverwriteMode="static")
+        writer = writer.mode("overwrite").options(path=self.folder(table), **_WRITE_OPTIONS)
         writer.saveAsTable(self.qualified(table), "parquet", partitionBy=YEAR if layout.partitioned else None)
         files.write_text(self.spark, f"{self.folder(table)}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
         if layout.partitioned:
@@ -185,6 +188,14 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         self._measure(table)
 
+    def _claim_folder(self, table: str) -> None:
+        """Note that a table's folder is the warehouse's own. One that was there before, such as a source, never is."""
+        claim = f"{self.location}/_claims/{_identifier(table)}"
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, self.folder(table)):
+                raise FileExistsError(f"{self.folder(table)} was not made by this warehouse and won't be overwritten")
+            files.write_text(self.spark, claim, "")
+
     def _clear_year(self, table: str, year: int | None) -> None:
         """Overwrite a partition with no rows and drop it. A partitioned write leaves not even an empty file behind."""
         folder = f"{self.folder(table)}/{YEAR}={_NULL_PARTITION if year is None else int(year)}"

@@ -62,7 +62,7 @@ def test_an_event_that_was_cut_short_is_not_recorded(spark, warehouse):
 
 
 def test_there_is_nothing_to_resume_in_a_new_warehouse(warehouse):
-    with pytest.raises(ValueError, match="no refresh"):
+    with pytest.raises(FileNotFoundError, match="no refresh"):
         refresh.resume(warehouse)
 
 

@@ -164,6 +164,13 @@ def test_sql_reads_tables_files_and_frames(spark, warehouse, make_dump):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_warehouse_in_the_folder_of_the_dump_leaves_the_sources_alone(spark, tmp_path):
+    write_table(tmp_path / "votes" / "2008.parquet", arrow_table("votes", [vote(1, 2008)]))
+    with pytest.raises(FileExistsError, match="votes"):
+        bronze.source_job(Dump(spark, tmp_path), "votes").run(Warehouse(spark, unique_name("mistaken"), tmp_path))
+    assert ids(Dump(spark, tmp_path).read("votes")) == [1]
+
+
 def test_table_names_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="not a valid"):
         warehouse.create("../elsewhere", "id int")
