@@ -27,25 +27,14 @@ def answers(posts: DataFrame) -> DataFrame:
     )
 
 
-def thread_posts(posts: DataFrame) -> DataFrame:
-    """Questions and answers with the thread they claim to be in: post_id, question_id, owner_user_id."""
-    question_id = F.when(is_question(), F.col("id")).otherwise(as_integer("parent_id"))
-    return posts.where(is_question() | is_answer()).select(
-        F.col("id").alias("post_id"), question_id.alias("question_id"), "owner_user_id"
-    )
-
+def thread_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """Questions and answers with the thread they claim to be in: post_id, question_id, owner_user_id and `columns`.
 
-def thread_participants(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """The different pairs of question_id and user_id where the user asked, answered or commented in the thread."""
-    members = thread_posts(posts)
-    commenters = comments.where("user_id IS NOT NULL").select("post_id", "user_id").distinct()
-    return (
-        skew_join(commenters, members, "post_id", keys_from=comments)
-        .select("question_id", "user_id")
-        .union(members.select("question_id", "owner_user_id"))
-        .where("user_id IS NOT NULL")
-        .distinct()
-    )
+    Only a question has its own id as `question_id`; an answer that names itself as its parent is left out.
+    """
+    question_id = F.when(is_question(), F.col("id")).when(is_answer(), F.nullif(as_integer("parent_id"), "id"))
+    members = posts.select(F.col("id").alias("post_id"), question_id.alias("question_id"), "owner_user_id", *columns)
+    return members.where("question_id IS NOT NULL")
 
 
 def is_own_answer() -> Column:

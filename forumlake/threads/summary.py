@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.counting import count_distinct_ids
 from forumlake.operators.ranking import first_per_group
-from forumlake.threads.structure import answers, questions, thread_participants, thread_posts
+from forumlake.operators.skew import skew_join
+from forumlake.operators.unions import union_all
+from forumlake.sources.scratch import materialize
+from forumlake.threads.structure import thread_posts
 from forumlake.threads.votes import vote_tallies
 
 _COUNTS = ["answers", "comment_count", "up_votes", "down_votes", "participants"]
@@ -14,30 +16,40 @@ _COUNTS = ["answers", "comment_count", "up_votes", "down_votes", "participants"]
 def thread_summary(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """Per question: answers, comments, votes and people in its thread, its best answer, and whether one is accepted.
 
-    Comments and votes are counted per post before they meet the posts, so these joins have unique keys.
+    Each part is reduced to one row per question before the parts meet, so a viral thread weighs on no join.
     """
-    totals = (
-        thread_posts(posts)
-        .join(count_distinct_ids("post_id", {"comment_count": comments}), "post_id", "left")
-        .join(vote_tallies(votes), "post_id", "left")
+    members = materialize(thread_posts(posts, "score", "accepted_answer_id"), "thread_posts")
+    asked = members.where("post_id = question_id").select("question_id", "accepted_answer_id")
+    answered = members.where("post_id <> question_id")
+    accepted = asked.toDF("question_id", "post_id").join(answered, ["question_id", "post_id"], "left_semi")
+    best = first_per_group(answered, ["question_id"], [F.desc_nulls_last("score"), "post_id"])
+    voted = (
+        vote_tallies(votes)
+        .join(members, "post_id")
         .groupBy("question_id")
-        .agg(
-            F.expr("count_if(post_id <> question_id)").alias("answers"),
-            *(F.sum(name).alias(name) for name in ("comment_count", "up_votes", "down_votes")),
-        )
-    )
-    people = thread_participants(posts, comments).groupBy("question_id").agg(F.count("*").alias("participants"))
-
-    asked, answered = questions(posts), answers(posts).select("question_id", "answer_id", "score")
-    best = first_per_group(answered, ["question_id"], [F.desc_nulls_last("score"), "answer_id"])
-    accepted = asked.selectExpr("question_id", "accepted_answer_id AS answer_id").join(
-        answered, ["question_id", "answer_id"], "left_semi"
+        .agg(F.sum("up_votes").alias("up_votes"), F.sum("down_votes").alias("down_votes"))
     )
     return (
-        asked.join(totals, "question_id", "left")
-        .join(people, "question_id", "left")
-        .join(best.selectExpr("question_id", "answer_id AS top_answer_id"), "question_id", "left")
+        asked.join(_contributions(members, comments), "question_id")
+        .join(voted, "question_id", "left")
+        .join(best.selectExpr("question_id", "post_id AS top_answer_id"), "question_id", "left")
         .join(accepted, "question_id", "left")
-        .select("question_id", *_COUNTS, "top_answer_id", F.isnotnull("answer_id").alias("has_accepted_answer"))
+        .select("question_id", *_COUNTS, "top_answer_id", F.isnotnull("post_id").alias("has_accepted_answer"))
         .fillna(0, _COUNTS)
     )
+
+
+def _contributions(members: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per thread, its answers and comments, and the different people who wrote any of them or the question."""
+    remarks = comments.select("id", "post_id", "user_id").distinct()
+    commented = skew_join(remarks, members.select("post_id", "question_id"), "post_id", keys_from=comments)
+    posted = members.selectExpr("question_id", "owner_user_id AS user_id", "post_id <> question_id AS is_answer")
+    return (
+        union_all([posted, commented.selectExpr("question_id", "user_id", "true AS is_comment")])
+        .groupBy("question_id")
+        .agg(
+            F.count_if("is_answer").alias("answers"),
+            F.count_if("is_comment").alias("comment_count"),
+            F.count_distinct("user_id").alias("participants"),
+        )
+    )

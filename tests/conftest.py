@@ -26,9 +26,9 @@ HUGE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose time zone has daylight saving, so that any dependence on the zone shows."""
+    """A session that retries a failed task, and whose zone has daylight saving so that any dependence on it shows."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",

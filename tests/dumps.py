@@ -83,6 +83,8 @@ class _OddDump:
     def tables(self) -> dict[str, list[dict]]:
         hot_question = {"post_type_id": "1", "creation_date": self.ANCHORS[0], "tags": "|a|b|"}
         posts = [self.post(number) | (hot_question if number == 1 else {}) for number in self.post_ids]
+        own_parent = {"post_type_id": "2", "parent_id": b"2"}
+        posts[1] |= own_parent
         return {
             "users": [self.user(number) for number in self.user_ids],
             "posts": posts,

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from forumlake.plans import backfill, daily
 from forumlake.sources.dump import Dump
@@ -91,6 +93,20 @@ def test_a_stopped_run_continues_with_the_first_unfinished_batch(started, wareho
     assert_merged(table)
 
 
+def test_tasks_that_fail_midway_lose_and_double_nothing(spark, make_dump, warehouse):
+    @F.udf("boolean")
+    def fails_once(number):
+        if number == 4 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("planned failure")
+        return True
+
+    posts, changes = Dump(spark, make_dump(posts=START, post_changes=CHANGES)).read_many("posts", "post_changes")
+    table = VersionedTable(warehouse, "posts")
+    table.start(posts.where(fails_once("id")))
+    daily.apply_batches_together(table, changes.where(fails_once("id")))
+    assert_merged(table)
+
+
 def test_a_merge_that_swapped_only_some_years_is_healed(started, warehouse):
     table, changes = started
     old_copy = warehouse.replace("old_copy", table.read().where("id = 3"))
