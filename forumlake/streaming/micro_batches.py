@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,7 @@ class Days:
 
     def widened(self, before: int = 0, after: int = 0) -> Self:
         """These days, and those up to so many before and after any of them."""
-        return self.covering((first - timedelta(before), last + timedelta(after)) for first, last in self.runs)
+        return self.covering((_shifted(first, -before), _shifted(last, after)) for first, last in self.runs)
 
     def holds(self, column: str) -> Column:
         """A filter on a table that is partitioned by the year of the date `column`; it prunes years and row groups."""
@@ -80,3 +80,8 @@ def replace_days(warehouse: Warehouse, table: str, rows: DataFrame, column: str,
     """Replace what a result table holds for `days` with those of `rows` that lie in them, by the date `column`."""
     others = warehouse.read(table).where(in_years(days.years) & ~days.holds(column))
     warehouse.replace_years(table, others.unionByName(with_year(rows, column).where(days.holds(column))), days.years)
+
+
+def _shifted(day: date, days: int) -> date:
+    """Stops at the ends of the calendar, which sources use to mean 'unknown' and 'never'."""
+    return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))

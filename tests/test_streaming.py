@@ -133,6 +133,7 @@ def test_one_late_row_does_not_widen_a_batch_to_all_days_since(spark):
     touched = Days.of(literal_table(spark, [(day,) for day in days], "day date"), "day")
     assert touched.runs == ((days[0], days[0]), (days[1], days[3]))
     assert touched.widened(before=1).years == {2007, 2008, 2011}
+    assert Days.covering([(date.min, date.max)]).widened(1, 1).runs == ((date.min, date.max),)
 
 
 def test_a_table_that_starts_anew_gets_all_changes_again(spark, make_dump, warehouse):
