@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     source, target, timed, charted = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="path or URL of the dump")
     target.add_argument("--schema", default="forum", help="catalog schema of the warehouse (default: %(default)s)")
-    target.add_argument("--location", help="folder of the schema, if the catalog doesn't know it yet")
+    target.add_argument("--location", help="absolute path or URL of the schema, if the catalog doesn't know it yet")
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time at which ages are measured")
     charted.add_argument("--chart-year", type=int, default=FIRST_YEAR, help="year of the cohort chart")
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.engagement.tags import per_tag_and_overall
 from forumlake.engagement.velocity import mean_velocity, total_cents
-from forumlake.functions.posts import is_question, tag_list
+from forumlake.functions.posts import is_question
 from forumlake.functions.times import month_of
 from forumlake.operators.skew import skew_join
 
@@ -35,8 +36,7 @@ def engagement_cube(scored: DataFrame, users: DataFrame) -> DataFrame:
     places = users.where("user_location IS NOT NULL").selectExpr("id AS owner_user_id", "user_location")
     facts = scored.select("question_id", "owner_user_id", "tags", "creation_date", "points", "velocity_cents")
     cells = (
-        skew_join(facts, places, "owner_user_id", "left")
-        .withColumn("tag", F.explode_outer(F.array_append(tag_list(), F.lit(None).cast("string"))))
+        per_tag_and_overall(skew_join(facts, places, "owner_user_id", "left"))
         .groupBy(
             "tag",
             month_of("creation_date").alias("posted_month"),

@@ -11,6 +11,7 @@ from forumlake.functions.numbers import fraction_sort_key, quotient
 from forumlake.functions.posts import is_question, tag_list
 from forumlake.functions.times import month_of
 from forumlake.operators.ranking import rank_descending
+from forumlake.sources.scratch import materialize
 
 HIGH_ENGAGEMENT_LIFT = 3
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -23,6 +24,11 @@ def per_tag(posts: DataFrame) -> DataFrame:
     return posts.withColumn("tag", F.explode(tag_list()))
 
 
+def per_tag_and_overall(posts: DataFrame) -> DataFrame:
+    """`per_tag`, and every post once more under a null tag, so that the same pass gives the totals over all posts."""
+    return posts.withColumn("tag", F.explode_outer(F.array_append(tag_list(), F.lit(None).cast("string"))))
+
+
 def tag_engagement(scored: DataFrame) -> DataFrame:
     """Each tag's questions, mean score, answers and velocity, and its rank by exact mean velocity; ties share one."""
     tags = (
@@ -37,26 +43,25 @@ def tag_engagement(scored: DataFrame) -> DataFrame:
         .withColumn("avg_velocity", mean_velocity())
     )
     band = F.floor(F.log1p(quotient("total_cents", F.col("questions"))) * 16)
-    ranked = rank_descending(tags, fraction_sort_key("total_cents", "questions"), band, "velocity_rank")
-    return ranked.drop("total_cents")
+    exact_mean = fraction_sort_key("total_cents", "questions")
+    return rank_descending(materialize(tags, "tag_totals"), exact_mean, band, "velocity_rank").drop("total_cents")
 
 
 def tag_lift(scored: DataFrame) -> DataFrame:
     """How many times the overall mean velocity each tag reaches; three times or more is high engagement."""
-    totals = [F.count("*").alias("questions"), total_cents()]
-    overall = scored.agg(*totals).select(F.struct("questions", "total_cents", mean_velocity().alias("mean"))).scalar()
+    totals = per_tag_and_overall(scored).groupBy("tag").agg(F.count("*").alias("questions"), total_cents())
+    totals = materialize(totals.withColumn("avg_velocity", mean_velocity()), "tag_totals")
+    overall = totals.where("tag IS NULL").select(F.struct("questions", "total_cents", "avg_velocity")).scalar()
     is_high = f"total_cents * overall.questions >= {HIGH_ENGAGEMENT_LIFT} * overall.total_cents * questions"
     return (
-        per_tag(scored)
-        .groupBy("tag")
-        .agg(*totals)
-        .withColumns({"avg_velocity": mean_velocity(), "overall": overall})
+        totals.where("tag IS NOT NULL")
+        .withColumn("overall", overall)
         .selectExpr(
             "tag",
             "questions",
             "avg_velocity",
-            "overall.mean AS overall_avg_velocity",
-            "try_divide(avg_velocity, overall.mean) AS lift",
+            "overall.avg_velocity AS overall_avg_velocity",
+            "try_divide(avg_velocity, overall.avg_velocity) AS lift",
             f"if(overall.total_cents > 0, {is_high}, NULL) AS high_engagement",
         )
     )
@@ -88,15 +93,14 @@ def approx_velocity_quantiles(scored: DataFrame) -> DataFrame:
 def tag_monthly_trend(posts: DataFrame) -> DataFrame:
     """Each tag's questions, share, growth and three-month sum for every month from its first question to its last."""
     dated = posts.where(is_question() & F.isnotnull("creation_date")).withColumn("month", month_of("creation_date"))
-    all_questions = dated.groupBy(F.expr("month AS posted_month")).agg(F.count("*").alias("all_questions"))
+    counts = materialize(per_tag_and_overall(dated).groupBy("tag", "month").count(), "tag_months")
+    all_questions = counts.where("tag IS NULL").selectExpr("month AS posted_month", "count AS all_questions")
     of_tag = Window.partitionBy("tag")
     months_to_next = F.months_between(F.lead("month").over(of_tag.orderBy("month")), "month").cast("int")
     by_month = of_tag.orderBy("posted_month")
     previous = F.lag("questions").over(by_month)
     return (
-        per_tag(dated)
-        .groupBy("tag", "month")
-        .count()
+        counts.where("tag IS NOT NULL")
         .withColumn("span", F.coalesce(months_to_next, F.lit(1)))
         .withColumn("later", F.expr("explode(sequence(0, span - 1))"))
         .selectExpr("tag", "add_months(month, later) AS posted_month", "if(later = 0, count, 0) AS questions")

@@ -29,7 +29,7 @@ def rank_descending(rows: DataFrame, value: Column, band: Column, name: str) ->
     """Add 1 plus the number of rows with a greater `value`.
 
     `band` must never fall as `value` rises, and have few different values. Bands are ranked separately and in
-    parallel; only their sizes meet in one task.
+    parallel; only their sizes meet in one task. `rows` is read twice, so save it first if it is costly.
     """
     banded = rows.withColumn("_band", band)
     above = F.sum("count").over(Window.orderBy(F.desc("_band"))) - F.col("count")
