@@ -1,35 +1,49 @@
-"""Find hot keys, and spread them over many tasks in a join.
+"""Find hot keys, and spread each over as many tasks in a join as its size calls for.
 
 Adaptive execution splits a skewed join only in some plan shapes, and not when a later step reuses the join's
 partitioning. Joins whose key can be a viral post, a bot or null therefore go through `skew_join`.
 """
 
 import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.sizing import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, is_small
+from forumlake.sizing import BROADCAST_KEYS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, is_small
+from forumlake.sources.scratch import Scratch
 
 _SIGHTINGS_PER_HOT_KEY = 100
-_MOST_HOT_KEYS = 1000
-_SALTS_PER_PARTITION = 4
-_SALT = "_salt"
+# Salts fall on partitions by chance, so it takes several for each to fill them evenly.
+_SALTS_PER_SHARE = 4
+_SALT, _KEY_ROWS = "_salt", "_key_rows"
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that have too many rows for one task.
+@dataclass(frozen=True)
+class HotKeys:
+    """`sizes` has every hot `key` with its estimated `rows`: at most `count` keys, with `total` rows together."""
+
+    sizes: DataFrame
+    count: int
+    total: int
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
+    """All values of `key`, null included, that have too many rows for one task, or None if there is none.
 
     The answer only decides how work is spread, never which rows are processed, so it is estimated from a sample of
-    the one column. A key beyond the thousand hottest holds under 0.1% of the rows and needs no help.
+    the one column.
     """
-    keys = rows.select(key)
+    keys = rows.select(F.col(key).alias("key"))
     if is_small(keys):
-        return []
+        return None
     threshold = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
-    sightings = keys.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") >= threshold * fraction)
-    return [row[key] for row in sightings.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    estimates = keys.sample(fraction, seed=0).groupBy("key").agg(F.ceil(F.count("*") / fraction).alias("rows"))
+    sizes, measured = Scratch(rows.sparkSession, "hot_keys").save_and_measure(
+        estimates.where(F.col("rows") >= threshold), count=F.count("*"), total=F.sum("rows")
+    )
+    return HotKeys(sizes, **measured) if measured["count"] else None
 
 
 def skew_join(
@@ -46,21 +60,35 @@ def skew_join(
     return salted_join(facts, lookup, key, hot_keys(facts if keys_from is None else keys_from, key), how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys | None, how: str = "inner") -> DataFrame:
     """`skew_join` for hot keys that are known already.
 
     Their facts are salted by a hash of the row, and only their lookup rows are copied. So select just the needed
     columns of `facts`, and either keep an id among them or aggregate first: identical rows get the same salt.
     """
     _require_join_of_facts(how)
-    if not hot:
+    if hot is None:
         return facts.join(lookup, key, how)
 
-    is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*_repeatable_columns(facts)), salts))
-    copied = lookup.where(F.isnotnull(key)).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    spark = facts.sparkSession
+    most = _SALTS_PER_SHARE * SHUFFLE_PARTITIONS.of(spark)
+    by_size = F.coalesce(F.ceil(_SALTS_PER_SHARE * F.col(_KEY_ROWS) / HOT_KEY_ROWS.of(spark)), F.lit(1))
+    salts = F.when(F.isnull(key), most).otherwise(F.least(by_size, F.lit(most)))
+    salted = _with_key_rows(facts, key, hot).withColumn(_SALT, F.pmod(F.hash(*_repeatable_columns(facts)), salts))
+    copied = _with_key_rows(lookup.where(F.isnotnull(key)), key, hot)
+    copied = copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop(_KEY_ROWS).join(copied.drop(_KEY_ROWS), [key, _SALT], how).drop(_SALT)
+
+
+def _with_key_rows(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Add the size of each row's key, or null if that is not hot."""
+    limit = BROADCAST_KEYS.of(rows.sparkSession)
+    if hot.count <= limit:
+        return rows.join(F.broadcast(hot.sizes.toDF(key, _KEY_ROWS)), key, "left")
+    # Fewer than `limit` keys can each hold more than that share. Those are salted in the join that fetches all sizes.
+    hottest = replace(hot, sizes=hot.sizes.where(F.col("rows") > hot.total / limit), count=limit)
+    sized = salted_join(rows, hot.sizes.toDF(key, "_fetched_rows"), key, hottest, "left")
+    return sized.withColumnRenamed("_fetched_rows", _KEY_ROWS)
 
 
 def _repeatable_columns(rows: DataFrame) -> list[str]:

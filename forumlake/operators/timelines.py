@@ -29,7 +29,7 @@ class Timeline:
     @classmethod
     def of(cls, events: DataFrame, key: str, *order: str) -> Self:
         """The timeline that suits the key sizes in `events`."""
-        return cls(key, order, sliced=bool(hot_keys(events, key)))
+        return cls(key, order, sliced=hot_keys(events, key) is not None)
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the never-null column `value` of the row before; null for a key's first row."""

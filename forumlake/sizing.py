@@ -23,6 +23,8 @@ MOST_BUCKETS = Setting("spark.sql.sources.bucketing.maxBuckets", 100_000)
 SMALL_INPUT_BYTES = Setting("spark.forumlake.smallInputBytes", 4 << 20)
 # A key with this many rows is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.forumlake.hotKeyRows", 100_000)
+# Up to this many hot keys, their sizes are broadcast.
+BROADCAST_KEYS = Setting("spark.forumlake.broadcastKeys", 100_000)
 # The size of a bucket in a table that is bucketed by id.
 BUCKET_BYTES = Setting("spark.forumlake.bucketBytes", 1 << 30)
 

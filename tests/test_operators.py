@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from forumlake.operators.quantiles import exact_percentiles
 from forumlake.operators.ranking import rank_descending, top_per_group
 from forumlake.operators.skew import hot_keys, skew_join
 from forumlake.operators.timelines import Timeline
+from forumlake.session import configured
+from forumlake.sizing import BROADCAST_KEYS, SHUFFLE_PARTITIONS
 from forumlake.sources.literals import literal_table
 from tests.compare import assert_same_rows
 
@@ -25,11 +28,11 @@ def skewed(spark):
 
 
 def test_hot_keys_are_found(skewed, as_if_huge):
-    assert set(hot_keys(skewed, "key")) == {0, None}
+    assert {row.key for row in hot_keys(skewed, "key").sizes.collect()} == {0, None}
 
 
 def test_small_inputs_are_not_searched(skewed):
-    assert hot_keys(skewed, "key") == []
+    assert hot_keys(skewed, "key") is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -44,6 +47,17 @@ def test_skew_join_spreads_hot_keys_evenly(spark, skewed, as_if_huge):
     assert len(sizes) > 1 and max(sizes) < 1.4 * sum(sizes) / len(sizes)
 
 
+@pytest.mark.parametrize("broadcast_keys", [100_000, 50], ids=["hot keys broadcast", "too many to broadcast"])
+def test_every_one_of_many_hot_keys_is_spread_by_its_size(spark, as_if_huge, broadcast_keys):
+    facts = spark.range(60_000).selectExpr("id", "if(id < 36000, id % 1200, -1) AS key")
+    lookup = spark.range(-1, 1200).selectExpr("id AS key", "2 * id AS label")
+    with configured(spark, SHUFFLE_PARTITIONS.name, "48"), configured(spark, BROADCAST_KEYS.name, broadcast_keys):
+        joined = skew_join(facts, lookup, "key").select("key", "label", F.spark_partition_id()).collect()
+    tasks = Counter(key for key, _, _ in set(joined))
+    assert len(joined) == 60_000 and all(label == 2 * key for key, label, _ in joined)
+    assert tasks.pop(-1) > 40 and len(tasks) == 1200 and 4 < min(tasks.values()) <= max(tasks.values()) <= 24
+
+
 def test_salts_survive_the_rounding_differences_of_a_retried_task(spark, skewed, as_if_huge):
     def partitions(total):
         joined = skew_join(skewed.withColumn("total", F.lit(total)), spark.range(9).toDF("key"), "key")
