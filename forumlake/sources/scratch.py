@@ -2,19 +2,21 @@
 
 A result that is used twice, or that feeds the next pass of a loop, is written as Parquet under
 `spark.checkpoint.dir`. That cuts its lineage, survives the loss of any executor, and tells Spark its true size, so
-that a join broadcasts it only while it is small. Whatever is left there goes when the application ends.
+that a join broadcasts it only while it is small. Whatever is left there goes with `release_scratch`, or when the
+application ends.
 """
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
+from functools import cache
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from forumlake.sizing import SHUFFLE_PARTITIONS, estimated_bytes, is_small
+from forumlake.session import configured
 from forumlake.sources.files import hadoop_path
 
-_LOOP_PARTITION_BYTES = 256 << 10
 _RUN_ID = uuid.uuid4().hex
 
 
@@ -25,8 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forumlake-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def unique_name(purpose: str) -> str:
@@ -43,6 +44,17 @@ def run_folder(spark: SparkSession) -> str:
     return path
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this run's folder now. Frames that read saved results can't be used afterwards."""
+    file_system, own_folder = hadoop_path(spark, run_folder(spark))
+    file_system.delete(own_folder, True)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose steps free their shuffle files as they end. A saved result has no further use for them."""
+    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 class Scratch:
     """The intermediate results of one computation, each in a new folder. A `with` block removes them at its end."""
 
@@ -85,25 +97,15 @@ class Scratch:
 
 
 class Loop(Scratch):
-    """The scratch of an algorithm that makes many passes over `input`, none of which has far more rows than it.
-
-    Over a small input, adaptive execution takes longer to re-plan a pass than the pass takes to run. Such a loop gets
-    a session of its own, with fixed plans and as many partitions as the input can fill. The caller's is not changed.
-    """
+    """The scratch of an algorithm that makes many passes over `input`."""
 
     def __init__(self, rows: DataFrame, purpose: str):
         super().__init__(rows.sparkSession, purpose)
-        self._caller = rows.sparkSession
-        path = self._write(rows)
-        self.input = self._caller.read.schema(rows.schema).parquet(path)
-        if is_small(self.input):
-            self._spark = _fixed_plan_session(self._caller, estimated_bytes(self.input) // _LOOP_PARTITION_BYTES + 1)
-            self.input = self._spark.read.schema(rows.schema).parquet(path)
-        self._saved[path] = self.input
+        self.input = self.save(rows)
 
     def finish(self, result: DataFrame) -> DataFrame:
-        """Save the loop's result for the caller's session. It outlasts the `with` block."""
-        return self._caller.read.schema(result.schema).parquet(self._write(result))
+        """Save the loop's result so that it outlasts the `with` block."""
+        return materialize(result, self._purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -111,14 +113,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return Scratch(rows.sparkSession, purpose).save(rows)
 
 
-def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
-    session = spark.newSession()
-    set_by_caller = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    fixed_plans = {
-        SHUFFLE_PARTITIONS.name: min(partitions, SHUFFLE_PARTITIONS.of(spark)),
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.codegen.wholeStage": partitions > 1,
-    }
-    for name, value in (set_by_caller | fixed_plans).items():
-        session.conf.set(name, value)
-    return session
+@cache
+def _temporary_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='forumlake-')}"

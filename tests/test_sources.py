@@ -10,7 +10,7 @@ import pytest
 from forumlake.sizing import bucket_count, is_small
 from forumlake.sources.dump import Dump, MissingColumnsError
 from forumlake.sources.literals import literal_table
-from forumlake.sources.scratch import Loop, Scratch, shared_folder, unique_name
+from forumlake.sources.scratch import Loop, Scratch, releasing_shuffles, shared_folder, unique_name
 from forumlake.sources.warehouse import Warehouse
 from forumlake.streaming.ingest import ingest_once
 from forumlake.tables import bronze
@@ -187,21 +187,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     assert others.exists() and not own.exists()
 
 
-def test_a_small_loop_leaves_the_session_as_it_was_and_keeps_only_its_result(spark):
+def test_a_loop_leaves_the_session_as_it_was_and_keeps_only_its_result(spark):
     settings = spark.conf.getAll
-    with Loop(spark.range(3), "test") as loop:
-        assert loop.input.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1"
+    with releasing_shuffles(spark), Loop(spark.range(3), "test") as loop:
+        assert loop.input.sparkSession is spark
         between = Path(loop.save(loop.input).inputFiles()[0].removeprefix("file://"))
         result = loop.finish(loop.input)
     assert result.sparkSession is spark and spark.conf.getAll == settings
     assert ids(result) == [0, 1, 2] and not between.exists()
 
 
-def test_a_large_loop_runs_in_the_session_of_its_caller(spark, as_if_huge):
-    with Loop(spark.range(3), "test") as loop:
-        assert loop.input.sparkSession is spark
-
-
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
