@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.skew import hot_keys, salted_join
+from forumlake.operators.skew import skew_join
 from forumlake.operators.unions import union_all
-from forumlake.sources.scratch import Loop
+from forumlake.sources.scratch import Loop, Scratch, materialize
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,27 +21,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood with the lowest hash and drops the edges that became loops. The graph shrinks by a constant
     factor each time, whether it is a chain or a star, so all passes together cost a few times the first.
     """
-    with Loop(_proper(both_ways(edges.select("source", "target"))), "components") as loop:
-        remaining, is_contracted, renamings = loop.input, False, []
-        while not is_contracted:
-            hot = hot_keys(remaining, "source")
-            leaders = _leaders(remaining, seed=len(renamings))
-            renamings.append((leaders, hot))
-            # Rename one end, turn the edge around, and rename the other.
+    with Scratch(edges.sparkSession, "components") as scratch:
+        remaining = _proper(both_ways(edges.select("source", "target")))
+        remaining, measured = scratch.save_and_measure(remaining, edges=F.count("*"))
+        if not measured["edges"]:
+            return materialize(remaining.toDF("node", "component"), "components")
+        renamings = []
+        while measured["edges"]:
+            leaders = scratch.save(_leaders(remaining, seed=len(renamings)))
+            renamings.append(leaders)
+            # Rename one end, turn the edge around, and rename the other. Both ends have the same hot keys.
+            renamed = remaining
             for _ in range(2):
-                renamed = salted_join(remaining, leaders, "source", hot)
-                remaining = renamed.selectExpr("target AS source", "leader AS target")
-            remaining, measured = loop.save_and_measure(_proper(remaining), edges=F.count("*"))
-            is_contracted = measured["edges"] == 0
+                renamed = skew_join(renamed, leaders, "source", keys_from=remaining)
+                renamed = renamed.selectExpr("target AS source", "leader AS target")
+            remaining, measured = scratch.save_and_measure(_proper(renamed), edges=F.count("*"))
+            scratch.keep_only(remaining, *renamings)
 
-        # Follow the renamings from the last to the first. A leader of many nodes has many edges, so it is known as hot.
-        roots = remaining.toDF("leader", "root")
-        for leaders, hot in reversed(renamings):
-            followed = salted_join(leaders, roots, "leader", hot, "left")
-            roots = followed.select("source", F.coalesce("root", "leader")).toDF("leader", "root")
-        members = loop.save(roots.toDF("node", "root"))
+        # Follow the renamings from the last to the first.
+        roots = renamings.pop().toDF("leader", "root")
+        for leaders in reversed(renamings):
+            followed = skew_join(leaders, roots, "leader", "left")
+            roots = scratch.save(followed.select("source", F.coalesce("root", "leader")).toDF("leader", "root"))
+        members = roots.toDF("node", "root")
         names = members.groupBy("root").agg(F.min("node").alias("component"))
-        return loop.finish(salted_join(members, names, "root", hot_keys(members, "root")).select("node", "component"))
+        return materialize(skew_join(members, names, "root").select("node", "component"), "components")
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         while True:
             known = union_all([moving, *finished])
             onward = known.select("source", F.struct("reached", "hops", "done")).toDF("reached", "onward")
-            advanced = salted_join(moving, onward, "reached", hot_keys(moving, "reached"), "left").selectExpr(
+            advanced = skew_join(moving, onward, "reached", "left").selectExpr(
                 "source",
                 "target",
                 "coalesce(onward.reached, reached) AS reached",
