@@ -43,27 +43,20 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "*",
         matches("text", WORD).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).alias("word_chars"),
-    )
-    # Sorting brings equal windows together. The hash in front only spares most comparisons of their words.
-    window = "struct(xxhash64(word, words[i + 1], words[i + 2]) AS digest, slice(words, i + 1, 3) AS words, i)"
-    windows = f"sort_array(transform(slice(words, 1, greatest(0, size(words) - 2)), (word, i) -> {window}))"
-    repeats = "filter(windows, (w, k) -> {before} OR {after}).i".format(
-        before="(w.digest = get(windows, k - 1).digest AND w.words = get(windows, k - 1).words)",
-        after="(w.digest = get(windows, k + 1).digest AND w.words = get(windows, k + 1).words)",
+        F.regexp_replace("text", r"[a-z\x20\x09-\x0D\p{Ll}]+", "").alias("unusual"),
     )
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("unusual", F.lit(r"[^\p{L}\p{M}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.expr("size(lines) - size(array_distinct(lines))"),
-        "n_repeat_words": F.expr(f"size(array_distinct(flatten(transform({repeats}, i -> array(i, i + 1, i + 2)))))"),
+        "n_repeat_words": F.expr("size(array_distinct(flatten(transform(repeats, i -> array(i, i + 1, i + 2)))))"),
     }
     named = (count.cast("long").alias(name) for name, count in counts.items())
-    return parts.withColumn("windows", F.expr(windows)).select("doc_id", "lang", "source", *named)
+    return _with_repeats(parts).select("doc_id", "lang", "source", *named)
 
 
 def judge_documents(
@@ -90,3 +83,25 @@ def judge_documents(
     rows = judged.drop("group", "point").unionByName(measured.where("base_failed"), allowMissingColumns=True)
     limit = chi_square_quantile(level, len(_COORDINATES)) ** 0.5
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+
+
+def _with_repeats(texts: DataFrame) -> DataFrame:
+    """Add the positions in `words` of the three-word windows that occur more than once.
+
+    Sorting brings equal windows together. It is done first on plain numbers, with a hash in the upper half and the
+    position in the lower, so that only the few windows that share a hash are sorted by their words.
+    """
+
+    def with_an_equal_neighbour(array: str, key: str) -> str:
+        own, before, after = (key.format(entry) for entry in ("entry", f"get({array}, k - 1)", f"get({array}, k + 1)"))
+        return f"filter({array}, (entry, k) -> {own} IN ({before}, {after}))"
+
+    hashed = "shiftleft(xxhash64(word, words[i + 1], words[i + 2]), 32) + i"
+    numbers = f"sort_array(transform(slice(words, 1, greatest(0, size(words) - 2)), (word, i) -> {hashed}))"
+    sharing = with_an_equal_neighbour("numbers", "shiftright({}, 32)")
+    suspects = f"transform({sharing}, number -> int(number & {2**32 - 1}))"
+    windows = f"sort_array(transform({suspects}, i -> struct(array_join(slice(words, i + 1, 3), ' ') AS text, i)))"
+    repeats = with_an_equal_neighbour("windows", "{}.text") + ".i"
+    for name, value in {"numbers": numbers, "windows": windows, "repeats": repeats}.items():
+        texts = texts.withColumn(name, F.expr(value))
+    return texts
