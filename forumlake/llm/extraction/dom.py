@@ -50,7 +50,9 @@ _INLINE = set(
     " span strike strong sub sup time tt u var".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _ENDS_AT_ANY_BLOCK = {"p", "head"}
 _ALSO_ENDS = {
     "p": {"h1", "h2", "h3", "h4", "h5", "h6"},

@@ -31,10 +31,10 @@ def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
     columns = [forest.is_text, forest.depth, furniture_depth, is_furniture[holder]]
     columns += [forest.tag_group == number for number in range(len(_TAG_GROUPS))]
     columns += _attribute_features(forest, is_furniture, headline)
-    density = _density_features(forest)
-    columns += [feature[node] for node in (forest.number, parent[holder], parent[parent[holder]]) for feature in density]
+    density, surroundings = _density_features(forest), (parent[holder], parent[parent[holder]])
+    columns += [feature[node] for node in (forest.number, *surroundings) for feature in density]
     columns += _sibling_features(forest)
-    columns += [mass[node] / (mass[body] + 1e-9) for node in (holder, parent[holder], parent[parent[holder]])]
+    columns += [mass[node] / (mass[body] + 1e-9) for node in (holder, *surroundings)]
     for landmark in (body, parent[body], parent[parent[headline]], parent[parent[parent[headline]]]):
         columns += _position_features(forest, landmark)
     columns += [np.sign(forest.number + forest.size - 1 - headline), forest.holds(body, headline)]
@@ -119,7 +119,8 @@ def _sibling_features(forest: _Forest) -> list[np.ndarray]:
     parent, chars = forest.parent, forest.in_subtree(forest.chars)
     siblings = np.maximum(forest.among_children(np.ones(len(parent)))[parent], 1)
     _, shape, alike = np.unique(parent * len(parent) + forest.size, return_inverse=True, return_counts=True)
-    measures = siblings, alike[shape], chars * siblings / (1 + chars[parent]), (forest.number - parent) / forest.size[parent]
+    position = (forest.number - parent) / forest.size[parent]
+    measures = siblings, alike[shape], chars * siblings / (1 + chars[parent]), position
     return [measure[node] for node in (forest.holder, parent[forest.holder]) for measure in measures]
 
 

@@ -85,7 +85,8 @@ class _Composer:
 
     def _paragraph(self) -> str:
         text = self._main(self._words)
-        return f"<p><a href=/>{text[:11]}</a>{text[11:]}</p>" if len(text) > 20 and self._maybe(0.15) else f"<p>{text}</p>"
+        has_link = len(text) > 20 and self._maybe(0.15)
+        return f"<p><a href=/>{text[:11]}</a>{text[11:]}</p>" if has_link else f"<p>{text}</p>"
 
     def _masthead(self) -> str:
         name = self._chance.choice(["<h1><a href=/>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href=/>{}</a>"])
@@ -119,7 +120,8 @@ class _Composer:
         return self._part("advert", self._line(8) if self._maybe(0.6) else f"<a href=/>{self._other(8)}</a>")
 
     def _notice(self) -> str:
-        return self._part("notice", self._line(20) + self._chance.choice(["", "<button></button>", "<a href=/>other</a>"]))
+        control = self._chance.choice(["", "<button></button>", "<a href=/>other</a>"])
+        return self._part("notice", self._line(20) + control)
 
     def _credits(self) -> str:
         return self._part("credits", self._links(1) if self._maybe(0.6) else self._line(4))
@@ -128,7 +130,7 @@ class _Composer:
         return f"<form>{self._some(0.5, self._line)}<label>{self._other(2)}</label><input><button></button></form>"
 
     def _links(self, words: int) -> str:
-        frame, entry = self._chance.choice([("<ul>{}</ul>", "<li><a href=/>{}</a></li>"), ("{}", "<a href=/>{}</a> | ")])
+        frame, entry = self._chance.choice([("<ul>{}</ul>", "<li><a href=/>{}</a>"), ("{}", "<a href=/>{}</a> | ")])
         return frame.format(self._repeated(2, 7, lambda: entry.format(self._other(words))))
 
     def _label(self) -> str:

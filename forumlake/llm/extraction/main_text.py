@@ -79,7 +79,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
 
 def decode(nodes: Sequence[Node], log_odds: Sequence[float]) -> list[bool]:
-    """Which nodes to keep so that their log odds add up to the most, if none lacks its parent and no element a child."""
+    """The nodes to keep for the highest sum of log odds, if none may lack its parent and no element a child."""
     gains, best_child = list(log_odds), [None] * len(nodes)
     for number in reversed(range(len(nodes))):
         # Gainful children have been added. If there was none, keeping the element means keeping its least bad child.

@@ -72,7 +72,8 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_copies: int, se
     sizes = units.groupBy(by_source).agg(
         F.expr("sum(unit.size * n_rows) AS source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )
-    sources, measured = scratch.save_and_measure(_with_targets(sizes, weights, share, max_copies), leaves=F.max("leaves"))
+    sources = _with_targets(sizes, weights, share, max_copies)
+    sources, measured = scratch.save_and_measure(sources, leaves=F.max("leaves"))
 
     # A contender is worth `worth` words if it gets one more copy, and `stake` of these are expected.
     contenders = skew_join(units.select("*", by_source), sources, "source_key").selectExpr(
@@ -123,11 +124,11 @@ def _duel_within_nodes(contenders: DataFrame, seeds: str) -> DataFrame:
     # The fold holds the place and stake of the undecided contender, and the places of those that have won a copy.
     start = F.expr("struct(0 AS place, queue[0].contender.stake AS stake, CAST(array() AS array<int>) AS winners)")
     challengers = F.expr("slice(sequence(0, size(queue) - 1), 2, size(queue))")
-    outcomes = "transform(queue, (entry, i) -> struct(entry.contender.document, array_contains(last.winners, i) AS wins))"
+    outcome = "struct(entry.contender.document, array_contains(last.winners, i) AS wins)"
     return nodes.withColumn("last", F.aggregate(challengers, start, _duel)).selectExpr(
         "source_key",
         "node",
-        f"filter({outcomes}, (outcome, i) -> i <> last.place) AS decided",
+        f"filter(transform(queue, (entry, i) -> {outcome}), (outcome, i) -> i <> last.place) AS decided",
         "struct(queue[last.place].contender.document AS document, queue[last.place].contender.worth AS worth,"
         " last.stake) AS undecided",
     )

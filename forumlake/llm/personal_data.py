@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.text import matches, text_of
+from forumlake.llm.text import given, matches, text_of
 from forumlake.operators.skew import hot_keys, salted_join, skew_join
 from forumlake.sources.scratch import Scratch, materialize
 
@@ -131,8 +131,7 @@ def _located(text: Column, pattern: str) -> Column:
             ),
         )
 
-    # As arguments of a lambda, the two arrays are computed once, and not again for each element that uses them.
-    return F.zip_with(F.array(matches(text, pattern)), F.array(F.split(text, pattern)), locate)[0]
+    return given(matches(text, pattern), F.split(text, pattern), then=locate)
 
 
 def _running_sums(values: Column) -> Column:
@@ -143,11 +142,11 @@ def _running_sums(values: Column) -> Column:
     def widened(sums: Column, reach: Column) -> Column:
         return F.transform(sums, lambda total, i: total + F.zeroifnull(F.get(sums, i - reach)))
 
-    return F.aggregate(reaches, F.transform(values, lambda value: F.try_add(value, F.lit(0))), widened)
+    return F.aggregate(reaches, values.cast("array<int>"), widened)
 
 
 def _patterns(mention: Column) -> Column:
-    """The one to three tokens before a mention, the two after it, and one on either side, as far as its line has them."""
+    """The one to three tokens before a mention, the two after it, and one on either side, within its line."""
     token = r"[\p{L}\p{M}]+|\S"
     before = F.reverse(matches(F.lower(F.substring_index(mention.before, "\n", -1)), token))
     after = matches(F.lower(F.substring_index(mention.after, "\n", 1)), token)
@@ -159,7 +158,7 @@ def _patterns(mention: Column) -> Column:
 
         return F.array_compact(F.array(pattern(1, 0), pattern(2, 0), pattern(3, 0), pattern(1, 1), pattern(0, 2)))
 
-    return F.zip_with(F.array(before), F.array(after), around)[0]
+    return given(before, after, then=around)
 
 
 def _discover(mentions: DataFrame, known: DataFrame | None, passes: int, min_confidence: float) -> DataFrame:

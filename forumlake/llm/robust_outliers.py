@@ -92,8 +92,9 @@ class _Estimator:
     def fit(self, points: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
         """Concentrate until no determinant falls, take each group's best, and estimate anew from all points near it."""
         models = scratch.save(starts.withColumn("log_determinant", F.lit(float("inf"))))
-        places_left = f"{self.support}D * sum(n) OVER (PARTITION BY group, start) - (sum(n) OVER {{shells}} - n)"
-        nearest = f"greatest(0, least(1, ({places_left}) / n))".format(shells="(PARTITION BY group, start ORDER BY shell)")
+        wanted = f"{self.support}D * sum(n) OVER (PARTITION BY group, start)"
+        nearer = "sum(n) OVER (PARTITION BY group, start ORDER BY shell) - n"
+        nearest = f"greatest(0, least(1, ({wanted} - ({nearer})) / n))"
         for _ in range(_MOST_PASSES):
             shells = self._sums(points, models, f"floor({_SHELLS_PER_DOUBLING} * log2(1 + squared_distance))")
             models, measured = scratch.save_and_measure(
@@ -108,7 +109,8 @@ class _Estimator:
     def measure(self, points: DataFrame, models: DataFrame) -> DataFrame:
         """Each point with each model of its group, and its `squared_distance` under it."""
         terms = (f"{1 if i == j else 2} * v{i}_{j} * (x{i} - m{i}) * (x{j} - m{j})" for i, j in self._cells)
-        return skew_join(points, models, "group").selectExpr("*", f"greatest(0, {' + '.join(terms)}) AS squared_distance")
+        squared_distance = F.expr(f"greatest(0, {' + '.join(terms)})")
+        return skew_join(points, models, "group").withColumn("squared_distance", squared_distance)
 
     def _sums(self, points: DataFrame, models: DataFrame, shell: str) -> DataFrame:
         sums = ["count(*) AS n", *(f"sum(x{i}) AS s{i}" for i in self._axes)]
@@ -117,7 +119,7 @@ class _Estimator:
         return self.measure(points, models).groupBy(*keys).agg(*map(F.expr, sums))
 
     def _estimate(self, shells: DataFrame, weight: str, level: float) -> DataFrame:
-        """Models from shells taken with a `weight`. Keeping only the inner `level` shrinks a covariance, which is undone."""
+        """Models from shells taken with a `weight`, which keeps the inner share `level` of normal points."""
         sums = ["n", *(f"s{i}" for i in self._axes), *(f"s{i}_{j}" for i, j in self._cells)]
         totals = (
             shells.selectExpr("*", f"{weight} AS weight")
@@ -136,7 +138,8 @@ class _Estimator:
             return f"trust * {within} + (1 - trust) * ({prior.get(f'c{i}_{j}', 0)}D + trust * d{i} * d{j}) AS c{i}_{j}"
 
         means = (f"{prior.get(f'm{i}', 0)}D + trust * d{i} AS m{i}" for i in self._axes)
-        return self._inverted(own.selectExpr("group", "start", "before", *means, *(covariance(*c) for c in self._cells)))
+        covariances = (covariance(*cell) for cell in self._cells)
+        return self._inverted(own.selectExpr("group", "start", "before", *means, *covariances))
 
     def _inflation(self, level: float) -> float:
         """By how much the variance of normal points exceeds that of their innermost share `level`."""
@@ -160,4 +163,4 @@ class _Estimator:
             f" (a, k) -> struct({swept} AS cells, a.log_determinant + ln({pivot}) AS log_determinant))"
         )
         inverse = (f"-swept.cells[{i * size + j}] AS v{i}_{j}" for i, j in self._cells)
-        return models.selectExpr("*", f"{result} AS swept").selectExpr(*models.columns, "swept.log_determinant", *inverse)
+        return models.withColumn("swept", F.expr(result)).selectExpr(*models.columns, "swept.log_determinant", *inverse)

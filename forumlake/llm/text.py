@@ -1,6 +1,7 @@
 """Column expressions on text that the operators share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +23,8 @@ def matches(text: Column | str, pattern: str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """A to Z in lower case. Other letters keep their case, so that no offset moves."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def given(first: Column, second: Column, then: Callable[[Column, Column], Column]) -> Column:
+    """`then` of two values that are computed once, and not again for each array element whose lambda uses them."""
+    return F.zip_with(F.array(first), F.array(second), then)[0]

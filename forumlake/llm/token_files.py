@@ -80,7 +80,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: doc_id, the ids before it as `start`, n_tokens, and `ids` as little-endian uint32."""
+    """Each stored document: doc_id, the ids before it as `start`, n_tokens, and `ids` as little-endian uint32."""
     location = _shard_location(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,8 @@ def test_overlaps_match_brute_force(spark, automaton_bytes):
     chance = random.Random(0)
 
     def text(length):
-        return "".join(chance.choice(["a", "A", "b", "é😀", "ab"]) + chance.choice([" ", ", ", "\n_"]) for _ in range(length))
+        words = chance.choices(["a", "A", "b", "é😀", "ab"], k=length)
+        return "".join(word + chance.choice([" ", ", ", "\n_"]) for word in words)
 
     items = [(number * 4, text(number % 5 + 3)) for number in range(12)]
     items += [items[0], (8, text(5)), (None, "one"), (1, None), (2, "..."), (3, "TWO-words")]

@@ -72,12 +72,12 @@ def test_held_out_layouts(extract):
         "<main><article>{story}<div class=share-buttons>{menu}</div></article><section id=comments><h2>Comments</h2>"
         "<article class=comment><p>{long}</p></article><form><label>Name</label><input></form></section></main>"
         "<aside><p>{long}</p></aside><footer><p>{short}</p></footer>",
-        "<div id=top>{menu}</div><div class='wrap has-sidebar'><div class=entryContent>{story}<div class=ad>{short}</div>"
-        "<div class=userComments><div><p>{long}</div><div><p>{long}</div></div></div><div id=sidebar><p>{long}</div></div>"
-        "<div id=footer>{short}</div>",
+        "<div id=top>{menu}</div><div class='wrap has-sidebar'><div class=entryContent>{story}"
+        "<div class=ad>{short}</div><div class=userComments><div><p>{long}</div><div><p>{long}</div></div></div>"
+        "<div id=sidebar><p>{long}</div></div><div id=footer>{short}</div>",
         "<table><tr><td colspan=2>{menu}<tr><td>{menu}<td>{story}</table><div>{short}</div>",
-        "<div class=x1>{menu}</div><div class=x2><div class=x3>{story}</div><div class=x4><h3>More</h3>{menu}</div></div>"
-        "<div class=x5>{short}</div>",
+        "<div class=x1>{menu}</div><div class=x2><div class=x3>{story}</div>"
+        "<div class=x4><h3>More</h3>{menu}</div></div><div class=x5>{short}</div>",
     ],
     ids=["tags", "class names", "table", "no cues"],
 )

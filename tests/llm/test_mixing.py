@@ -53,7 +53,7 @@ def test_long_and_short_documents_have_the_same_chance(spark):
 
 
 def test_rows_are_repeated_with_all_their_columns(spark, as_if_huge):
-    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c " * 200_000), (2, None), (3, " "), (4, "d", "", "y")]
+    rows = [*[(1, "a b", None, "x")] * 2, (None, "c " * 200_000), (2, None), (3, " "), (4, "d", "", "y")]
     docs = documents(spark, rows)
     mixed = mix_sources(docs, table(spark, [("x", 1.0), (None, 1.0), ("absent", 9.0)], WEIGHTS), share=10)
     assert mixed.columns == docs.columns and Counter(row.doc_id for row in mixed.collect()) == {1: 6, None: 3}

@@ -24,17 +24,18 @@ RULES = [
 
 
 def ruled(text):
-    found = [(kind, *m.span()) for kind, pattern, is_valid in RULES for m in re.finditer(pattern, text) if is_valid(m[0])]
+    found = [(kind, *m.span()) for kind, rule, is_valid in RULES for m in re.finditer(rule, text) if is_valid(m[0])]
     return sorted(found, key=lambda span: span[1])
 
 
 def discovered(texts, found):
-    return {texts[n][span.start : span.end] for n, spans in found.collect() for span in spans if span.kind == "identifier"}
+    return {texts[n][s.start : s.end] for n, spans in found.collect() for s in spans if s.kind == "identifier"}
 
 
 def test_rules_match_plain_regular_expressions(spark):
     chance = random.Random(0)
-    pieces = [*"..  --+@()_a0719\né😀/", "255", "256", "0000", "1.2.3", "4111 1111 1111 1111", "x@example.org", "+1 (555) "]
+    pieces = [*"..  --+@()_a0719\né😀/", "255", "256", "0000", "1.2.3"]
+    pieces += ["4111 1111 1111 1111", "x@example.org", "+1 (555) "]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(chance.choices(pieces, k=40)) for _ in range(1500))]
     expected = [ruled(text or "") for text in texts]
     found = sorted(find_personal_data(numbered(spark, texts), passes=0).collect())

@@ -47,7 +47,7 @@ def test_distances_follow_each_groups_bulk_despite_a_fifth_of_outliers(spark):
         points = np.concatenate([chance.multivariate_normal(mean, covariance, 1600), outliers])
         rows += [(group, point) for point in points.tolist()]
         truths += np.sqrt(((points - mean) @ np.linalg.inv(covariance) * (points - mean)).sum(axis=1)).tolist()
-    frame = table(spark, [(number, *row) for number, row in enumerate(rows)], "id int, group string, point array<double>")
+    frame = table(spark, [(n, *row) for n, row in enumerate(rows)], "id int, group string, point array<double>")
     found = np.array([row.distance for row in sorted(with_robust_distance(frame, [0.02, 0.02], 0.75, 1).collect())])
     assert np.median(np.abs(found / truths - 1)) < 0.08
     assert (found.reshape(2, -1)[:, 1600:] > 5).all() and (found.reshape(2, -1)[:, :1600] < 5).all()
