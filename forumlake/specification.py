@@ -3,18 +3,18 @@
 They are in DuckDB's dialect and read views named after the dump's files. The tests hold each query to its statement.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def sql_for(query: Callable) -> str | None:
     """The statement in the `sql` folder beside a query's module, with the shared terms; None if there is none."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_terms(statement.read_text("utf-8")) if statement.is_file() else None
 
 
 def with_shared_terms(statement: str) -> str:
     """Let a statement use the terms of `shared_terms.sql`, such as `questions` and `activity`."""
-    terms = (files(__package__) / "shared_terms.sql").read_text("utf-8")
+    terms = Path(__file__).with_name("shared_terms.sql").read_text("utf-8")
     return f"{terms}SELECT * FROM (\n{statement.rstrip()}\n)"
