@@ -1,7 +1,8 @@
 """Which kind of first post goes with staying, and what steering newcomers toward it could gain.
 
-The dump records no recommendations and no experiment, so both answers are observational: they compare users who chose
-differently in similar circumstances. Keener users both post and stay, so read the gains as upper bounds.
+Both answers are observational: they compare users who posted in their first week, and chose differently in similar
+circumstances. They say nothing about users who would not have posted. `forumlake.users.trial` measures the effect of
+advice on everyone, from a randomised trial.
 """
 
 from dataclasses import dataclass
@@ -22,8 +23,6 @@ from forumlake.users.activity import FIRST_WEEK_DAYS, RETENTION_DAYS, signups
 RETENTION_GOAL = 0.15
 # Users count as examples only after this long, so that they have had the time to come back.
 FOLLOW_UP = timedelta(days=90)
-# A type other than question or answer is recommended only if this many users began with it.
-MIN_EXAMPLES = 200
 # What is known about a user by the end of their first day.
 CIRCUMSTANCES = ["joined_at_weekend", "joined_in_daytime", "reacted_on_first_day"]
 _Z_95 = 1.959964
@@ -66,13 +65,16 @@ class FirstPostModel:
 
     @classmethod
     def fit(cls, past_users: DataFrame) -> Self:
-        """Learn from rows of `beginnings`. Every type has its own level and its own response to each circumstance."""
+        """Learn from rows of `beginnings`. Every type that occurs has its own level and response to each circumstance.
+
+        These are shrunk toward the common ones, the more the fewer examples the type has.
+        """
         posters = past_users.where(F.col("first_type").isin(*POST_TYPES))
         counts = {QUESTION: 0, ANSWER: 0} | dict(posters.groupBy("first_type").count().collect())
-        examples = {code: n for code, n in sorted(counts.items()) if n >= MIN_EXAMPLES or code in (QUESTION, ANSWER)}
+        examples = dict(sorted(counts.items()))
         types = [f"first_type = {code}" for code in examples]
         features = [*CIRCUMSTANCES, *types, *(f"{is_type} AND {flag}" for is_type in types for flag in CIRCUMSTANCES)]
-        return cls(fit_probability(posters.where(F.col("first_type").isin(*examples)), features, "stayed"), examples)
+        return cls(fit_probability(posters, features, "stayed", standardise=False), examples)
 
     def advice(self, users: DataFrame) -> DataFrame:
         """For each set of circumstances among `users`, every type with its `stay_probability` and `list_position`."""
@@ -105,21 +107,21 @@ def recommend_first_post(users: DataFrame, posts: DataFrame, activity: DataFrame
 def recommendation_effect(
     users: DataFrame, posts: DataFrame, activity: DataFrame, as_of: datetime, test_from: datetime
 ) -> DataFrame:
-    """Estimate how much retention would rise if newcomers began with the recommended type in their first week.
+    """Estimate how much retention would rise if those who post in their first week began with the recommended type.
 
-    Recommendations are learned on users who signed up before `test_from` and judged on later ones. The row for
-    'all_new_users' includes the gain from posting at all; the row for 'first_week_posters' isolates the choice of type.
+    Recommendations are learned on users who signed up before `test_from` and judged on later ones. Users who never
+    post are left out: they stay less for many reasons, and crediting advice with that gap would invent an effect.
     """
     everyone = materialize(beginnings(users, posts, activity, as_of), "beginnings")
     signup = F.col("signup_date")
     model = FirstPostModel.fit(everyone.where(signup < moment(test_from)))
-    judged = everyone.where((signup >= moment(test_from)) & (signup < moment(as_of - FOLLOW_UP)))
+    posters = everyone.where("first_type IS NOT NULL")
+    judged = posters.where((signup >= moment(test_from)) & (signup < moment(as_of - FOLLOW_UP)))
     best = model.advice(judged).where("list_position = 1").selectExpr(*CIRCUMSTANCES, "first_type AS recommended")
-    populations = "array_compact(array('all_new_users', if(first_type IS NULL, NULL, 'first_week_posters')))"
     return standardised_uplift(
         judged.join(F.broadcast(best), CIRCUMSTANCES)
         .withColumn("followed", F.expr("first_type <=> recommended"))
-        .withColumn("population", F.explode(F.expr(populations)))
+        .withColumn("population", F.lit("first_week_posters"))
     )
 
 

@@ -11,11 +11,12 @@ from forumlake.sources.scratch import Scratch
 PENALTY_EXAMPLES = 5.0
 
 
-def fit_probability(examples: DataFrame, features: list[str], label: str) -> Column:
+def fit_probability(examples: DataFrame, features: list[str], label: str, standardise: bool = True) -> Column:
     """Fit the boolean column `label` on never-null SQL expressions, and return its probability as an expression.
 
     Equal examples are merged into one weighted row first, so the fit iterates over far fewer rows than there are
-    users. If all examples have one label, that is the prediction; without examples it is one half.
+    users. If all examples have one label, that is the prediction; without examples it is one half. Without
+    `standardise`, the penalty holds back a rare feature as firmly as a common one.
     """
     inputs = F.expr("array(" + ", ".join(f"double({feature})" for feature in features) + ") AS inputs")
     with Scratch(examples.sparkSession, "examples") as scratch:
@@ -29,6 +30,7 @@ def fit_probability(examples: DataFrame, features: list[str], label: str) -> Col
         if totals["positive"] in (0, totals["all"]):
             return F.lit(totals["positive"] / totals["all"])
         regression = LogisticRegression(weightCol="count", regParam=PENALTY_EXAMPLES / totals["all"], family="binomial")
+        regression.setStandardization(standardise)
         model = regression.fit(merged.withColumn("features", array_to_vector("inputs")))
 
     terms = (f"{float(weight)!r}D * double({name})" for weight, name in zip(model.coefficients, features, strict=True))

@@ -9,8 +9,6 @@ from forumlake.users.profiles import contribution_counts
 
 SEGMENTS = 5
 COUNTS = ["questions", "answers", "comment_count", "vote_count"]
-# On the log scale, this gives each of the common counts 0 to 3 a grid cell of its own.
-_CELL_WIDTH = 0.25
 
 
 def segment_users(
@@ -26,5 +24,5 @@ def segment_users(
     point = F.array(*map(F.log1p, COUNTS))
     with Scratch(users.sparkSession, "points") as scratch:
         points = scratch.save(active.groupBy(COUNTS).count().select(point, "count").toDF("point", "weight"))
-        centres = fit_centres(points, segments, _CELL_WIDTH)
+        centres = fit_centres(points, segments)
     return active.withColumn("point", point).withColumn("segment", nearest(centres)).drop("point")

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 SETTLED_SHARE = 0.002
 
 _MOST_PASSES = 1000
-_SEED_CELLS = 4096
-_SEED_TRIALS = 10
-_SEED_STEPS = 30
+_DRAWS_PER_CENTRE = 8
 
 
 def nearest(centres: list[list[float]]) -> Column:
@@ -25,12 +23,9 @@ def nearest(centres: list[list[float]]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def fit_centres(points: DataFrame, clusters: int, cell_width: float) -> list[list[float]]:
-    """Centres for `points` (point, weight), the heaviest cluster's first; fewer only if points run out.
-
-    The search starts from a clustering of grid cells of `cell_width`, so that few passes over the points are needed.
-    """
-    centres = _filled_up(_seeds(points, clusters, cell_width), points, clusters)
+def fit_centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """Centres for `points` (point, weight), the heaviest cluster's first; fewer only if points run out."""
+    centres = _filled_up([], points, clusters)
     previous, previous_weights = [], []
     for _ in range(_MOST_PASSES):
         if not centres:
@@ -52,51 +47,23 @@ def fit_centres(points: DataFrame, clusters: int, cell_width: float) -> list[lis
     raise RuntimeError(f"The clusters did not settle in {_MOST_PASSES} passes")
 
 
-def _seeds(points: DataFrame, clusters: int, cell_width: float) -> list[list[float]]:
-    """The best of several clusterings of the heaviest grid cells, of which a fixed number at most is collected."""
-    example = points.first()
-    if example is None:
-        return []
-    cells = (
-        points.groupBy(F.transform("point", lambda value: F.floor(value / cell_width)).alias("cell"))
-        .agg(_mean_point(len(example.point)), F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "cell")
-        .take(_SEED_CELLS)
-    )
-    means, weights = np.array([cell.mean for cell in cells]), np.array([cell.weight for cell in cells], float)
-    chance = np.random.default_rng(0)
-    trials = [_cluster_cells(means, weights, min(clusters, len(cells)), chance) for _ in range(_SEED_TRIALS)]
-    _, centres = min(trials)
-    return centres
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, chance: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """One run of k-means++ (Arthur and Vassilvitskii, 2007): its cost and its centres."""
-
-    def distances() -> np.ndarray:
-        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
-
-    centres, odds = [], weights
-    for _ in range(clusters):
-        centres.append(chance.choice(cells, p=odds / odds.sum()))
-        odds = weights * distances().min(axis=1)
-    for _ in range(_SEED_STEPS):
-        labels = distances().argmin(axis=1)
-        centres = [np.average(cells, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)]
-    return weights @ distances().min(axis=1), np.array(centres).tolist()
-
-
 def _filled_up(centres: list[list[float]], points: DataFrame, clusters: int) -> list[list[float]]:
-    """Replace lost centres, each with the point that the others serve worst."""
-    while 0 < len(centres) < clusters:
-        cost = F.col("weight") * F.array_min(_squared_distances(centres))
+    """Add the missing centres by greedy k-means++ (Arthur and Vassilvitskii, 2007), over all points.
+
+    A few points are drawn, each as likely as it is badly served, and the one that lowers the cost most is taken.
+    """
+    while len(centres) < clusters:
+        distance = F.array_min(_squared_distances(centres)) if centres else F.lit(None).cast("double")
+        chance = (F.pmod(F.xxhash64(F.lit(len(centres)), "point"), F.lit(2**32)) + 0.5) / 2**32
+        lot = -F.log(chance) / (F.col("weight") * F.coalesce(distance, F.lit(1.0)))
         # The mean of equal points can be off by a rounding error, which is no reason for another centre.
-        worst = points.where(cost > F.col("weight") * 1e-24).orderBy(cost.desc(), "point").first()
-        if worst is None:
+        unserved = points.where(F.isnull(distance) | (distance > 1e-24))
+        drawn = [row.point for row in unserved.orderBy(lot, "point").take(_DRAWS_PER_CENTRE)]
+        if not drawn:
             break
-        centres = [*centres, worst.point]
+        tried = points.select("weight", distance.alias("before"), _squared_distances(drawn).alias("after"))
+        costs = tried.selectExpr(*(f"sum(weight * least(before, after[{n}]))" for n in range(len(drawn)))).first()
+        centres = [*centres, drawn[np.argmin(costs)]]
     return centres
 
 

@@ -129,14 +129,15 @@ def test_there_are_no_more_segments_than_different_users(spark, make_dump):
     assert {row.user_id: row.segment for row in result.collect()} == {1: 1, 2: 1, 3: 2}
 
 
-def community(chance_to_stay):
-    """Made-up users who begin with a question or an answer at random, and stay with the given chance."""
+def community(chance_to_stay, first_types="12"):
+    """Made-up users who begin with a random type of post, or with none for a space, and stay with the given chance."""
     chance, users, posts, comments = random.Random(0), [], [], []
     for number in range(6000):
         signup = datetime(2010, 6, 1, 12) + timedelta(days=chance.randrange(450))
-        first_type = chance.choice("12")
+        first_type = chance.choice(first_types)
         users.append({"id": number, "creation_date": signup})
-        posts.append({"id": number, "post_type_id": first_type, "owner_user_id": number, "creation_date": signup})
+        if first_type != " ":
+            posts.append({"id": number, "post_type_id": first_type, "owner_user_id": number, "creation_date": signup})
         if chance.random() < chance_to_stay(first_type, signup.weekday() >= 5):
             comments.append({"id": number, "user_id": number, "creation_date": signup + timedelta(40)})
     sunday, monday = ({"id": -day, "creation_date": datetime(2011, 12, day, 12)} for day in (25, 26))
@@ -155,10 +156,17 @@ def test_first_post_advice_and_its_effect_recover_a_planted_pattern(spark, make_
         assert effect.verdict == "above"
 
 
-def test_no_effect_is_found_where_there_is_none(spark, make_dump):
-    effects = queries.recommendation_retention_effect(spark, make_dump(**community(lambda *_: 0.4))).collect()
-    assert len(effects) == 2
-    assert all(effect.uplift_low < 0 < effect.uplift_high and effect.verdict == "below" for effect in effects)
+@pytest.mark.parametrize("first_types", ["12", "1122   "], ids=["all post", "many never post"])
+def test_no_effect_is_found_where_there_is_none(spark, make_dump, first_types):
+    source = make_dump(**community(lambda first_type, _: 0.05 if first_type == " " else 0.4, first_types))
+    (effect,) = queries.recommendation_retention_effect(spark, source).collect()
+    assert effect.uplift_low < 0 < effect.uplift_high and effect.verdict == "below"
+
+
+def test_a_rare_type_is_offered_but_a_few_lucky_examples_do_not_put_it_first(spark, make_dump):
+    tables = community(lambda first_type, _: {"1": 0.7, "2": 0.2, "3": 1}[first_type], "12" * 600 + "3")
+    advice = queries.post_type_recommender(spark, make_dump(**tables)).where("user_id = -26").orderBy("list_position")
+    assert [row.post_type for row in advice.collect()] == ["Question", "Wiki", "Answer"]
 
 
 def test_first_post_models_cope_with_odd_rows(spark, odd_dump):

@@ -128,8 +128,7 @@ def test_id_profiles_are_exact_at_the_edges_of_blocks_and_of_64_bits(spark):
     assert_same_rows(profile_ids(rows, ["key"], ranges=["id"]).collect(), expected)
 
 
-@pytest.mark.parametrize("cell_width", [1.0, 1000.0], ids=["seeded from cells", "all in one cell"])
-def test_kmeans_finds_weighted_means_and_puts_the_heaviest_first(spark, cell_width):
+def test_kmeans_finds_weighted_means_and_puts_the_heaviest_first(spark):
     weighted = [([0.0, 0.0], 3), ([0.0, 2.0], 1), ([50.0, 0.0], 9), ([0.0, 90.0], 1), ([2.0, 90.0], 1)]
     points = literal_table(spark, weighted, "point array<double>, weight bigint")
-    assert fit_centres(points, 3, cell_width) == [[50.0, 0.0], [0.0, 0.5], [1.0, 90.0]]
+    assert fit_centres(points, 3) == [[50.0, 0.0], [0.0, 0.5], [1.0, 90.0]]
