@@ -1,19 +1,22 @@
 """Recommend open questions to new users: most tags in common with their own, then highest velocity.
 
-Joining users to questions by tag would pair everyone who likes a popular tag with all of its questions. Instead,
-each set of tags that occurs together gets a shortlist of its best questions, and a user reads the shortlists of the
-sets that lie within their interests. Nothing is missed: whatever precedes a question on the shortlist of the tags
-that it shares with a user shares at least as many and is livelier, so it is the better recommendation.
+Joining users to questions by tag would pair everyone who likes a popular tag with all of its questions. Instead both
+sides order their tags, rarest first, and grow sets of them one tag at a time, as far as the other side has the set too.
+A set that many users have gets a shortlist of its best questions, which they read. Nothing is missed: whatever precedes
+a question on the shortlist of the tags that it shares with a user shares at least as many and is livelier.
+
+A question stops growing a set once that has fewer users than the question has ways to go on, and is compared with those
+directly. So it makes a bounded number of rows however many users there are, and a long tag list is no burden.
 """
 
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.engagement.velocity import score_questions
 from forumlake.functions.posts import TAG_SEPARATOR, tag_list
-from forumlake.operators.itemsets import add_item, start_combinations
 from forumlake.operators.ranking import top_per_group
 from forumlake.operators.skew import skew_join
 from forumlake.operators.unions import union_all
@@ -22,9 +25,9 @@ from forumlake.threads.structure import questions, thread_posts
 from forumlake.users.activity import newcomers
 
 LIST_SIZE = 5
-# Subsets multiply with every tag. The rare questions and users with more tags than this are matched tag by tag instead.
-MOST_INDEXED_TAGS = 6
-MOST_INDEXED_INTERESTS = 100
+
+# Growing a set takes a shuffle of both sides, so it costs about as much as this many direct comparisons.
+_GROWING_COST = 4
 
 
 def recommend_questions(users: DataFrame, posts: DataFrame, as_of: datetime, size: int = LIST_SIZE) -> DataFrame:
@@ -33,61 +36,79 @@ def recommend_questions(users: DataFrame, posts: DataFrame, as_of: datetime, siz
     A user's interests are the tags of the questions that they did. Without any, they get the liveliest questions.
     """
     authored = thread_posts(posts).withColumnRenamed("owner_user_id", "user_id")
-    tags = F.sort_array(F.coalesce(tag_list(), F.array())).alias("tags")
     with Scratch(posts.sparkSession, "question_lists") as scratch:
         new_users = scratch.save(newcomers(users, as_of).selectExpr("id AS user_id"))
         touched = scratch.save(skew_join(authored, new_users, "user_id", "left_semi").drop("post_id").distinct())
-        likes, of_users = scratch.save_and_measure(_liked_tags(touched, posts), any_broad=F.bool_or("is_broad"))
-        candidates, of_questions = scratch.save_and_measure(
-            score_questions(posts.where("closed_date IS NULL"), as_of).select("question_id", "velocity", tags),
-            any_broad=F.bool_or(F.size("tags") > MOST_INDEXED_TAGS),
-        )
-
-        proposals = _from_shortlists(scratch, candidates, _interests(new_users, likes), touched, size)
-        by_tag = candidates.select("question_id", "velocity", F.size("tags").alias("n"), F.explode("tags").alias("tag"))
-        if of_questions["any_broad"]:
-            broad = scratch.save(by_tag.where(F.col("n") > MOST_INDEXED_TAGS))
-            proposals.append(_count_shared(skew_join(likes, broad, "tag")))
-        if of_users["any_broad"]:
-            proposals.append(_count_shared(skew_join(by_tag, scratch.save(likes.where("is_broad")), "tag")))
-
+        tagged = skew_join(touched, questions(posts).select("question_id", "tags"), "question_id")
+        likes = scratch.save(tagged.select("user_id", F.explode(tag_list()).alias("tag")).distinct())
+        scored = score_questions(posts.where("closed_date IS NULL"), as_of)
+        candidates = scratch.save(scored.select("question_id", "velocity", "tags"))
+
+        compared, wanted, entries = _grow_tag_sets(scratch, likes, candidates)
+        wanted.append(new_users.selectExpr("user_id", "'' AS tag_set", "0 AS shared_tags"))
+        entries.append(candidates.selectExpr("question_id", "velocity", "'' AS tag_set"))
         eligible = (
-            union_all(proposals)
+            union_all(compared + _from_shortlists(scratch, union_all(wanted), union_all(entries), touched, size))
             .groupBy("user_id", "question_id")
-            .agg(F.max("shared_tags").cast("int").alias("shared_tags"), F.max("velocity").alias("velocity"))
+            .agg(F.max("shared_tags").alias("shared_tags"), F.max("velocity").alias("velocity"))
             .join(touched, ["user_id", "question_id"], "left_anti")
         )
         best = top_per_group(eligible, ["user_id"], [F.desc("shared_tags"), F.desc("velocity"), "question_id"], size)
         return materialize(best.select("user_id", "list_position", "question_id", "shared_tags", "velocity"), "lists")
 
 
-def _liked_tags(touched: DataFrame, posts: DataFrame) -> DataFrame:
-    """Each user's different tags, and whether the user `is_broad`: has too many of them for the shortlists."""
-    tagged = skew_join(touched, questions(posts).select("question_id", "tags"), "question_id")
-    likes = tagged.select("user_id", F.explode(tag_list()).alias("tag")).distinct()
-    return likes.selectExpr("*", f"count(*) OVER (PARTITION BY user_id) > {MOST_INDEXED_INTERESTS} AS is_broad")
+def _grow_tag_sets(
+    scratch: Scratch, likes: DataFrame, candidates: DataFrame
+) -> tuple[list[DataFrame], list[DataFrame], list[DataFrame]]:
+    """The pairs that were compared directly, the shortlists that each user reads, and the entries of those lists."""
+    rarity = scratch.save(likes.groupBy("tag").agg(F.count("*").alias("users")))
+    asking = _rarest_first(likes, rarity)
+    offering = _rarest_first(candidates.select("question_id", "velocity", F.explode(tag_list()).alias("tag")), rarity)
+    goes_on = F.expr(f"users > {_GROWING_COST} * pow(2, size(later_tags))")
+    compared, wanted, entries = [], [], []
+    for shared in count(1):
+        asking = scratch.save(_with_next_tag(asking))
+        crowds = asking.groupBy("tag_set").agg(F.count("*").alias("users"))
+        offering, measured = scratch.save_and_measure(
+            skew_join(_with_next_tag(offering), crowds, "tag_set"), any_goes_on=F.bool_or(goes_on)
+        )
+        pairs = skew_join(offering.where(~goes_on), asking.withColumnRenamed("later_tags", "liked"), "tag_set")
+        in_common = f"{shared} + size(array_intersect(later_tags, liked)) AS shared_tags"
+        compared.append(pairs.selectExpr("user_id", "question_id", "velocity", in_common))
+        if not measured["any_goes_on"]:
+            return compared, wanted, entries
+
+        offering = offering.where(goes_on).drop("users")
+        asking = skew_join(asking, offering.select("tag_set").distinct(), "tag_set", "left_semi")
+        wanted.append(asking.selectExpr("user_id", "tag_set", f"{shared} AS shared_tags"))
+        entries.append(offering.drop("later_tags"))
+
 
+def _rarest_first(tagged: DataFrame, rarity: DataFrame) -> DataFrame:
+    """For each user or question, the empty `tag_set`, and as `later_tags` its tags that some new user likes."""
+    ordered = F.expr("sort_array(collect_list(struct(users, tag))).tag AS later_tags")
+    owners = tagged.drop("tag").columns
+    return skew_join(tagged, rarity, "tag").groupBy(owners).agg(ordered).withColumn("tag_set", F.lit(""))
 
-def _interests(new_users: DataFrame, likes: DataFrame) -> DataFrame:
-    """Every new user with the array of their tags; null if they have none or too many."""
-    narrow = likes.where("NOT is_broad").groupBy("user_id").agg(F.collect_list("tag").alias("interests"))
-    return new_users.join(narrow, "user_id", "left")
+
+def _with_next_tag(sets: DataFrame) -> DataFrame:
+    grown = {
+        "tag_set": F.concat("tag_set", F.lit(TAG_SEPARATOR), "tag"),
+        "later_tags": F.expr("slice(later_tags, place + 2, size(later_tags))"),
+    }
+    return sets.select("*", F.posexplode("later_tags").alias("place", "tag")).withColumns(grown).drop("place", "tag")
 
 
 def _from_shortlists(
-    scratch: Scratch, candidates: DataFrame, interests: DataFrame, touched: DataFrame, size: int
+    scratch: Scratch, wanted: DataFrame, entries: DataFrame, touched: DataFrame, size: int
 ) -> list[DataFrame]:
     """What users find on the shortlists of their tag sets.
 
     A user who has touched so much of a full shortlist that under `size` questions remain gets a longer one.
     """
-    entries = _with_tag_subsets(candidates)
-    order, depth = [F.desc("velocity"), "question_id"], 3 * size
-    shortlists = scratch.save(top_per_group(entries, ["tag_set"], order, depth))
-    known_sets = shortlists.where("list_position = 1").select("tag_set")
-    wanted = scratch.save(_tag_sets_within(scratch.save(interests), known_sets))
-    found = []
+    found, needed, depth = [], entries, 3 * size
     while True:
+        shortlists = scratch.save(top_per_group(needed, ["tag_set"], [F.desc("velocity"), "question_id"], depth))
         offers = scratch.save(skew_join(wanted, shortlists, "tag_set"))
         found.append(offers)
         exhausted = (
@@ -101,30 +122,3 @@ def _from_shortlists(
             return found
         depth *= 8
         needed = skew_join(entries, wanted.select("tag_set").distinct(), "tag_set", "left_semi")
-        shortlists = top_per_group(needed, ["tag_set"], order, depth)
-
-
-def _with_tag_subsets(candidates: DataFrame) -> DataFrame:
-    """Each candidate once per subset of its tags, as `tag_set`. One with too many tags only has the empty subset."""
-    subsets = f"if(size(tags) <= {MOST_INDEXED_TAGS}, shiftleft(1, size(tags)), 1)"
-    members = (F.expr(f"if(bit_get(subset, {bit}) = 1, tags[{bit}], NULL)") for bit in range(MOST_INDEXED_TAGS))
-    numbered = candidates.withColumn("subset", F.expr(f"explode(sequence(0, {subsets} - 1))"))
-    return numbered.select("question_id", "velocity", F.concat_ws(TAG_SEPARATOR, *members).alias("tag_set"))
-
-
-def _tag_sets_within(interests: DataFrame, known_sets: DataFrame) -> DataFrame:
-    """Each user's subsets of interests that occur on some candidate. Only a set that occurs is given a further tag."""
-    levels = [interests.selectExpr("user_id", "'' AS tag_set", "0 AS shared_tags")]
-    growing = start_combinations(interests, F.col("interests"))
-    members = []
-    for shared in range(1, MOST_INDEXED_TAGS + 1):
-        members.append(f"tag_{shared}")
-        longer = add_item(growing, members[-1]).withColumn("tag_set", F.concat_ws(TAG_SEPARATOR, *members))
-        # Single tags nearly always occur, and a popular one would be a hot key, so they are not checked.
-        growing = longer if shared == 1 else longer.join(known_sets, "tag_set", "left_semi")
-        levels.append(growing.selectExpr("user_id", "tag_set", f"{shared} AS shared_tags"))
-    return union_all(levels)
-
-
-def _count_shared(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("user_id", "question_id", "velocity").agg(F.count("*").alias("shared_tags"))

@@ -1,10 +1,12 @@
 """The shortcuts that the recommenders take must give the lists that brute force gives."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 
+from forumlake.operators.skew import skew_join
 from forumlake.recommendations import queries, questions, tags
 from forumlake.specification import sql_for, with_shared_terms
 from tests.compare import assert_matches_sql, open_dump
@@ -31,8 +33,8 @@ def test_questions_for_users_who_touched_the_best_or_like_everything(spark, make
     assert [row.shared_tags for row in of_second_user] == [35, 7, 6, 5, 2]
 
 
-def test_questions_for_a_user_with_too_many_interests_for_the_shortlists(spark, make_dump):
-    names = [f"tag{number}" for number in range(questions.MOST_INDEXED_INTERESTS + 1)]
+def test_questions_for_a_user_with_very_many_interests(spark, make_dump):
+    names = [f"tag{number}" for number in range(150)]
     posts = [question(number, [name], 1, owner=1) for number, name in enumerate(names)]
     posts += [question(500 + shared, [*names[:shared], "other"], 50 - shared) for shared in range(4)]
     source = make_dump(users=[{"id": 1, "creation_date": RECENTLY}], posts=posts)
@@ -42,6 +44,33 @@ def test_questions_for_a_user_with_too_many_interests_for_the_shortlists(spark,
     assert [row.shared_tags for row in lists.orderBy("list_position").collect()] == [3, 2, 1, 0]
 
 
+@pytest.mark.parametrize("interests", [7, 120])
+def test_rows_grow_in_proportion_when_everyone_likes_the_same_tags(spark, make_dump, monkeypatch, interests):
+    def crowd(size):
+        """As many new users as there are open questions of seven tags. One tag is on all, and two more are common."""
+        chance, posts = random.Random(size), []
+
+        def drawn(count):
+            return ["all", *chance.sample("abcd", 2), *map(str, chance.sample(range(50 * size), count - 3))]
+
+        for number in range(size):
+            liked, offered = drawn(interests), drawn(7)
+            posts += [question(number, liked, 0, owner=number), question(-1 - number, offered, chance.randint(1, 99))]
+        return make_dump(users=[{"id": number, "creation_date": RECENTLY} for number in range(size)], posts=posts)
+
+    def counted_join(*arguments):
+        rows = skew_join(*arguments)
+        joined[-1] += rows.count()
+        return rows
+
+    joined = []
+    monkeypatch.setattr(questions, "skew_join", counted_join)
+    for source in map(crowd, (200, 800)):
+        joined.append(0)
+        assert_matches_sql(queries.recommend_questions(spark, source), source, sql_for(queries.recommend_questions))
+    assert joined[1] < 5 * joined[0]
+
+
 def tag_uses(source, period):
     sql = f"""SELECT owner_user_id, tag, count(*) FROM thread_posts JOIN post_tags ON id = question_id
               WHERE owner_user_id IS NOT NULL AND creation_date {period} GROUP BY ALL"""
