@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -13,15 +14,17 @@ from forumlake.defaults import FIRST_YEAR
 from forumlake.directory import all_queries
 from forumlake.plans import backfill, daily, refresh
 from forumlake.plans.journal import Journal
+from forumlake.plans.releases import Releases
+from forumlake.quality import alerts
 from forumlake.session import build_session
-from forumlake.sources.dump import BATCH_BYTES, Dump, MissingColumnsError
+from forumlake.sources.dump import BATCH_BYTES, Dump, SchemaError
 from forumlake.sources.lookups import post_types, with_post_type
 from forumlake.sources.schemas import DUMP_TABLES
-from forumlake.sources.warehouse import Warehouse
+from forumlake.sources.warehouse import Warehouse, dropping_temporary_warehouses
 from forumlake.streaming import activation, engagement, ingest
 from forumlake.tables import bronze, charts, gold, silver, tags, views
 from forumlake.tables.job import TableJob
-from forumlake.tables.versioned import VersionedTable
+from forumlake.tables.versioned import TARGET_FILE_BYTES, VersionedTable
 from forumlake.users.activity import ACTIVATION_DAYS, activities
 
 Arguments = argparse.Namespace
@@ -51,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("forumlake").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (AnalysisException, FileExistsError, FileNotFoundError, MissingColumnsError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as error:
         raise SystemExit(f"forumlake: {error}") from error
     if result is not None:
         result.show(SHOWN_ROWS)
@@ -68,11 +71,18 @@ def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _status(spark: SparkSession, args: Arguments) -> None:
-    """Show how far the last refresh got, and exit with an error if a table failed, was slow or was late."""
-    status = Journal.latest(_warehouse(spark, args)).status()
+    """Show how the last run went and what its checks found; exit with an error if either calls for an alert."""
+    warehouse = _warehouse(spark, args)
+    journal = Journal.latest(warehouse)
+    released_as_of = warehouse.exists("activation_rate") and Releases(warehouse, "activation_rate").visible_as_of()
+    as_of = args.as_of or released_as_of or datetime.fromisoformat(json.loads(journal.parameters())["as_of"])
+    status, findings = journal.status(), alerts.stored_findings(warehouse, as_of)
     status.orderBy("started_at", "table_name").show(SHOWN_ROWS, truncate=60)
-    if alerts := status.where("alert IS NOT NULL").collect():
-        raise SystemExit(", ".join(f"{row.table_name}: {row.alert}" for row in alerts))
+    findings.orderBy("check_name", "subject").show(SHOWN_ROWS)
+    raised = status.where("alert IS NOT NULL").select("table_name", "alert").collect()
+    raised += findings.where("alert").select("subject", "check_name").collect()
+    if raised:
+        raise SystemExit(", ".join(f"{subject}: {alert}" for subject, alert in sorted(raised)))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -98,12 +108,42 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge pending deliveries into silver and bring gold up to date."""
+    """Take in the pending deliveries, bring silver, gold and charts up to date, and store the quality checks."""
     warehouse = _warehouse(spark, args)
-    daily.daily_refresh(warehouse, *Dump(spark, args.source).read_many("post_changes", "user_changes"))
+    daily.daily_refresh(warehouse, Dump(spark, args.source), args.chart_year)
     return charts.in_month_order(daily.activation_change(warehouse))
 
 
+def _alerts(spark: SparkSession, args: Arguments) -> None:
+    """Store the findings of each day's deliveries, and exit with an error if the latest day raised an alert."""
+    tables = Dump(spark, args.source).read_many("users", "posts", "user_changes", "post_changes")
+    findings = alerts.check_deliveries(_warehouse(spark, args), *tables)
+    runs = alerts.run_status(findings).orderBy("batch_date", ascending=False)
+    runs.show(SHOWN_ROWS, truncate=False)
+    if (latest := runs.first()) and latest.alerts:
+        raise SystemExit(f"{latest.batch_date}: {', '.join(latest.alerts)}")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fold the merged deliveries of a silver table into few large files."""
+    table = VersionedTable(_warehouse(spark, args), args.table)
+    table.compact(args.target_bytes)
+    return table.storage()
+
+
+def _rollback(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Return a gold table to its release before the current one."""
+    releases = Releases(_warehouse(spark, args), args.table)
+    releases.roll_back()
+    return releases.attempts().orderBy("attempt", ascending=False)
+
+
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that earlier runs wrote and no table reads any more. Ask while no load is running."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Reload one year of a bronze table and leave the other years alone."""
     backfill.backfill_year(Dump(spark, args.source), _warehouse(spark, args), args.table, args.year)
@@ -133,16 +173,17 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
             return engagement.track_fast_answers(arriving("posts"), warehouse)
 
 
-def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries on a dump."""
     query = all_queries()[args.name]
     if args.as_of and "as_of" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} takes no --as-of")
-    result = query(spark, args.source, **({"as_of": args.as_of} if args.as_of else {}))
-    if args.output is None:
-        return result
-    result.write.parquet(args.output)
-    return None
+    with dropping_temporary_warehouses(spark):
+        result = query(spark, args.source, **({"as_of": args.as_of} if args.as_of else {}))
+        if args.output is None:
+            result.show(SHOWN_ROWS)
+        else:
+            result.write.parquet(args.output)
 
 
 def _list() -> None:
@@ -174,8 +215,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_refresh, source, target, timed, charted)
     add(_resume, target)
-    add(_status, target)
-    add(_daily, source, target)
+    add(_status, target, timed)
+    add(_daily, source, target, charted)
+    add(_alerts, source, target)
+    add(_rollback, target).add_argument("table", help="a gold table that the daily job has published")
+    add(_unused, target)
+
+    compact = add(_compact, target)
+    compact.add_argument("table", choices=daily.MERGED_FEEDS)
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of the new files")
 
     sql = add(_sql, target)
     sql.add_argument("statement", help="tables need no prefix, and parquet.`PATH` reads files")

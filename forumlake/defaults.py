@@ -3,12 +3,16 @@
 They suit a dump that covers 2008 to 2011. All times are UTC.
 """
 
-from datetime import datetime
+from datetime import datetime, time
 
 AS_OF = datetime(2012, 1, 1)
 HISTORY_AS_OF = datetime(2011, 1, 1)
 FIRST_YEAR = 2008
 BACKFILL_YEAR = 2009
+# The daily job runs at this time on the day of a delivery.
+RUN_TIME = time(2, 0)
+# Users who signed up later have not had the 30 days in which the onboarding trial measures retention.
+TRIAL_SIGNUPS_BEFORE = datetime(2011, 12, 1)
 
 # Models learn from what happened before the first date of their split and are judged on the rest.
 USERS_TEST_FROM = datetime(2011, 1, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.numbers import exact_sum, fraction_sort_key, half_up_quotient, rescale
 from forumlake.functions.posts import is_question
-from forumlake.functions.times import NANOS_PER_SECOND, epoch_nanos, epoch_seconds, moment
+from forumlake.functions.times import epoch_seconds, moment
 
 # Points per unit of each counter.
 WEIGHTS = {"view_count": 1, "answer_count": 10, "score": 5}
@@ -19,16 +19,18 @@ def points(weights: dict[str, int] = WEIGHTS) -> Column:
     return F.expr(" + ".join(f"coalesce({counter}, 0) * {weight}L" for counter, weight in weights.items()))
 
 
-def score_posts(posts: DataFrame, as_of: datetime, weights: dict[str, int] = WEIGHTS) -> DataFrame:
+def score_posts(posts: DataFrame, as_of: datetime | Column, weights: dict[str, int] = WEIGHTS) -> DataFrame:
     """The posts with positive points and age, plus `points`, `hours_old`, `velocity` and `velocity_cents`.
 
     Age is taken in whole seconds and rounded to a millionth of an hour. Velocity is points over that age, rounded
-    half-up to two decimals; `velocity_cents` is the same as an integer, for exact sums and comparisons.
+    half-up to two decimals; `velocity_cents` is the same as an integer, for exact sums and comparisons. A column
+    `as_of` gives each row its own time, in whole seconds.
     """
-    age_seconds = epoch_nanos(as_of) // NANOS_PER_SECOND - epoch_seconds("creation_date")
+    now = as_of if isinstance(as_of, Column) else moment(as_of.replace(microsecond=0))
+    age_seconds = epoch_seconds(now) - epoch_seconds("creation_date")
     micro_hours = F.col("micro_hours")
     return (
-        posts.where(F.col("creation_date") < moment(as_of.replace(microsecond=0)))
+        posts.where(F.col("creation_date") < now)
         .withColumns({"points": points(weights), "micro_hours": half_up_quotient(age_seconds * 10**6, 3600)})
         .where("points > 0")
         .withColumn("velocity_cents", half_up_quotient(F.col("points") * 10**8, micro_hours))
@@ -38,7 +40,7 @@ def score_posts(posts: DataFrame, as_of: datetime, weights: dict[str, int] = WEI
     )
 
 
-def score_questions(posts: DataFrame, as_of: datetime, weights: dict[str, int] = WEIGHTS) -> DataFrame:
+def score_questions(posts: DataFrame, as_of: datetime | Column, weights: dict[str, int] = WEIGHTS) -> DataFrame:
     """`score_posts` for questions only, with `id` named `question_id`."""
     return score_posts(posts.where(is_question()), as_of, weights).withColumnRenamed("id", "question_id")
 

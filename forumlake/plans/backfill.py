@@ -23,7 +23,7 @@ def backfill_year(dump: Dump, warehouse: Warehouse, name: str, year: int, load_r
     if YEAR not in warehouse.read(name).columns:
         raise ValueError(f"Table {name} is not partitioned by year; reload it whole")
     rows = dump.read(name, year).withColumn("load_run", F.lit(load_run).cast("int"))
-    warehouse.replace_years(name, conform(name, rows), [year])
+    warehouse.replace_partitions(name, conform(name, rows), [year])
 
 
 def loads_by_year(votes: DataFrame) -> DataFrame:

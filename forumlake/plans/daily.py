@@ -1,69 +1,98 @@
-"""Daily deliveries of new and changed posts and accounts."""
+"""The scheduled job: take in the day's deliveries, bring silver, gold and charts up to date, and check the result."""
 
-import logging
-from datetime import date, datetime, time
+import json
+from collections.abc import Collection
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.timelines import Timeline
-from forumlake.operators.unions import union_all
+from forumlake.defaults import AS_OF, FIRST_YEAR, RUN_TIME
+from forumlake.plans.inbox import Inbox
+from forumlake.plans.journal import Journal
+from forumlake.plans.releases import Releases
+from forumlake.quality.keys import orphan_findings, primary_key_findings
+from forumlake.quality.values import row_count_anomalies, velocity_outliers
 from forumlake.session import map_concurrently
+from forumlake.sources.dump import Dump
 from forumlake.sources.lookups import with_post_type
-from forumlake.sources.scratch import materialize
 from forumlake.sources.warehouse import Warehouse
-from forumlake.tables import gold
+from forumlake.tables import bronze, charts, gold
+from forumlake.tables.job import TableJob
 from forumlake.tables.versioned import VersionedTable
 
-logger = logging.getLogger(__name__)
-
-RUN_TIME = time(2, 0)
+# The stored tables that take deliveries, each with its feed.
+MERGED_FEEDS = {"fact_posts": "post_changes", "dim_users": "user_changes"}
+APPENDED_FEEDS = {"comments": "daily_comments", "votes": "daily_votes"}
+DERIVED_LAYERS = ("gold", "chart", "quality")
 PREVIOUS_ACTIVATION = "activation_rate_previous"
 
 
-def apply_each_batch(table: VersionedTable, changes: DataFrame) -> list[date]:
+def apply_each_batch(table: VersionedTable, dump: Dump, feed: str) -> list[date]:
     """Merge and record the pending deliveries a day at a time, so that a stopped run resumes at its first open day."""
-
-    def record(batch: date) -> None:
-        table.record_batches([batch])
-        logger.info("Merged the delivery of %s into %s", batch, table.name)
-
-    if pending := table.pending_batches(changes):
-        table.quarantine(_delivered_on(changes, pending))
-        table.merge_by_batch(changes, pending, record)
-    return pending
+    inbox = Inbox(dump, feed, table.warehouse, table.base_name)
+    if (changes := inbox.pending_rows()) is None:
+        return []
+    batches = inbox.open_batches(changes)
+    table.quarantine(changes)
+    table.merge_by_batch(changes, batches, lambda batch: inbox.record([batch], is_complete=False))
+    inbox.record()
+    return batches
 
 
-def apply_batches_together(table: VersionedTable, changes: DataFrame) -> list[date]:
-    """Merge and record all pending deliveries with one rewrite. The result is that of `apply_each_batch`."""
-    if pending := _merge_pending(table, changes):
-        table.record_batches(pending)
-    return pending
+def apply_batches_together(table: VersionedTable, dump: Dump, feed: str) -> list[date]:
+    """Merge and record all pending deliveries with one write. The result is that of `apply_each_batch`."""
+    inbox = Inbox(dump, feed, table.warehouse, table.base_name)
+    return _merge(table, inbox, inbox.pending_rows())
 
 
-def daily_refresh(warehouse: Warehouse, post_changes: DataFrame, user_changes: DataFrame) -> list[date]:
-    """Merge the pending deliveries into silver and rebuild gold as of 02:00 on the last one; return their dates.
+def daily_refresh(
+    warehouse: Warehouse,
+    dump: Dump,
+    chart_year: int = FIRST_YEAR,
+    layers: Collection[str] = DERIVED_LAYERS,
+    dump_as_of: datetime = AS_OF,
+) -> list[date]:
+    """Take in every file of the four feeds that is not yet applied, rebuild `layers`, and return the merged dates.
 
-    Gold is rebuilt from a few narrow columns rather than patched, because a changed owner or sign-up can undo an
-    activation. Deliveries are recorded last, so a stopped run is completed by running it again.
+    Nothing is loaded unless all pending files have their declared columns. Gold is built as of 02:00 on the latest
+    delivery date, or of `dump_as_of` before the first. It is rebuilt from a few narrow columns rather than patched,
+    because a changed owner or sign-up can undo an activation. The checks run even if nothing came, which is how an
+    outage shows. A stopped run is completed by running it again.
     """
-    spark = warehouse.spark
-    feeds = {
-        VersionedTable(warehouse, "fact_posts"): with_post_type(post_changes, warehouse.read("post_type")),
-        VersionedTable(warehouse, "dim_users"): user_changes,
-    }
-    merged = dict(map_concurrently(spark, lambda table: (table, _merge_pending(table, feeds[table])), feeds))
-    batches = sorted(set().union(*merged.values()))
-    if not batches:
-        return []
-
-    delivered = [table.applied_batches().union(pending) for table, pending in merged.items()]
-    _keep_previous_activation(warehouse, deliveries=sum(map(len, delivered)))
-    as_of = datetime.combine(max(set().union(*delivered)), RUN_TIME)
-    jobs = [gold.activation_rate_job(), gold.engagement_velocity_job(as_of=as_of)]
-    map_concurrently(spark, lambda job: job.run(warehouse), jobs)
-    map_concurrently(spark, lambda table: table.record_batches(merged[table]), feeds)
-    return batches
+    spark, batches = warehouse.spark, set()
+    journal = Journal.begin(warehouse, json.dumps({"source": dump.root, "as_of": dump_as_of.isoformat()}), "daily")
+    with journal.building("deliveries"):
+        inboxes = {table: Inbox(dump, feed, warehouse, table) for table, feed in APPENDED_FEEDS.items()}
+        for table, feed in MERGED_FEEDS.items():
+            inboxes[table] = Inbox(dump, feed, warehouse, VersionedTable(warehouse, table).base_name)
+        pending = dict(zip(inboxes, map_concurrently(spark, Inbox.pending_rows, inboxes.values()), strict=True))
+
+    def take_in(table: str) -> None:
+        inbox, rows = inboxes[table], pending[table]
+        with journal.building(table):
+            if table in APPENDED_FEEDS:
+                inbox.append_once(None if rows is None else bronze.conform(table, rows))
+                return
+            if table == "fact_posts" and rows is not None:
+                rows = with_post_type(rows, warehouse.read("post_type"))
+            batches.update(_merge(VersionedTable(warehouse, table), inbox, rows))
+
+    map_concurrently(spark, take_in, inboxes)
+    _keep_previous_activation(warehouse, deliveries=sum(len(inbox.applied_files()) for inbox in inboxes.values()))
+    last_batch = max((batch for inbox in inboxes.values() for batch in inbox.applied_batches()), default=None)
+    as_of = datetime.combine(last_batch, RUN_TIME) if last_batch else dump_as_of
+
+    def rebuild(job: TableJob) -> None:
+        with journal.building(job.name):
+            if job.layer == "gold":
+                Releases(warehouse, job.name).publish(job.transform(**job.read(warehouse)), as_of)
+            else:
+                job.run(warehouse)
+
+    for stage in _stages(as_of, chart_year):
+        map_concurrently(spark, rebuild, [job for job in stage if job.layer in layers])
+    return sorted(batches)
 
 
 def activation_change(warehouse: Warehouse) -> DataFrame:
@@ -76,73 +105,40 @@ def activation_change(warehouse: Warehouse) -> DataFrame:
     return compared.drop("month_before").fillna(0, ["users_before", "activated_before"])
 
 
-def delivery_audit(starting_rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Account for every row of each delivery under the first heading that fits.
-
-    repeated: a further copy of a change. rejected: no id. superseded: the same delivery has a newer change to the id.
-    stale: an earlier delivery has. updated: the id was there before. inserted: it wasn't.
-
-    Changes are reduced to one row per id and delivery first, so the window holds at most one row a day for an id.
-    """
-    earlier_deliveries = Window.partitionBy("id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
-    outcome = """CASE WHEN id IS NULL THEN NULL
-                      WHEN earlier > newest THEN 'stale'
-                      WHEN earlier IS NOT NULL OR existed THEN 'updated'
-                      ELSE 'inserted' END"""
-    return (
-        changes.groupBy("id", "batch_date", "changed_at", "change_id")
-        .count()
-        .groupBy("id", "batch_date")
-        .agg(
-            F.sum("count").alias("received"),
-            F.count("*").alias("different"),
-            F.max(F.struct("changed_at", "change_id")).alias("newest"),
-        )
-        .withColumn("earlier", F.max("newest").over(earlier_deliveries))
-        .join(starting_rows.selectExpr("id", "true AS existed"), "id", "left")
-        .withColumn("outcome", F.expr(outcome))
-        .groupBy("batch_date")
-        .agg(
-            F.expr("sum(received) AS received"),
-            F.expr("sum(received - different) AS repeated"),
-            F.expr("sum(if(id IS NULL, different, 0)) AS rejected"),
-            F.expr("sum(if(id IS NULL, 0, different - 1)) AS superseded"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("stale", "updated", "inserted")),
-        )
-    )
-
-
-def version_history(starting_rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version that a row has had, valid from its change until the next: a slowly changing dimension of type 2.
-
-    A starting row is `version` 0 and has no `valid_from`, and the current version has no `valid_to`. Versions follow
-    the order in which the source changed, so a late delivery takes its place between the others.
-    """
-    identified = changes.where("id IS NOT NULL").drop("batch_date")
-    timeline = Timeline.of(identified, "id", "changed_at", "change_id")
-    changed = materialize(timeline.with_position(identified.distinct(), "version"), "versions")
-    ends = changed.selectExpr("id", "version - 1 AS version", "changed_at AS valid_to")
-    return (
-        union_all([starting_rows.selectExpr("*", "0L AS version"), changed])
-        .join(ends, ["id", "version"], "left")
-        .selectExpr(*starting_rows.columns, "version", "change_id", "changed_at AS valid_from", "valid_to")
-    )
+def _merge(table: VersionedTable, inbox: Inbox, changes: DataFrame | None) -> list[date]:
+    if changes is None:
+        return []
+    steps = [inbox.open_batches, table.quarantine, table.merge]
+    batches, _, _ = map_concurrently(table.warehouse.spark, lambda step: step(changes), steps)
+    inbox.record(batches)
+    return batches
 
 
-def _delivered_on(changes: DataFrame, batches: list[date]) -> DataFrame:
-    return changes.where(F.col("batch_date").isin(batches))
+def _stages(as_of: datetime, chart_year: int) -> list[list[TableJob]]:
+    def of_current_tables(name: str, check) -> TableJob:
+        def transform(fact_posts: DataFrame, dim_users: DataFrame, **events: DataFrame) -> DataFrame:
+            return check({"posts": fact_posts, "users": dim_users} | events)
 
+        return TableJob(name, "quality", (*MERGED_FEEDS, *APPENDED_FEEDS), transform)
 
-def _merge_pending(table: VersionedTable, changes: DataFrame) -> list[date]:
-    if pending := table.pending_batches(changes):
-        delivered = _delivered_on(changes, pending)
-        map_concurrently(table.warehouse.spark, lambda step: step(delivered), [table.quarantine, table.merge])
-        logger.info("Merged %d deliveries up to %s into %s", len(pending), pending[-1], table.name)
-    return pending
+    return [
+        [
+            gold.activation_rate_job(),
+            gold.engagement_velocity_job(as_of=as_of),
+            of_current_tables("dq_null_keys", primary_key_findings),
+            of_current_tables("dq_orphans", orphan_findings),
+        ],
+        [
+            charts.cohort_chart_job(chart_year),
+            charts.tag_bubble_job(),
+            TableJob("dq_velocity_outliers", "quality", ("engagement_velocity",), velocity_outliers),
+            of_current_tables("dq_rowcount_anomaly", row_count_anomalies),
+        ],
+    ]
 
 
 def _keep_previous_activation(warehouse: Warehouse, deliveries: int) -> None:
-    """Copy `activation_rate` aside, unless a stopped run did so and may have replaced or dropped it since."""
+    """Copy `activation_rate` aside, unless a run with the same deliveries did so and may have replaced it since."""
     if not warehouse.exists("activation_rate"):
         return
     if warehouse.exists(PREVIOUS_ACTIVATION):

@@ -1,7 +1,10 @@
-"""The durable record of a refresh, and the reports that operators read from it."""
+"""The durable record of a refresh or a daily run, and the reports that operators read from it."""
 
 import json
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
@@ -14,6 +17,8 @@ from forumlake.operators.ranking import first_per_group
 from forumlake.sources import files
 from forumlake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A table that takes longer than the first, or a refresh that takes longer than the second, calls for an alert.
 SLOW_TABLE = timedelta(minutes=30)
 DEADLINE = timedelta(hours=2)
@@ -24,7 +29,7 @@ _PARAMETERS_FILE = "_parameters.json"
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder beside the warehouse's tables with the parameters of one refresh and a small file for each event.
+    """A folder beside the warehouse's tables with the parameters of one run and a small file for each event.
 
     The files are written directly. A Spark job would wait behind the builds, and a stop would lose their record.
     """
@@ -33,22 +38,22 @@ class Journal:
     folder: str
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, parameters: str) -> Self:
-        """The journal of a new refresh. Those of earlier ones are kept."""
-        folder = f"{warehouse.location}/_refreshes/{utc_now():%Y%m%dT%H%M%S%f}"
+    def begin(cls, warehouse: Warehouse, parameters: str, kind: str = "refresh") -> Self:
+        """The journal of a new run. Those of earlier ones are kept."""
+        folder = f"{warehouse.location}/_runs/{utc_now():%Y%m%dT%H%M%S%f}-{kind}"
         files.write_text(warehouse.spark, f"{folder}/{_PARAMETERS_FILE}", parameters)
         return cls(warehouse.spark, folder)
 
     @classmethod
-    def latest(cls, warehouse: Warehouse) -> Self:
-        """The journal of the refresh that was begun last."""
-        begun = files.matching(warehouse.spark, f"{warehouse.location}/_refreshes/*/{_PARAMETERS_FILE}")
+    def latest(cls, warehouse: Warehouse, kind: str | None = None) -> Self:
+        """The journal of the run, of one `kind` if that is given, that was begun last."""
+        begun = files.matching(warehouse.spark, f"{warehouse.location}/_runs/*-{kind or '*'}/{_PARAMETERS_FILE}")
         if not begun:
-            raise FileNotFoundError(f"Schema {warehouse.schema} has had no refresh")
+            raise FileNotFoundError(f"Schema {warehouse.schema} has had no {kind or 'run'}")
         return cls(warehouse.spark, max(begun).removesuffix(f"/{_PARAMETERS_FILE}"))
 
     def parameters(self) -> str:
-        """The text with which the refresh was begun."""
+        """The text with which the run was begun."""
         return files.read_text(self.spark, f"{self.folder}/{_PARAMETERS_FILE}")
 
     def record(self, attempt: int, table: str, event: str, error: str | None = None) -> None:
@@ -57,6 +62,18 @@ class Journal:
         text = json.dumps(entry | {"logged_at": utc_now().isoformat()})
         files.write_text(self.spark, f"{self.folder}/{uuid.uuid4().hex}.json", text)
 
+    @contextmanager
+    def building(self, table: str, attempt: int = 1) -> Iterator[None]:
+        """Record a block as the build of a table."""
+        self.record(attempt, table, "started")
+        try:
+            yield
+        except Exception as error:
+            self.record(attempt, table, "failed", f"{type(error).__name__}: {error}")
+            raise
+        self.record(attempt, table, "finished")
+        logger.info("Attempt %d finished %s", attempt, table)
+
     def events(self) -> DataFrame:
         """All events, a few per table. One whose file was cut short by a stop counts as not recorded."""
         return self.spark.read.schema(_EVENT_SCHEMA).json(self.folder).where("logged_at IS NOT NULL")
@@ -76,7 +93,7 @@ class Journal:
         """Per table, its latest attempt: its `state`, its `seconds` so far, and any `error`.
 
         `alert` is 'failed', 'slow' if the table took longer than `slow_table`, 'late' if it was not finished within
-        `deadline` of the start of the refresh, and otherwise null.
+        `deadline` of the start of the run, and otherwise null.
         """
         events = self.events()
         attempts = events.groupBy("table_name", "attempt").agg(

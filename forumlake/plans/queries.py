@@ -4,16 +4,19 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlake.defaults import AS_OF, BACKFILL_YEAR, FIRST_YEAR
-from forumlake.plans import backfill, daily, refresh
+from forumlake.operators.unions import union_all
+from forumlake.plans import backfill, changes, daily, refresh
 from forumlake.plans.journal import Journal
 from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump
+from forumlake.sources.scratch import materialize
 from forumlake.sources.warehouse import YEAR, Warehouse
 from forumlake.tables import bronze, gold, silver
 from forumlake.tables.standalone import derive
-from forumlake.tables.versioned import VersionedTable
+from forumlake.tables.versioned import BOOKKEEPING, TARGET_FILE_BYTES, VersionedTable
 
 
 class _PlannedStop(Exception):
@@ -52,31 +55,45 @@ def backfill_one_year(spark: SparkSession, source: str, year: int = BACKFILL_YEA
 
 def posts_daily_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The posts after merging each day's delivery in turn, with their year and the change they came from."""
-    posts, changes = Dump(spark, source).read_many("posts", "post_changes")
-    table = VersionedTable(Warehouse.temporary(spark), "posts")
-    table.start(posts)
-    daily.apply_each_batch(table, changes)
-    return table.read().select(*posts.drop(YEAR).columns, YEAR, "change_id")
+    posts = _merged_posts(spark, source).read()
+    return posts.select(*posts.drop(*BOOKKEEPING).columns, YEAR, "change_id")
+
+
+def posts_table_compaction(spark: SparkSession, source: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the posts after all daily merges; report each year's rows, and its files before and after."""
+    table = _merged_posts(spark, source)
+    before = materialize(table.storage().selectExpr(YEAR, "files AS files_before"), "storage")
+    table.compact(target_bytes)
+    contents = table.read().selectExpr(
+        YEAR,
+        "1L AS row_count",
+        "bigint(change_id IS NOT NULL) AS changed_rows",
+        "bigint(score) AS score_total",
+        "bigint(octet_length(body)) AS body_bytes",
+    )
+    after = table.storage().selectExpr(YEAR, "stored_rows", "files AS files_after", "bytes AS bytes_after")
+    figures = [*contents.columns[1:], "stored_rows", "files_before", "files_after", "bytes_after"]
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in figures)
+    return union_all([contents, before, after]).groupBy(YEAR).agg(*totals).where("row_count > 0")
 
 
 def users_daily_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The users dimension after merging all deliveries, with whether each row was kept, updated or inserted."""
-    users, changes = Dump(spark, source).read_many("users", "user_changes")
-    table = VersionedTable(Warehouse.temporary(spark), "dim_users")
-    table.start(users)
-    daily.apply_batches_together(table, changes)
+    dump, table = Dump(spark, source), VersionedTable(Warehouse.temporary(spark), "dim_users")
+    table.start(dump.read("users"))
+    daily.apply_batches_together(table, dump, "user_changes")
     return table.read().drop("changed_at", YEAR)
 
 
 def dim_users_history(spark: SparkSession, source: str) -> DataFrame:
     """Every version of every account with the time in which it held, so that reports can use past locations."""
-    history = daily.version_history(*Dump(spark, source).read_many("users", "user_changes"))
+    history = changes.version_history(*Dump(spark, source).read_many("users", "user_changes"))
     return Warehouse.temporary(spark).replace("dim_users_history", history)
 
 
 def daily_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """What becomes of every row of each daily posts delivery. Nothing is stored."""
-    return daily.delivery_audit(*Dump(spark, source).read_many("posts", "post_changes"))
+    return changes.delivery_audit(*Dump(spark, source).read_many("posts", "post_changes"))
 
 
 def daily_refresh(spark: SparkSession, source: str) -> DataFrame:
@@ -92,5 +109,12 @@ def daily_refresh(spark: SparkSession, source: str) -> DataFrame:
     gold_jobs = [gold.activation_rate_job(), gold.engagement_velocity_job(as_of=AS_OF)]
     map_concurrently(spark, lambda job: job.load(warehouse, derive(dump, job.name)), base_jobs)
     map_concurrently(spark, lambda job: job.run(warehouse), gold_jobs)
-    daily.daily_refresh(warehouse, *dump.read_many("post_changes", "user_changes"))
+    daily.daily_refresh(warehouse, dump, layers=["gold"])
     return daily.activation_change(warehouse)
+
+
+def _merged_posts(spark: SparkSession, source: str) -> VersionedTable:
+    dump, table = Dump(spark, source), VersionedTable(Warehouse.temporary(spark), "posts")
+    table.start(dump.read("posts"))
+    daily.apply_each_batch(table, dump, "post_changes")
+    return table

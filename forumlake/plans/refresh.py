@@ -1,7 +1,6 @@
 """The full refresh: raw files to bronze, silver, gold and chart data, with quality checks and restart."""
 
 import json
-import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -15,16 +14,14 @@ from forumlake.operators.unions import union_all
 from forumlake.plans.journal import Journal
 from forumlake.quality.keys import orphan_findings, primary_key_findings
 from forumlake.quality.schema import schema_findings
-from forumlake.quality.values import velocity_outliers
+from forumlake.quality.values import row_count_anomalies, velocity_outliers
 from forumlake.session import map_concurrently
 from forumlake.sources.dump import Dump
-from forumlake.sources.schemas import DUMP_TABLES
+from forumlake.sources.schemas import DAILY_TABLES, DUMP_TABLES
 from forumlake.sources.warehouse import Warehouse
 from forumlake.tables import bronze, charts, gold, silver
 from forumlake.tables.job import TableJob
 
-logger = logging.getLogger(__name__)
-
 LAYERS = ("bronze", "silver", "gold", "chart", "quality")
 
 # The column whose sum lets an operator compare two builds of a table at a glance.
@@ -51,11 +48,11 @@ class RefreshPlan:
         """The jobs in order. Those of one stage run side by side and read only what earlier stages stored."""
         dump, sources = Dump(spark, self.source), tuple(DUMP_TABLES)
         stages = [
-            [*bronze.jobs(dump), TableJob("dq_schema", "quality", (), lambda: schema_findings(dump.raw_tables()))],
+            [*bronze.jobs(dump), TableJob("dq_schema", "quality", (), lambda: schema_findings(dump))],
             [
                 silver.fact_posts_job(),
                 silver.dim_users_job(),
-                TableJob("dq_null_keys", "quality", sources, lambda **tables: primary_key_findings(tables)),
+                TableJob("dq_null_keys", "quality", (), lambda: primary_key_findings(dump.raw_tables())),
             ],
             [
                 gold.activation_rate_job(),
@@ -66,6 +63,7 @@ class RefreshPlan:
                 charts.cohort_chart_job(self.chart_year),
                 charts.tag_bubble_job(),
                 TableJob("dq_velocity_outliers", "quality", ("engagement_velocity",), velocity_outliers),
+                TableJob("dq_rowcount_anomaly", "quality", DAILY_TABLES, lambda **tables: row_count_anomalies(tables)),
             ],
         ]
         return [[job for job in stage if job.layer in self.layers] for stage in stages]
@@ -98,7 +96,7 @@ def refresh(
 
 def resume(warehouse: Warehouse, after_write: AfterWrite | None = None) -> DataFrame:
     """Continue the last refresh with its own parameters, building only the tables not recorded as finished."""
-    journal = Journal.latest(warehouse)
+    journal = Journal.latest(warehouse, "refresh")
     events = journal.events().collect()
     number = max((event.attempt for event in events), default=0) + 1
     finished = {event.table_name for event in events if event.event == "finished"}
@@ -124,16 +122,10 @@ def _attempt(
     """Build what is not `finished`. A failure lets the other tables of its stage finish first, and is then raised."""
 
     def build(job: TableJob) -> None:
-        journal.record(number, job.name, "started")
-        try:
+        with journal.building(job.name, number):
             job.run(warehouse)
             if after_write:
                 after_write(job.name)
-        except Exception as error:
-            journal.record(number, job.name, "failed", f"{type(error).__name__}: {error}")
-            raise
-        journal.record(number, job.name, "finished")
-        logger.info("Attempt %d finished the %s table %s", number, job.layer, job.name)
 
     stages = RefreshPlan.from_json(journal.parameters()).stages(warehouse.spark)
     for stage in stages:

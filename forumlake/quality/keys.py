@@ -1,11 +1,10 @@
 """Primary and foreign key checks. `tables` maps the names of the dump tables to their rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.bitsets import bit_of, block_of
 from forumlake.operators.unions import union_all
-from forumlake.sizing import is_small
 from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import materialize
 
@@ -39,7 +38,7 @@ def primary_key_findings(tables: dict[str, DataFrame]) -> DataFrame:
     blocks = materialize(_id_blocks(rows), "id_blocks")
     totals = blocks.groupBy("number").agg(*(F.sum(name).alias(name) for name in _KEY_COUNTS))
     conflicts = (
-        _versions_to_compare(tables, rows, blocks)
+        _rows_of_suspects(rows, blocks)
         .distinct()
         .groupBy("number", "id")
         .count()
@@ -56,7 +55,9 @@ def orphan_findings(tables: dict[str, DataFrame]) -> DataFrame:
     Children are counted per value before the join, so a hot parent is one row, and each parent is joined only once.
     """
     described = [
-        (number, f"raw_{child}", column, f"raw_{parent}") for number, (child, column, parent) in enumerate(FOREIGN_KEYS)
+        (number, f"raw_{child}", column, f"raw_{parent}")
+        for number, (child, column, parent) in enumerate(FOREIGN_KEYS)
+        if child in tables
     ]
     columns = "number int, child_table string, child_column string, parent_table string"
     names = literal_table(tables["posts"].sparkSession, described, columns)
@@ -78,7 +79,7 @@ def _values_pointing_to(parent: str, tables: dict[str, DataFrame]) -> DataFrame:
     values = union_all(
         tables[child].selectExpr(f"{number} AS number", f"{column} AS id")
         for number, (child, column, target) in enumerate(FOREIGN_KEYS)
-        if target == parent
+        if target == parent and child in tables
     )
     return values.groupBy("number", "id").count().join(tables[parent].selectExpr("id", "true AS found"), "id", "left")
 
@@ -102,22 +103,7 @@ def _id_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions_to_compare(tables: dict[str, DataFrame], rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The whole rows of the suspect ids or, if those are too many to broadcast, a fingerprint of every row.
-
-    The fingerprints keep all texts out of the shuffle. They have 128 bits, too many for different rows to share one.
-    """
-    if not is_small(blocks):
-        return union_all(
-            table.select(F.lit(number).alias("number"), "id", _fingerprint(table).alias("fingerprint"))
-            for number, table in enumerate(tables.values())
-        )
-    suspects = F.broadcast(blocks.selectExpr("number AS of_table", "block", "suspects"))
+def _rows_of_suspects(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    suspects = blocks.selectExpr("number AS of_table", "block", "suspects")
     in_block = F.expr("number = of_table") & (block_of("id") == F.col("block"))
     return rows.join(suspects, in_block & (bit_of("id").bitwiseAND(F.col("suspects")) != 0), "left_semi")
-
-
-def _fingerprint(rows: DataFrame) -> Column:
-    # Spark's hash skips nulls, so without the flags (1, null) would equal (null, 1).
-    values = [*rows.columns, *(F.isnull(column) for column in rows.columns)]
-    return F.array(*(F.xxhash64(F.lit(seed), *values) for seed in range(2)))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.defaults import AS_OF
 from forumlake.engagement.velocity import engagement_velocity
-from forumlake.quality import keys, schema, values
+from forumlake.quality import alerts, keys, schema, values
 from forumlake.sources.dump import Dump
+from forumlake.sources.warehouse import Warehouse
 
 
 def dq_schema(spark: SparkSession, source: str) -> DataFrame:
     """How the columns of each source's files differ from the expected ones."""
-    return schema.schema_findings(Dump(spark, source).raw_tables())
+    return schema.schema_findings(Dump(spark, source))
 
 
 def dq_null_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -48,3 +49,9 @@ def dq_column_profile(spark: SparkSession, source: str) -> DataFrame:
 def dq_time_order(spark: SparkSession, source: str) -> DataFrame:
     """Rows that are dated before the user or post to which they point existed."""
     return values.time_order_findings(*Dump(spark, source).read_many("users", "posts", "comments", "votes"))
+
+
+def daily_quality_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """Each day's bad keys, orphans, outliers, row counts and missed days, and which of them raise an alert."""
+    tables = Dump(spark, source).read_many("users", "posts", "user_changes", "post_changes")
+    return alerts.check_deliveries(Warehouse.temporary(spark), *tables)

@@ -1,11 +1,14 @@
 """Compare the schemas of the source files with the schema that consumers of the dump were promised."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from forumlake.sources.dump import Dump
 from forumlake.sources.literals import literal_table
 from forumlake.sources.schemas import DUMP_TABLES
 
 _INTEGER_TYPES = ["tinyint", "smallint", "int", "bigint"]
+_GRAVEST_FIRST = ["missing", "mismatch", "unexpected", "widened", "ok"]
 
 # The promised schema has 32-bit ids where the declared one has 64, and otherwise differs from it in these columns.
 _PROMISED_TYPES = {
@@ -26,18 +29,25 @@ def expected_types(table: str) -> dict[str, str]:
     }
 
 
-def schema_findings(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per expected or present column: 'ok', 'widened', 'missing', 'unexpected' or 'mismatch'."""
-    spark = next(iter(tables.values())).sparkSession
+def schema_findings(dump: Dump) -> DataFrame:
+    """One row per expected or present column: 'ok', 'widened', 'missing', 'unexpected' or 'mismatch'.
+
+    Every file is looked at, under its own column names. Where files differ, a column shows its gravest finding.
+    """
     findings = []
-    for table, rows in tables.items():
-        expected = expected_types(table)
-        actual = {field.name.lower(): _zone_blind(field.dataType.simpleString()) for field in rows.schema}
-        for column in expected | actual:
-            types = expected.get(column), actual.get(column)
-            findings.append((f"raw_{table}", column, *types, _status(*types)))
+    for table, schemas in dump.file_schemas().items():
+        expected, of_files = expected_types(table), list(map(_actual_types, schemas))
+        for column in dict.fromkeys([*expected, *(column for actual in of_files for column in actual)]):
+            promised = expected.get(column)
+            found = [actual.get(column) for actual in of_files if promised or column in actual]
+            worst = min(found, key=lambda sql_type: _GRAVEST_FIRST.index(_status(promised, sql_type)))
+            findings.append((f"raw_{table}", column, promised, worst, _status(promised, worst)))
     columns = "table_name string, column_name string, expected_type string, actual_type string, status string"
-    return literal_table(spark, findings, columns)
+    return literal_table(dump.spark, findings, columns)
+
+
+def _actual_types(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): _zone_blind(field.dataType.simpleString()) for field in schema}
 
 
 def _zone_blind(sql_type: str) -> str:

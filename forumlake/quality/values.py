@@ -1,6 +1,9 @@
 """Checks on values: outlying scores, unusual daily volumes and counters that are out of step."""
 
 import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,23 +19,45 @@ DEVIATIONS = 3
 HISTORY_DAYS, MIN_HISTORY_DAYS = 7, 3
 
 
+@dataclass(frozen=True)
+class Moments:
+    """The exact count, sum and sum of squares of some integers."""
+
+    count: int
+    total: int
+    squares: int
+
+    @staticmethod
+    def aggregates(column: str) -> list[Column]:
+        wide = F.col(column).cast("decimal(18,0)")
+        return [F.count("*"), F.sum(wide), F.sum(wide * wide)]
+
+    @classmethod
+    def of(cls, aggregated: Iterable) -> Self:
+        return cls(*(int(value or 0) for value in aggregated))
+
+    @property
+    def spread(self) -> int:
+        """The variance times the squared count."""
+        return self.count * self.squares - self.total**2
+
+    @property
+    def highest_usual(self) -> int:
+        """The largest integer that lies at most three standard deviations above the mean."""
+        return (self.total + math.isqrt(DEVIATIONS**2 * self.spread)) // max(1, self.count)
+
+
 def velocity_outliers(engagement_velocity: DataFrame) -> DataFrame:
     """The rows of `engagement_velocity` whose score lies more than three standard deviations above the mean.
 
     One pass takes exact sums, from which follows the exact lowest score that is an outlier; a second pass filters.
     """
     in_cents = engagement_velocity.selectExpr("*", "bigint(rint(engagement_velocity_score * 100)) AS cents")
-    wide = F.col("cents").cast("decimal(18,0)")
-    sums = in_cents.agg(F.count("*"), F.sum(wide), F.sum(wide * wide)).first()
-    count, total, squares = (int(value or 0) for value in sums)
-    # This is the variance times the squared count.
-    spread = count * squares - total**2
-    if spread:
-        is_outlier = F.col("cents") > (total + math.isqrt(DEVIATIONS**2 * spread)) // count
-        z_score = (F.col("cents") - total / count) / (math.sqrt(spread) / count)
-    else:
-        is_outlier, z_score = F.lit(False), F.lit(0.0)
-    return in_cents.where(is_outlier).select("question_id", "engagement_velocity_score", z_score.alias("z_score"))
+    moments = Moments.of(in_cents.agg(*Moments.aggregates("cents")).first())
+    deviation = F.col("cents") * float(moments.count) - float(moments.total)
+    z_score = F.try_divide(deviation, F.lit(math.sqrt(moments.spread))).alias("z_score")
+    outliers = in_cents.where(F.col("cents") > moments.highest_usual)
+    return outliers.select("question_id", "engagement_velocity_score", z_score)
 
 
 def row_count_anomalies(tables: dict[str, DataFrame]) -> DataFrame:

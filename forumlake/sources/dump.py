@@ -1,24 +1,39 @@
 """Read a raw Parquet dump, in batch or as a stream, from a path or an object-store URL."""
 
-from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    IntegralType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from forumlake.functions.times import epoch_nanos, moment, timestamp_to_nanos
+from forumlake.operators.unions import union_all
 from forumlake.session import map_concurrently
 from forumlake.sources import files
+from forumlake.sources.footers import group_by_schema
+from forumlake.sources.literals import literal_table
 from forumlake.sources.schemas import DUMP_TABLES, SOURCES, Source
 
 BATCH_BYTES = 100 << 30
 _ANY_YEAR = "[0-9][0-9][0-9][0-9]"
 
 
-class MissingColumnsError(ValueError):
-    """A source lacks columns that are declared for it."""
+class SchemaError(ValueError):
+    """The files of a source can't be loaded as one table of the declared shape."""
+
+
+class MissingColumnsError(SchemaError):
+    """A file of a source lacks columns that are declared for it."""
 
 
 class Dump:
@@ -26,42 +41,58 @@ class Dump:
 
     Table `posts` may be the file or folder `raw_posts.parquet`, `raw_posts`, `posts.parquet` or `posts`. A folder
     may be filed by year, as `2008.parquet`, `2008/` or `year=2008/`. Its files are listed on first use, so all
-    batch reads through one `Dump` see the same rows.
+    batch reads through one `Dump` see the same rows. `elsewhere` gives the paths of tables that are not under the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._scans: dict[str, DataFrame] = {}
+        self._paths = dict(elsewhere or {})
+        self._scans: dict[str, list[DataFrame]] = {}
 
-    def locate(self, name: str) -> str:
-        """The path of a source table."""
+    def find(self, name: str) -> str | None:
+        """The path of a source table, if there is one."""
         for entry in (f"raw_{name}.parquet", f"{name}.parquet", f"raw_{name}", name):
-            if files.exists(self.spark, path := f"{self.root}/{entry}"):
-                return path
+            if name not in self._paths and files.exists(self.spark, path := f"{self.root}/{entry}"):
+                self._paths[name] = path
+        return self._paths.get(name)
+
+    def locate(self, name: str) -> str:
+        """The path of a source table that must be there."""
+        if path := self.find(name):
+            return path
         raise FileNotFoundError(f"No source for table '{name}' under {self.root}")
 
+    def file_schemas(self) -> dict[str, list[StructType]]:
+        """For each of the seven dump tables, the different schemas of its files, under their own column names."""
+        scans = map_concurrently(self.spark, self._whole, DUMP_TABLES)
+        return {name: [scan.schema for scan in own] for name, own in zip(DUMP_TABLES, scans, strict=True)}
+
     def raw(self, name: str) -> DataFrame:
         """A table with the columns and types of its files, under the declared column names."""
-        if name not in self._scans:
-            self._scans[name] = self._scan(SOURCES[name], [self.locate(name)])
-        return self._scans[name]
+        return union_all(_renamed(SOURCES[name], scan) for scan in self._whole(name))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The seven dump tables by name, as `raw` gives them."""
         return dict(zip(DUMP_TABLES, map_concurrently(self.spark, self.raw, DUMP_TABLES), strict=True))
 
     def read(self, name: str, year: int | None = None) -> DataFrame:
-        """A table that is checked to have all declared columns, with its binary columns as text.
+        """A table, with its binary columns as text, whose every file is checked to have the declared columns.
 
-        With `year`, only the rows of that UTC year are returned, and of a table filed by year only its files are read.
+        A further column is kept, and is null in the rows of files without it. With `year`, only the rows of that UTC
+        year are returned, and of a table filed by year only its files are read.
         """
-        source = SOURCES[name]
-        rows = self.raw(name) if year is None else self._files_of_year(name, year)
-        self._require_columns(name, rows.columns)
-        if source.time_in_nanos and isinstance(rows.schema[source.time_column].dataType, TimestampNTZType):
-            rows = rows.withColumn(source.time_column, timestamp_to_nanos(source.time_column))
-        return binary_to_text(rows if year is None else rows.where(_in_year(source, year)))
+        if year is None:
+            return self._checked(name, self._whole(name))
+        path, in_year = self.locate(name), _in_year(SOURCES[name], year)
+        if year_paths := self._year_paths(path, str(year)):
+            return self.read_files(name, year_paths).where(in_year)
+        is_filed_by_year = bool(self._year_paths(path, _ANY_YEAR))
+        return self.read(name).where(in_year & F.lit(not is_filed_by_year))
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """Like `read`, for some of a table's files."""
+        return self._checked(name, self._scan(name, paths))
 
     def read_many(self, *names: str) -> list[DataFrame]:
         """Several tables, whose files are listed at the same time."""
@@ -74,10 +105,16 @@ class Dump:
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A table as a stream of arriving files with the declared schema, in micro-batches of about `batch_bytes`.
 
-        Spark reads a column that a file lacks as null, so the files that are there already are checked for all.
+        Every file that has arrived is checked to have the declared columns, all in one spelling.
         """
         source, path = SOURCES[name], self.locate(name)
-        spelling = self._column_spelling(name, path)
+        scans = self._scan(name, [path])
+        self._checked(name, scans)
+        declared = {column: source.declared_name(column) for scan in scans for column in scan.columns}
+        spelling = {declared_name: column for column, declared_name in declared.items()}
+        if mixed := sorted(column for column in declared if spelling[declared[column]].lower() != column.lower()):
+            raise SchemaError(f"Only some files of source '{name}' under {self.root} spell {', '.join(mixed)} so")
+
         schema = StructType([StructField(spelling[field.name], field.dataType) for field in source.schema])
         if not files.is_folder(self.spark, path):
             # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
@@ -86,49 +123,44 @@ class Dump:
         reader = self.spark.readStream.options(recursiveFileLookup=source.yearly, maxBytesPerTrigger=batch_bytes)
         # By default Spark passes over a file that is dated a week before the newest, as a late copy may be.
         reader = reader.schema(schema).option("maxFileAge", "36500d")
-        declared_names = {found: declared for declared, found in spelling.items()}
-        return binary_to_text(reader.parquet(path).withColumnsRenamed(declared_names))
-
-    def _column_spelling(self, name: str, path: str) -> dict[str, str]:
-        """How the files at `path` spell each declared column; as declared if none has arrived yet."""
-        source = SOURCES[name]
-        try:
-            found = self._reader(source).parquet(path).columns
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            found = source.columns
-        spelling = {source.declared_name(column): column for column in found}
-        self._require_columns(name, spelling)
-        return spelling
-
-    def _require_columns(self, name: str, found: Collection[str]) -> None:
-        if missing := [column for column in SOURCES[name].columns if column not in found]:
-            raise MissingColumnsError(f"Source '{name}' under {self.root} lacks the columns {', '.join(missing)}")
-
-    def _files_of_year(self, name: str, year: int) -> DataFrame:
-        path = self.locate(name)
-        if year_paths := self._year_paths(path, str(year)):
-            return self._scan(SOURCES[name], year_paths)
-        is_filed_by_year = bool(self._year_paths(path, _ANY_YEAR))
-        return self.raw(name).where(F.lit(not is_filed_by_year))
+        return binary_to_text(reader.parquet(path).withColumnsRenamed(declared))
 
     def _year_paths(self, path: str, year: str) -> list[str]:
         return files.matching(self.spark, f"{path}/{{{year},{year}.parquet,*year={year}}}")
 
-    def _reader(self, source: Source) -> DataFrameReader:
-        if source.time_in_nanos:
-            # Without this Spark refuses nanosecond timestamps. It has no per-read option and changes no other read.
-            self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-        return self.spark.read.option("recursiveFileLookup", source.yearly)
+    def _whole(self, name: str) -> list[DataFrame]:
+        if name not in self._scans:
+            self._scans[name] = self._scan(name, [self.locate(name)])
+        return self._scans[name]
+
+    def _scan(self, name: str, paths: list[str]) -> list[DataFrame]:
+        """A frame for each schema among the files. Without files, one empty frame of the declared schema."""
+        source, root = SOURCES[name], self.locate(name)
+        options = {"recursiveFileLookup": source.yearly}
+        if files.is_folder(self.spark, root):
+            # Some files of a folder then have the same partition columns as all of them.
+            options["basePath"] = root
+
+        def scan(group: list[str]) -> DataFrame:
+            reader = self.spark.read.options(**options)
+            rows = reader.parquet(*group)
+            has_zones = any(isinstance(field.dataType, TimestampType) for field in rows.schema)
+            return reader.schema(_without_zones(rows.schema)).parquet(*group) if has_zones else rows
+
+        return list(map(scan, group_by_schema(self.spark, paths))) or [literal_table(self.spark, [], source.schema)]
+
+    def _checked(self, name: str, scans: list[DataFrame]) -> DataFrame:
+        source, where = SOURCES[name], f"source '{name}' under {self.root}"
+        parts = [_renamed(source, scan) for scan in scans]
+        if missing := [column for column in source.columns if any(column not in part.columns for part in parts)]:
+            raise MissingColumnsError(f"A file of {where} lacks the columns {', '.join(missing)}")
 
-    def _scan(self, source: Source, paths: list[str]) -> DataFrame:
-        rows = self._reader(source).parquet(*paths)
-        if any(isinstance(field.dataType, TimestampType) for field in rows.schema):
-            rows = self._reader(source).schema(_without_zones(rows.schema)).parquet(*paths)
-        declared = {column: source.declared_name(column) for column in rows.columns}
-        renames = {column: name for column, name in declared.items() if name not in declared}
-        return rows.withColumnsRenamed(renames) if renames else rows
+        parts = [_with_time_as_declared(source, binary_to_text(part)) for part in parts]
+        for column, declared_type in source.columns.items():
+            kinds = {_kind(part.schema[column].dataType) for part in parts} - {None}
+            if len(kinds) > 1 or declared_type == "timestamp_ntz" and kinds == {"integer"}:
+                raise SchemaError(f"Column {column} of {where} is stored as {' and '.join(sorted(kinds))}")
+        return union_all(parts)
 
 
 def binary_columns(rows: DataFrame) -> list[str]:
@@ -142,6 +174,27 @@ def binary_to_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns(decoded) if decoded else rows
 
 
+def _renamed(source: Source, rows: DataFrame) -> DataFrame:
+    declared = {column: source.declared_name(column) for column in rows.columns}
+    renames = {column: name for column, name in declared.items() if name not in declared}
+    return rows.withColumnsRenamed(renames) if renames else rows
+
+
+def _with_time_as_declared(source: Source, rows: DataFrame) -> DataFrame:
+    if source.time_in_nanos and isinstance(rows.schema[source.time_column].dataType, TimestampNTZType):
+        return rows.withColumn(source.time_column, timestamp_to_nanos(source.time_column))
+    return rows
+
+
+def _kind(data_type: DataType) -> str | None:
+    """Columns of one kind can be stacked without changing a value. A column of only nulls fits any."""
+    if isinstance(data_type, NullType):
+        return None
+    if isinstance(data_type, IntegralType):
+        return "integer"
+    return "text" if isinstance(data_type, StringType) else data_type.simpleString()
+
+
 def _without_zones(schema: StructType) -> StructType:
     """The schema under which Parquet instants read as their UTC clock time, whatever the session zone."""
     return StructType(

@@ -1,5 +1,6 @@
 """Paths and small files on any file system that Spark can reach: local, HDFS or an object store."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,37 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(resolved) or []]
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern."""
+    return [path.rpartition("/")[2] for path in matching(spark, pattern)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as file listings give it."""
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, resolved = hadoop_path(spark, path)
+    file_system.mkdirs(resolved)
+
+
+def move_into(spark: SparkSession, pattern: str, folder: str, prefix: str = "") -> None:
+    """Move the files that match a glob pattern into a folder, with a `prefix` before their names."""
+    make_folder(spark, folder)
+    for path in matching(spark, pattern):
+        _rename(spark, path, f"{folder}/{prefix}{path.rpartition('/')[2]}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that nobody can find half written."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    _rename(spark, draft, path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
     file_system, resolved = hadoop_path(spark, path)
@@ -41,3 +73,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, resolved = hadoop_path(spark, path)
     with closing(file_system.open(resolved)) as stream:
         return stream.readAllBytes().decode()
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, resolved = hadoop_path(spark, path)
+    if not file_system.rename(resolved, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")

@@ -159,11 +159,28 @@ DUMP_TABLES = {
     "postlinks": POSTLINKS,
     "posthistory": POSTHISTORY,
 }
+# The tables that get new rows every day.
+DAILY_TABLES = ("posts", "users", "comments", "votes")
 CHANGE_FEEDS = {
     "post_changes": Source(CHANGE_COLUMNS | POSTS.columns),
     "user_changes": Source(CHANGE_COLUMNS | USERS.columns, aliases=USERS.aliases),
 }
-SOURCES = DUMP_TABLES | CHANGE_FEEDS
+# New comments and votes are delivered as they are, in files of their own.
+EVENT_FEEDS = {"daily_comments": COMMENTS, "daily_votes": VOTES}
+# One row for each showing of the onboarding screen during its trial.
+EXPOSURES = Source(
+    {
+        "exposure_id": "bigint",
+        "user_id": "bigint",
+        "shown_at": "timestamp_ntz",
+        "post_type": "string",
+        "is_control": "boolean",
+        "channel": "string",
+        "device": "string",
+    },
+    time_column="shown_at",
+)
+SOURCES = DUMP_TABLES | CHANGE_FEEDS | EVENT_FEEDS | {"recommendation_exposures": EXPOSURES}
 
 # Values of votes.vote_type_id and postlinks.link_type_id.
 UP_VOTE, DOWN_VOTE = 2, 3

@@ -1,27 +1,27 @@
 """One catalog schema of Parquet tables."""
 
-import json
 import re
-import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumlake.sizing import bucket_count
 from forumlake.sources import files
-from forumlake.sources.literals import literal_table
+from forumlake.sources.layouts import LAYOUTS, Layout, TableHome
 from forumlake.sources.scratch import run_folder, unique_name
 
 YEAR = "creation_year"
+# A month as a number such as 201112.
+MONTH = "creation_month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LAYOUT_FILE = "_layout.json"
 # With several row groups to a file, tasks can share files evenly, which keeps file sizes even through many rewrites.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "parquet.block.size": 32 << 20}
+_WRITE_OPTIONS = {"parquet.block.size": 32 << 20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_TEMPORARY_SCHEMAS: set[str] = set()
 
 Years = Collection[int | None]
 
@@ -31,37 +31,35 @@ def with_year(rows: DataFrame, time_column: str = "creation_date") -> DataFrame:
     return rows.withColumn(YEAR, F.year(time_column))
 
 
+def with_month(rows: DataFrame, time_column: str) -> DataFrame:
+    """Like `with_year`, for a table whose recent part is read or replaced often."""
+    return rows.withColumn(MONTH, 100 * F.year(time_column) + F.month(time_column))
+
+
 def in_years(years: Years) -> Column:
     """A filter that prunes a table to some of its year partitions; None stands for the undated one."""
     dated = F.col(YEAR).isin([year for year in years if year is not None])
     return dated | F.isnull(YEAR) if None in years else dated
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What the catalog must know about a table's files. A copy lies beside them, in case the catalog forgets.
-
-    `generation` is new each time that the table is replaced.
-    """
-
-    columns: str
-    partitioned: bool
-    bucket_by: str | None
-    buckets: int | None
-    generation: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def to_sql(self) -> str:
-        """The part of `CREATE TABLE` that follows the name."""
-        partitions = f" PARTITIONED BY ({YEAR})" if self.partitioned else ""
-        buckets = f" CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
-        return f"({self.columns}) USING parquet{partitions}{buckets}"
+@contextmanager
+def dropping_temporary_warehouses(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the temporary warehouses that were made in it leave the catalog, with their files."""
+    before = set(_TEMPORARY_SCHEMAS)
+    try:
+        yield
+    finally:
+        for schema in _TEMPORARY_SCHEMAS - before:
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+            _TEMPORARY_SCHEMAS.remove(schema)
 
 
 class Warehouse:
     """Reads and writes the tables of a schema, which is created if it is missing.
 
-    Each table lies in a folder of its own under the schema's location. A table that has a `creation_year` column is
-    partitioned by it. Tasks write their own rows, without a shuffle by year, so a dominant year costs nothing extra.
+    Each table has a folder of its own under the schema's location. A table that has a `creation_year` or a
+    `creation_month` column is partitioned by it. Tasks write their own rows, without a shuffle by year, so a dominant
+    year costs nothing extra. The catalog is pointed at new files only when they are complete.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
@@ -79,6 +77,7 @@ class Warehouse:
     def temporary(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the cluster's shared folder, whose files last as long as the application."""
         name = unique_name("warehouse")
+        _TEMPORARY_SCHEMAS.add(name)
         return cls(spark, name, f"{run_folder(spark)}/{name}")
 
     @contextmanager
@@ -95,12 +94,16 @@ class Warehouse:
         """A table's name in the catalog."""
         return f"{self.schema}.{_identifier(table)}"
 
+    def home(self, table: str) -> TableHome:
+        """The folder with all that is stored for a table."""
+        return TableHome(self.spark, f"{self.location}/{_identifier(table)}")
+
     def folder(self, table: str) -> str:
-        """Where a table's files lie."""
-        return f"{self.location}/{_identifier(table)}"
+        """Where the table's files were put when it was last replaced."""
+        return self.home(table).folder(self.layout(table).generation)
 
     def tables(self) -> list[str]:
-        """The names of the stored tables, ascending."""
+        """The names of the stored tables and views, ascending."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.schema}").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
@@ -113,51 +116,64 @@ class Warehouse:
         return self.spark.table(self.qualified(table))
 
     def layout(self, table: str) -> Layout:
-        """The columns, partitioning and buckets with which a table was last replaced."""
-        return Layout(**json.loads(files.read_text(self.spark, f"{self.folder(table)}/{_LAYOUT_FILE}")))
+        """The columns, partitioning, buckets and folders of a table."""
+        if layout := self.home(table).layout():
+            return layout
+        raise FileNotFoundError(f"Schema {self.schema} has no table {table}")
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs wrote and no table reads any more. The warehouse leaves removing that to its owner."""
+        tables = files.names(self.spark, f"{self.location}/_claims/*")
+        return [folder for table in tables for folder in self.home(table).unused()]
 
     def sql(self, statement: str, **frames: DataFrame) -> DataFrame:
         """Run SQL that names this schema's tables without a prefix, and each of `frames` as `{name}`."""
         with self.selected():
             return self.spark.sql(statement, **frames)
 
-    def replace(self, table: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
-        """Drop the table if it exists, store `rows` in its place and return them as read back.
+    def replace(self, table: str, rows: DataFrame, bucket_by: str | None = None, label: str | None = None) -> DataFrame:
+        """Store `rows`, which may read the table itself, in its place, and return them as read back.
 
         A large table is bucketed by the unique column `bucket_by`: one shuffle now spares one in every join on it.
+        Content with a `label` is a release, and what it replaces is kept for `roll_back`.
         """
-        self._claim_folder(table)
-        layout = Layout(rows.schema.toDDL(), YEAR in rows.columns, bucket_by, bucket_by and bucket_count(rows))
-        if layout.buckets:
-            writer = rows.repartition(layout.buckets, bucket_by).write.bucketBy(layout.buckets, bucket_by)
-        else:
-            writer = rows.write
-        writer = writer.mode("overwrite").options(path=self.folder(table), **_WRITE_OPTIONS)
-        writer.saveAsTable(self.qualified(table), "parquet", partitionBy=YEAR if layout.partitioned else None)
-        files.write_text(self.spark, f"{self.folder(table)}/{_LAYOUT_FILE}", json.dumps(asdict(layout)))
-        if layout.partitioned:
-            self._measure(table)
+        home, buckets = self._claim(table), bucket_by and bucket_count(rows)
+        layout = _layout_of(rows.schema, home, bucket_by=bucket_by, buckets=buckets, label=label)
+        if label and (before := home.layout()):
+            layout = replace(layout, previous=asdict(replace(before, previous=None)))
+        self._write(rows, layout, home.folder(layout.generation))
+        self._switch(table, layout)
         return self.read(table)
 
+    def roll_back(self, table: str) -> None:
+        """Return to what the table held before its last release."""
+        if not (previous := self.layout(table).previous):
+            raise FileNotFoundError(f"Table {table} has no earlier release")
+        self._switch(table, Layout(**previous))
+
     def create(self, table: str, schema: StructType | str) -> None:
-        """Drop the table if it exists and create it empty, with declared types that later writes must fit."""
-        self.replace(table, literal_table(self.spark, [], schema))
+        """Replace the table by an empty one, with declared types that later writes must fit."""
+        home = self._claim(table)
+        layout = _layout_of(StructType.fromDDL(schema) if isinstance(schema, str) else schema, home)
+        files.make_folder(self.spark, home.folder(layout.generation))
+        self._switch(table, layout)
 
     def create_if_missing(self, table: str, schema: StructType | str) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists(table):
             self.create(table, schema)
 
+    def define_view(self, name: str, query: str) -> None:
+        """Let `name` stand for a query, in which `{schema}` stands for this schema."""
+        self._claim(name)
+        self._switch(name, Layout(view=query))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. A missing table is created."""
-        if not self.exists(table):
+        if self.exists(table):
+            self.adopt(table, self.stage(table, rows))
+        else:
             self.replace(table, rows)
-            return
-        rows.select(self.read(table).columns).write.insertInto(self.qualified(table))
-        # A stream writes through a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(self.qualified(table))
-        if YEAR in rows.columns:
-            self._measure(table)
 
     def append_new(self, table: str, rows: DataFrame, key: str, search: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
@@ -169,54 +185,122 @@ class Warehouse:
             rows = rows.join(stored.select(key), key, "left_anti")
         self.append(table, rows)
 
-    def replace_years(self, table: str, rows: DataFrame, years: Years) -> None:
-        """Make `rows`, which lie in `years`, the whole content of those partitions and touch no other file.
-
-        `rows` may read the table itself: Spark swaps the partitions in only after every task has succeeded.
+    def stage(self, table: str, rows: DataFrame) -> str:
+        """Write rows in the table's layout to a generation that nobody reads yet, and return its name."""
+        home, layout = self.home(table), self.layout(table)
+        generation = home.new_generation()
+        schema = StructType.fromDDL(layout.columns)
+        self._write(rows.select(*(f"`{name}`" for name in schema.names)).to(schema), layout, home.folder(generation))
+        return generation
+
+    def adopt(self, table: str, generation: str, part: str = "") -> None:
+        """Move the files of a staged generation, or of a folder `part` in it, into the table. This can be repeated."""
+        home, layout = self.home(table), self.layout(table)
+        staged = f"{home.folder(generation)}/{part}".rstrip("/")
+        moves = {staged: home.folder(layout.generation)}
+        if layout.partition_by:
+            partitions = files.names(self.spark, f"{staged}/{layout.partition_by}=*")
+            self._add_partitions(table, layout, partitions)
+            moves = {f"{staged}/{partition}": home.partition_folder(layout, partition) for partition in partitions}
+        for origin, destination in moves.items():
+            # One task gives its files the same name in every part.
+            files.move_into(self.spark, f"{origin}/*.parquet", destination, part and f"{part.rpartition('=')[2]}-")
+        home.release(generation, part)
+        self._refresh(table, layout)
+
+    def replace_partitions(self, table: str, rows: DataFrame, values: Collection[int | None]) -> None:
+        """Make `rows`, which lie in the partitions with these `values`, their whole content, and touch no other file.
+
+        `rows` may read the table itself.
         """
-        name, schema = self.qualified(table), self.read(table).schema
-        # Set on the table, because `insertInto` takes no options and the session's setting would reach other writes.
-        self.spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
-        rows.sparkSession.catalog.refreshTable(name)
-        written = Observation()
-        observed = rows.to(schema).observe(written, F.collect_set(F.struct(YEAR)).alias("years"))
-        observed.write.insertInto(name, overwrite=True)
-
-        # A dynamic overwrite leaves a partition alone when no row is written to it.
-        for year in set(years) - {year for (year,) in written.get["years"]}:
-            self._clear_year(table, year)
-        self.spark.catalog.refreshTable(name)
-        self._measure(table)
-
-    def _claim_folder(self, table: str) -> None:
+        home, before = self.home(table), self.layout(table)
+        generation, name = self.stage(table, rows), self.qualified(table)
+        chosen = {f"{before.partition_by}={_NULL_PARTITION if value is None else int(value)}" for value in values}
+        layout = replace(before, moved=before.moved | dict.fromkeys(chosen, generation))
+        had_rows, has_rows = chosen.intersection(home.partitions(before)), chosen.intersection(home.partitions(layout))
+        home.record(layout)
+
+        self._add_partitions(table, layout, has_rows)
+        for partition in had_rows:
+            place = f"{_partition_sql(partition)} SET LOCATION {_quoted(home.partition_folder(layout, partition))}"
+            change = place if partition in has_rows else f"DROP IF EXISTS {_partition_sql(partition)}"
+            self.spark.sql(f"ALTER TABLE {name} {change}")
+        self._refresh(table, layout)
+        for partition in had_rows:
+            home.release(before.generation_of(partition), partition)
+        for emptied in before.generations() - layout.generations():
+            home.release(emptied)
+
+    def _claim(self, table: str) -> TableHome:
         """Note that a table's folder is the warehouse's own. One that was there before, such as a source, never is."""
-        claim = f"{self.location}/_claims/{_identifier(table)}"
+        claim, home = f"{self.location}/_claims/{_identifier(table)}", self.home(table)
         if not files.exists(self.spark, claim):
-            if files.exists(self.spark, self.folder(table)):
-                raise FileExistsError(f"{self.folder(table)} was not made by this warehouse and won't be overwritten")
+            if files.exists(self.spark, home.path):
+                raise FileExistsError(f"{home.path} was not made by this warehouse and won't be written to")
             files.write_text(self.spark, claim, "")
-
-    def _clear_year(self, table: str, year: int | None) -> None:
-        """Overwrite a partition with no rows and drop it. A partitioned write leaves not even an empty file behind."""
-        folder = f"{self.folder(table)}/{YEAR}={_NULL_PARTITION if year is None else int(year)}"
-        writer = literal_table(self.spark, [], self.read(table).schema).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(folder, partitionBy=YEAR)
-        partition = f"{YEAR} = {'NULL' if year is None else int(year)}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({partition})")
-
-    def _measure(self, table: str) -> None:
-        """Record a partitioned table's size from its file listing. Without that, Spark takes it to be endless."""
-        self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS NOSCAN")
+        return home
+
+    def _write(self, rows: DataFrame, layout: Layout, folder: str) -> None:
+        if layout.partition_by == MONTH:
+            # Otherwise every task would write a file for every month. A large month is still shared by many tasks.
+            rows = rows.hint("rebalance", MONTH)
+        if not layout.buckets:
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=layout.partition_by)
+            return
+        # Spark writes buckets only to a catalog table. Dropping that leaves its files.
+        carrier = self.qualified(unique_name("buckets"))
+        writer = rows.repartition(layout.buckets, layout.bucket_by).write.bucketBy(layout.buckets, layout.bucket_by)
+        writer.saveAsTable(carrier, "parquet", partitionBy=layout.partition_by, path=folder, **_WRITE_OPTIONS)
+        self.spark.sql(f"DROP TABLE {carrier}")
+
+    def _switch(self, table: str, layout: Layout) -> None:
+        home = self.home(table)
+        before = home.layout()
+        home.record(layout)
+        self._register(table, layout, before if before and self.exists(table) else None)
+        for generation in before.generations() - layout.generations() if before else ():
+            home.release(generation)
+
+    def _register(self, table: str, layout: Layout, registered: Layout | None = None) -> None:
+        """Point the catalog at `layout`. A view, or a plain table that keeps its columns, changes in one step."""
+        name, home = self.qualified(table), self.home(table)
+        stays = registered and registered.to_sql() == layout.to_sql() and not layout.partition_by
+        if registered and not stays:
+            self.spark.sql(f"DROP {'VIEW' if registered.view else 'TABLE'} {name}")
+        if layout.view:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {layout.view.format(schema=self.schema)}")
+            return
+        statement = f"ALTER TABLE {name} SET" if stays else f"CREATE TABLE {name} {layout.to_sql()}"
+        self.spark.sql(f"{statement} LOCATION {_quoted(home.folder(layout.generation))}")
+        self._add_partitions(table, layout, home.partitions(layout))
+        self._refresh(table, layout)
+
+    def _add_partitions(self, table: str, layout: Layout, partitions: Iterable[str]) -> None:
+        folders = {name: self.home(table).partition_folder(layout, name) for name in partitions}
+        if listed := " ".join(f"{_partition_sql(name)} LOCATION {_quoted(path)}" for name, path in folders.items()):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {listed}")
+
+    def _refresh(self, table: str, layout: Layout) -> None:
+        """Forget the table's file listing. Record a partitioned table's size, which Spark would take to be endless."""
+        self.spark.catalog.refreshTable(self.qualified(table))
+        if layout.partition_by:
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS NOSCAN")
 
     def _register_stored_tables(self) -> None:
         """Let a session without a lasting metastore find the tables that earlier sessions finished writing."""
-        for path in files.matching(self.spark, f"{self.location}/*/{_LAYOUT_FILE}"):
-            table = path.split("/")[-2]
-            name, layout = self.qualified(table), self.layout(table)
-            self.spark.sql(f"CREATE TABLE {name} {layout.to_sql()} LOCATION {_quoted(self.folder(table))}")
-            if layout.partitioned:
-                self.spark.catalog.recoverPartitions(name)
-                self._measure(table)
+        tables = (path.split("/")[-2] for path in files.matching(self.spark, f"{self.location}/*/{LAYOUTS}"))
+        layouts = {table: layout for table in tables if (layout := self.home(table).layout())}
+        for table in sorted(layouts, key=lambda name: bool(layouts[name].view)):
+            self._register(table, layouts[table])
+
+
+def _layout_of(schema: StructType, home: TableHome, **settings) -> Layout:
+    partition_by = next((column for column in (MONTH, YEAR) if column in schema.names), None)
+    return Layout(schema.toNullable().toDDL(), partition_by, generation=home.new_generation(), **settings)
+
+
+def _partition_sql(partition: str) -> str:
+    return f"PARTITION ({partition.replace(_NULL_PARTITION, 'NULL')})"
 
 
 def _identifier(name: str) -> str:

@@ -1,13 +1,17 @@
 """Activation rates that follow the stream of activity."""
 
+from datetime import date
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.unions import union_all
-from forumlake.sources.warehouse import Warehouse
-from forumlake.streaming.micro_batches import drain
+from forumlake.sources.scratch import Scratch
+from forumlake.sources.warehouse import MONTH, Warehouse, with_month
+from forumlake.streaming.micro_batches import drain, month_number, shifted
 from forumlake.users.activation import with_activation_pct
-from forumlake.users.activity import FIRST_WEEK_DAYS, lifecycles, signups
+from forumlake.users.activity import FIRST_WEEK_DAYS, signups
 
 
 def track_activation(
@@ -19,27 +23,45 @@ def track_activation(
 ) -> DataFrame:
     """Keep each cohort's activation rate current from the stream `activity`; return the table.
 
-    Activity can activate a user but never undo it, so the only state is the set of activated users.
+    Activity can activate a user but never undo it, so the only state is the set of activated users. Nor can it activate
+    anyone who signed up over `days` before, so a micro-batch reads and recounts only the cohorts from then on. `users`
+    is read once for all micro-batches.
     """
-    activated = f"{table}_users"
-
-    def publish() -> None:
-        counted = [signups(users).selectExpr("cohort_month", "false AS activated")]
-        if warehouse.exists(activated):
-            counted.append(warehouse.read(activated).selectExpr("cohort_month", "true AS activated"))
-        cohorts = (
-            union_all(counted)
-            .groupBy("cohort_month")
-            .agg(F.expr("count_if(NOT activated) AS total_users"), F.expr("count_if(activated) AS activated_users"))
-        )
+    activated, scratch = f"{table}_users", Scratch(warehouse.spark, "activation")
+
+    @cache
+    def accounts() -> tuple[DataFrame, DataFrame]:
+        """The sign-ups, sorted so that a filter on their date skips row groups, and the size of each cohort."""
+        saved = scratch.save(signups(users).sortWithinPartitions("cohort_month"))
+        return saved, scratch.save(saved.groupBy("cohort_month").agg(F.count("*").alias("total_users")))
+
+    def publish(first_cohort: date) -> None:
+        counts, recounted = [accounts()[1]], warehouse.read(activated)
+        if warehouse.exists(table):
+            settled = warehouse.read(table).where(F.col("cohort_month") < first_cohort)
+            counts.append(settled.select("cohort_month", "activated_users"))
+            recounted = recounted.where(F.col(MONTH) >= month_number(first_cohort))
+        counts.append(recounted.selectExpr("cohort_month", "1L AS activated_users"))
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("total_users", "activated_users"))
+        cohorts = union_all(counts).groupBy("cohort_month").agg(*totals).where("total_users > 0")
         warehouse.replace(table, with_activation_pct(cohorts))
 
     def update(batch: DataFrame) -> None:
-        newly_active = lifecycles(users, batch, days).where("activated").select("user_id", "cohort_month")
-        warehouse.append_new(activated, newly_active, "user_id")
-        publish()
+        firsts, measured = scratch.save_and_measure(
+            batch.groupBy("user_id").agg(F.min(F.col("activity_at").cast("date")).alias("day")), users=F.count("*")
+        )
+        if measured["users"]:
+            first_cohort = shifted(firsts.agg(F.min("day")).first()[0], -days).replace(day=1)
+            recent = accounts()[0].where(F.col("cohort_month") >= first_cohort)
+            in_time = recent.join(firsts, "user_id").where(F.datediff("day", "signup_date") <= days)
+            newly_active = with_month(in_time.select("user_id", "cohort_month"), "cohort_month")
+            warehouse.append_new(activated, newly_active, "user_id", F.col(MONTH) >= month_number(first_cohort))
+            publish(first_cohort)
+            scratch.keep_only(*accounts())
 
-    drain(activity, warehouse, table, update)
-    if not warehouse.exists(table):
-        publish()
+    warehouse.create_if_missing(activated, f"user_id bigint, cohort_month date, {MONTH} int")
+    with scratch:
+        drain(activity, warehouse, table, update)
+        if not warehouse.exists(table):
+            publish(date.min)
     return warehouse.read(table)

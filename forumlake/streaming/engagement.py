@@ -1,5 +1,7 @@
 """Live views of engagement: comments per tag, trending posts and fast answers."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from forumlake.functions.posts import is_answer, is_question
 from forumlake.operators.skew import skew_join
 from forumlake.sources.schemas import DOWN_VOTE, UP_VOTE
 from forumlake.sources.scratch import Scratch
-from forumlake.sources.warehouse import YEAR, Warehouse, with_year
+from forumlake.sources.warehouse import MONTH, Warehouse, with_month
 from forumlake.streaming.micro_batches import drain, remember, replace_days
 from forumlake.threads.structure import is_own_answer, questions, thread_posts
 
@@ -23,31 +25,34 @@ def track_tag_activity(
     """Keep the number and total score of comments per tag and day current from the stream `comments`.
 
     A comment counts under the tags of the question in whose thread it is. The days that a micro-batch touches are
-    recounted from all their remembered comments. The counts are saved before each join with the posts, so that Spark
-    broadcasts them while they are few and the posts at rest are only scanned.
+    recounted from all their remembered comments. `posts` is reduced once, for all micro-batches, to each post's tags.
+    The counts are saved before they are joined with those, so that Spark broadcasts them while they are few.
     """
-    seen = f"{table}_comments"
-    totals = [F.sum(name).alias(name) for name in ("comment_count", "score_sum")]
+    seen, scratch = f"{table}_comments", Scratch(warehouse.spark, "comment_counts")
+
+    @cache
+    def thread_tags() -> DataFrame:
+        tagged = questions(posts).where("tags <> ''").select("question_id", "tags")
+        return scratch.save(skew_join(thread_posts(posts), tagged, "question_id").select("post_id", "tags"))
 
     def update(batch: DataFrame) -> None:
         if days := remember(warehouse, seen, batch):
-            per_post = (
+            per_post = scratch.save(
                 warehouse.read(seen)
                 .where(days.holds("day"))
                 .groupBy("post_id", F.col("day").alias("activity_date"))
                 .agg(F.count("*").alias("comment_count"), F.sum(F.zeroifnull("score")).alias("score_sum"))
             )
-            with Scratch(warehouse.spark, "comment_counts") as scratch:
-                in_threads = scratch.save(per_post).join(thread_posts(posts), "post_id")
-                per_thread = scratch.save(in_threads.groupBy("question_id", "activity_date").agg(*totals))
-                tagged = per_tag(per_thread.join(questions(posts), "question_id"))
-                counts = tagged.groupBy("tag", "activity_date").agg(*totals)
-                replace_days(warehouse, table, counts, "activity_date", days)
+            totals = (F.sum(name).alias(name) for name in ("comment_count", "score_sum"))
+            counts = per_tag(per_post.join(thread_tags(), "post_id")).groupBy("tag", "activity_date").agg(*totals)
+            replace_days(warehouse, table, counts, "activity_date", days)
+            scratch.keep_only(thread_tags())
 
     columns = "tag string, activity_date date, comment_count bigint, score_sum bigint"
-    warehouse.create_if_missing(table, f"{columns}, {YEAR} int")
-    drain(_dated_events(comments.where("post_id IS NOT NULL"), "post_id", "score"), warehouse, table, update)
-    return warehouse.read(table).drop(YEAR)
+    warehouse.create_if_missing(table, f"{columns}, {MONTH} int")
+    with scratch:
+        drain(_dated_events(comments.where("post_id IS NOT NULL"), "post_id", "score"), warehouse, table, update)
+    return warehouse.read(table).drop(MONTH)
 
 
 def track_trending_posts(votes: DataFrame, warehouse: Warehouse, table: str = "trending_posts") -> DataFrame:
@@ -75,10 +80,10 @@ def track_trending_posts(votes: DataFrame, warehouse: Warehouse, table: str = "t
             replace_days(warehouse, table, periods, "period_start", days.widened(before=overlap))
 
     columns = "post_id bigint, period_start date, up_votes bigint, down_votes bigint"
-    warehouse.create_if_missing(table, f"{columns}, {YEAR} int")
+    warehouse.create_if_missing(table, f"{columns}, {MONTH} int")
     cast = votes.where(f"post_id IS NOT NULL AND vote_type_id IN ({UP_VOTE}, {DOWN_VOTE})")
     drain(_dated_events(cast, "post_id", f"vote_type_id = {UP_VOTE} AS is_up"), warehouse, table, update)
-    return warehouse.read(table).drop(YEAR)
+    return warehouse.read(table).drop(MONTH)
 
 
 def track_fast_answers(posts: DataFrame, warehouse: Warehouse, table: str = "fast_answers") -> DataFrame:
@@ -105,14 +110,14 @@ def track_fast_answers(posts: DataFrame, warehouse: Warehouse, table: str = "fas
                 .select("answer_id", "question_id", "asked_at", "answered_at", is_own_answer().alias("self_answer"))
             )
             search = nearby.holds("CAST(answered_at AS date)")
-            warehouse.append_new(table, with_year(pairs, "answered_at"), "answer_id", search)
+            warehouse.append_new(table, with_month(pairs, "answered_at"), "answer_id", search)
 
     columns = "answer_id bigint, question_id bigint, asked_at timestamp_ntz, answered_at timestamp_ntz"
-    warehouse.create_if_missing(table, f"{columns}, self_answer boolean, {YEAR} int")
+    warehouse.create_if_missing(table, f"{columns}, self_answer boolean, {MONTH} int")
     linked = posts.withColumn("question_id", F.when(is_answer(), as_integer("parent_id")))
     in_threads = linked.where(is_question() | F.isnotnull("question_id"))
     drain(_dated_events(in_threads, "question_id", "creation_date", "owner_user_id"), warehouse, table, update)
-    return warehouse.read(table).drop(YEAR)
+    return warehouse.read(table).drop(MONTH)
 
 
 def _dated_events(rows: DataFrame, *columns: str) -> DataFrame:

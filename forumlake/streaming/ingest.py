@@ -36,5 +36,5 @@ def merge_changes(changes: DataFrame, table: VersionedTable) -> DataFrame:
     def merge(batch: DataFrame) -> None:
         map_concurrently(batch.sparkSession, lambda step: step(batch), [table.quarantine, table.merge])
 
-    drain(changes, table.warehouse, f"{table.name}_{table.warehouse.layout(table.name).generation}", merge)
+    drain(changes, table.warehouse, f"{table.name}_{table.warehouse.layout(table.base_name).generation}", merge)
     return table.read()

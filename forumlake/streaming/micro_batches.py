@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.times import month_of
-from forumlake.sources.warehouse import Warehouse, in_years, with_year
+from forumlake.sources.warehouse import MONTH, Warehouse, with_month
 
 
 def drain(stream: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame], None]) -> None:
@@ -53,17 +53,22 @@ class Days:
         return bool(self.runs)
 
     @property
-    def years(self) -> set[int]:
-        return {year for first, last in self.runs for year in range(first.year, last.year + 1)}
+    def months(self) -> set[int]:
+        spans = (range(month_number(first), month_number(last) + 1) for first, last in self.runs)
+        return {number for span in spans for number in span if 1 <= number % 100 <= 12}
 
     def widened(self, before: int = 0, after: int = 0) -> Self:
         """These days, and those up to so many before and after any of them."""
-        return self.covering((_shifted(first, -before), _shifted(last, after)) for first, last in self.runs)
+        return self.covering((shifted(first, -before), shifted(last, after)) for first, last in self.runs)
+
+    def in_months(self) -> Column:
+        """A filter that prunes a table to the monthly partitions in which these days lie."""
+        return F.expr(f"{MONTH} IN ({', '.join(map(str, sorted(self.months)))})")
 
     def holds(self, column: str) -> Column:
-        """A filter on a table that is partitioned by the year of the date `column`; it prunes years and row groups."""
+        """A filter on a table partitioned by the month of the date `column`; it prunes months and row groups."""
         in_runs = " OR ".join(f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'" for first, last in self.runs)
-        return in_years(self.years) & F.expr(in_runs)
+        return self.in_months() & F.expr(in_runs)
 
 
 def remember(warehouse: Warehouse, table: str, events: DataFrame) -> Days:
@@ -72,16 +77,22 @@ def remember(warehouse: Warehouse, table: str, events: DataFrame) -> Days:
     Copies of an event have the same day, so only those days are searched for them.
     """
     if days := Days.of(events, "day"):
-        warehouse.append_new(table, with_year(events.distinct(), "day"), "id", search=days.holds("day"))
+        warehouse.append_new(table, with_month(events.distinct(), "day"), "id", search=days.holds("day"))
     return days
 
 
 def replace_days(warehouse: Warehouse, table: str, rows: DataFrame, column: str, days: Days) -> None:
     """Replace what a result table holds for `days` with those of `rows` that lie in them, by the date `column`."""
-    others = warehouse.read(table).where(in_years(days.years) & ~days.holds(column))
-    warehouse.replace_years(table, others.unionByName(with_year(rows, column).where(days.holds(column))), days.years)
+    others = warehouse.read(table).where(days.in_months() & ~days.holds(column))
+    recounted = with_month(rows, column).where(days.holds(column))
+    warehouse.replace_partitions(table, others.unionByName(recounted), days.months)
+
+
+def month_number(day: date) -> int:
+    """The value of the monthly partition in which a day lies."""
+    return 100 * day.year + day.month
 
 
-def _shifted(day: date, days: int) -> date:
+def shifted(day: date, days: int) -> date:
     """Stops at the ends of the calendar, which sources use to mean 'unknown' and 'never'."""
     return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from forumlake.sources.schemas import DUMP_TABLES, SOURCES
 
 ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "tinyint": pa.int8(),
     "smallint": pa.int16(),
     "int": pa.int32(),
@@ -38,9 +39,11 @@ def write_table(path: Path, table: pa.Table) -> None:
     pq.write_table(table, path)
 
 
-def write_dump(folder: Path, **tables: Sequence[dict]) -> str:
+def write_dump(folder: Path, **tables: Sequence[dict] | None) -> str:
+    """A table that is not given is empty, and one given as None is left out."""
     for name in SOURCES:
-        write_table(source_path(folder, name), arrow_table(name, tables.get(name, [])))
+        if (rows := tables.get(name, [])) is not None:
+            write_table(source_path(folder, name), arrow_table(name, rows))
     return str(folder)
 
 
@@ -85,8 +88,9 @@ class _OddDump:
         posts = [self.post(number) | (hot_question if number == 1 else {}) for number in self.post_ids]
         own_parent = {"post_type_id": "2", "parent_id": b"2"}
         posts[1] |= own_parent
+        users = [self.user(number) for number in self.user_ids]
         return {
-            "users": [self.user(number) for number in self.user_ids],
+            "users": users,
             "posts": posts,
             "comments": self.with_copies([self.comment(number) for number in range(300)]),
             "votes": self.with_copies([self.vote(number) for number in range(500)]),
@@ -95,6 +99,7 @@ class _OddDump:
             "posthistory": self.with_copies([self.event(number) for number in range(600)]),
             "user_changes": self.changes([self.user(self.pick(None, *range(30, 50))) for _ in range(50)]),
             "post_changes": self.changes([self.post(self.pick(None, *[1] * 10, *range(250, 270))) for _ in range(70)]),
+            "recommendation_exposures": self.with_copies([self.exposure(number, users) for number in range(90)]),
         }
 
     def pick(self, *options):
@@ -184,6 +189,16 @@ class _OddDump:
             "revision_text": self.tags(),
         }
 
+    def exposure(self, number: int, users: list[dict]) -> dict:
+        user = self.pick(*users)
+        return {
+            "exposure_id": number,
+            "user_id": self.or_null(user["id"]),
+            "shown_at": (user["creation_date"] or self.ANCHORS[0]) + timedelta(days=self.pick(-1, 0, 0, 0, 7, 7, 7, 8)),
+            "is_control": self.pick(True, False, False),
+            "post_type": self.pick(None, "Question", "Answer", "answer"),
+        }
+
     def changes(self, rows: list[dict]) -> list[dict]:
         def delivery(number: int) -> dict:
             changed_at = datetime(2012, 1, 1) + timedelta(hours=self.random.randrange(6))

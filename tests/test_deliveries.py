@@ -1,16 +1,24 @@
 """Merging daily deliveries: order, repeats, restarts and the files that a merge may touch."""
 
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from forumlake.plans import backfill, daily
+from forumlake.plans import backfill, daily, queries
+from forumlake.plans.inbox import Inbox
 from forumlake.sources.dump import Dump
+from forumlake.sources.layouts import TableHome
+from forumlake.sources.scratch import unique_name
+from forumlake.sources.warehouse import Warehouse
+from forumlake.specification import with_shared_terms
 from forumlake.tables.versioned import VersionedTable
-from tests.compare import assert_same_rows, plan_of
-from tests.dumps import data_files
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.dumps import arrow_table, data_files, source_path, write_table
+
+FEED = "post_changes"
 
 
 def post(number, year, title="start"):
@@ -46,11 +54,15 @@ MERGED = [
 def started(request, spark, make_dump, warehouse):
     if request.param == "bucketed":
         request.getfixturevalue("as_if_huge")
-    posts, changes = Dump(spark, make_dump(posts=START, post_changes=CHANGES)).read_many("posts", "post_changes")
-    table = VersionedTable(warehouse, "posts")
-    table.start(posts)
-    assert bool(warehouse.layout("posts").buckets) == (request.param == "bucketed")
-    return table, changes
+    dump, table = Dump(spark, make_dump(posts=START, post_changes=None)), VersionedTable(warehouse, "posts")
+    deliver(dump, "first", CHANGES)
+    table.start(dump.read("posts"))
+    assert bool(warehouse.layout(table.base_name).buckets) == (request.param == "bucketed")
+    return table, dump
+
+
+def deliver(dump, name, changes):
+    write_table(source_path(dump.root, FEED) / f"{name}.parquet", arrow_table(FEED, changes))
 
 
 def assert_merged(table):
@@ -58,38 +70,50 @@ def assert_merged(table):
     assert [row.title for row in table.warehouse.read(table.quarantine_name).collect()] == ["no id"]
 
 
+def stored_files(table):
+    return {name: time for name, time in data_files(table.warehouse.location).items() if "quarantine" not in name}
+
+
+def stop(*_):
+    raise InterruptedError
+
+
 @pytest.mark.parametrize("apply", [daily.apply_each_batch, daily.apply_batches_together])
-def test_the_newest_change_wins_and_untouched_years_keep_their_files(started, warehouse, apply):
-    table, changes = started
-    untouched = data_files(f"{warehouse.folder('posts')}/creation_year=2008")
-    assert [batch.day for batch in apply(table, changes)] == [2, 3, 4]
+def test_the_newest_change_wins_and_stored_files_stay_as_they_are(spark, started, warehouse, apply):
+    table, dump = started
+    before = stored_files(table)
+    assert [batch.day for batch in apply(table, dump, FEED)] == [2, 3, 4]
     assert_merged(table)
-    assert data_files(f"{warehouse.folder('posts')}/creation_year=2008") == untouched
-    assert warehouse.spark.read.parquet(warehouse.folder("posts")).count() == len(MERGED)
+    assert_merged(VersionedTable(Warehouse(spark, unique_name("reopened"), warehouse.location), "posts"))
+    after = stored_files(table)
+    assert before.items() <= after.items() and not [name for name in after.keys() - before if "=2008" in name]
 
-
-def test_changes_that_were_applied_rewrite_nothing(started, warehouse):
-    table, changes = started
-    daily.apply_batches_together(table, changes)
-    files = data_files(warehouse.folder("posts"))
-    assert daily.apply_each_batch(table, changes) == []
-    table.merge(changes)
-    table.quarantine(changes)
+    assert apply(table, dump, FEED) == []
+    table.merge(dump.read(FEED))
+    table.quarantine(dump.read(FEED))
     assert_merged(table)
-    assert data_files(warehouse.folder("posts")) == files
+    assert stored_files(table) == after
 
 
-def test_a_stopped_run_continues_with_the_first_unfinished_batch(started, warehouse):
-    class StopsBeforeRecordingDayThree(VersionedTable):
-        def record_batches(self, batches):
-            if batches == [date(2012, 1, 3)]:
-                raise InterruptedError
-            super().record_batches(batches)
+def test_a_second_file_for_a_recorded_day_is_applied_once(started):
+    table, dump = started
+    daily.apply_each_batch(table, dump, FEED)
+    deliver(dump, "late", [change(9, 2, 1, post(6, 2008, "late file"))])
+    assert daily.apply_each_batch(table, dump, FEED) == [date(2012, 1, 2)]
+    assert daily.apply_each_batch(table, dump, FEED) == []
+    assert table.read().where("id = 6").select("title").collect() == [("late file",)]
 
-    table, changes = started
-    with pytest.raises(InterruptedError):
-        daily.apply_each_batch(StopsBeforeRecordingDayThree(warehouse, "posts"), changes)
-    assert [batch.day for batch in daily.apply_each_batch(table, changes)] == [3, 4]
+
+def test_a_stopped_run_continues_with_the_first_unfinished_batch(started, monkeypatch):
+    (table, dump), record = started, Inbox.record
+
+    def stops_at_day_three(inbox, batches, is_complete):
+        return stop() if batches == [date(2012, 1, 3)] else record(inbox, batches, is_complete)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Inbox, "record", stops_at_day_three)
+        daily.apply_each_batch(table, dump, FEED)
+    assert [batch.day for batch in daily.apply_each_batch(table, dump, FEED)] == [3, 4]
     assert_merged(table)
 
 
@@ -100,45 +124,74 @@ def test_tasks_that_fail_midway_lose_and_double_nothing(spark, make_dump, wareho
             raise InterruptedError("planned failure")
         return True
 
-    posts, changes = Dump(spark, make_dump(posts=START, post_changes=CHANGES)).read_many("posts", "post_changes")
+    posts, changes = Dump(spark, make_dump(posts=START, post_changes=CHANGES)).read_many("posts", FEED)
     table = VersionedTable(warehouse, "posts")
     table.start(posts.where(fails_once("id")))
-    daily.apply_batches_together(table, changes.where(fails_once("id")))
+    table.merge(changes.where(fails_once("id")))
+    table.quarantine(changes.where(fails_once("id")))
     assert_merged(table)
 
 
-def test_a_merge_that_swapped_only_some_years_is_healed(started, warehouse):
-    table, changes = started
-    old_copy = warehouse.replace("old_copy", table.read().where("id = 3"))
-    table.merge(changes)
-    warehouse.append("posts", old_copy)
-    daily.apply_batches_together(table, changes)
+def test_a_small_delivery_writes_little_and_reading_does_not_shuffle_the_base(spark, make_dump, warehouse, as_if_huge):
+    chance = random.Random(0)
+    rows = [post(number, 2008 + number % 4) | {"body": chance.randbytes(500).hex()} for number in range(4000)]
+    dump, table = Dump(spark, make_dump(posts=rows, post_changes=CHANGES)), VersionedTable(warehouse, "posts")
+    table.start(dump.read("posts"))
+    held = table.storage().agg(F.sum("bytes")).first()[0]
+    daily.apply_each_batch(table, dump, FEED)
+    assert table.storage().agg(F.sum("bytes")).first()[0] < 1.03 * held
+    steps_above_the_base, scan, _ = plan_of(table.read()).partition(table.base_name)
+    assert scan and "Exchange" not in steps_above_the_base
+
+
+def test_compaction_leaves_only_current_rows_in_few_files(started, warehouse):
+    table, dump = started
+    untouched = {name: time for name, time in stored_files(table).items() if "=2008" in name}
+    daily.apply_each_batch(table, dump, FEED)
+    assert table.compact() == {2009, 2010, 2011, 2013, None}
+    assert_merged(table)
+    storage, files = table.storage().collect(), stored_files(table)
+    assert {row.creation_year: row.stored_rows for row in storage} == {2008: 1, 2009: 2, 2010: 1, 2011: 1}
+    assert max(row.files for row in storage) <= (warehouse.layout(table.base_name).buckets or 1)
+    assert len(files) == sum(row.files for row in storage) and untouched.items() <= files.items()
+
+    assert table.compact() == set() and stored_files(table) == files
+    deliver(dump, "late", [change(9, 5, 8, post(2, 2008, "older than the stored change"))])
+    daily.apply_each_batch(table, dump, FEED)
     assert_merged(table)
 
 
-def test_both_copies_of_a_half_moved_row_go_when_it_moves_again(spark, started, warehouse, make_dump):
-    table, changes = started
-    old_copy = warehouse.replace("old_copy", table.read().where("id = 3"))
-    table.merge(changes)
-    warehouse.append("posts", old_copy)
-    table.merge(Dump(spark, make_dump(post_changes=[change(9, 5, 7, post(3, 2008, "again"))])).read("post_changes"))
-    assert table.read().where("id = 3").select("title", "row_state").collect() == [("again", "updated")]
+@pytest.mark.parametrize(("owner", "step"), [(TableHome, "record"), (Warehouse, "_refresh"), (Warehouse, "create")])
+def test_a_compaction_that_stops_midway_leaves_the_table_whole(spark, make_dump, warehouse, monkeypatch, owner, step):
+    dump, table = Dump(spark, make_dump(posts=START, post_changes=CHANGES)), VersionedTable(warehouse, "posts")
+    table.start(dump.read("posts"))
+    daily.apply_batches_together(table, dump, FEED)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(owner, step, stop)
+        table.compact()
+    assert_merged(table)
+    assert_merged(VersionedTable(Warehouse(spark, unique_name("reopened"), warehouse.location), "posts"))
+    table.compact()
+    assert_merged(table)
 
 
-def test_a_merge_does_not_shuffle_the_stored_rows(started, warehouse, monkeypatch):
-    table, changes = started
-    plans = []
-    monkeypatch.setattr(warehouse, "replace_years", lambda _, rows, __: plans.append(plan_of(rows)))
-    table.merge(changes)
-    steps_above_the_stored_rows, scan, _ = plans[0].partition("FileScan parquet spark_catalog")
-    assert scan and "Exchange" not in steps_above_the_stored_rows
+def test_compacted_years_hold_the_merged_posts_in_files_near_the_target(spark, sample_dumps):
+    source, target = str(sample_dumps / "sf0.01"), 100_000
+    years = queries.posts_table_compaction(spark, source, target)
+    sql = """SELECT creation_year, count(*) AS row_count, count(change_id) AS changed_rows,
+                 coalesce(sum(score), 0)::BIGINT AS score_total, coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes,
+                 count(*) AS stored_rows
+             FROM merged_posts GROUP BY ALL"""
+    assert_matches_sql(years.drop("files_before", "files_after", "bytes_after"), source, with_shared_terms(sql))
+    assert all(1 <= year.files_after <= 1 + 4 * year.bytes_after / target for year in years.collect())
 
 
-def test_starting_over_makes_all_batches_pending_again(spark, started, make_dump):
-    table, changes = started
-    daily.apply_batches_together(table, changes)
-    table.start(Dump(spark, make_dump(posts=START)).read("posts"))
-    assert len(table.pending_batches(changes)) == 3
+def test_starting_over_makes_all_batches_pending_again(started):
+    table, dump = started
+    daily.apply_batches_together(table, dump, FEED)
+    assert table.start(dump.read("posts")).count() == len(START)
+    assert len(daily.apply_batches_together(table, dump, FEED)) == 3
+    assert_merged(table)
 
 
 def test_a_backfill_replaces_one_year_and_can_empty_it(spark, make_dump, warehouse):

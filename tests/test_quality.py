@@ -1,13 +1,21 @@
 """Quality findings on hand-made rows, especially at the limits."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
+import pytest
 
+from forumlake.cli import main
 from forumlake.quality import queries
 from forumlake.quality.values import velocity_outliers
 from forumlake.sources.literals import literal_table
-from tests.dumps import source_path, write_table
+from tests.dumps import arrow_table, data_files, source_path, write_table
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
 
 
 def test_every_kind_of_schema_drift_is_reported(spark, make_dump):
@@ -33,13 +41,52 @@ def test_every_kind_of_schema_drift_is_reported(spark, make_dump):
     }
 
 
-def test_rows_conflict_when_only_the_place_of_a_null_differs(spark, make_dump):
+def test_drift_in_a_later_file_is_reported_under_its_own_column_names(spark, make_dump):
+    source, users = make_dump(users=None), arrow_table("users", [])
+    drifted = users.rename_columns({"user_location": "location"}).drop_columns(["website_url", "up_votes"])
+    for number, table in enumerate([users, drifted.append_column("up_votes", pa.array([], pa.string()))]):
+        write_table(source_path(source, "users") / f"{number}.parquet", table)
+    findings = queries.dq_schema(spark, source).where("table_name = 'raw_users' AND status NOT IN ('ok', 'widened')")
+    assert {row.column_name: tuple(row[3:]) for row in findings.collect()} == {
+        "about_me": ("binary", "mismatch"),
+        "up_votes": ("string", "mismatch"),
+        "website_url": (None, "missing"),
+        "user_location": (None, "missing"),
+        "location": ("string", "unexpected"),
+    }
+
+
+def test_daily_findings_are_stored_once_and_follow_late_files(make_dump, warehouse):
+    def deliver(feed, day, **row):
+        change = {"change_id": day, "batch_date": date(2012, 1, day), "changed_at": datetime(2012, 1, 1)} | row
+        write_table(source_path(source, feed) / f"{day}.parquet", arrow_table(feed, [change]))
+
+    def check():
+        main(["alerts", "--source", source, "--schema", warehouse.schema])
+
+    source = make_dump(user_changes=None, post_changes=None)
+    deliver("user_changes", 2, id=1)
+    deliver("post_changes", 2, id=1, owner_user_id=1)
+    check()
+    deliver("post_changes", 5, id=1, owner_user_id=2)
+    with pytest.raises(SystemExit, match="2012-01-05: missed_days, orphan_posts, user_rows"):
+        check()
+    deliver("user_changes", 5, id=2)
+    written = []
+    for _ in range(2):
+        with pytest.raises(SystemExit, match="2012-01-05: missed_days$"):
+            check()
+        written.append(data_files(warehouse.folder("daily_quality_alerts")))
+    assert written[0] == written[1] and warehouse.read("daily_quality_alerts").count() == 12
+
+
+def test_rows_conflict_when_only_the_place_of_a_null_differs(spark, make_dump, any_size):
     links = [{"id": 1, "post_id": 7}, {"id": 1, "related_post_id": 7}, {"id": 2}, {"id": 2}, {"post_id": 1}, {}]
     findings = queries.dq_null_keys(spark, make_dump(postlinks=links))
     assert findings.where("NOT passed").collect() == [("raw_postlinks", 6, 2, 2, 1, False)]
 
 
-def test_conflicts_are_found_among_any_number_of_copies(spark, make_dump):
+def test_conflicts_are_found_among_any_number_of_copies(spark, make_dump, any_size):
     versions = {1: [7, 7, 8], 2: [7], 3: [7, 7], 200: [7, 7, 7], 201: [7], 300: [7, 7, 7, 8], 301: [7]}
     links = [{"id": number, "post_id": post} for number, posts in versions.items() for post in posts]
     findings = queries.dq_null_keys(spark, make_dump(postlinks=links))

@@ -3,29 +3,32 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from forumlake.cli import main
 from forumlake.defaults import AS_OF
 from forumlake.directory import all_queries
 from forumlake.plans import daily, refresh
+from forumlake.plans.inbox import Inbox
 from forumlake.plans.journal import Journal
+from forumlake.plans.releases import Releases
 from forumlake.sources import files
 from forumlake.sources.dump import Dump
 from forumlake.sources.scratch import unique_name
 from forumlake.sources.warehouse import Warehouse
 from forumlake.specification import sql_for
 from forumlake.tables import gold
-from forumlake.tables.versioned import BOOKKEEPING, VersionedTable
+from forumlake.tables.versioned import BOOKKEEPING
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.dumps import data_files
+from tests.dumps import arrow_table, data_files, source_path, write_table
 
 SQL = {name: sql_for(query) for name, query in all_queries().items()}
 SILVER = ["fact_posts", "dim_users"]
 DERIVED = ["activation_rate", "engagement_velocity", "cohort_chart_data", "tag_bubble_data"]
-CHECKS = ["dq_schema", "dq_null_keys", "dq_orphans", "dq_velocity_outliers"]
+CHECKS = ["dq_schema", "dq_null_keys", "dq_orphans", "dq_velocity_outliers", "dq_rowcount_anomaly"]
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -37,11 +40,11 @@ def test_a_stopped_refresh_resumes_from_its_files_alone_and_can_be_repeated(spar
     assert (failure.table_name, failure.alert) == ("dim_users", "failed") and "InterruptedError" in failure.error
     with pytest.raises(SystemExit, match="dim_users: failed"):
         main(["status", "--schema", warehouse.schema])
-    written = {table: data_files(warehouse.folder(table)) for table in ("posts", "fact_posts", "dim_users")}
+    written = {table: data_files(warehouse.folder(table)) for table in ("posts", "fact_posts_base", "dim_users_base")}
 
     reopened = Warehouse(spark, unique_name("reopened"), warehouse.location)
     summary = refresh.resume(reopened).collect()
-    assert [table for table in written if data_files(reopened.folder(table)) != written[table]] == ["dim_users"]
+    assert [table for table in written if data_files(reopened.folder(table)) != written[table]] == ["dim_users_base"]
     for table in SILVER + DERIVED + CHECKS:
         assert_matches_sql(reopened.read(table).drop(*BOOKKEEPING), odd_dump, SQL[table])
 
@@ -77,14 +80,14 @@ def test_a_daily_refresh_can_undo_an_activation_and_survives_a_stop(spark, make_
         post_changes=[delivered | disowned | {"batch_date": date(2012, 1, 2)}],
         user_changes=[delivered | {"batch_date": date(2012, 1, 3), "id": 2, "creation_date": AS_OF}],
     )
-    changes = Dump(spark, source).read_many("post_changes", "user_changes")
+    dump = Dump(spark, source)
     refresh.refresh(source, warehouse, as_of=AS_OF, layers=("bronze", "silver", "gold"))
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(VersionedTable, "record_batches", stop)
-        daily.daily_refresh(warehouse, *changes)
-    assert daily.daily_refresh(warehouse, *changes) == [date(2012, 1, 2), date(2012, 1, 3)]
-    assert daily.daily_refresh(warehouse, *changes) == []
+        patched.setattr(Inbox, "record", stop)
+        daily.daily_refresh(warehouse, dump, layers=["gold"])
+    assert daily.daily_refresh(warehouse, dump, layers=["gold"]) == [date(2012, 1, 2), date(2012, 1, 3)]
+    assert daily.daily_refresh(warehouse, dump, layers=["gold"]) == []
 
     cohorts = [(date(2011, 12, 1), 1, 0, 0.0, 1, 1), (date(2012, 1, 1), 1, 0, 0.0, 0, 0)]
     assert_same_rows(daily.activation_change(warehouse).collect(), cohorts)
@@ -96,9 +99,72 @@ def test_a_daily_refresh_can_undo_an_activation_and_survives_a_stop(spark, make_
     assert until_now.hours_old > 10 * 365 * 24
 
 
-def test_a_gold_table_that_a_stopped_run_dropped_is_rebuilt_with_the_next_delivery(spark, make_dump, warehouse):
+def test_a_missing_gold_table_is_built_with_the_next_delivery(spark, make_dump, warehouse):
     joined = {"id": 1, "creation_date": AS_OF, "change_id": 1, "changed_at": AS_OF, "batch_date": date(2012, 1, 2)}
     source = make_dump(user_changes=[joined])
     refresh.refresh(source, warehouse, layers=("bronze", "silver"))
-    daily.daily_refresh(warehouse, *Dump(spark, source).read_many("post_changes", "user_changes"))
+    daily.daily_refresh(warehouse, Dump(spark, source), layers=["gold"])
     assert warehouse.read("activation_rate").collect() == [(date(2012, 1, 1), 1, 0, 0.0)]
+
+
+def test_the_daily_job_appends_files_once_updates_charts_and_reports_an_outage(make_dump, warehouse, monkeypatch):
+    yesterday = datetime(2012, 1, 1, 2)
+    delivered = {"change_id": 1, "changed_at": yesterday, "batch_date": date(2012, 1, 2), "creation_date": yesterday}
+    source = make_dump(
+        user_changes=[delivered | {"id": 1}],
+        post_changes=[delivered | {"id": 1, "post_type_id": "1", "tags": "a", "view_count": 48}],
+        votes=[{"id": 1, "creation_date": datetime(2011, 12, 31)}],
+        daily_comments=[{"id": 1, "user_id": 1, "creation_date": yesterday}] * 2,
+        daily_votes=None,
+    )
+
+    def run(*command):
+        main([*command, "--schema", warehouse.schema])
+
+    refresh.refresh(source, warehouse, as_of=AS_OF, layers=("bronze", "silver"))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Warehouse, "adopt", stop)
+        run("daily", "--source", source)
+    run("daily", "--source", source, "--chart-year", "2012")
+    assert warehouse.read("cohort_chart_data").collect() == [(date(2012, 1, 1), 1, 100.0)]
+    assert warehouse.read("tag_bubble_data").select("tag", "avg_engagement_velocity_score").collect() == [("a", 2.0)]
+    with pytest.raises(SystemExit, match="^raw_votes: outage$"):
+        run("status")
+
+    write_table(source_path(source, "daily_votes"), arrow_table("votes", [{"id": 2, "creation_date": yesterday}]))
+    run("daily", "--source", source)
+    run("status")
+    assert warehouse.read("comments").count() == warehouse.read("votes").count() == 2
+
+
+def test_the_daily_job_loads_nothing_if_one_delivered_file_lacks_a_column(spark, make_dump, warehouse):
+    source = make_dump(daily_comments=[{"id": 1}])
+    write_table(source_path(source, "daily_votes"), arrow_table("votes", [{"id": 1}]).drop_columns("post_id"))
+    refresh.refresh(source, warehouse, layers=("bronze", "silver"))
+    with pytest.raises(SystemExit, match="lacks the columns post_id"):
+        main(["daily", "--source", source, "--schema", warehouse.schema])
+    assert warehouse.read("comments").isEmpty()
+    with pytest.raises(SystemExit, match="deliveries: failed"):
+        main(["status", "--schema", warehouse.schema])
+
+
+def test_a_release_survives_a_failed_successor_and_can_be_returned_to(spark, warehouse):
+    releases, days = Releases(warehouse, "things"), [AS_OF + timedelta(day) for day in range(3)]
+    releases.publish(spark.range(1), days[0])
+    with pytest.raises(SparkRuntimeException, match="planned"):
+        releases.publish(spark.range(9).selectExpr("if(id = 8, raise_error('planned'), id) AS id"), days[1])
+    assert (warehouse.read("things").count(), releases.visible_as_of()) == (1, days[0])
+
+    reopened = Warehouse(spark, unique_name("reopened"), warehouse.location)
+    Releases(reopened, "things", slow=timedelta()).publish(spark.range(3), days[2])
+    assert reopened.read("things").count() == 3
+    main(["rollback", "things", "--schema", reopened.schema])
+    assert (reopened.read("things").count(), releases.visible_as_of()) == (1, days[0])
+    assert releases.attempts().orderBy("attempt").select("as_of", "outcome", "alert").collect() == [
+        (days[0], "published", None),
+        (days[1], "failed", "failed"),
+        (days[2], "published", "slow"),
+        (days[0], "rolled_back", None),
+    ]
+    with pytest.raises(FileNotFoundError, match="no earlier release"):
+        releases.roll_back()

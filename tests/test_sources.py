@@ -6,12 +6,15 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from forumlake.cli import main
 from forumlake.sizing import bucket_count, is_small
-from forumlake.sources.dump import Dump, MissingColumnsError
+from forumlake.sources import layouts, scratch
+from forumlake.sources.dump import Dump, MissingColumnsError, SchemaError
 from forumlake.sources.literals import literal_table
 from forumlake.sources.scratch import Loop, Scratch, releasing_shuffles, shared_folder, unique_name
-from forumlake.sources.warehouse import Warehouse
+from forumlake.sources.warehouse import Warehouse, dropping_temporary_warehouses
 from forumlake.streaming.ingest import ingest_once
 from forumlake.tables import bronze
 from tests.compare import assert_same_rows, plan_of
@@ -94,6 +97,39 @@ def test_nothing_is_loaded_if_a_source_lacks_a_column(spark, make_dump, warehous
         Dump(spark, source).stream("votes")
 
 
+@pytest.mark.parametrize("scheme", ["file", "viewfs"], ids=["Arrow reads the footers", "only Spark can"])
+@pytest.mark.parametrize(
+    ("drift", "complaint"),
+    [
+        (lambda table: table.drop_columns("user_id"), "lacks the columns user_id"),
+        (lambda table: table.rename_columns({"user_id": "voter"}), "lacks the columns user_id"),
+        (lambda table: with_column(table, "user_id", pa.array(["x"])), "stored as integer and text"),
+    ],
+)
+def test_a_later_file_that_breaks_the_schema_stops_every_loader(spark, make_dump, warehouse, scheme, drift, complaint):
+    source, votes = make_dump(votes=None), arrow_table("votes", [vote(1, 2008)])
+    for year, table in ((2008, votes), (2009, drift(votes)), (2010, votes)):
+        write_table(source_path(source, "votes") / f"{year}.parquet", table)
+    if scheme == "viewfs":
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{Path(source).name}.link./dump", f"file://{source}")
+        source = f"viewfs://{Path(source).name}/dump"
+    with pytest.raises(SchemaError, match=complaint):
+        bronze.load_all(Dump(spark, source), warehouse)
+    assert warehouse.tables() == []
+    with pytest.raises(SchemaError, match=complaint):
+        Dump(spark, source).stream("votes")
+
+
+def test_a_further_column_and_wider_ids_in_a_later_file_are_kept(spark, make_dump, warehouse):
+    source = make_dump(votes=None)
+    narrow = with_column(arrow_table("votes", [vote(1, 2008)]), "id", pa.array([1], pa.int32()))
+    wide = arrow_table("votes", [vote(2**40, 2009)]).append_column("device", pa.array([b"phone"]))
+    write_table(source_path(source, "votes") / "2008.parquet", narrow)
+    write_table(source_path(source, "votes") / "2009" / "part 1.parquet", wide.rename_columns({"user_id": "UserId"}))
+    bronze.load_all(Dump(spark, source), warehouse)
+    assert_same_rows(warehouse.read("votes").select("id", "device").collect(), [(1, None), (2**40, "phone")])
+
+
 def test_declared_types_outlast_the_load(spark, make_dump, warehouse):
     source = make_dump()
     narrow = with_column(arrow_table("votes", [vote(1, 2008)]), "id", pa.array([1], pa.int32()))
@@ -114,15 +150,57 @@ def test_replacing_years_fills_empties_and_spares(spark, warehouse):
     warehouse.replace("things", literal_table(spark, [(1, 2008), (2, 2009), (3, 2010), (4, None)], YEARLY))
     spared = data_files(f"{warehouse.folder('things')}/creation_year=2008")
 
-    warehouse.replace_years("things", literal_table(spark, [(5, 2009), (6, 2011)], YEARLY), [2009, 2010, 2011, None])
+    years = [2009, 2010, 2011, None]
+    warehouse.replace_partitions("things", literal_table(spark, [(5, 2009), (6, 2011)], YEARLY), years)
     assert_same_rows(warehouse.read("things").collect(), [(1, 2008), (5, 2009), (6, 2011)])
     assert spark.sql(f"SHOW PARTITIONS {warehouse.qualified('things')}").count() == 3
 
-    warehouse.replace_years("things", literal_table(spark, [(7, None)], YEARLY), [None])
+    warehouse.replace_partitions("things", literal_table(spark, [(7, None)], YEARLY), [None])
     assert ids(warehouse.read("things")) == [1, 5, 6, 7]
     assert data_files(f"{warehouse.folder('things')}/creation_year=2008") == spared
 
 
+@pytest.mark.parametrize("columns", [["id"], ["id", "2008 AS creation_year"]], ids=["plain", "partitioned"])
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, warehouse, columns):
+    warehouse.replace("things", spark.range(2).selectExpr(*columns))
+    failing = spark.range(5, 9).selectExpr("if(id = 8, raise_error('planned'), id) AS id").selectExpr(*columns)
+    writes = [warehouse.replace, warehouse.append, lambda *table: warehouse.replace_partitions(*table, [2008])]
+    for write in writes[: len(columns) + 1]:
+        with pytest.raises(SparkRuntimeException, match="planned"):
+            write("things", failing)
+        reopened = Warehouse(spark, unique_name("reopened"), warehouse.location)
+        assert ids(warehouse.read("things")) == ids(reopened.read("things")) == [0, 1]
+
+
+def test_files_of_earlier_runs_are_listed_as_unused_but_never_removed(spark, warehouse, monkeypatch, capsys):
+    warehouse.replace("things", literal_table(spark, [(1, 2008), (2, 2009)], YEARLY))
+    first, written = warehouse.folder("things"), data_files(warehouse.folder("things"))
+    monkeypatch.setattr(layouts, "_OWN_FOLDERS", set())
+
+    warehouse.replace_partitions("things", literal_table(spark, [], YEARLY), [2009])
+    warehouse.append("things", literal_table(spark, [(3, 2009)], YEARLY))
+    reopened = Warehouse(spark, unique_name("reopened"), warehouse.location)
+    assert ids(warehouse.read("things")) == ids(reopened.read("things")) == [1, 3]
+    assert warehouse.unused_folders() == [f"{first}/creation_year=2009"]
+
+    warehouse.replace("things", warehouse.read("things"))
+    main(["unused", "--schema", warehouse.schema])
+    assert capsys.readouterr().out.split() == [first] and data_files(first) == written
+
+
+def test_temporary_warehouses_and_scratch_files_can_be_released(spark, warehouse, monkeypatch):
+    with dropping_temporary_warehouses(spark):
+        trial = Warehouse.temporary(spark)
+        trial.replace("things", spark.range(3))
+    assert spark.catalog.databaseExists(warehouse.schema) and not spark.catalog.databaseExists(trial.schema)
+    assert not data_files(trial.location)
+
+    monkeypatch.setattr(scratch, "_RUN_ID", "released")
+    scratch.materialize(spark.range(3), "test")
+    scratch.release_scratch(spark)
+    assert not data_files(scratch.run_folder(spark))
+
+
 def test_a_catalog_that_forgot_its_tables_finds_them_again(spark, warehouse):
     tables = {
         "yearly": literal_table(spark, [(1, 2008), (2, None)], YEARLY),
@@ -181,8 +259,8 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
         return Path(saved.inputFiles()[0].removeprefix("file://")).parent
 
     others = folder_of(Scratch(spark, "test").save(spark.range(3)))
-    with Scratch(spark, "test") as scratch:
-        own = folder_of(scratch.save(spark.range(3)))
+    with Scratch(spark, "test") as results:
+        own = folder_of(results.save(spark.range(3)))
         assert own.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert others.exists() and not own.exists()
 

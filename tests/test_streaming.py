@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from forumlake.streaming.micro_batches import Days
 from forumlake.tables.versioned import VersionedTable
 from forumlake.users.activity import activities
 from tests.compare import assert_matches_sql, open_dump
-from tests.dumps import arrow_table, odd_tables, source_path, write_table
+from tests.dumps import arrow_table, data_files, odd_tables, source_path, write_table
 
 STREAMED = ("posts", "comments", "votes", "post_changes")
 
@@ -58,16 +59,16 @@ class StopsAfterPublishing(Warehouse):
         self.stop_at(table)
         return stored
 
-    def append(self, table, rows):
-        super().append(table, rows)
+    def adopt(self, table, *staged):
+        super().adopt(table, *staged)
         self.stop_at(table)
 
-    def replace_years(self, table, rows, years):
-        super().replace_years(table, rows, years)
+    def replace_partitions(self, table, rows, values):
+        super().replace_partitions(table, rows, values)
         self.stop_at(table)
 
     def stop_at(self, table):
-        if table == "result":
+        if table in ("result", "result_deltas"):
             raise InterruptedError("planned stop")
 
 
@@ -111,6 +112,33 @@ def test_late_rows_copies_restarts_and_replays_change_nothing(spark, odd_dump, t
     assert_matches_sql(result.select(columns), odd_dump, sql_for(query))
 
 
+@pytest.mark.parametrize("job", [track_activation, track_tags, track_trends])
+def test_a_batch_of_one_day_neither_reads_nor_writes_other_months(spark, make_dump, tmp_path, warehouse, job):
+    days = [datetime(2010, 1, 15), datetime(2010, 6, 15)]
+    users = [{"id": day.month, "creation_date": day} for day in days]
+    at_rest = Dump(spark, make_dump(users=users, posts=[{"id": 1, "post_type_id": "1", "tags": "a"}]))
+
+    def deliver(day):
+        rows = [{"id": 10 * day.month + n, "post_id": 1, "user_id": day.month, "creation_date": day} for n in range(5)]
+        for name, own in {"posts": [], "comments": rows, "votes": [row | {"vote_type_id": 2} for row in rows]}.items():
+            write_table(source_path(tmp_path, name) / f"{day.month}.parquet", arrow_table(name, own))
+        return job(Dump(spark, tmp_path), at_rest, warehouse)
+
+    def january():
+        return {name: time for name, time in data_files(warehouse.location).items() if "=201001" in name}
+
+    deliver(days[0])
+    # The files of January are deliberately corrupted for a while, so that reading one would fail.
+    contents = {path: path.read_bytes() for path in (Path(warehouse.location[5:], name) for name in january())}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    untouched, result = january(), deliver(days[1])
+    assert untouched and january() == untouched
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert result.count() == (14 if job is track_trends else 2)
+
+
 def test_a_stream_starts_before_any_file_and_takes_files_of_any_age_one_by_one(spark, tmp_path, warehouse):
     folder = source_path(tmp_path, "votes")
     folder.mkdir()
@@ -132,7 +160,7 @@ def test_one_late_row_does_not_widen_a_batch_to_all_days_since(spark):
     days = [date(2008, 1, 1), date(2011, 5, 30), date(2011, 5, 31), date(2011, 6, 1)]
     touched = Days.of(literal_table(spark, [(day,) for day in days], "day date"), "day")
     assert touched.runs == ((days[0], days[0]), (days[1], days[3]))
-    assert touched.widened(before=1).years == {2007, 2008, 2011}
+    assert touched.widened(before=1).months == {200712, 200801, 201105, 201106}
     assert Days.covering([(date.min, date.max)]).widened(1, 1).runs == ((date.min, date.max),)
 
 
