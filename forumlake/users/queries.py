@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.defaults import AS_OF
+from forumlake.defaults import AS_OF, TRIAL_SIGNUPS_BEFORE
 from forumlake.sources.dump import Dump
-from forumlake.users import activation, active_users, funnel, profiles, retention
+from forumlake.users import activation, active_users, funnel, profiles, retention, trial
 from forumlake.users.activity import FIRST_WEEK_DAYS, activities, first_activity, read_activity, read_community
 
 
@@ -107,3 +107,11 @@ def user_activity_summary(spark: SparkSession, source: str) -> DataFrame:
 def user_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Each user's visits: posts and comments with at most 30 idle minutes between them."""
     return profiles.sessions(*Dump(spark, source).read_many("posts", "comments"))
+
+
+def onboarding_trial_readout(
+    spark: SparkSession, source: str, signed_up_before: datetime = TRIAL_SIGNUPS_BEFORE
+) -> DataFrame:
+    """Activation and retention in each arm of the onboarding trial, against the controls and the targets."""
+    users, _, activity = read_community(spark, source)
+    return trial.trial_readout(users, activity, Dump(spark, source).read("recommendation_exposures"), signed_up_before)
