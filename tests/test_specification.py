@@ -4,10 +4,13 @@ Each runs on a sample dump, on odd rows by the paths meant for huge data, and on
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forumlake.directory import all_queries
+from forumlake.sources.scratch import materialize
 from forumlake.specification import sql_for
 from tests.compare import assert_matches_sql, plan_of
 from tests.conftest import HUGE_SETTINGS
@@ -18,29 +21,57 @@ CASES = [(dump, name) for dump in ("sample", "odd") for name in STATED] + [("emp
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def check(spark, source, query):
     result = query(spark, source)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    assert_scalable(result)
     if sql := sql_for(query):
         assert_matches_sql(result, source, sql)
     else:
         assert result.collect() == []
 
 
+def guarded(write):
+    """A write that first checks its plan. Many queries do their work there, and return only a scan of the result."""
+
+    def checked(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        return write(writer, *arguments, **options)
+
+    return checked
+
+
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dumps, odd_dump, empty_dump):
+def checks(request, spark, odd_dump, empty_dump):
     """All selected cases, started side by side, because none is large enough to keep more than one core busy."""
     huge = spark.newSession()
     for name, value in HUGE_SETTINGS.items():
         huge.conf.set(name, value)
-    inputs = {"sample": (spark, str(sample_dumps / "sf0.01")), "odd": (huge, odd_dump), "empty": (spark, empty_dump)}
+    inputs = {"odd": (huge, odd_dump), "empty": (spark, empty_dump)}
+    with suppress(pytest.skip.Exception):
+        inputs["sample"] = spark, str(request.getfixturevalue("sample_dumps") / "sf0.01")
     selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
 
-    pool = ThreadPoolExecutor(5)
-    yield {(dump, name): pool.submit(check, *inputs[dump], QUERIES[name]) for dump, name in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patched:
+        for method in ("parquet", "saveAsTable"):
+            patched.setattr(DataFrameWriter, method, guarded(getattr(DataFrameWriter, method)))
+        pool, runnable = ThreadPoolExecutor(5), [case for case in selected if case[0] in inputs]
+        yield {(dump, name): pool.submit(check, *inputs[dump], QUERIES[name]) for dump, name in runnable}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_returns_what_its_statement_says(checks, case):
+def test_query_returns_what_its_statement_says(request, checks, case):
+    if case[0] == "sample":
+        request.getfixturevalue("sample_dumps")
     checks[case].result()
+
+
+def test_the_guard_sees_the_plan_of_a_saved_result(spark, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet))
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).join(spark.range(2).toDF("other")), "test")
