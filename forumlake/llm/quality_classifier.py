@@ -78,8 +78,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that `labels` (doc_id and `label`) marks as good (1) or poor (0).
 
-    The counts cover every labelled row. The hinge-loss model is fitted on at most `max_examples` of them, chosen by a
-    hash of the text. A higher `penalty` tolerates fewer training errors. Null labels, and documents whose labels
+    The counts cover every labelled row. The hinge-loss model is fitted on at most `max_examples` different texts,
+    chosen by their hash. A higher `penalty` tolerates fewer training errors. Null labels, and documents whose labels
     disagree, teach nothing. With one class only, every text is given to it; with none, every text scores 0.5.
     """
     verdicts = (
@@ -97,7 +97,7 @@ def fit_quality_model(
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "quality_examples") as scratch:
         labelled = skew_join(docs.select("doc_id", "text"), verdicts, "doc_id")
         examples, measured = scratch.save_and_measure(
-            labelled.select("is_good", ngrams_of(text_of()).alias("ngrams"), F.hash(text_of(), "doc_id").alias("lot")),
+            labelled.select("is_good", ngrams_of(text_of()).alias("ngrams"), F.xxhash64(text_of()).alias("lot")),
             total=F.count("*"),
             good=F.count_if("is_good"),
         )
@@ -105,8 +105,8 @@ def fit_quality_model(
             nothing = np.zeros(1 << hash_bits, np.float32)
             return QualityModel(nothing, nothing, float(np.sign(2 * measured["good"] - measured["total"])))
         ratios = _log_count_ratios(examples, hash_bits, smoothing)
-        drawn = examples.where(F.col("lot") / 2**32 + 0.5 <= max_examples / measured["total"])
-        sample = drawn.orderBy("lot", "is_good").limit(max_examples).toArrow()
+        drawn = examples.where(F.col("lot") / 2.0**64 + 0.5 <= max_examples / measured["total"])
+        sample = drawn.distinct().orderBy("lot", "is_good").limit(max_examples).toArrow()
     ngram_sets = [ngrams.values.to_numpy() for ngrams in sample["ngrams"]]
     signs = np.where(sample["is_good"].to_numpy(), 1.0, -1.0)
     vectors = [(ngrams, _scaled(ngrams, ratios)) for ngrams in ngram_sets]
