@@ -9,7 +9,6 @@ Parquet in the shared folder, so a lost executor costs part of one stage at most
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlake.llm.decontamination import drop_contaminated
 from forumlake.llm.mixing import cyclic_weights, mix_sources
@@ -40,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None) -> DataFrame:
-    """Write token files, and read every document back from them: doc_id, start, n_tokens, ids, ids_crc32."""
-    return stored_tokens(docs, destination).withColumn("ids_crc32", F.crc32("ids"))
+    """Write token files, and read every document back from them: doc_id, start, n_tokens, ids_crc32."""
+    return stored_tokens(docs, destination)
 
 
 STAGES = [

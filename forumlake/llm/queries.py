@@ -37,10 +37,14 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
 
 
 def stored_tokens(docs: DataFrame, destination: str | None = None) -> DataFrame:
-    """Write token files and read them back. Without a `destination` they last until the application ends."""
+    """Write token files, and report each document's place and checksum from them.
+
+    Without a `destination` they last until the application ends.
+    """
     destination = destination or f"{run_folder(docs.sparkSession)}/{unique_name('tokens')}"
     write_token_files(docs, destination, tokenizer_path(), END_ID)
-    return read_token_files(docs.sparkSession, destination)
+    stored = read_token_files(docs.sparkSession, destination)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +114,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Store the token ids of all documents, and report each one's place and checksum from the files."""
-    stored = stored_tokens(read_table(spark, folder, "documents"))
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return stored_tokens(read_table(spark, folder, "documents"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
