@@ -13,7 +13,8 @@ from forumlake.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-LEVEL = 0.9999
+# One in a million normal documents is rejected by chance.
+LEVEL = 0.999999
 
 # Each coordinate, and the least spread that it is credited with. Logarithms and roots make the rates roughly normal.
 _COORDINATES = {
