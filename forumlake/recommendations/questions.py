@@ -47,8 +47,9 @@ def recommend_questions(users: DataFrame, posts: DataFrame, as_of: datetime, siz
         compared, wanted, entries = _grow_tag_sets(scratch, likes, candidates)
         wanted.append(new_users.selectExpr("user_id", "'' AS tag_set", "0 AS shared_tags"))
         entries.append(candidates.selectExpr("question_id", "velocity", "'' AS tag_set"))
+        listed = _from_shortlists(scratch, scratch.save(union_all(wanted)), union_all(entries), touched, size)
         eligible = (
-            union_all(compared + _from_shortlists(scratch, union_all(wanted), union_all(entries), touched, size))
+            union_all(compared + listed)
             .groupBy("user_id", "question_id")
             .agg(F.max("shared_tags").alias("shared_tags"), F.max("velocity").alias("velocity"))
             .join(touched, ["user_id", "question_id"], "left_anti")
