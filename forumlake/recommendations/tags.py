@@ -34,7 +34,7 @@ def tag_uses(posts: DataFrame, written: DataFrame) -> DataFrame:
     return per_tag(tagged).groupBy(F.expr("owner_user_id AS user_id"), "tag").agg(F.count("*").alias("uses"))
 
 
-def association_rules(posts: DataFrame) -> DataFrame:
+def association_rules(posts: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The `confidence` that a question with `tag` also carries `suggestion`."""
     sizes = per_tag(questions(posts)).groupBy("tag").agg(F.count("*").alias("questions"))
     # A tag has one row for each other tag at most, however many questions carry it.
@@ -42,11 +42,13 @@ def association_rules(posts: DataFrame) -> DataFrame:
     return (
         together.join(sizes, "tag")
         .selectExpr("tag", "suggestion", f"weight / (questions + {SHRINKAGE}) AS confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )
 
 
-def recommend_tags(posts: DataFrame, learn_before: datetime, size: int = LIST_SIZE) -> DataFrame:
+def recommend_tags(
+    posts: DataFrame, learn_before: datetime, size: int = LIST_SIZE, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """For every user who used a tag before `learn_before`, the unused tags of highest affinity, best first.
 
     Tags that none of a user's rules lead to differ only in popularity, so looking at as many of the most popular as
@@ -57,7 +59,8 @@ def recommend_tags(posts: DataFrame, learn_before: datetime, size: int = LIST_SI
     popularity = materialize(_popularity(uses), "tag_popularity")
     # From here on a tag goes by its rank, which is cheaper to group by than its name.
     ranks = popularity.select("tag", "rank")
-    rules = association_rules(past).join(ranks, "tag").join(ranks.toDF("suggestion", "suggested"), "suggestion")
+    rules = association_rules(past, min_confidence).join(ranks, "tag")
+    rules = rules.join(ranks.toDF("suggestion", "suggested"), "suggestion")
     rules = materialize(rules.select("rank", "suggested", "confidence"), "tag_rules")
 
     # A user has one row per tag at most. With those in one task, the far more candidates need no shuffle.

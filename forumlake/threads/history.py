@@ -96,17 +96,17 @@ def tag_edit_changes(history: DataFrame) -> DataFrame:
 def revision_metrics(bronze_history: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
     """Revisions of tagged posts by tag, day and the editor's location, from the history with times as text.
 
-    Revisions are counted per post, editor and day before either join, and tags are split only after both.
+    Revisions of untagged posts are dropped first. The rest are counted per post, editor and day before the join with
+    the users, and tags are split only after that.
     """
-    revisions = (
-        bronze_history.selectExpr("id", "post_id", "user_id", "CAST(creation_date AS date) AS revision_date")
-        .distinct()
-        .groupBy("post_id", "user_id", "revision_date")
-        .agg(F.count("*").alias("revisions"))
-    )
+    events = bronze_history.selectExpr("id", "post_id", "user_id", "CAST(creation_date AS date) AS revision_date")
     tagged = posts.where("tags <> ''").selectExpr("id AS post_id", "tags", "score")
     places = users.where("user_location IS NOT NULL").selectExpr("id AS user_id", "user_location")
-    of_tagged = skew_join(revisions, tagged, "post_id", keys_from=bronze_history)
+    of_tagged = (
+        skew_join(events, tagged, "post_id")
+        .groupBy("post_id", "user_id", "revision_date", "tags", "score")
+        .agg(F.count_distinct("id").alias("revisions"))
+    )
     cell = ["tag", "revision_date", "editor_location"]
     # For two distinct counts beside a sum, Spark would shuffle three copies of every row.
     once_for_post_and_once_for_editor = """stack(2,
