@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from forumlake.llm.extraction.dom import CUES, FURNITURE, Node, parse
 from forumlake.llm.extraction.features import node_features
 from forumlake.llm.extraction.layouts import composed_page
-from forumlake.llm.extraction.trees import BoostedTrees
+from forumlake.llm.extraction.trees import BoostedTrees, export_trees
 from forumlake.llm.text import text_of
 
 COMPOSED_PAGES = 900
@@ -57,7 +57,7 @@ def fit_extractor(
     training = nodes.withColumn("features", array_to_vector(nodes.features)).cache()
     try:
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=8, seed=0)
-        return BoostedTrees.of(spark, learner.fit(training))
+        return export_trees(spark, learner.fit(training))
     finally:
         training.unpersist()
 

@@ -1,7 +1,6 @@
 """MLlib's boosted trees as arrays, so that a task can score a page's nodes where it parsed them, without a shuffle."""
 
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -21,24 +20,6 @@ class BoostedTrees:
     values: np.ndarray
     depth: int
 
-    @classmethod
-    def of(cls, spark: SparkSession, model: GBTClassificationModel) -> Self:
-        """Read the trees from the Parquet table in which MLlib saves them."""
-        path = f"{run_folder(spark)}/{unique_name('trees')}"
-        model.save(path)
-        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-        nodes.sort(key=lambda node: (node.treeID, node.id))
-        own_ids = np.array([[node.id] for node in nodes])
-        child_ids = np.array([(node.leftChild, node.rightChild) for node in nodes])
-        return cls(
-            roots=np.flatnonzero(own_ids == 0),
-            features=np.array([max(0, node.split.featureIndex) for node in nodes]),
-            thresholds=np.array([sum(node.split.leftCategoriesOrThreshold) for node in nodes]),
-            children=np.arange(len(nodes))[:, None] + np.where(child_ids < 0, 0, child_ids - own_ids),
-            values=np.take(model.treeWeights, [node.treeID for node in nodes]) * [node.prediction for node in nodes],
-            depth=model.getMaxDepth(),
-        )
-
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """For each row of features, the log odds of class 1."""
         total, numbers = np.zeros(len(rows)), np.arange(len(rows))
@@ -48,3 +29,21 @@ class BoostedTrees:
                 at = self.children[at, (rows[numbers, self.features[at]] > self.thresholds[at]).view(np.uint8)]
             total += self.values[at]
         return 2 * total
+
+
+def export_trees(spark: SparkSession, model: GBTClassificationModel) -> BoostedTrees:
+    """Read the trees from the Parquet table in which MLlib saves them."""
+    path = f"{run_folder(spark)}/{unique_name('trees')}"
+    model.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    nodes.sort(key=lambda node: (node.treeID, node.id))
+    own_ids = np.array([[node.id] for node in nodes])
+    child_ids = np.array([(node.leftChild, node.rightChild) for node in nodes])
+    return BoostedTrees(
+        roots=np.flatnonzero(own_ids == 0),
+        features=np.array([max(0, node.split.featureIndex) for node in nodes]),
+        thresholds=np.array([sum(node.split.leftCategoriesOrThreshold) for node in nodes]),
+        children=np.arange(len(nodes))[:, None] + np.where(child_ids < 0, 0, child_ids - own_ids),
+        values=np.take(model.treeWeights, [node.treeID for node in nodes]) * [node.prediction for node in nodes],
+        depth=model.getMaxDepth(),
+    )
