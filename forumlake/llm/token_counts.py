@@ -20,12 +20,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forumlake.llm.text import text_of
-from forumlake.llm.tokenization import chunks_of, in_bounded_batches, is_plain_byte_level, load_tokenizer
+from forumlake.llm.tokenization import as_one_piece, chunks_of, in_bounded_batches, is_plain_byte_level, load_tokenizer
 
 _REMEMBERED_CHUNKS = 1 << 18
-# A chunk like this is one piece, and differs from its byte-level spelling only in the space.
-_ASCII_WORD = re.compile(" ?[A-Za-z]+")
-_SPACE_SYMBOL = "Ġ"
 
 Ranks = dict[tuple[str, str], int]
 
@@ -49,15 +46,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
         @lru_cache(_REMEMBERED_CHUNKS)
         def tokens_in(chunk: str) -> int:
-            if _ASCII_WORD.fullmatch(chunk):
-                return merged_length(chunk.replace(" ", _SPACE_SYMBOL), known_ranks)
+            if word := as_one_piece(chunk):
+                return merged_length(word, known_ranks)
             parts = special.split(chunk)
             pieces = (piece for part in parts for piece, _ in splitter.pre_tokenize_str(part))
             return len(parts) - 1 + sum(merged_length(piece, known_ranks) for piece in pieces)
 
         for batch in in_bounded_batches(batches):
             chunks = chunks_of(batch["text"])
-            n_tokens = chunks.sum_per_text(np.fromiter(map(tokens_in, chunks.distinct.to_pylist()), np.int32))
+            n_tokens = chunks.sum_per_text(np.fromiter(map(tokens_in, chunks.distinct), np.int32))
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
 

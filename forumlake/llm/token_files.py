@@ -6,12 +6,15 @@ per task. What a lost executor leaves behind is in no manifest and is never read
 """
 
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +23,14 @@ from tokenizers import Tokenizer
 
 from forumlake.llm.shards import Shard, ShardWriter, bit_width
 from forumlake.llm.text import text_of
-from forumlake.llm.tokenization import chunks_of, in_bounded_batches, is_plain_byte_level, load_tokenizer
+from forumlake.llm.tokenization import as_one_piece, chunks_of, in_bounded_batches, is_plain_byte_level, load_tokenizer
 from forumlake.sizing import SHUFFLE_PARTITIONS
 from forumlake.sources.files import hadoop_path
 
 SHARD_BYTES = 256 << 20
 
 _MANIFEST = "task int, number int, file string, n_documents long, n_tokens long, n_bytes long"
-_CHUNKS_PER_CALL = 256
+_REMEMBERED_CHUNKS = 1 << 18
 _IDS_PER_READ = 1 << 18
 
 
@@ -97,17 +100,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _encoded(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, may_cut: bool, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
+    model = tokenizer.model
+
+    # Chunks go one by one. A batch call would start threads, but a task has one core.
+    @lru_cache(_REMEMBERED_CHUNKS if may_cut else 0)
+    def encode(chunk: str) -> bytes:
+        if may_cut and (word := as_one_piece(chunk)):
+            return array("I", [token.id for token in model.tokenize(word)]).tobytes()
+        return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
     for batch in in_bounded_batches(batches):
         chunks = chunks_of(batch["text"], may_cut)
-        chunk_ids = [pa.array([], pa.large_list(pa.uint32()))]
-        for first in range(0, len(chunks.distinct), _CHUNKS_PER_CALL):
-            some = chunks.distinct[first : first + _CHUNKS_PER_CALL].to_pylist()
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            chunk_ids.append(pa.array([encoding.ids for encoding in encodings], chunk_ids[0].type))
-        ids_of_chunk = pa.concat_arrays(chunk_ids)
-        for doc_id, low, high in zip(batch["doc_id"].to_pylist(), chunks.bounds, chunks.bounds[1:]):
-            ids = ids_of_chunk.take(chunks.indices[low:high]).flatten().to_numpy()
-            yield doc_id, np.append(ids, np.uint32(end_id))
+        encoded = pa.array(list(map(encode, chunks.distinct)), pa.large_binary())
+        ids = np.frombuffer(encoded.take(chunks.indices).buffers()[2] or b"", np.uint32)
+        ends = np.cumsum(chunks.sum_per_text(pc.binary_length(encoded).to_numpy() // ids.itemsize))
+        for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), np.split(ids, ends)):
+            yield doc_id, np.append(own_ids, np.uint32(end_id))
 
 
 def _documents(shard: Shard, ids_before: int) -> Iterator[pa.RecordBatch]:

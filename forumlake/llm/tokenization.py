@@ -14,11 +14,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 4 << 20
 _OTHER, _SPACE, _LETTER, _STOP = range(4)
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# A byte-level tokenizer spells a printable byte as itself, and the others with the characters from 256 on.
+_UNPRINTABLE_BYTES = [byte for byte in range(256) if chr(byte) not in ByteLevel.alphabet()]
+_SYMBOL_OF_BYTE = [256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte for byte in range(256)]
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> Path:
@@ -35,9 +42,9 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
 
 
 def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether it is byte-pair encoding of unaltered text, with the usual pieces and no added token across a cut."""
+    """Whether it is byte-pair encoding of unaltered text, in the usual pieces, with added tokens like <|end|> only."""
     settings = json.loads(tokenizer.to_str())
-    model, pieces = settings["model"], settings["pre_tokenizer"] or {}
+    model, pieces, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         model["type"] == "BPE"
@@ -46,10 +53,8 @@ def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and pieces.get("type") == "ByteLevel"
         and pieces["use_regex"]
         and not pieces["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
-            for token in settings["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() or re.search(r"[\s.,]", token["content"]) for token in added)
     )
 
 
@@ -57,7 +62,7 @@ def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 class Chunks:
     """Text `i` is the concatenation of `distinct[j]` for `j` in `indices[bounds[i] : bounds[i + 1]]`."""
 
-    distinct: pa.Array
+    distinct: np.ndarray
     indices: np.ndarray
     bounds: np.ndarray
 
@@ -81,11 +86,17 @@ def chunks_of(texts: pa.Array, cut: bool = True) -> Chunks:
     starts = np.flatnonzero(is_start)
     chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     encoded = chunks.dictionary_encode()
-    return Chunks(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return Chunks(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
+def as_one_piece(chunk: str) -> str | None:
+    """The byte-level spelling of a chunk that is just a word, which needs no splitting; None for any other chunk."""
+    return chunk.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE) if _PLAIN_WORD.fullmatch(chunk) else None
 
 
 def in_bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches that are not empty and hold 16 MiB at most, or a single row."""
+    """The same rows in order, in batches that are not empty and hold 4 MiB at most, or a single row."""
     for batch in batches:
         if batch.nbytes > _BATCH_BYTES and len(batch) > 1:
             yield from in_bounded_batches([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
@@ -104,7 +115,7 @@ def _kinds_by_last_two_bytes() -> np.ndarray:
     """Whatever ends like white space counts as white space. That can only forgo a cut."""
     kinds = np.full((256, 256), _OTHER, np.uint8)
     for character in map(chr, range(0x3001)):
-        is_letter = character.isalpha() and character < "Ԁ"
+        is_letter = character in _LETTERS
         if kind := _SPACE if character.isspace() else _LETTER if is_letter else _STOP if character in ".," else _OTHER:
             *lead, last = character.encode()
             kinds[lead[-1] if lead else slice(None), last] = kind

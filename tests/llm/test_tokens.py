@@ -46,13 +46,13 @@ def stored(spark, folder):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), max_size=4))
 def test_chunks_encode_like_their_texts(tokenizer, texts):
     chunks = chunks_of(pa.array(["skipped", *texts])[1:])
-    pieces = [ids_of(tokenizer, chunks.distinct[index].as_py()) for index in chunks.indices]
+    pieces = [ids_of(tokenizer, chunk) for chunk in chunks.distinct[chunks.indices]]
     joined = [sum(pieces[low:high], []) for low, high in zip(chunks.bounds, chunks.bounds[1:])]
     assert joined == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_large_batches_are_halved_until_they_fit():
-    batch = pa.record_batch({"text": ["x" * (size << 20) for size in (20, 7, 7, 7)]})
+    batch = pa.record_batch({"text": ["x" * (size << 18) for size in (20, 7, 7, 7)]})
     assert [len(part) for part in in_bounded_batches([batch[:0], batch])] == [1, 1, 2]
 
 
