@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
+from forumlake.llm.chunks import REMEMBERED_CHUNKS, chunks_of, in_bounded_batches
 from forumlake.llm.text import text_of
-from forumlake.llm.tokenization import as_one_piece, chunks_of, in_bounded_batches, is_plain_byte_level, load_tokenizer
-
-_REMEMBERED_CHUNKS = 1 << 18
+from forumlake.llm.tokenization import as_one_piece, is_plain_byte_level, load_tokenizer
 
 Ranks = dict[tuple[str, str], int]
 
@@ -44,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, known_ranks = ByteLevel(add_prefix_space=False), ranks.value
 
-        @lru_cache(_REMEMBERED_CHUNKS)
+        @lru_cache(REMEMBERED_CHUNKS)
         def tokens_in(chunk: str) -> int:
             if word := as_one_piece(chunk):
                 return merged_length(word, known_ranks)

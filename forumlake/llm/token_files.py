@@ -14,23 +14,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from forumlake.llm.chunks import REMEMBERED_CHUNKS, chunks_of, in_bounded_batches
 from forumlake.llm.shards import Shard, ShardWriter, bit_width
 from forumlake.llm.text import text_of
-from forumlake.llm.tokenization import as_one_piece, chunks_of, in_bounded_batches, is_plain_byte_level, load_tokenizer
+from forumlake.llm.tokenization import as_one_piece, is_plain_byte_level, load_tokenizer
 from forumlake.sizing import SHUFFLE_PARTITIONS
-from forumlake.sources.files import hadoop_path
+from forumlake.sources.files import qualified
 
 SHARD_BYTES = 256 << 20
 
 _MANIFEST = "task int, number int, file string, n_documents long, n_tokens long, n_bytes long"
-_REMEMBERED_CHUNKS = 1 << 18
 _IDS_PER_READ = 1 << 18
 
 
@@ -48,7 +47,7 @@ def write_token_files(
     if not 0 <= end_id < vocabulary_size:
         raise ValueError(f"The end id {end_id} is not among the tokenizer's {vocabulary_size} ids")
     shared, may_cut = spark.sparkContext.broadcast(tokenizer), is_plain_byte_level(tokenizer)
-    location = _shard_location(spark, folder)
+    location = qualified(spark, f"{folder}/shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _open_location(location)
@@ -84,7 +83,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: doc_id, the ids before it as `start`, n_tokens, and `ids` as little-endian uint32."""
-    location = _shard_location(spark, folder)
+    location = qualified(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _open_location(location)
@@ -103,19 +102,16 @@ def _encoded(
     model = tokenizer.model
 
     # Chunks go one by one. A batch call would start threads, but a task has one core.
-    @lru_cache(_REMEMBERED_CHUNKS if may_cut else 0)
+    @lru_cache(REMEMBERED_CHUNKS if may_cut else 0)
     def encode(chunk: str) -> bytes:
         if may_cut and (word := as_one_piece(chunk)):
             return array("I", [token.id for token in model.tokenize(word)]).tobytes()
         return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     for batch in in_bounded_batches(batches):
-        chunks = chunks_of(batch["text"], may_cut)
-        encoded = pa.array(list(map(encode, chunks.distinct)), pa.large_binary())
-        ids = np.frombuffer(encoded.take(chunks.indices).buffers()[2] or b"", np.uint32)
-        ends = np.cumsum(chunks.sum_per_text(pc.binary_length(encoded).to_numpy() // ids.itemsize))
-        for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), np.split(ids, ends)):
-            yield doc_id, np.append(own_ids, np.uint32(end_id))
+        encoded = chunks_of(batch["text"], may_cut).encoded(encode, np.uint32)
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+            yield doc_id, np.append(ids, np.uint32(end_id))
 
 
 def _documents(shard: Shard, ids_before: int) -> Iterator[pa.RecordBatch]:
@@ -132,12 +128,6 @@ def _documents(shard: Shard, ids_before: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shard_location(spark: SparkSession, folder: str) -> str:
-    """The folder of the shards with its scheme, so that a path without one means to Arrow what it means to Spark."""
-    file_system, path = hadoop_path(spark, f"{folder}/shards")
-    return file_system.makeQualified(path).toString()
-
-
 def _open_location(location: str) -> tuple[FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":

@@ -1,28 +1,18 @@
-"""Load a tokenizer file, and cut texts into chunks that it encodes one by one just as it does together.
-
-Nine in ten words of a batch repeat an earlier one. Cutting at the places where a byte-level tokenizer starts a new
-piece anyway lets each distinct chunk be worked on once per batch.
-"""
+"""Load a tokenizer file, and tell whether it can work chunk by chunk."""
 
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from forumlake.llm.chunks import LETTERS
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 4 << 20
-_OTHER, _SPACE, _LETTER, _STOP = range(4)
-# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 # A byte-level tokenizer spells a printable byte as itself, and the others with the characters from 256 on.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if chr(byte) not in ByteLevel.alphabet()]
 _SYMBOL_OF_BYTE = [256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte for byte in range(256)]
@@ -58,70 +48,6 @@ def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-@dataclass(frozen=True)
-class Chunks:
-    """Text `i` is the concatenation of `distinct[j]` for `j` in `indices[bounds[i] : bounds[i + 1]]`."""
-
-    distinct: np.ndarray
-    indices: np.ndarray
-    bounds: np.ndarray
-
-    def sum_per_text(self, amounts: np.ndarray) -> np.ndarray:
-        """Add up an amount that is given for each distinct chunk."""
-        running = np.concatenate([[0], np.cumsum(amounts[self.indices], dtype=np.int64)])
-        return np.diff(running[self.bounds])
-
-
-def chunks_of(texts: pa.Array, cut: bool = True) -> Chunks:
-    """Cut texts, none of them null, for a plain byte-level tokenizer. Without `cut`, each text is one chunk."""
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[offsets] = True
-    if cut:
-        is_start[_safe_cuts(data)] = True
-    starts = np.flatnonzero(is_start)
-    chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    encoded = chunks.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return Chunks(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
-
-
 def as_one_piece(chunk: str) -> str | None:
     """The byte-level spelling of a chunk that is just a word, which needs no splitting; None for any other chunk."""
     return chunk.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE) if _PLAIN_WORD.fullmatch(chunk) else None
-
-
-def in_bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches that are not empty and hold 4 MiB at most, or a single row."""
-    for batch in batches:
-        if batch.nbytes > _BATCH_BYTES and len(batch) > 1:
-            yield from in_bounded_batches([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
-        elif len(batch):
-            yield batch
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """No piece runs from another character into white space, nor from a letter into a full stop or comma."""
-    places = np.flatnonzero(np.isin(_KINDS[0], (_SPACE, _STOP))[data[2:]]) + 2
-    before = _KINDS[data[places - 2], data[places - 1]]
-    return places[np.where(_KINDS[0][data[places]] == _SPACE, before != _SPACE, before == _LETTER)]
-
-
-def _kinds_by_last_two_bytes() -> np.ndarray:
-    """Whatever ends like white space counts as white space. That can only forgo a cut."""
-    kinds = np.full((256, 256), _OTHER, np.uint8)
-    for character in map(chr, range(0x3001)):
-        is_letter = character in _LETTERS
-        if kind := _SPACE if character.isspace() else _LETTER if is_letter else _STOP if character in ".," else _OTHER:
-            *lead, last = character.encode()
-            kinds[lead[-1] if lead else slice(None), last] = kind
-    # Python takes the four ASCII separator controls for white space. Tokenizers don't.
-    kinds[:, 0x1C:0x20] = _OTHER
-    return kinds
-
-
-_KINDS = _kinds_by_last_two_bytes()

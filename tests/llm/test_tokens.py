@@ -12,10 +12,11 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from forumlake.llm import token_files
+from forumlake.llm.chunks import chunks_of, in_bounded_batches
 from forumlake.llm.shards import Shard, ShardWriter, bit_width
 from forumlake.llm.token_counts import count_tokens, merged_length
 from forumlake.llm.token_files import read_token_files, write_token_files
-from forumlake.llm.tokenization import chunks_of, in_bounded_batches, load_tokenizer, tokenizer_path
+from forumlake.llm.tokenization import load_tokenizer, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 
 FRAGMENTS = [*" \n\t.,'|1aZéà×漢😀\x1c\x85\xa0 　́", "  ", "'s", "'ll", "the", "<|endoftext|>"]
