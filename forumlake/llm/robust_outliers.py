@@ -45,13 +45,14 @@ def with_robust_distance(
     """Add the `distance` of each row's `point`, an array without nulls, from the bulk of its `group`.
 
     `floors` are the least standard deviations of the coordinates, and `support` is the share of a group that is taken
-    to be free of outliers. `group` must not be null. `rows` is read many times, so save it first.
+    to be free of outliers. `group` is a string, never null. `rows` is read many times, so save it first.
     """
     estimator = _Estimator(len(floors), support)
     coordinates = [f"rint(point[{i}] * {_STEPS / floor}D) AS x{i}" for i, floor in enumerate(floors)]
     points = rows.selectExpr("*", *coordinates)
     with Scratch(rows.sparkSession, "covariances") as scratch:
-        pooled = points.withColumn("group", F.lit(0))
+        # With a literal for a name, Spark would drop the join's key and plan a nested loop.
+        pooled = points.withColumn("group", F.left("group", F.lit(0)))
         overall = estimator.fit(pooled, estimator.median_balls(pooled), scratch).first()
         if overall is None:
             return rows.withColumn("distance", F.lit(0.0))
