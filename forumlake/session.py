@@ -18,6 +18,7 @@ SETTINGS = {
     # Lets Spark open a history whose times are Parquet nanosecond timestamps. All such columns then read as integers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 CONCURRENT_JOBS = 8
 
