@@ -9,13 +9,14 @@ groups, so no task sees more than a group of any source.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.text import WORD, text_of
 from forumlake.operators.skew import skew_join
+from forumlake.operators.timelines import Timeline
 from forumlake.operators.unions import union_all
-from forumlake.sources.scratch import Scratch
+from forumlake.sources.scratch import Scratch, materialize
 
 MAX_COPIES = 3
 FAN_IN = 64
@@ -23,8 +24,12 @@ FAN_IN = 64
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Every `source` with a `weight` taken from `cycle` in turn, in the order of code points, with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+    sources = docs.select("source").distinct()
+    ordered = sources.selectExpr("source", "0 AS list", "source IS NULL AS is_last", "coalesce(source, '') AS name")
+    ordered = materialize(ordered, "sources")
+    numbered = Timeline.of(ordered, "list", "is_last", "name").with_position(ordered, "position")
+    weight = F.lit([float(weight) for weight in cycle])[F.expr(f"int((position - 1) % {len(cycle)})")]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -72,8 +77,16 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_copies: int, se
     sizes = units.groupBy(by_source).agg(
         F.expr("sum(unit.size * n_rows) AS source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )
-    sources = _with_targets(sizes, weights, share, max_copies)
-    sources, measured = scratch.save_and_measure(sources, leaves=F.max("leaves"))
+    # As decimals, the weights add up to the same in any order.
+    weight = F.expr("greatest(CAST(weight AS decimal(27, 12)), 0)")
+    stated = weights.groupBy(F.struct("source").alias("source_key")).agg(F.sum(weight).alias("weight"))
+    sources, measured = scratch.save_and_measure(
+        sizes.join(stated, "source_key", "left").withColumn("weight", weight),
+        leaves=F.max("leaves"),
+        words=F.sum("source_size"),
+    )
+    sources = sources.withColumn("capacity", max_copies * F.col("source_size"))
+    sources = _with_targets(sources, share * (measured["words"] or 0))
 
     # A contender is worth `worth` words if it gets one more copy, and `stake` of these are expected.
     contenders = skew_join(units.select("*", by_source), sources, "source_key").selectExpr(
@@ -96,24 +109,19 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_copies: int, se
     return union_all(decided).select("document.*", "wins").withColumn("copies", copies).drop("wins")
 
 
-def _with_targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Add each source's `target`, and the `rate` of copies that meets it. The windows see one row per source.
-
-    Sources fill up in the order of capacity per weight. If just those before one are full, the rest share what is left
-    at some level per weight. Any wrong guess of who is full gives too low a level, so the true one is the highest.
-    """
-    stated = weights.groupBy(F.struct("source").alias("source_key")).agg(F.sum("weight").alias("weight"))
-    weighted = sizes.join(stated, "source_key", "left").selectExpr(
-        *sizes.columns, "greatest(double(weight), 0) AS weight", f"{max_copies} * source_size AS capacity"
-    )
-    order = "ORDER BY try_divide(capacity, weight) NULLS LAST, source_key"
-    words_left = f"{share}D * sum(source_size) OVER () - sum(capacity) OVER ({order}) + capacity"
-    weight_left = f"sum(weight) OVER () - sum(weight) OVER ({order}) + weight"
-    return (
-        weighted.withColumn("level", F.expr(f"if(weight > 0, try_divide({words_left}, {weight_left}), 0)"))
-        .withColumn("target", F.expr("least(capacity, weight * max(level) OVER ())"))
-        .selectExpr(*sizes.columns, "target", "coalesce(try_divide(target, source_size), 0) AS rate")
-    )
+def _with_targets(sources: DataFrame, words: float) -> DataFrame:
+    """Share `words` by weight, and reshare what exceeds a capacity. Add each `target` and its `rate` of copies."""
+    level, n_full = 0.0, None
+    while True:
+        is_full = f"weight > 0 AND capacity <= {level!r}D * weight"
+        found, taken, open_weight = sources.selectExpr(
+            f"count_if({is_full})", f"sum(if({is_full}, capacity, 0))", f"sum(if({is_full}, 0, weight))"
+        ).first()
+        if found == n_full or not open_weight:
+            break
+        level, n_full = max(level, (words - taken) / float(open_weight)), found
+    targets = sources.withColumn("target", F.expr(f"least(capacity, {level!r}D * weight)"))
+    return targets.withColumn("rate", F.expr("coalesce(try_divide(target, source_size), 0)"))
 
 
 def _duel_within_nodes(contenders: DataFrame, seeds: str) -> DataFrame:

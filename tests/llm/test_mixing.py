@@ -43,6 +43,12 @@ def test_sources_meet_their_capped_targets_and_reruns_agree(spark):
     assert plan_mix(docs.repartition(3), cyclic_weights(docs, [5, 2, 1]), fan_in=5).orderBy("doc_id").collect() == plan
 
 
+def test_weights_repeat_in_order_when_sources_are_too_many_for_one_task(spark, as_if_huge):
+    names = [*sorted(["", *map(str, range(40))]), None]
+    weights = cyclic_weights(sized(spark, [(1, name) for name in names]), [5, 2, 1])
+    assert dict(weights.collect()) == dict(zip(names, [5, 2, 1] * 14))
+
+
 def test_long_and_short_documents_have_the_same_chance(spark):
     docs = sized(spark, [(size, "a") for size in (1, 10, 100) for _ in range(2000)])
     plans = [plan_mix(docs, table(spark, [("a", 1.0)], WEIGHTS), share=0.3, seed=seed).collect() for seed in (1, 2)]
