@@ -6,6 +6,7 @@ of these counts, and a linear model with hinge loss is fitted to them by dual co
 """
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from forumlake.llm.chunks import REMEMBERED_CHUNKS, chunks_of, in_bounded_batches
 from forumlake.llm.text import text_of
 from forumlake.operators.skew import skew_join
 from forumlake.sources.scratch import Scratch, releasing_shuffles
@@ -26,7 +28,6 @@ THRESHOLD = 0.5
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _TOKEN_NGRAMS, _SHAPE_NGRAMS = 2, 4
-_REMEMBERED_TOKENS = 1 << 17
 # Multiplying by 2^64 over the golden ratio spreads a number into the upper bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # A text on the edge of the margin scores 0.95 or 0.05.
@@ -92,7 +93,7 @@ def fit_quality_model(
     @F.arrow_udf("array<int>")
     def ngrams_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _ngram_sets(batches, hash_bits):
-            yield pa.array(list(texts), pa.list_(pa.int32()))
+            yield pa.array(texts, pa.list_(pa.int32()))
 
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "quality_examples") as scratch:
         labelled = skew_join(docs.select("doc_id", "text"), verdicts, "doc_id")
@@ -165,12 +166,15 @@ def _scaled(ngrams: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     return values / np.sqrt(1 + values @ values)
 
 
-def _ngram_sets(batches: Iterator[pa.Array], hash_bits: int) -> Iterator[Iterator[np.ndarray]]:
-    """For each batch, the distinct hashed n-grams of each of its texts."""
-    code_of = lru_cache(_REMEMBERED_TOKENS)(_token_code)
-    for texts in batches:
-        codes = (np.fromiter(map(code_of, _TOKEN.findall(text.as_py())), np.uint64) for text in texts)
-        yield (_ngrams(text_codes, hash_bits) for text_codes in codes)
+def _ngram_sets(batches: Iterator[pa.Array], hash_bits: int) -> Iterator[list[np.ndarray]]:
+    """The distinct hashed n-grams of each text, for some texts at a time."""
+
+    @lru_cache(REMEMBERED_CHUNKS)
+    def token_codes(chunk: str) -> bytes:
+        return array("Q", map(_token_code, _TOKEN.findall(chunk))).tobytes()
+
+    for texts in in_bounded_batches(batches):
+        yield [_ngrams(codes, hash_bits) for codes in chunks_of(texts).encoded(token_codes, np.uint64)]
 
 
 def _token_code(token: str) -> int:
