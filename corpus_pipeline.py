@@ -17,19 +17,30 @@ from forumlake.llm.queries import SOURCE_WEIGHTS, quality_model, read_table, sto
 from forumlake.session import build_session
 from forumlake.sources.scratch import Scratch, releasing_shuffles
 
+# By default Spark hands Python 10,000 documents at a time, and every running task holds several copies of them.
+ARROW_BATCH_BYTES = 3 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory that a stage needs outside the heap. The setting stays, since a stage's rows come later."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without usable labels, all stay."""
+    limit_batches(spark)
     return quality_model(docs, sf_dir).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose three-word fingerprints link within three bits."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -40,6 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Write token files, and read every document back from them: doc_id, start, n_tokens, ids_crc32."""
+    limit_batches(spark)
     return stored_tokens(docs, destination)
 
 
