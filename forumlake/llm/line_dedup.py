@@ -10,16 +10,18 @@ compared with one partner, chosen so that a crowd of near copies gathers around
 still lie in different groups are compared, so the groups are those of all links.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.llm.buckets import BUCKET_SIZE, FINGERPRINT_BITS, blocks, mask_of, split_crowded
-from forumlake.llm.text import text_of
+from forumlake.llm.text import given, text_of
 from forumlake.operators.graphs import both_ways, connected_components
 from forumlake.operators.skew import skew_join
+from forumlake.session import configured
 from forumlake.sources.scratch import Scratch, materialize, releasing_shuffles
 
 MAX_DISTANCE = 3
@@ -27,6 +29,11 @@ MIN_SIMILARITY = 0.8
 
 _CONTENT = r"\p{L}\p{N}\p{M}"
 _AGREEING_BLOCKS = 2
+_RUN_WORDS = 4
+_WORDS_PER_BYTE = 127
+_LOWEST_BIT_OF_BYTES = 0x0101010101010101
+_LOWEST_BIT_OF_HALVES = 0x0000000100000001
+_LOWEST_BYTE_OF_HALVES = 0x000000FF000000FF
 
 
 def dedup_lines(
@@ -43,12 +50,13 @@ def dedup_lines(
     Lines without a letter or digit always stay. A null text stays null and has no lines. Rows that share an id are told
     apart by their text; rows equal in both are one document, and each gets its result.
     """
-    rows = docs.select(F.struct("doc_id", F.xxhash64(text_of()).alias("digest")).alias("document"), "text")
-    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession, "lines") as scratch:
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document"), "text")
+    spark = docs.sparkSession
+    with releasing_shuffles(spark), _hash_joins_where_they_fit(spark), Scratch(spark, "lines") as scratch:
         variants = scratch.save(_variants(rows))
         near = scratch.save(_near_fingerprints(variants, max_distance, bucket_size, scratch))
         followers = _Linker(rows, min_similarity, scratch).followers(variants, near)
-        kept = variants.join(followers, "place", "left_anti").groupBy("place.document")
+        kept = skew_join(variants, followers, "place", "left_anti").groupBy("place.document")
         kept = materialize(kept.agg(F.collect_list("place.number").alias("kept")), "kept_lines")
 
     has_content = f"line RLIKE r'[{_CONTENT}]'"
@@ -66,6 +74,12 @@ def dedup_lines(
     )
 
 
+def _hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a join sorts its sides only if a partition turns out larger than the session advises."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return configured(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", advised)
+
+
 def _lines() -> Column:
     return F.split(text_of(), "\n")
 
@@ -75,10 +89,9 @@ def _normalised(line: Column | str) -> Column:
 
 
 def _variants(rows: DataFrame) -> DataFrame:
-    """Each variant's first `place` (document, number) and its `fingerprint`, over its distinct words.
+    """Each variant's first `place` (document, number) and its `fingerprint`.
 
-    Variants are told apart by 128 bits of hash. Their words are counted where they were grouped, with no further
-    shuffle, and each sum counts two bits of the word hashes at once, in its upper and lower half.
+    Variants are told apart by 128 bits of hash. Keeping those as keys lets their words be counted without a shuffle.
     """
     lines = rows.select("document", F.posexplode(F.transform(_lines(), _normalised)).alias("number", "line"))
     firsts = (
@@ -87,23 +100,43 @@ def _variants(rows: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("document", "number", "line")).alias("first"))
         .selectExpr("high", "low", "first.document.*", "first.number", "first.line")
     )
-    keys, half = firsts.drop("line").columns, FINGERPRINT_BITS // 2
-    words = firsts.selectExpr(*keys, "explode_outer(array_distinct(split(line, ' '))) AS word")
-    counters = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {1 << half | 1}L) AS ones{bit}") for bit in range(half))
-    counted = words.select(*keys, F.xxhash64("word").alias("hash")).groupBy(*keys).agg(F.count("*").alias("n"), *counters)
-    majorities = (
-        f"shiftleft(bigint(2 * (shiftright(ones{bit % half}, {bit - bit % half}) & {(1 << half) - 1}L) > n), {bit})"
-        for bit in range(FINGERPRINT_BITS)
-    )
     place = "struct(struct(doc_id, digest) AS document, number) AS place"
-    return counted.selectExpr(place, f"{' | '.join(majorities)} AS fingerprint")
+    return _simhashed(firsts).selectExpr(place, "fingerprint")
+
+
+def _simhashed(lines: DataFrame) -> DataFrame:
+    """Replace `line` by its `fingerprint`: the bits set in over half of the XXH64 of its distinct words.
+
+    The 64 counts take eight additions per word, one count to a byte. Before a byte can overflow, they are added up two
+    to a long.
+    """
+    keys, half = lines.drop("line").columns, FINGERPRINT_BITS // 2
+    distinct = "array_distinct(transform(split(line, ' '), word -> xxhash64(word)))"
+    hashes = lines.selectExpr(*keys, f"{distinct} AS hashes")
+    hashes = hashes.selectExpr(*keys, "posexplode_outer(hashes) AS (position, hash)")
+    narrow = (f"sum(shiftright(hash, {bit}) & {_LOWEST_BIT_OF_BYTES}) AS bytes{bit}" for bit in range(8))
+    wide = (f"sum(shiftright(bytes{i % 8}, {i - i % 8}) & {_LOWEST_BYTE_OF_HALVES}) AS halves{i}" for i in range(half))
+    counted = (
+        hashes.groupBy(*keys, F.expr(f"position DIV {_WORDS_PER_BYTE}"))
+        .agg(F.count("*").alias("n"), *map(F.expr, narrow))
+        .groupBy(keys)
+        .agg(F.sum("n").alias("n"), *map(F.expr, wide))
+    )
+    # With this added, a count reaches 2^30 exactly if it is over half of n.
+    biased = counted.withColumn("bias", F.expr(f"({2**30 - 1} - n DIV 2) * {_LOWEST_BIT_OF_HALVES}"))
+    halves = f"array({', '.join(f'halves{i} + bias' for i in reversed(range(half)))})"
+    bits = f"aggregate({halves}, 0L, (bits, two) -> shiftleft(bits, 1) | shiftright(two, 30) & {_LOWEST_BIT_OF_HALVES})"
+    return biased.selectExpr(*keys, f"{bits} AS fingerprint")
 
 
 def _near_fingerprints(variants: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
-    """Distinct fingerprints within `max_distance` as `source` and `target`, both ways. Each has boundedly many."""
+    """Fingerprints within `max_distance` as `source` and `target`, both ways. Each has boundedly many.
+
+    A fingerprint is near itself if several variants have it.
+    """
     ring = blocks(max_distance + _AGREEING_BLOCKS)
     masks = [mask_of(*chosen) for chosen in combinations(ring, _AGREEING_BLOCKS)]
-    fingerprints = scratch.save(variants.select("fingerprint").distinct())
+    fingerprints = scratch.save(variants.groupBy("fingerprint").count())
     members = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
     members = split_crowded(members, max_distance, bucket_size, scratch)
 
@@ -115,7 +148,8 @@ def _near_fingerprints(variants: DataFrame, max_distance: int, bucket_size: int,
         f" AND bit_count({difference}) <= {max_distance} AND CASE {first_agreement} END & ~a.mask = 0"
     )
     pairs = members.alias("a").join(members.alias("b"), is_near)
-    return both_ways(pairs.selectExpr("a.fingerprint AS source", "b.fingerprint AS target").distinct())
+    different = pairs.selectExpr("a.fingerprint AS source", "b.fingerprint AS target").distinct()
+    return both_ways(different).union(fingerprints.where("count > 1").select("fingerprint", "fingerprint"))
 
 
 @dataclass(frozen=True)
@@ -128,42 +162,36 @@ class _Linker:
 
     def followers(self, variants: DataFrame, near: DataFrame) -> DataFrame:
         """The `place` of every variant that is not the first of its group."""
-        shared = variants.groupBy("fingerprint").count().where("count > 1")
-        near = self.scratch.save(near.union(shared.select("fingerprint", "fingerprint")))
-        degrees = near.groupBy(F.expr("source AS fingerprint")).agg(F.count("*").alias("degree"))
-        candidates = self._with_lines(self.scratch.save(skew_join(variants, self.scratch.save(degrees), "fingerprint")))
-
-        gathered = connected_components(self._verified(self._partners(candidates, near)))
-        grouped = candidates.join(gathered.toDF("place", "group"), "place", "left")
-        grouped = self.scratch.save(grouped.selectExpr("fingerprint", "coalesce(group, place) AS group", "line"))
-        merged = connected_components(self._verified(self._across_groups(grouped, near)))
-        return gathered.union(merged).where("node <> component").selectExpr("node AS place")
+        candidates = self._with_lines(skew_join(variants, self.scratch.save(_hubs(near)), "fingerprint"))
+        gathered = self._gathered(candidates)
+        links = self._across_groups(skew_join(candidates, gathered, "place"), near)
+        merged = skew_join(gathered, connected_components(links).toDF("group", "component"), "group", "left")
+        firsts = merged.groupBy(F.coalesce("component", "group")).agg(F.min("place").alias("place"))
+        return self.scratch.save(gathered.select("place").join(firsts, "place", "left_anti"))
 
     def _with_lines(self, candidates: DataFrame) -> DataFrame:
+        def fetch(lines: Column, wanted: Column) -> Column:
+            return F.transform(wanted, lambda one: one.withField("line", _normalised(lines[one.place.number])))
+
         wanted = candidates.groupBy("place.document").agg(F.collect_list(F.struct("*")).alias("wanted"))
-        fetched = skew_join(self.rows, self.scratch.save(wanted), "document").select(
-            F.zip_with(
-                F.array(_lines()),
-                F.array("wanted"),
-                lambda lines, some: F.transform(some, lambda v: v.withField("line", _normalised(lines[v.place.number]))),
-            )[0].alias("found")
-        )
-        return self.scratch.save(fetched.select(F.inline_outer("found")))
-
-    def _partners(self, candidates: DataFrame, near: DataFrame) -> DataFrame:
-        """Pair each candidate with the first variant of the best-connected fingerprint that is near it."""
-        hubs = candidates.groupBy(F.expr("fingerprint AS target"), "degree").agg(F.min("place").alias("partner"))
-        choices = (
-            skew_join(near, self.scratch.save(hubs), "target")
-            .groupBy(F.expr("source AS fingerprint"))
-            .agg(F.expr("min(struct(-degree, partner)).partner AS target"))
-        )
-        paired = skew_join(candidates, self.scratch.save(choices), "fingerprint")
-        partner_lines = candidates.selectExpr("place AS target", "line AS other_line")
-        return skew_join(paired.selectExpr("place AS source", "target", "line"), partner_lines, "target")
+        fetched = F.inline_outer(given(_lines(), F.col("wanted"), then=fetch))
+        return self.scratch.save(skew_join(self.rows, self.scratch.save(wanted), "document").select(fetched))
+
+    def _gathered(self, candidates: DataFrame) -> DataFrame:
+        """Link each candidate to the first variant of its hub if they are similar. Its `group` is where that leads."""
+        firsts = candidates.groupBy(F.expr("fingerprint AS hub")).agg(F.min(F.struct("place", "line")).alias("first"))
+        is_linked = F.expr("place <> first.place") & self._are_similar(F.col("line"), F.col("first.line"))
+        parent = F.when(is_linked, F.col("first.place")).otherwise(F.col("place"))
+        gathered = self.scratch.save(skew_join(candidates, firsts, "hub").select("place", parent.alias("group")))
+        while True:
+            jumped = skew_join(gathered, gathered.toDF("group", "onward"), "group")
+            jumped, measured = self.scratch.save_and_measure(jumped, moved=F.expr("count_if(group <> onward)"))
+            if not measured["moved"]:
+                return gathered
+            gathered = jumped.selectExpr("place", "onward AS group")
 
     def _across_groups(self, grouped: DataFrame, near: DataFrame) -> DataFrame:
-        """Pair candidates of different groups. Those with one fingerprint and group are matched as one class."""
+        """The links between different groups. Candidates with one fingerprint and group are matched as one class."""
         classes = self.scratch.save(grouped.select("fingerprint", "group").distinct())
         sides = skew_join(near, classes.toDF("source", "group"), "source")
         open_pairs = self.scratch.save(
@@ -173,32 +201,44 @@ class _Linker:
         )
         members = grouped.selectExpr("struct(fingerprint, group) AS class", "line")
         others = grouped.selectExpr("struct(fingerprint AS target, group AS other_group) AS other_class", "line")
-        pairs = skew_join(members, open_pairs, "class").join(others.withColumnRenamed("line", "other_line"), "other_class")
-        return pairs.selectExpr("class.group AS source", "other_class.other_group AS target", "line", "other_line")
+        pairs = skew_join(members, open_pairs, "class").join(others.toDF("other_class", "other_line"), "other_class")
+        linked = pairs.where(self._are_similar(F.col("line"), F.col("other_line")))
+        return linked.selectExpr("class.group AS source", "other_class.other_group AS target")
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (source, target) whose `line` and `other_line` are similar enough."""
-        allowed = F.floor((1 - self.min_similarity) * F.greatest(F.length("line"), F.length("other_line")) + 1e-9)
-        is_similar = _within_edits(F.col("line"), F.col("other_line"), allowed.cast("int"))
-        return pairs.where((F.col("source") != F.col("target")) & is_similar).select("source", "target")
+    def _are_similar(self, line: Column, other: Column) -> Column:
+        """The Levenshtein distance takes quadratic time, so two linear upper bounds on it are tried first."""
+        allowed = F.floor((1 - self.min_similarity) * F.greatest(F.length(line), F.length(other)) + 1e-9).cast("int")
 
+        def is_bounded(words: Column, others: Column) -> Column:
+            return (_edits_in_place(words, others) <= allowed) | (_edits_around_runs(words, others) <= allowed)
 
-def _within_edits(line: Column, other: Column, allowed: Column) -> Column:
-    """Whether the Levenshtein distance is at most `allowed`.
+        is_settled = given(F.split(line, " "), F.split(other, " "), then=is_bounded)
+        return is_settled | (F.call_function("levenshtein", line, other, allowed) >= 0)
 
-    Its cost is quadratic. Setting aside the common ending, and replacing each other word that differs from the one in
-    its position, gives an upper bound in linear time. That settles most near copies.
-    """
 
-    def bound(words: Column, other_words: Column) -> Column:
-        def from_the_right(shared: Column) -> Column:
-            heads = (F.slice(side, 1, F.size(side) - shared) for side in (words, other_words))
-            costs = F.zip_with(*heads, lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
-            return F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
+def _hubs(near: DataFrame) -> DataFrame:
+    """Each candidate `fingerprint` with its `hub`: the one with the most neighbours among its own and itself."""
+    degrees = near.groupBy(F.expr("source AS target")).agg(F.count("*").alias("degree"))
+    best = F.expr("greatest(max(struct(degree, target)), struct(count(*) AS degree, source AS target)).target")
+    return skew_join(near, degrees, "target").groupBy("source").agg(best).toDF("fingerprint", "hub")
+
+
+def _edits_in_place(words: Column, other_words: Column) -> Column:
+    """The cost of replacing every word that differs from the one in its position."""
+    costs = F.zip_with(words, other_words, lambda a, b: F.when(~a.eqNullSafe(b), F.greatest(F.length(a), F.length(b))))
+    return F.aggregate(F.array_compact(costs), F.lit(0), lambda total, cost: total + cost + 1)
+
+
+def _edits_around_runs(words: Column, other_words: Column) -> Column:
+    """The cost of deleting and inserting all words but those that begin the same run, in the same order, in both."""
+
+    def runs(side: Column) -> Column:
+        return F.transform(side, lambda _, i: F.array_join(F.slice(side, i + 1, _RUN_WORDS), " "))
 
-        agreements = F.zip_with(F.reverse(words), F.reverse(other_words), lambda a, b: a.eqNullSafe(b))
-        shared_ending = F.array_position(F.array_append(agreements, False), False).cast("int") - 1
-        return F.transform(F.array(shared_ending), from_the_right)[0]
+    def kept(own: Column, others: Column) -> Column:
+        in_both = F.array_intersect(own, others), F.array_intersect(others, own)
+        firsts = F.zip_with(*in_both, lambda a, b: F.when(a == b, F.substring_index(a, " ", 1)))
+        return F.length(F.array_join(firsts, " "))
 
-    quick = F.zip_with(F.array(F.split(line, " ")), F.array(F.split(other, " ")), bound)[0]
-    return F.when(quick <= allowed, True).otherwise(F.call_function("levenshtein", line, other, allowed) >= 0)
+    total = F.length(F.array_join(words, " ")) + F.length(F.array_join(other_words, " "))
+    return total - 2 * given(runs(words), runs(other_words), then=kept)
