@@ -107,11 +107,7 @@ def fit_quality_model(
             return QualityModel(nothing, nothing, float(np.sign(2 * measured["good"] - measured["total"])))
         ratios = _log_count_ratios(examples, hash_bits, smoothing)
         drawn = examples.where(F.col("lot") / 2.0**64 + 0.5 <= max_examples / measured["total"])
-        sample = drawn.distinct().orderBy("lot", "is_good").limit(max_examples).toArrow()
-    ngram_sets = [ngrams.values.to_numpy() for ngrams in sample["ngrams"]]
-    signs = np.where(sample["is_good"].to_numpy(), 1.0, -1.0)
-    vectors = [(ngrams, _scaled(ngrams, ratios)) for ngrams in ngram_sets]
-    return QualityModel(ratios, *dual_coordinate_descent(vectors, signs, len(ratios), penalty))
+        return _fitted(drawn.distinct().orderBy("lot", "is_good").limit(max_examples), ratios, penalty)
 
 
 def dual_coordinate_descent(
@@ -150,14 +146,32 @@ def _log_count_ratios(examples: DataFrame, hash_bits: int, smoothing: float) ->
     found = (
         examples.select("is_good", F.explode("ngrams").alias("ngram"))
         .groupBy("ngram")
-        .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("poor"))
+        .agg(F.expr("float(count_if(is_good)) AS good"), F.expr("float(count_if(NOT is_good)) AS poor"))
         .toArrow()
     )
-    counts = np.zeros((2, 1 << hash_bits))
-    counts[:, found["ngram"].to_numpy()] = [found["good"].to_numpy(), found["poor"].to_numpy()]
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    good, poor = np.log(counts / totals + smoothing / totals.min())
-    return (good - poor).astype(np.float32)
+    shares = np.zeros((2, 1 << hash_bits), np.float32)
+    for batch in found.to_batches():
+        shares[:, batch["ngram"].to_numpy()] = batch["good"].to_numpy(), batch["poor"].to_numpy()
+    totals = np.maximum(shares.sum(axis=1, keepdims=True), 1)
+    shares /= totals
+    shares += smoothing / totals.min()
+    return np.log(shares[0] / shares[1])
+
+
+def _fitted(sample: DataFrame, ratios: np.ndarray, penalty: float) -> QualityModel:
+    """Solve in the task that holds the bounded sample, so that only the weights come back."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, signs = [], []
+        for batch in batches:
+            ngram_sets = (ngrams.values.to_numpy() for ngrams in batch["ngrams"])
+            vectors += [(ngrams, _scaled(ngrams, ratios)) for ngrams in ngram_sets]
+            signs += [1.0 if is_good else -1.0 for is_good in batch["is_good"].to_pylist()]
+        weights, bias = dual_coordinate_descent(vectors, np.array(signs), len(ratios), penalty)
+        yield pa.record_batch({"weights": [weights.tobytes()], "bias": [bias]})
+
+    ((weights, bias),) = sample.coalesce(1).mapInArrow(solve, "weights binary, bias double").collect()
+    return QualityModel(ratios, np.frombuffer(weights, np.float32), bias)
 
 
 def _scaled(ngrams: np.ndarray, ratios: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from forumlake.llm.chunks import REMEMBERED_CHUNKS, chunks_of, in_bounded_batches
 from forumlake.llm.text import text_of
-from forumlake.llm.tokenization import as_one_piece, is_plain_byte_level, load_tokenizer
+from forumlake.llm.tokenization import as_one_piece, is_plain_byte_level, read_settings
 
 Ranks = dict[tuple[str, str], int]
 
@@ -32,12 +32,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     No begin or end token is added. The string of a special token counts as that one token. A null text is empty and
     has no tokens. Repeated rows are each counted, and a piece of n bytes takes n log n steps however long it is.
     """
-    tokenizer = load_tokenizer(tokenizer_file)
-    if not is_plain_byte_level(tokenizer):
+    settings = read_settings(tokenizer_file)
+    if not is_plain_byte_level(settings):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level byte-pair tokenizer")
-    merges = json.loads(tokenizer.to_str())["model"]["merges"]
+    # Older files write a merge as one string.
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
     ranks = docs.sparkSession.sparkContext.broadcast({tuple(pair): rank for rank, pair in enumerate(merges)})
-    added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    added = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
     special = re.compile("|".join(map(re.escape, added)) or "(?!)")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ one row per shard. Every task attempt writes shards under new names, and Spark c
 per task. What a lost executor leaves behind is in no manifest and is never read.
 """
 
+import json
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 from forumlake.llm.chunks import REMEMBERED_CHUNKS, chunks_of, in_bounded_batches
 from forumlake.llm.shards import Shard, ShardWriter, bit_width
 from forumlake.llm.text import text_of
-from forumlake.llm.tokenization import as_one_piece, is_plain_byte_level, load_tokenizer
+from forumlake.llm.tokenization import as_one_piece, is_plain_byte_level, read_settings, vocabulary_size
 from forumlake.sizing import SHUFFLE_PARTITIONS
 from forumlake.sources.files import qualified
 
@@ -42,22 +43,22 @@ def write_token_files(
     alone. Rows without an id come first. Rows that share an id are all written, in an order that their texts fix. An
     empty table gives an empty manifest.
     """
-    spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
-    vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-    if not 0 <= end_id < vocabulary_size:
-        raise ValueError(f"The end id {end_id} is not among the tokenizer's {vocabulary_size} ids")
-    shared, may_cut = spark.sparkContext.broadcast(tokenizer), is_plain_byte_level(tokenizer)
+    spark, settings = docs.sparkSession, read_settings(tokenizer_file)
+    n_ids = vocabulary_size(settings)
+    if not 0 <= end_id < n_ids:
+        raise ValueError(f"The end id {end_id} is not among the tokenizer's {n_ids} ids")
+    shared, may_cut = spark.sparkContext.broadcast(json.dumps(settings)), is_plain_byte_level(settings)
     location = qualified(spark, f"{folder}/shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _open_location(location)
         task = TaskContext.get().partitionId()
-        documents = _encoded(batches, shared.value, may_cut, end_id)
+        documents = _encoded(batches, Tokenizer.from_str(shared.value), may_cut, end_id)
         for number, first in enumerate(documents):
             name = f"{task:06}-{number:04}-{uuid.uuid4().hex}.tokens"
             file_system.create_dir(path)
             with file_system.open_output_stream(f"{path}/{name}", buffer_size=1 << 20) as stream:
-                shard = ShardWriter(stream, bit_width(vocabulary_size))
+                shard = ShardWriter(stream, bit_width(n_ids))
                 shard.append(*first)
                 while shard.n_bytes < shard_bytes and (document := next(documents, None)):
                     shard.append(*document)

@@ -1,11 +1,10 @@
-"""Load a tokenizer file, and tell whether it can work chunk by chunk."""
+"""Read a tokenizer file, and tell whether the tokenizer can work chunk by chunk."""
 
 import json
 import os
 import re
 from pathlib import Path
 
-from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forumlake.llm.chunks import LETTERS
@@ -23,31 +22,34 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_tokenizer(path: str | Path) -> Tokenizer:
-    """The tokenizer of a JSON file, set to neither truncate nor pad. Executors need no access to the file."""
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def read_settings(path: str | Path) -> dict:
+    """The content of a tokenizer's JSON file, set to neither truncate nor pad. Executors need no access to the file."""
+    return json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None}
 
 
-def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+def is_plain_byte_level(settings: dict) -> bool:
     """Whether it is byte-pair encoding of unaltered text, in the usual pieces, with added tokens like <|end|> only."""
-    settings = json.loads(tokenizer.to_str())
     model, pieces, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
-        model["type"] == "BPE"
+        "merges" in model
         and not any(model.get(name) for name in variations)
         and settings["normalizer"] is None
         and pieces.get("type") == "ByteLevel"
-        and pieces["use_regex"]
+        and pieces.get("use_regex", True)
         and not pieces["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(token["content"].isalpha() or re.search(r"[\s.,]", token["content"]) for token in added)
     )
 
 
+def vocabulary_size(settings: dict) -> int:
+    """One more than the highest id. A unigram model lists its pieces in the order of their ids."""
+    vocabulary = settings["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return 1 + max(*ids, *(token["id"] for token in settings["added_tokens"]))
+
+
 def as_one_piece(chunk: str) -> str | None:
     """The byte-level spelling of a chunk that is just a word, which needs no splitting; None for any other chunk."""
     return chunk.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE) if _PLAIN_WORD.fullmatch(chunk) else None

@@ -9,11 +9,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forumlake.llm import queries
 from forumlake.llm.token_files import read_token_files
-from forumlake.llm.tokenization import load_tokenizer, tokenizer_path
+from forumlake.llm.tokenization import tokenizer_path
 from forumlake.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
@@ -89,7 +90,7 @@ def test_every_stage_removes_its_planted_cases_and_nothing_else(spark, write_tab
     stored = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     assert [(row.doc_id, row.ids_crc32) for row in report] == [(row.doc_id, zlib.crc32(row.ids)) for row in stored]
     ids = [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in stored]
-    assert list(map(load_tokenizer(tokenizer_path()).decode, ids)) == [texts[number] for number in kept[3]]
+    assert Tokenizer.from_file(str(tokenizer_path())).decode_batch(ids) == [texts[number] for number in kept[3]]
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])

@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
 from forumlake.llm import token_files
 from forumlake.llm.chunks import chunks_of, in_bounded_batches
 from forumlake.llm.shards import Shard, ShardWriter, bit_width
 from forumlake.llm.token_counts import count_tokens, merged_length
 from forumlake.llm.token_files import read_token_files, write_token_files
-from forumlake.llm.tokenization import load_tokenizer, tokenizer_path
+from forumlake.llm.tokenization import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 
 FRAGMENTS = [*" \n\t.,'|1aZéà×漢😀\x1c\x85\xa0 　́", "  ", "'s", "'ll", "the", "<|endoftext|>"]
@@ -24,7 +25,7 @@ FRAGMENTS = [*" \n\t.,'|1aZéà×漢😀\x1c\x85\xa0 　́", "  ", "'s", "'ll"
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return load_tokenizer(tokenizer_path())
+    return Tokenizer.from_file(str(tokenizer_path()))
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +103,7 @@ def test_any_run_of_a_shard_reads_back(width):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_files_hold_every_document_in_order(spark, texts, tmp_path, name):
-    rows, tokenizer = [(None, "no id"), (0, None), *enumerate(texts)], load_tokenizer(tokenizer_path(name))
+    rows, tokenizer = [(None, "no id"), (0, None), *enumerate(texts)], Tokenizer.from_file(str(tokenizer_path(name)))
     docs, folder = documents(spark, random.Random(0).sample(rows, len(rows))), tmp_path / "token files"
     manifest = write_token_files(docs, str(folder), tokenizer_path(name), end_id=2, shard_bytes=4_000).collect()
 
