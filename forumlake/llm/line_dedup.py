@@ -1,39 +1,49 @@
 """Keep one occurrence of every group of nearly equal lines in a corpus, in Spark SQL alone.
 
 Lines are normalised to their lower-case letters and digits, and each distinct result is a variant. Two variants are
-linked if the SimHash fingerprints of their words differ in few bits and their edit similarity is high. Of each
-connected group, the first occurrence stays.
+linked if they are candidates and their edit similarity is high. Of each connected group, the first occurrence stays.
 
-Candidates come from a join on pigeonhole blocks: with d + 2 blocks, fingerprints within d bits agree on two of them.
-Only candidates have their text fetched, and a link is verified only if it could join two groups. First each variant is
-compared with one partner, chosen so that a crowd of near copies gathers around its centre. Then all candidates that
-still lie in different groups are compared, so the groups are those of all links.
+A variant's sketch is 64 MinHash fingerprints of its character n-grams. Two variants agree on each with a chance equal
+to the share of n-grams that they have in common, which is about half when a fifth of the words are changed. They are
+candidates if they agree on any of 63 blocks of three fingerprints, and on enough fingerprints in all.
+
+A link is verified only if it could join two groups. First each variant is compared with a few partners, chosen so that
+a crowd of near copies gathers. Then all candidates that still lie in different groups are compared, so the groups are
+those of all links.
 """
 
+import random
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm.buckets import BUCKET_SIZE, FINGERPRINT_BITS, blocks, mask_of, split_crowded
+from forumlake.llm.buckets import BUCKET_SIZE, mask_of
 from forumlake.llm.text import given, text_of
-from forumlake.operators.graphs import both_ways, connected_components
+from forumlake.operators.graphs import connected_components
 from forumlake.operators.skew import skew_join
+from forumlake.operators.unions import union_all
 from forumlake.session import configured
+from forumlake.sizing import estimated_bytes
 from forumlake.sources.scratch import Scratch, materialize, releasing_shuffles
 
-MAX_DISTANCE = 3
+# In how many of their fingerprints two candidates may differ.
+MAX_DISTANCE = 46
 MIN_SIMILARITY = 0.8
 
 _CONTENT = r"\p{L}\p{N}\p{M}"
-_AGREEING_BLOCKS = 2
+_FINGERPRINTS = 64
+_LEAST_HASHES = 4 * _FINGERPRINTS
+# A plane holds one bit of every fingerprint, so that whole sketches are compared in a few operations.
+_PLANES = [f"plane{bit}" for bit in range(8)]
+_BLOCK_FINGERPRINTS = 3
+_DEALS = 3
+_LEAST_BLOCKS_PER_JOIN = 3
+_BYTES_PER_JOIN = 64 << 20
+_SIGHTINGS_PER_FULL_BUCKET = 64
 _RUN_WORDS = 4
-_WORDS_PER_BYTE = 127
-_LOWEST_BIT_OF_BYTES = 0x0101010101010101
-_LOWEST_BIT_OF_HALVES = 0x0000000100000001
-_LOWEST_BYTE_OF_HALVES = 0x000000FF000000FF
 
 
 def dedup_lines(
@@ -49,14 +59,19 @@ def dedup_lines(
 
     Lines without a letter or digit always stay. A null text stays null and has no lines. Rows that share an id are told
     apart by their text; rows equal in both are one document, and each gets its result.
+
+    No line goes without a verified link, but a link can be missed, mostly where typos are so dense that few n-grams are
+    left whole. The search suits a `min_similarity` of 0.8 or more, and gives the same result in every run.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document"), "text")
     spark = docs.sparkSession
     with releasing_shuffles(spark), _hash_joins_where_they_fit(spark), Scratch(spark, "lines") as scratch:
         variants = scratch.save(_variants(rows))
-        near = scratch.save(_near_fingerprints(variants, max_distance, bucket_size, scratch))
-        followers = _Linker(rows, min_similarity, scratch).followers(variants, near)
-        kept = skew_join(variants, followers, "place", "left_anti").groupBy("place.document")
+        sketches = scratch.save(_sketches(variants, min_similarity))
+        followers = _Linker(variants, sketches, max_distance, min_similarity, bucket_size, scratch).followers()
+        kept = skew_join(variants.select("place"), followers, "place", "left_anti").groupBy("place.document")
         kept = materialize(kept.agg(F.collect_list("place.number").alias("kept")), "kept_lines")
 
     has_content = f"line RLIKE r'[{_CONTENT}]'"
@@ -89,121 +104,147 @@ def _normalised(line: Column | str) -> Column:
 
 
 def _variants(rows: DataFrame) -> DataFrame:
-    """Each variant's first `place` (document, number) and its `fingerprint`.
-
-    Variants are told apart by 128 bits of hash. Keeping those as keys lets their words be counted without a shuffle.
-    """
+    """Each variant's `id`, its first `place` (document, number) and its `line`. 128 bits of hash tell them apart."""
     lines = rows.select("document", F.posexplode(F.transform(_lines(), _normalised)).alias("number", "line"))
-    firsts = (
+    return (
         lines.where("line <> ''")
         .groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
         .agg(F.min(F.struct("document", "number", "line")).alias("first"))
-        .selectExpr("high", "low", "first.document.*", "first.number", "first.line")
+        .selectExpr("struct(first.document, first.number) AS place", "first.line")
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    place = "struct(struct(doc_id, digest) AS document, number) AS place"
-    return _simhashed(firsts).selectExpr(place, "fingerprint")
 
 
-def _simhashed(lines: DataFrame) -> DataFrame:
-    """Replace `line` by its `fingerprint`: the bits set in over half of the XXH64 of its distinct words.
+def _sketches(variants: DataFrame, min_similarity: float) -> DataFrame:
+    """Each variant's `id`, `length` and planes, for every `scale` of length on which a longer partner could lie.
+
+    Long lines share most of their short n-grams by chance, so n grows with the scale: it is 2 from 4 characters on, 3
+    from 16, 5 from 64, 6 from 256, and so on.
 
-    The 64 counts take eight additions per word, one count to a byte. Before a byte can overflow, they are added up two
-    to a long.
+    Each hash competes for one fingerprint only (Dahlgaard, Knudsen and Thorup, 2017). A short line is hashed in further
+    laps, which fill the fingerprints that are still empty.
     """
-    keys, half = lines.drop("line").columns, FINGERPRINT_BITS // 2
-    distinct = "array_distinct(transform(split(line, ' '), word -> xxhash64(word)))"
-    hashes = lines.selectExpr(*keys, f"{distinct} AS hashes")
-    hashes = hashes.selectExpr(*keys, "posexplode_outer(hashes) AS (position, hash)")
-    narrow = (f"sum(shiftright(hash, {bit}) & {_LOWEST_BIT_OF_BYTES}) AS bytes{bit}" for bit in range(8))
-    wide = (f"sum(shiftright(bytes{i % 8}, {i - i % 8}) & {_LOWEST_BYTE_OF_HALVES}) AS halves{i}" for i in range(half))
-    counted = (
-        hashes.groupBy(*keys, F.expr(f"position DIV {_WORDS_PER_BYTE}"))
-        .agg(F.count("*").alias("n"), *map(F.expr, narrow))
-        .groupBy(keys)
-        .agg(F.sum("n").alias("n"), *map(F.expr, wide))
+
+    def scale(length: str) -> str:
+        return f"int((length(bin({length})) - 1) DIV 2)"
+
+    scales = f"sequence({scale('length(line)')}, {scale(f'floor(length(line) / {min_similarity}D + 1e-9)')})"
+    # With a fixed width, an n-gram is cut out without reading all that comes before it.
+    padded = r"encode(concat(repeat('\n', n - 1), line, repeat('\n', n - 1)), 'UTF-32') AS padded"
+    keys = "id", "length", "scale"
+    planes = (F.expr(f"bit_or(shiftleft(shiftright(least, {i}) & 1, slot)) AS {p}") for i, p in enumerate(_PLANES))
+    return (
+        # Dealing the lines by id spares a shuffle of their hashes.
+        variants.repartition("id")
+        .selectExpr("id", "line", "length(line) AS length", f"explode_outer({scales}) AS scale")
+        .withColumn("n", F.expr("int(greatest(1, (3 * scale + 1) DIV 2))"))
+        .selectExpr(*keys, "n", "length + n - 1 AS grams", padded)
+        .selectExpr("*", f"explode_outer(sequence(0, grams * int(ceil({_LEAST_HASHES} / grams)) - 1)) AS turn")
+        .selectExpr(*keys, "turn DIV grams AS lap", "substring(padded, 4 * (turn % grams) + 1, 4 * n) AS gram")
+        .withColumn("hash", F.xxhash64("gram", "lap"))
+        .groupBy(*keys, F.expr(f"int(hash & {_FINGERPRINTS - 1}) AS slot"))
+        .agg(F.expr("min(shiftleft(lap, 48) | shiftrightunsigned(hash, 16)) AS least"))
+        .groupBy(*keys)
+        .agg(*planes)
     )
-    # With this added, a count reaches 2^30 exactly if it is over half of n.
-    biased = counted.withColumn("bias", F.expr(f"({2**30 - 1} - n DIV 2) * {_LOWEST_BIT_OF_HALVES}"))
-    halves = f"array({', '.join(f'halves{i} + bias' for i in reversed(range(half)))})"
-    bits = f"aggregate({halves}, 0L, (bits, two) -> shiftleft(bits, 1) | shiftright(two, 30) & {_LOWEST_BIT_OF_HALVES})"
-    return biased.selectExpr(*keys, f"{bits} AS fingerprint")
 
 
-def _near_fingerprints(variants: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
-    """Fingerprints within `max_distance` as `source` and `target`, both ways. Each has boundedly many.
+def _blocks(deal: int, size: int = _BLOCK_FINGERPRINTS) -> list[int]:
+    """The masks of one way to deal the fingerprints into blocks of `size`."""
+    chance = random.Random(deal)
+    order = sorted((range(i, i + 1) for i in range(_FINGERPRINTS)), key=lambda _: chance.random())
+    return [mask_of(*order[first : first + size]) for first in range(0, _FINGERPRINTS - size + 1, size)]
 
-    A fingerprint is near itself if several variants have it.
-    """
-    ring = blocks(max_distance + _AGREEING_BLOCKS)
-    masks = [mask_of(*chosen) for chosen in combinations(ring, _AGREEING_BLOCKS)]
-    fingerprints = scratch.save(variants.groupBy("fingerprint").count())
-    members = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
-    members = split_crowded(members, max_distance, bucket_size, scratch)
-
-    # A pair may agree on several pairs of blocks. It is taken from the buckets that stem from the first of them.
-    difference = "(a.fingerprint ^ b.fingerprint)"
-    first_agreement = " ".join(f"WHEN {difference} & {mask}L = 0 THEN {mask}L" for mask in masks)
-    is_near = F.expr(
-        "a.fingerprint & a.mask = b.fingerprint & b.mask AND a.mask = b.mask AND a.fingerprint < b.fingerprint"
-        f" AND bit_count({difference}) <= {max_distance} AND CASE {first_agreement} END & ~a.mask = 0"
-    )
-    pairs = members.alias("a").join(members.alias("b"), is_near)
-    different = pairs.selectExpr("a.fingerprint AS source", "b.fingerprint AS target").distinct()
-    return both_ways(different).union(fingerprints.where("count > 1").select("fingerprint", "fingerprint"))
+
+def _in_buckets(sketches: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Each sketch once for every block, with the `bucket` of those that agree with it there."""
+    members = sketches.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    bucket = F.xxhash64("scale", "mask", *(F.expr(f"{plane} & mask") for plane in _PLANES))
+    return members.withColumn("bucket", bucket).drop("mask")
 
 
 @dataclass(frozen=True)
 class _Linker:
-    """Verifies candidates against the texts of `rows`."""
+    """Finds candidates among `sketches`, and verifies them against the lines of `variants`."""
 
-    rows: DataFrame
+    variants: DataFrame
+    sketches: DataFrame
+    max_distance: int
     min_similarity: float
+    bucket_size: int
     scratch: Scratch
 
-    def followers(self, variants: DataFrame, near: DataFrame) -> DataFrame:
+    def followers(self) -> DataFrame:
         """The `place` of every variant that is not the first of its group."""
-        candidates = self._with_lines(skew_join(variants, self.scratch.save(_hubs(near)), "fingerprint"))
-        gathered = self._gathered(candidates)
-        links = self._across_groups(skew_join(candidates, gathered, "place"), near)
-        merged = skew_join(gathered, connected_components(links).toDF("group", "component"), "group", "left")
-        firsts = merged.groupBy(F.coalesce("component", "group")).agg(F.min("place").alias("place"))
-        return self.scratch.save(gathered.select("place").join(firsts, "place", "left_anti"))
-
-    def _with_lines(self, candidates: DataFrame) -> DataFrame:
-        def fetch(lines: Column, wanted: Column) -> Column:
-            return F.transform(wanted, lambda one: one.withField("line", _normalised(lines[one.place.number])))
-
-        wanted = candidates.groupBy("place.document").agg(F.collect_list(F.struct("*")).alias("wanted"))
-        fetched = F.inline_outer(given(_lines(), F.col("wanted"), then=fetch))
-        return self.scratch.save(skew_join(self.rows, self.scratch.save(wanted), "document").select(fetched))
-
-    def _gathered(self, candidates: DataFrame) -> DataFrame:
-        """Link each candidate to the first variant of its hub if they are similar. Its `group` is where that leads."""
-        firsts = candidates.groupBy(F.expr("fingerprint AS hub")).agg(F.min(F.struct("place", "line")).alias("first"))
-        is_linked = F.expr("place <> first.place") & self._are_similar(F.col("line"), F.col("first.line"))
-        parent = F.when(is_linked, F.col("first.place")).otherwise(F.col("place"))
-        gathered = self.scratch.save(skew_join(candidates, firsts, "hub").select("place", parent.alias("group")))
-        while True:
-            jumped = skew_join(gathered, gathered.toDF("group", "onward"), "group")
-            jumped, measured = self.scratch.save_and_measure(jumped, moved=F.expr("count_if(group <> onward)"))
-            if not measured["moved"]:
-                return gathered
-            gathered = jumped.selectExpr("place", "onward AS group")
-
-    def _across_groups(self, grouped: DataFrame, near: DataFrame) -> DataFrame:
-        """The links between different groups. Candidates with one fingerprint and group are matched as one class."""
-        classes = self.scratch.save(grouped.select("fingerprint", "group").distinct())
-        sides = skew_join(near, classes.toDF("source", "group"), "source")
-        open_pairs = self.scratch.save(
-            skew_join(sides, classes.toDF("target", "other_group"), "target", keys_from=near)
-            .where("group < other_group")
-            .selectExpr("struct(source AS fingerprint, group) AS class", "struct(target, other_group) AS other_class")
+        gathered = connected_components(self._verified(self._with_hubs())).toDF("id", "group")
+        links = self._verified(self._across_groups(gathered)).select("group", "other_group")
+        groups = connected_components(links.union(gathered).toDF("source", "target")).toDF("id", "group")
+        members = self.scratch.save(self.variants.join(groups, "id").select("place", "group"))
+        firsts = members.groupBy("group").agg(F.min("place").alias("place"))
+        return self.scratch.save(members.select("place").join(firsts, "place", "left_anti"))
+
+    def _with_hubs(self) -> DataFrame:
+        """Pair each variant with the first that agrees with it on a double block, if the two are candidates."""
+        members = _in_buckets(self.sketches, _blocks(0, 2 * _BLOCK_FINGERPRINTS)).select("bucket", "scale", "id")
+        hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size"))
+        hubs = self.scratch.save(hubs.where("size > 1").drop("size"))
+        pairs = skew_join(members, hubs, "bucket").where("id <> hub").select("id", "scale", "hub")
+        pairs = self.scratch.save(pairs.distinct())
+        own = pairs.join(self.sketches, ["id", "scale"]).select("hub", F.struct(*self.sketches.columns).alias("a"))
+        both = skew_join(own, self.sketches.selectExpr("id AS hub", "struct(*) AS b"), "hub", keys_from=pairs)
+        return both.where(self._are_near()).selectExpr("a.id AS source", "b.id AS target")
+
+    def _across_groups(self, gathered: DataFrame) -> DataFrame:
+        """All candidates in different groups: `source` with its `group`, and `target` with its `other_group`.
+
+        A crowded bucket is cut into tiles. Only members outside its largest group visit those, so a crowd that has been
+        gathered is not compared with itself.
+        """
+        sizes = self.scratch.save(gathered.groupBy("group").agg(F.count("*").alias("size")))
+        grouped = self.sketches.join(skew_join(gathered, sizes, "group"), "id", "left")
+        grouped = self.scratch.save(grouped.withColumn("group", F.coalesce("group", "id")))
+        masks = [mask for deal in range(_DEALS) for mask in _blocks(deal)]
+        crowded, tiles = self._crowded(grouped, masks), F.coalesce("tiles", F.lit(1))
+        is_open = F.expr("a.group < b.group OR b.is_main") & self._are_near()
+
+        def candidates(some_masks: Sequence[int]) -> DataFrame:
+            members = skew_join(_in_buckets(grouped, some_masks), crowded, "bucket", "left")
+            members = members.withColumn("is_main", F.expr("group <=> main"))
+            visitors = members.where("NOT is_main").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            hosts = members.withColumn("tile", F.pmod(F.hash("id"), tiles))
+            pairs = visitors.alias("a").join(hosts.alias("b"), ["bucket", "tile"]).where(is_open)
+            return pairs.selectExpr("a.id AS source", "b.id AS target", "a.group", "b.group AS other_group").distinct()
+
+        # Taking a few blocks at a time bounds the shuffle files. Spark would broadcast a side by its size in the file,
+        # where it has not been repeated for each block.
+        step = max(_LEAST_BLOCKS_PER_JOIN, _BYTES_PER_JOIN // max(1, estimated_bytes(grouped)))
+        with configured(grouped.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            return union_all([self.scratch.save(candidates(masks[i : i + step])) for i in range(0, len(masks), step)])
+
+    def _crowded(self, grouped: DataFrame, masks: Sequence[int]) -> DataFrame:
+        """Each crowded `bucket` with its `tiles` and `main` group. The sample only decides how work is divided."""
+        step = max(1, self.bucket_size // _SIGHTINGS_PER_FULL_BUCKET)
+        sampled = _in_buckets(grouped.where(f"pmod(xxhash64(id), {step}) = 0"), masks)
+        tiles = F.ceil(F.count("*") * step / self.bucket_size).cast("int").alias("tiles")
+        buckets = sampled.groupBy("bucket").agg(tiles, F.expr("max(struct(size, group)).group AS main"))
+        return self.scratch.save(buckets.where("tiles > 1"))
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose `source` and `target` are similar."""
+        pairs = self.scratch.save(candidates.distinct())
+        ends = pairs.select(F.explode(F.array("source", "target")).alias("id")).distinct()
+        lines = self.scratch.save(self.variants.select("id", "line").join(ends, "id", "left_semi"))
+        fetched = skew_join(pairs, lines.toDF("source", "line"), "source")
+        fetched = skew_join(fetched, lines.toDF("target", "other_line"), "target", keys_from=pairs)
+        return fetched.where(self._are_similar(F.col("line"), F.col("other_line"))).select(*pairs.columns)
+
+    def _are_near(self) -> Column:
+        """Whether the sketches `a` and `b` differ in few enough fingerprints, and their lengths allow a link."""
+        differing = " | ".join(f"(a.{plane} ^ b.{plane})" for plane in _PLANES)
+        return F.expr(
+            f"bit_count({differing}) <= {self.max_distance}"
+            f" AND least(a.length, b.length) >= {self.min_similarity}D * greatest(a.length, b.length) - 1e-6"
         )
-        members = grouped.selectExpr("struct(fingerprint, group) AS class", "line")
-        others = grouped.selectExpr("struct(fingerprint AS target, group AS other_group) AS other_class", "line")
-        pairs = skew_join(members, open_pairs, "class").join(others.toDF("other_class", "other_line"), "other_class")
-        linked = pairs.where(self._are_similar(F.col("line"), F.col("other_line")))
-        return linked.selectExpr("class.group AS source", "other_class.other_group AS target")
 
     def _are_similar(self, line: Column, other: Column) -> Column:
         """The Levenshtein distance takes quadratic time, so two linear upper bounds on it are tried first."""
@@ -216,13 +257,6 @@ class _Linker:
         return is_settled | (F.call_function("levenshtein", line, other, allowed) >= 0)
 
 
-def _hubs(near: DataFrame) -> DataFrame:
-    """Each candidate `fingerprint` with its `hub`: the one with the most neighbours among its own and itself."""
-    degrees = near.groupBy(F.expr("source AS target")).agg(F.count("*").alias("degree"))
-    best = F.expr("greatest(max(struct(degree, target)), struct(count(*) AS degree, source AS target)).target")
-    return skew_join(near, degrees, "target").groupBy("source").agg(best).toDF("fingerprint", "hub")
-
-
 def _edits_in_place(words: Column, other_words: Column) -> Column:
     """The cost of replacing every word that differs from the one in its position."""
     costs = F.zip_with(words, other_words, lambda a, b: F.when(~a.eqNullSafe(b), F.greatest(F.length(a), F.length(b))))

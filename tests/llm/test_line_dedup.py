@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-import xxhash
 
 from forumlake.llm.line_dedup import dedup_lines
 from tests.llm.corpora import documents, groups_of, numbered, words
@@ -14,11 +13,6 @@ def normalised(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def fingerprint(line):
-    hashes = [xxhash.xxh64(word.encode(), seed=42).intdigest() for word in set(line.split())]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def edit_distance(some, other):
     """Myers' bit-parallel algorithm."""
     places = {letter: sum(1 << i for i, found in enumerate(some) if found == letter) for letter in set(other)}
@@ -39,11 +33,11 @@ def brute_force(texts):
         for number, line in enumerate(text.split("\n")):
             firsts.setdefault(normalised(line), (doc_id, number))
     lines = {place: line for line, place in firsts.items() if line}
-    bits = {place: fingerprint(line) for place, line in lines.items()}
 
     def is_linked(a, b):
-        longest = max(len(lines[a]), len(lines[b]))
-        return (bits[a] ^ bits[b]).bit_count() <= 3 and 5 * edit_distance(lines[a], lines[b]) <= longest
+        shortest, longest = sorted((len(lines[a]), len(lines[b])))
+        # The distance is at least the difference in length.
+        return 5 * (longest - shortest) <= longest and 5 * edit_distance(lines[a], lines[b]) <= longest
 
     kept = set(groups_of(list(lines), is_linked).values())
     assert len(kept) < 0.8 * len(lines)
@@ -70,6 +64,30 @@ def test_kept_lines_match_brute_force(spark, bucket_size):
     assert [row.text for row in found] == brute_force(texts)
 
 
+def test_recall_of_typos_and_changed_words(spark):
+    # The lines and their corrupted copies are made up for the test.
+    chance, texts = random.Random(0), []
+    for length in (2, 5, 11, 21, 41):
+        for _ in range(20):
+            line = " ".join(words(chance, length))
+            place = chance.randrange(len(line))
+            texts += [line, f"{line[:place]}x{line[place + 1 :]}"]
+            original, changed = words(chance, length), chance.sample(range(length), max(1, length // 7))
+            copy = [words(chance, 1)[0] if place in changed else word for place, word in enumerate(original)]
+            texts += [" ".join(original), " ".join(copy)]
+    assert [row.text for row in sorted(dedup_lines(numbered(spark, texts)).collect())] == brute_force(texts)
+
+
+def test_links_at_the_threshold_span_scales_and_tiles(spark):
+    chance, texts = random.Random(1), []
+    for length in (4, 12, 60, 240, 1000):
+        for extra in (0, 1):
+            line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyzé漢", k=length * 5 // 4 + extra))
+            texts.append(f"{line}\n{line[:length]}")
+    found = sorted(dedup_lines(numbered(spark, texts), bucket_size=1).collect())
+    assert [row.n_removed for row in found] == [1, 0] * 5
+
+
 def test_odd_rows(spark, as_if_huge):
     long_line = " ".join(f"w{number}" for number in range(70_000))
     rows_and_results = [
