@@ -8,6 +8,7 @@ patterns.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from forumlake.sources.scratch import Scratch, materialize
 
 # The kind of the spans that context discovers.
 DISCOVERED = "identifier"
-PASSES = 3
 MIN_CONFIDENCE = 0.7
 
 # Letters and signs with a digit or @ among them, and further digit groups after spaces or brackets. Whatever a rule can
@@ -57,7 +57,7 @@ RULE_KINDS = tuple(rule.kind for rule in _RULES)
 
 
 def find_personal_data(
-    docs: DataFrame, known: DataFrame | None = None, passes: int = PASSES, min_confidence: float = MIN_CONFIDENCE
+    docs: DataFrame, known: DataFrame | None = None, passes: int | None = None, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """For each row: doc_id, and its `spans` (kind, start, end, confidence), by start and then as kinds are listed.
 
@@ -65,6 +65,7 @@ def find_personal_data(
     kinds may overlap. A discovered span overlaps no other. `known` may add seeds, such as customer numbers, in a column
     `value`. A pattern vouches for its identifiers once its confidence reaches `min_confidence`; a discovered identifier
     is then marked wherever it occurs. It needs six characters, with an @ or four digits among them.
+    Discovery goes on until a pass adds no identifier and raises no confidence, unless `passes` bounds it.
 
     A null or empty text has no spans. Repeated rows each get their spans, and add nothing to any confidence.
     """
@@ -168,10 +169,12 @@ def _discover(mentions: DataFrame, known: DataFrame | None, passes: int, min_con
         hot_values, hot_patterns = hot_keys(edges, "value"), hot_keys(edges, "pattern")
         seeds = mentions.where("size(ruled) > 0").select("value")
         seeds = seeds if known is None else seeds.union(known.select("value"))
+        # A confidence that rises can make a pattern reliable in the next pass, even if this one adds no identifier.
+        progress = {"size": F.count("*"), "total": F.sum("confidence").cast("string")}
         trusted, before = scratch.save_and_measure(
-            seeds.dropna().distinct().selectExpr("value", "CAST(1 AS decimal(7, 6)) AS confidence"), size=F.count("*")
+            seeds.dropna().distinct().selectExpr("value", "CAST(1 AS decimal(7, 6)) AS confidence"), **progress
         )
-        for _ in range(passes):
+        for _ in count() if passes is None else range(passes):
             reliable = (
                 salted_join(edges, trusted, "value", hot_values, "left")
                 .groupBy("pattern")
@@ -180,8 +183,9 @@ def _discover(mentions: DataFrame, known: DataFrame | None, passes: int, min_con
             )
             vouched = salted_join(edges, reliable, "pattern", hot_patterns).select("value", "confidence")
             trusted, after = scratch.save_and_measure(
-                trusted.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence")), size=F.count("*")
+                trusted.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence")), **progress
             )
+            scratch.keep_only(edges, trusted)
             if after == before:
                 break
             before = after

@@ -62,6 +62,22 @@ def test_patterns_discover_identifiers_that_support_further_patterns(spark, as_i
     assert discovered(texts, find_personal_data(docs, passes=2)) == {*local_numbers, "555 0199"}
 
 
+def test_discovery_follows_a_chain_to_its_end(spark):
+    chain, texts = [f"EMP-{1000 + number}" for number in range(6)], []
+    # With nine seeds, a label becomes reliable only once the identifier before its own is trusted.
+    for step, label in enumerate(("Badge", "Locker", "Desk", "Permit", "Ticket", "Key")):
+        texts += [f"{label} user{number}@example.org" for number in range(9)]
+        texts += [f"{label} {identifier}" for identifier in chain[max(0, step - 1) : step + 1]]
+    assert discovered(texts, find_personal_data(numbered(spark, texts))) == set(chain)
+
+
+def test_discovery_goes_on_while_only_confidences_rise(spark):
+    texts = [f"Badge user{number}@example.org" for number in range(28)]
+    texts += [f"Badge EMP-{1000 + number}" for number in range(10)]
+    texts += [f"Locker EMP-{1000 + number}" for number in range(11)]
+    assert "EMP-1010" in discovered(texts, find_personal_data(numbered(spark, texts)))
+
+
 def test_known_identifiers_are_seeds_too(spark):
     texts = [*(f"Badge EMP-{1000 + number}" for number in range(12)), "Model XR-2000"]
     known = table(spark, [(f"EMP-{1000 + number}",) for number in range(10)], "value string")
