@@ -2,11 +2,13 @@
 
 import random
 import re
+import time
 
 import pytest
 
+from forumlake.llm.edits import within_edits
 from forumlake.llm.line_dedup import dedup_lines
-from tests.llm.corpora import documents, groups_of, numbered, words
+from tests.llm.corpora import documents, groups_of, numbered, table, words
 
 
 def normalised(line):
@@ -88,6 +90,33 @@ def test_links_at_the_threshold_span_scales_and_tiles(spark):
     assert [row.n_removed for row in found] == [1, 0] * 5
 
 
+def test_the_edit_check_is_exact_on_both_sides_of_the_distance(spark):
+    # The texts and their corrupted copies are made up for the test.
+    chance, rows = random.Random(2), []
+    for number in range(300):
+        letters = chance.choice(["ab", "abcdefghij é漢😀"])
+        text = "".join(chance.choices(letters, k=chance.choice([7, 700])) * 100)[: chance.randint(1, 700)]
+        copy = list(text[len(text) // 3 :] + text[: len(text) // 3] if number % 5 == 0 else text)
+        for _ in range(chance.choice([0, 1, 3, 30])):
+            place, (dropped, added) = chance.randint(0, len(copy)), chance.choices([0, 1, 1, 2, 60], k=2)
+            copy[place : place + dropped] = chance.choices(letters, k=added)
+        distance = edit_distance(text, copy)
+        rows += [(text, "".join(copy), allowed, allowed == distance) for allowed in (max(0, distance - 1), distance)]
+    pairs = table(spark, rows, "text string, other string, allowed int, expected boolean")
+    found = pairs.select(within_edits(pairs.text, pairs.other, pairs.allowed), "expected").collect()
+    assert [row[0] for row in found] == [row.expected for row in found]
+
+
+def test_long_lines_with_scattered_typos_do_not_take_quadratic_time(spark):
+    # The line and its corrupted copy are made up for the test. Comparing them as a whole takes 10^11 steps.
+    original = [f"w{number}" for number in range(70_000)]
+    copy = [word if number % 20 else f"{word}x" for number, word in enumerate(original)][1:]
+    began = time.monotonic()
+    found = sorted(dedup_lines(numbered(spark, map(" ".join, (original, copy)))).collect())
+    assert [row.n_removed for row in found] == [0, 1]
+    assert time.monotonic() - began < 120
+
+
 def test_odd_rows(spark, as_if_huge):
     long_line = " ".join(f"w{number}" for number in range(70_000))
     rows_and_results = [
