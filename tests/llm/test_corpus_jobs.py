@@ -2,19 +2,25 @@
 
 import hashlib
 import html
+import os
+import platform
 import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forumlake.llm import queries
+from forumlake.llm.memory import release_memory
 from forumlake.llm.token_files import read_token_files
 from forumlake.llm.tokenization import tokenizer_path
+from forumlake.session import configured
 from forumlake.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
@@ -93,6 +99,47 @@ def test_every_stage_removes_its_planted_cases_and_nothing_else(spark, write_tab
     assert Tokenizer.from_file(str(tokenizer_path())).decode_batch(ids) == [texts[number] for number in kept[3]]
 
 
+def test_a_worker_loads_the_tokenizer_once_for_all_its_tasks(spark, as_if_huge, tmp_path, monkeypatch):
+    loads = tmp_path / "loads"
+
+    class Counted:
+        @staticmethod
+        def from_str(settings):
+            with loads.open("a") as log:
+                log.write(f"{os.getpid()}\n")
+            return Tokenizer.from_str(settings)
+
+    monkeypatch.setattr("forumlake.llm.token_files.Tokenizer", Counted)
+    docs = documents(spark, [(number, "some words") for number in range(400)])
+    with configured(spark, "spark.sql.shuffle.partitions", "40"):
+        assert queries.stored_tokens(docs).count() == 400
+    assert set(Counter(loads.read_text().split()).values()) == {1}
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="Only glibc hands freed memory back on request")
+def test_stages_leave_no_freed_memory_in_the_workers(spark, write_tables):
+    def probe(batches):
+        def resident():
+            return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+
+        for _ in batches:
+            before = resident()
+            release_memory()
+            yield pa.record_batch({"megabytes": [before - resident()]})
+
+    def most_megabytes_released():
+        # Idle workers take turns, so that enough tasks reach them all.
+        return max(spark.range(64, numPartitions=64).mapInArrow(probe, "megabytes long").collect()).megabytes
+
+    chance = random.Random(0)
+    rows = [(number, prose(chance, 500)) for number in range(600)]
+    folder = write_tables(rows, [(number, number % 2) for number, _ in rows])
+    most_megabytes_released()
+    for stage in (corpus_pipeline.filter_quality, corpus_pipeline.encode):
+        stage(spark, queries.read_table(spark, folder, "documents"), folder).collect()
+        assert most_megabytes_released() < 20
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_the_pipeline_copes_without_labels_and_benchmark(spark, write_tables, texts):
     stored = corpus_pipeline.run(spark, write_tables([*enumerate(texts)] * 2)).collect()
