@@ -117,6 +117,40 @@ def test_long_lines_with_scattered_typos_do_not_take_quadratic_time(spark):
     assert time.monotonic() - began < 120
 
 
+def runs_of_words(chance, runs, repeats):
+    """A line of runs of a few words, and a copy with every tenth run replaced. Both are made up for the test."""
+    original = [f"w{chance.randrange(10)}rd " for _ in range(runs)]
+    copy = ["else " if number % 10 == 7 else word for number, word in enumerate(original)]
+    return ["".join(word * repeats for word in line) for line in (original, copy)]
+
+
+def edit_checks(spark, rows):
+    pairs = table(spark, rows, "text string, other string, allowed int, expected boolean")
+    return pairs.select(within_edits(pairs.text, pairs.other, pairs.allowed).alias("found"), "expected").collect()
+
+
+def test_long_lines_that_repeat_themselves_do_not_take_quadratic_time(spark):
+    line, copy = runs_of_words(random.Random(3), runs=200, repeats=300)
+    began = time.monotonic()
+    assert edit_checks(spark, [(line, copy, len(line) // 5, True)]) == [(True, True)]
+    assert time.monotonic() - began < 60
+
+
+def test_the_edit_check_is_exact_for_runs_and_replaced_passages(spark):
+    # The texts and their corrupted copies are made up for the test.
+    chance, rows = random.Random(4), []
+    for _ in range(20):
+        original, place = words(chance, 250), chance.randrange(200)
+        copy = [f"{word}é" if chance.random() < 0.03 else word for word in original]
+        copy[place : place + 50] = words(chance, chance.randint(0, 80))
+        for text, other in (map(" ".join, (original, copy)), runs_of_words(chance, runs=20, repeats=15)):
+            distance = edit_distance(text, other)
+            limits = 0, distance // 2, distance - 1, distance, 2 * distance
+            rows += [(text, other, allowed, allowed >= distance) for allowed in limits]
+    checks = edit_checks(spark, rows)
+    assert [row.found for row in checks] == [row.expected for row in checks]
+
+
 def test_odd_rows(spark, as_if_huge):
     long_line = " ".join(f"w{number}" for number in range(70_000))
     rows_and_results = [
