@@ -5,9 +5,11 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlake.llm.edits import within_edits
 from forumlake.llm.line_dedup import dedup_lines
+from forumlake.sources.scratch import Scratch
 from tests.llm.corpora import documents, groups_of, numbered, table, words
 
 
@@ -151,6 +153,74 @@ def test_the_edit_check_is_exact_for_runs_and_replaced_passages(spark):
     assert [row.found for row in checks] == [row.expected for row in checks]
 
 
+def test_the_edit_check_is_exact_for_unrelated_starts_and_ends(spark):
+    # The texts are made up for the test.
+    chance, rows = random.Random(5), []
+    for _ in range(60):
+        passage = " é漢😀 ".join(words(chance, 30))
+        ends = [" ".join(words(chance, chance.choice([0, 2, 10, 40]))) for _ in range(4)]
+        text, other = passage.join(ends[:2]), passage.join(ends[2:])
+        distance = edit_distance(text, other)
+        limits = 0, distance // 4, distance // 2, max(0, distance - 1), distance
+        rows += [(text, other, allowed, allowed >= distance) for allowed in limits]
+    checks = edit_checks(spark, rows)
+    assert [row.found for row in checks] == [row.expected for row in checks]
+
+
+def speed_up_over_whole_comparison(spark, text, other):
+    pair, allowed = table(spark, [(text, other)], "text string, other string").repartition(1), len(text) // 5
+    checks = within_edits(pair.text, pair.other, F.lit(allowed)), F.levenshtein("text", "other", allowed) >= 0
+    answers, seconds = set(), []
+    # The first run warms up. The shuffle and `explain` separate the comparison from the planning, which is not timed.
+    for check in (checks[0], *checks):
+        query = pair.select(check.alias("found"))
+        query.explain()
+        began = time.monotonic()
+        answers.add(query.collect()[0].found)
+        seconds.append(time.monotonic() - began)
+    assert len(answers) == 1
+    return seconds[2] / seconds[1]
+
+
+def test_lines_that_share_only_a_passage_are_not_compared_as_a_whole(spark):
+    # The lines are made up for the test.
+    chance = random.Random(6)
+    passage = words(chance, 2300)
+    lines = (" ".join(words(chance, 400) + passage + words(chance, 1300)) for _ in range(2))
+    assert speed_up_over_whole_comparison(spark, *lines) > 2
+
+
+def test_repetitive_lines_that_drift_apart_are_not_compared_as_a_whole(spark):
+    # The line of runs and its copy, in which every tenth run has another length, are made up for the test.
+    original = words(random.Random(7), 40)
+    copy = ["else" if number % 10 == 1 else word for number, word in enumerate(original)]
+    lines = ("".join(f"{word} " * 100 for word in line) for line in (original, copy))
+    assert speed_up_over_whole_comparison(spark, *lines) > 3
+
+
+def test_buckets_are_joined_without_sorting(spark, as_if_huge, monkeypatch, capsys):
+    save = Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: rows.explain() or save(scratch, rows))
+    assert dedup_lines(numbered(spark, ["one line of text\none line of test"])).first().n_removed == 1
+    assert "ShuffledHashJoin [bucket" in capsys.readouterr().out
+
+
+def test_no_link_is_lost_between_joins_that_run_side_by_side(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(8)
+    texts = [" ".join(words(chance, 20)) for _ in range(40)]
+    texts += [f"{text[:30]}{'x' * 20}{text[50:]}" for text in texts]
+    monkeypatch.setattr("forumlake.llm.line_dedup._ROWS_PER_JOIN", 1000)
+    found = sorted(dedup_lines(numbered(spark, texts), bucket_size=2).collect())
+    assert [row.text for row in found] == brute_force(texts)
+
+
+def test_every_kind_of_gap_counts_as_one_space(spark):
+    lines = [f"{gap}a{gap}b{gap}" for gap in (" ", "  ", "\t", "\xa0", "😀", ", ", " -", " 😀 ")]
+    found = dedup_lines(numbered(spark, ["\n".join([*lines, "ab"])]), min_similarity=1)
+    assert found.first().text == " a b \nab"
+
+
 def test_odd_rows(spark, as_if_huge):
     long_line = " ".join(f"w{number}" for number in range(70_000))
     rows_and_results = [
